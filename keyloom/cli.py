@@ -30,8 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    shared = argparse.ArgumentParser(add_help=False, parents=[on_spark])
     shared.add_argument("--save", metavar="DIR", help="write the whole result as Parquet to this new folder")
     shared.add_argument("--show", type=int, default=20, metavar="N", help="otherwise print this many rows")
 
@@ -51,6 +52,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--data", metavar="DIR", help="folder of the source tables")
     sql.add_argument("--warehouse", metavar="DIR", help="published tables, which hide sources of the same name")
     sql.set_defaults(command=_run_sql)
+
+    tables = commands.add_parser("tables", parents=[on_spark], help="show the published tables and their folders")
+    tables.add_argument("--warehouse", required=True, metavar="DIR")
+    tables.set_defaults(command=_list_tables)
     return parser
 
 
@@ -82,6 +87,13 @@ def _run_sql(arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.query), arguments)
 
 
+def _list_tables(arguments: argparse.Namespace) -> None:
+    version = Warehouse(build_session(arguments.master), arguments.warehouse).version()
+    print(f"version {version.number}")
+    for name in version.table_names():
+        print(f"{name}({', '.join(version.files(name).schema.names)})", *version.paths(name), sep="\n    ")
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -1,14 +1,10 @@
 """Exact arithmetic on amounts and means."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import ColumnOrName, to_column
 
-_SIXTEEN_DIGITS = Decimal(10**16)
-
 
 def amount(value: ColumnOrName) -> Column:
     """A floating-point figure as ``decimal(18,2)``, so that its sums don't depend on row order.
@@ -24,15 +20,14 @@ def ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
 
 
 def exact_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """A value that compares and sorts exactly like the fraction ``total / count``.
+    """A value that compares and sorts like the fraction ``total / count``; null if there is none.
 
     Doubles and Spark's decimal ``avg`` both cut a mean short, which invents ties between large groups.
-    This is the whole part followed by 32 decimals from long division: enough to separate any two
-    different means of fewer than 10^14 values with up to four decimals. Null if there is no mean.
+    This keeps the whole part and 24 decimals. Two means of amounts in cents that are not equal differ
+    within those, as long as the product of their counts is below 10^22.
     """
-    total = to_column(total)
-    divisor = to_column(count).cast("decimal(14,0)")
-    first = total % divisor * _SIXTEEN_DIGITS
-    second = first % divisor * _SIXTEEN_DIGITS
-    digits = [F.call_function("div", dividend, divisor) for dividend in (total, first, second)]
-    return F.when(total.isNotNull() & (divisor > 0), F.array(*digits))
+    total, divisor = to_column(total), to_column(count).cast("decimal(19,0)")
+    whole = (total / divisor).cast("bigint")
+    remainder = (total - whole.cast("decimal(16,0)") * divisor).cast("decimal(18,4)")
+    parts = F.struct(whole.alias("whole"), (remainder / divisor).alias("fraction"))
+    return F.when(total.isNotNull() & (divisor > 0), parts)

@@ -3,8 +3,8 @@
 No row is lost: each ends up in its table or, with the rule it broke, in that table's quarantine.
 """
 
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from keyloom.integrity.conform import align_columns
 from keyloom.integrity.rules import DataModel, Table
 from keyloom.integrity.screening import BROKEN_RULE, RAW_VALUES, screen_rows
-from keyloom.operators.joins import stack
+from keyloom.operators.joins import stack_labelled
 from keyloom.sources.warehouse import Transaction, Version, quarantine_of
 
 
@@ -31,16 +31,15 @@ def insert_rows(
     *,
     by_name: bool = True,
     prefer: Sequence[str] = (),
-    parents: Mapping[str, DataFrame] | None = None,
+    read_parent: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
     """Append the rows that keep the table's rules, quarantine the others, and return the appended ones.
 
     Columns are matched by name or by position and converted to the table's types; see :func:`screen_rows`.
-    Foreign keys are checked against ``parents`` if given, and otherwise against the transaction's tables.
+    Parent tables come from the transaction, unless ``read_parent`` supplies them by name.
     """
     stored = transaction.read(table.name) if table.name in transaction else None
-    read_parent = transaction.read if parents is None else parents.__getitem__
-    screened = screen_rows(rows, table, read_parent, stored, by_name=by_name, prefer=prefer)
+    screened = screen_rows(rows, table, read_parent or transaction.read, stored, by_name=by_name, prefer=prefer)
     valid, refused = transaction.stage_split(screened, F.isnull(BROKEN_RULE))
     appended = valid.drop(BROKEN_RULE, RAW_VALUES)
     transaction.append(table.name, appended)
@@ -52,35 +51,33 @@ def reload_tables(transaction: Transaction, model: DataModel, inputs: Mapping[st
     """Drop the model's tables, children first, and load them anew, parents first.
 
     Children are checked against the parents as loaded, so a refused parent takes its children along.
-    Tables that don't depend on each other are loaded side by side.
+    Each table waits only for its own parents, so independent ones load side by side.
     """
-    generations = model.generations()
-    for generation in reversed(generations):
-        for table in generation:
-            transaction.drop(table.name)
-            transaction.drop(quarantine_of(table.name))
-
-    for generation in generations:
-        with ThreadPoolExecutor(len(generation)) as pool:
-            loads = [
-                pool.submit(
-                    inheritable_thread_target(transaction.spark)(insert_rows), transaction, table, inputs[table.name]
-                )
-                for table in generation
-            ]
-        for load in loads:
-            load.result()
+    tables = model.parents_first()
+    for table in reversed(tables):
+        transaction.drop(table.name)
+        transaction.drop(quarantine_of(table.name))
+
+    loads: dict[str, Future[DataFrame]] = {}
+
+    def read_parent(name: str) -> DataFrame:
+        return loads[name].result() if name in loads else transaction.read(name)
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for table in tables:
+            load = inheritable_thread_target(transaction.spark)(insert_rows)
+            loads[table.name] = pool.submit(load, transaction, table, inputs[table.name], read_parent=read_parent)
+    for loaded in loads.values():
+        loaded.result()
 
 
 def load_summary(version: Version, model: DataModel) -> DataFrame:
     """``rows_in``, ``rows_loaded`` and ``rows_rejected`` for each table, counted from the stored files."""
-    counts = stack(
-        version.read(name).selectExpr(f"'{table.name}' AS table_name", f"{loaded} AS loaded", "count(*) AS n")
-        for table in model
-        for name, loaded in ((table.name, "true"), (quarantine_of(table.name), "false"))
-    )
-    return counts.groupBy("table_name").agg(
-        F.expr("sum(n) AS rows_in"),
-        F.expr("sum(n) FILTER (WHERE loaded) AS rows_loaded"),
-        F.expr("sum(n) FILTER (WHERE NOT loaded) AS rows_rejected"),
-    )
+
+    def counts_of(name: str) -> DataFrame:
+        loaded = version.read(name).selectExpr("true AS is_loaded")
+        return loaded.union(version.read(quarantine_of(name)).selectExpr("false")).selectExpr(
+            "count(*) AS rows_in", "count_if(is_loaded) AS rows_loaded", "count_if(NOT is_loaded) AS rows_rejected"
+        )
+
+    return stack_labelled("table_name", {table.name: counts_of(table.name) for table in model})

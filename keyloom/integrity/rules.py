@@ -123,22 +123,13 @@ class DataModel:
         """The model with the named rule in force."""
         return self._switched(table, name, enabled=True)
 
-    def generations(self) -> list[list[Table]]:
-        """The tables in groups, each of which refers only to earlier groups or to tables outside the model."""
-        parents = {
-            table.name: {key.parent for key in table.enabled_rules(ForeignKey)} & self._tables.keys()
-            for table in self
-        }
-        sorter = TopologicalSorter(parents)
+    def parents_first(self) -> list[Table]:
+        """The tables in an order in which no enabled foreign key refers to a later table or to its own."""
+        parents = {table.name: [key.parent for key in table.enabled_rules(ForeignKey)] for table in self}
         try:
-            sorter.prepare()
+            return [self[name] for name in TopologicalSorter(parents).static_order() if name in parents]
         except CycleError as error:
             raise ValueError(f"disable a foreign key to break the cycle {error.args[1]}") from None
-        groups = []
-        while ready := sorter.get_ready():
-            groups.append([self[name] for name in sorted(ready)])
-            sorter.done(*ready)
-        return groups
 
     def _rule(self, table: str, name: str) -> Rule:
         for rule in self[table].rules:

@@ -38,17 +38,18 @@ def screen_rows(
     """
     schema = StructType.fromDDL(table.columns)
     typed = _typed(align_columns(rows, schema, by_name=by_name), schema)
+    hot_keys = {rule.name for rule in table.enabled_rules(Unique) if has_hot_key(typed, rule.columns)}
+
     screened = typed
     for rule in table.enabled_rules(NotNull, Check, PrimaryKey, ForeignKey):
         if isinstance(rule, ForeignKey):
             screened = _refuse_orphans(screened, rule, read_parent(rule.parent))
         else:
             screened = _refuse(screened, rule, rule.is_broken())
+    for rule in table.enabled_rules(Unique) if stored is not None else ():
+        screened = _refuse_stored_keys(screened, rule, typed.select(*key_names(rule.columns)), stored)
     for rule in table.enabled_rules(Unique):
-        keys = typed.select(*key_names(rule.columns))
-        if stored is not None:
-            screened = _refuse_stored_keys(screened, rule, keys, stored)
-        screened = _refuse_repeats(screened, rule, prefer, salted=has_hot_key(keys, rule.columns))
+        screened = _refuse_repeats(screened, rule, prefer, salted=rule.name in hot_keys)
     return screened.select(*schema.names, BROKEN_RULE, RAW_VALUES)
 
 

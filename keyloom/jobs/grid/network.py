@@ -19,6 +19,15 @@ def grid_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.select("numred", role.otherwise("neither").alias("grid_role"))
 
 
+def grid_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume that each grid sends and receives, and its net import. Every metered transfer counts."""
+    grids, transfers = read_tables(spark, data_dir, "red_distribucion", "envia_energia")
+    sent = transfers.groupBy(F.col("numred_envia").alias("numred")).agg(F.sum("volumen").alias("sent"))
+    received = transfers.groupBy(F.col("numred_recibe").alias("numred")).agg(F.sum("volumen").alias("received"))
+    flows = grids.select("numred").join(sent, "numred", "left").join(received, "numred", "left")
+    return flows.fillna(0, ["sent", "received"]).withColumn("net_import", F.expr("received - sent"))
+
+
 def transfers_to_smaller_station(spark: SparkSession, data_dir: str, *, above_volume: int = 16_000) -> DataFrame:
     """The large transfers whose sender is headed by a station with more transformers than the receiver's."""
     transfers, grids, stations = read_tables(spark, data_dir, "envia_energia", "red_distribucion", "estacion")

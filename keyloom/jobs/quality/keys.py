@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.integrity.checks import primary_key_problems, repeated_values
-from keyloom.operators.joins import stack
+from keyloom.operators.joins import stack, stack_labelled
 from keyloom.operators.profiling import profile_columns
 from keyloom.sources import read_table
 from keyloom.sources.schemas import ENROLMENT_KEY
@@ -25,12 +25,11 @@ def check_enrolment_primary_key(spark: SparkSession, data_dir: str) -> DataFrame
 
 def check_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff emails, identity numbers and course titles that more than one row holds."""
-    return stack(
-        repeated_values(read_table(spark, data_dir, table), column).select(
-            F.lit(f"{table}.{column}").alias("rule_name"), F.col(column).alias("key_value"), "n_rows"
-        )
+    repeats = {
+        f"{table}.{column}": repeated_values(read_table(spark, data_dir, table), column).toDF("key_value", "n_rows")
         for table, column in CANDIDATE_KEYS.items()
-    )
+    }
+    return stack_labelled("rule_name", repeats)
 
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

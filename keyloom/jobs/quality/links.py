@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.integrity.checks import cardinality, missing_parents, orphan_rows
-from keyloom.operators.joins import stack
+from keyloom.operators.joins import stack_labelled
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import SECTION_KEY
 
@@ -31,14 +31,13 @@ RELATIONSHIPS = {
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each single-column foreign key, the values that name no parent and how many rows hold each."""
-    return stack(
-        missing_parents(*read_tables(spark, data_dir, table, parent), {column: key}).select(
-            F.lit(f"{table}.{column}").alias("rule_name"),
-            F.col(column).cast("string").alias("missing_value"),
-            "n_rows",
+    missing = {
+        f"{table}.{column}": missing_parents(*read_tables(spark, data_dir, table, parent), {column: key}).select(
+            F.col(column).cast("string").alias("missing_value"), "n_rows"
         )
         for table, column, parent, key in FOREIGN_KEYS
-    )
+    }
+    return stack_labelled("rule_name", missing)
 
 
 def check_section_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,8 @@ def check_section_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationship_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each relationship is in fact one-to-one, one-to-many, many-to-one or many-to-many."""
-    return stack(
-        cardinality(read_table(spark, data_dir, table), left, right).select(F.lit(name).alias("relationship"), "*")
+    kinds = {
+        name: cardinality(read_table(spark, data_dir, table), left, right)
         for name, (table, left, right) in RELATIONSHIPS.items()
-    )
+    }
+    return stack_labelled("relationship", kinds)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.jobs.staff.roster import ROSTER_COLUMNS
 from keyloom.operators.changes import adjust_counter, count_deltas
+from keyloom.operators.merging import apply_changes
 from keyloom.operators.mutations import add_column
-from keyloom.sources import read_table, read_tables
+from keyloom.sources import read_tables
 from keyloom.sources.warehouse import Transaction, Warehouse
 from keyloom.streaming.feeds import DEFAULT_BATCHES, first_deliveries, stream_table
 from keyloom.streaming.runner import run_stream
@@ -13,25 +15,33 @@ from keyloom.streaming.runner import run_stream
 COUNTER = "numinstructors"
 BACKFILL = "department_backfill"
 COUNTED_CHANGES = "department_counted_changes"
+LIVE_COUNTS = "instructor_counts"
 
 
-def maintain_instructor_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
+def maintain_instructor_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish ``department`` with a counter that follows hires, moves and departures.
 
-    The staff are counted once. From then on only the changes are read, and those already counted are
-    skipped, so the job can be rerun after a stop or whenever the feed has grown.
+    The staff are counted once, when the counter is added. From then on only the changes are read, and
+    those already counted are skipped, so the job can be rerun after a stop or whenever the feed has grown.
     """
+    department, instructor, changes = read_tables(spark, data_dir, "department", "instructor", "instructor_changes")
     warehouse = Warehouse(spark, output_dir)
-    _backfill_once(warehouse, data_dir)
-    moves = _moves(read_table(spark, data_dir, "instructor_changes")).distinct()
     with warehouse.transaction() as transaction:
+        stored = transaction.read_or("department", department)
+        if COUNTER not in stored.columns:
+            backfilled = transaction.stage(_with_counter(stored, instructor))
+            transaction.replace("department", backfilled)
+            transaction.replace(BACKFILL, backfilled.select("dept_name", COUNTER))
+            transaction.drop(COUNTED_CHANGES)
+
+    with warehouse.transaction() as transaction:
+        moves = _moves(changes).distinct()
         if COUNTED_CHANGES in transaction:
             moves = moves.join(transaction.read(COUNTED_CHANGES), "change_id", "left_anti")
         uncounted = transaction.stage(moves)
-        _count_moves(transaction, transaction.read(uncounted))
+        transaction.replace("department", _after_moves(transaction.read("department"), transaction.read(uncounted)))
         transaction.append(COUNTED_CHANGES, uncounted)
+
     initial = transaction.read(BACKFILL).withColumnRenamed(COUNTER, "initial_count")
     return initial.join(transaction.read("department").select("dept_name", COUNTER), "dept_name")
 
@@ -39,27 +49,39 @@ def maintain_instructor_counts(
 def stream_instructor_counts(
     spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``department`` with its instructor counter after every micro-batch of staff changes.
+    """Publish ``instructor_counts``, each department's head count, after every micro-batch of staff changes.
 
     A change counts once, however late or often it is delivered and however often the job restarts.
     """
+    department, instructor = read_tables(spark, data_dir, "department", "instructor")
     warehouse = Warehouse(spark, output_dir)
-    _backfill_once(warehouse, data_dir)
-    moves = _moves(stream_table(warehouse, data_dir, "instructor_changes", batches))
-    run_stream(warehouse, "instructor_counts", first_deliveries(moves, "change_id"), _count_moves)
-    return warehouse.read("department").select("dept_name", COUNTER)
+    with warehouse.transaction() as backfill:
+        if LIVE_COUNTS not in backfill:
+            backfill.replace(LIVE_COUNTS, _with_counter(department.select("dept_name"), instructor))
 
+    def count_batch(transaction: Transaction, moves: DataFrame) -> None:
+        transaction.replace(LIVE_COUNTS, _after_moves(transaction.read(LIVE_COUNTS), moves))
 
-def _backfill_once(warehouse: Warehouse, data_dir: str) -> None:
-    with warehouse.transaction() as transaction:
-        if BACKFILL in transaction:
-            return
-        department, instructor = read_tables(warehouse.spark, data_dir, "department", "instructor")
-        at_zero = add_column(transaction.read_or("department", department), COUNTER, "bigint", default=0)
-        present = instructor.groupBy("dept_name").agg(F.count("*").alias("delta"))
-        backfilled = transaction.stage(adjust_counter(at_zero, present, "dept_name", COUNTER))
-        transaction.replace("department", backfilled)
-        transaction.replace(BACKFILL, backfilled.select("dept_name", COUNTER))
+    changes = stream_table(warehouse, data_dir, "instructor_changes", batches)
+    run_stream(warehouse, "instructor_counts", first_deliveries(_moves(changes), "change_id"), count_batch)
+    return warehouse.read(LIVE_COUNTS)
+
+
+def reconcile_instructor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's counter next to a recount of its staff after all changes, and the ``drift`` between them.
+
+    A counter trusts every change's before image, so it drifts when the feed has lost or garbled a change.
+    """
+    department, instructor, changes = read_tables(spark, data_dir, "department", "instructor", "instructor_changes")
+    counted = _after_moves(_with_counter(department.select("dept_name"), instructor), _moves(changes).distinct())
+    staff = apply_changes(instructor.select(*ROSTER_COLUMNS), changes, "instructor_id")
+    both = _with_counter(counted, staff, "recount")
+    return both.withColumn("drift", F.col(COUNTER) - F.col("recount"))
+
+
+def _with_counter(department: DataFrame, staff: DataFrame, counter: str = COUNTER) -> DataFrame:
+    present = staff.groupBy("dept_name").agg(F.count("*").alias("delta"))
+    return adjust_counter(add_column(department, counter, "bigint", default=0), present, "dept_name", counter)
 
 
 def _moves(changes: DataFrame) -> DataFrame:
@@ -68,6 +90,5 @@ def _moves(changes: DataFrame) -> DataFrame:
     return changes.select("change_id", "op", *images)
 
 
-def _count_moves(transaction: Transaction, moves: DataFrame) -> None:
-    deltas = count_deltas(moves, "dept_name")
-    transaction.replace("department", adjust_counter(transaction.read("department"), deltas, "dept_name", COUNTER))
+def _after_moves(department: DataFrame, moves: DataFrame) -> DataFrame:
+    return adjust_counter(department, count_deltas(moves, "dept_name"), "dept_name", COUNTER)

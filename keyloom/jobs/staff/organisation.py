@@ -5,10 +5,32 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.logic import labels_where
 from keyloom.operators.groups import is_highest, is_lowest
-from keyloom.operators.hierarchy import child_counts, descendant_totals, trace_chains
+from keyloom.operators.hierarchy import child_counts, descendant_totals, trace_chains, with_parent
+from keyloom.operators.ranking import ascending, with_position
+from keyloom.operators.relationships import has_none
 from keyloom.sources import read_table, read_tables
 
 
+def staff_with_managers(
+    spark: SparkSession, data_dir: str, *, first_initial: str = "A", last_initial: str = "M"
+) -> DataFrame:
+    """One volume of the staff list: the names within a range of initials, each with their manager's name.
+
+    Instructors without a known manager are listed too.
+    """
+    staff = read_table(spark, data_dir, "instructor").select("instructor_id", "instructor_name", "manager_id")
+    managed = with_parent(staff, "instructor_id", "manager_id", "left", manager_name="instructor_name")
+    in_volume = managed.where(F.substring("instructor_name", 1, 1).between(first_initial, last_initial))
+    return with_position(in_volume, ascending("instructor_name", "instructor_id"))
+
+
+def departments_without_job(spark: SparkSession, data_dir: str, *, job: str = "PROF") -> DataFrame:
+    """The departments in which nobody holds the given job, including those without any staff."""
+    department, instructor = read_tables(spark, data_dir, "department", "instructor")
+    lacking = has_none(department, instructor.where(F.col("job_id") == job), "dept_name")
+    return lacking.select("dept_name", "dept_building", "manager_id")
+
+
 def direct_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's number of direct reports, with a mark on all who have the most."""
     instructor = read_table(spark, data_dir, "instructor")

@@ -11,7 +11,7 @@ from keyloom.functions.logic import labels_where, outside_band
 from keyloom.functions.numbers import ratio
 from keyloom.operators.groups import group_means, is_highest
 from keyloom.operators.hierarchy import with_parent
-from keyloom.operators.joins import lookup, stack
+from keyloom.operators.joins import lookup, stack_labelled
 from keyloom.operators.mutations import revise_table, update_matching
 from keyloom.operators.quantifiers import compare_all, compare_any
 from keyloom.operators.ranking import ascending, descending, top_k_with_ties
@@ -40,11 +40,11 @@ def salary_extremes_with_ties(
     """The best and the worst paid instructors with their rank, including all who tie at either cut-off."""
     instructor = read_table(spark, data_dir, "instructor")
     paid = instructor.where("salary IS NOT NULL").select("instructor_id", "instructor_name", "salary")
-    sides = {"highest": (descending("salary"), highest), "lowest": (ascending("salary"), lowest)}
-    return stack(
-        top_k_with_ties(paid, order, k, "salary_rank").select(F.lit(side).alias("side"), "*")
-        for side, (order, k) in sides.items()
-    )
+    sides = {
+        "highest": top_k_with_ties(paid, descending("salary"), highest, "salary_rank"),
+        "lowest": top_k_with_ties(paid, ascending("salary"), lowest, "salary_rank"),
+    }
+    return stack_labelled("side", sides)
 
 
 def recent_hire_mean_salaries(spark: SparkSession, data_dir: str, *, since: str = "01/01/2000") -> DataFrame:

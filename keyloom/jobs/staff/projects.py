@@ -17,8 +17,10 @@ SALARY_LIMIT = 70_000
 REFUSAL_CODE = -20001
 REFUSAL_MESSAGE = "No se permite la participación en este proyecto"
 
-ADMITTED = "requests"
-REJECTED = quarantine_of(ADMITTED)
+# Each job keeps its own table of admitted requests, so that all three can share a warehouse.
+REQUESTS = "requests"
+STREAMED_REQUESTS = "streamed_requests"
+UPSERTED_REQUESTS = "participation_requests"
 PARTICIPATION = "participation"
 
 
@@ -35,14 +37,14 @@ def admit_participations(
     if strict:
         rule.require_all(requests)
     with Warehouse(spark, output_dir).transaction() as transaction:
-        _record_verdicts(transaction, rule.vet(_not_yet_vetted(transaction, requests)))
-    return _verdicts(transaction)
+        _vet_into(transaction, REQUESTS, rule, _not_yet_vetted(transaction, REQUESTS, requests))
+    return _verdicts(transaction, REQUESTS)
 
 
 def stream_admit_participations(
     spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
 ) -> DataFrame:
-    """Vet requests as they arrive, with the rule and the outputs of :func:`admit_participations`.
+    """Vet requests as they arrive, like :func:`admit_participations`, into ``streamed_requests``.
 
     Each request gets one verdict, however late or often it is delivered and however often the job restarts.
     """
@@ -51,10 +53,10 @@ def stream_admit_participations(
     requests = first_deliveries(stream_table(warehouse, data_dir, "participates", batches), "request_id")
 
     def vet_batch(transaction: Transaction, batch: DataFrame) -> None:
-        _record_verdicts(transaction, rule.vet(batch))
+        _vet_into(transaction, STREAMED_REQUESTS, rule, batch)
 
     run_stream(warehouse, "admit_participations", requests, vet_batch)
-    return _verdicts(warehouse.version())
+    return _verdicts(warehouse.version(), STREAMED_REQUESTS)
 
 
 def upsert_admitted_participations(
@@ -68,8 +70,8 @@ def upsert_admitted_participations(
     rule = _participation_rule(spark, data_dir)
     requests = read_table(spark, data_dir, "participates")
     with Warehouse(spark, output_dir).transaction() as transaction:
-        admitted = _record_verdicts(transaction, rule.vet(_not_yet_vetted(transaction, requests)))
-        rows = admitted.selectExpr(
+        new_requests = _not_yet_vetted(transaction, UPSERTED_REQUESTS, requests)
+        rows = _vet_into(transaction, UPSERTED_REQUESTS, rule, new_requests).selectExpr(
             "project_id", "instructor_id", "extra_payment", "request_id AS last_request_id", "1L AS n_requests"
         )
         if PARTICIPATION in transaction:
@@ -107,19 +109,20 @@ def _participation_rule(spark: SparkSession, data_dir: str) -> AdmissionRule:
     return AdmissionRule(requirements, REFUSAL_CODE, REFUSAL_MESSAGE)
 
 
-def _not_yet_vetted(version: Version, requests: DataFrame) -> DataFrame:
+def _not_yet_vetted(version: Version, table: str, requests: DataFrame) -> DataFrame:
     once_each = requests.distinct()
-    return once_each.join(_verdicts(version), "request_id", "left_anti") if ADMITTED in version else once_each
+    return once_each.join(_verdicts(version, table), "request_id", "left_anti") if table in version else once_each
 
 
-def _record_verdicts(transaction: Transaction, vetted: DataFrame) -> DataFrame:
-    admitted, rejected = transaction.stage_split(vetted, F.col("admitted"))
-    transaction.append(ADMITTED, admitted)
-    transaction.append(REJECTED, rejected)
+def _vet_into(transaction: Transaction, table: str, rule: AdmissionRule, requests: DataFrame) -> DataFrame:
+    """Append each request to the table or to its quarantine, and return the admitted ones."""
+    admitted, rejected = transaction.stage_split(rule.vet(requests), F.col("admitted"))
+    transaction.append(table, admitted)
+    transaction.append(quarantine_of(table), rejected)
     return transaction.read(admitted)
 
 
-def _verdicts(version: Version) -> DataFrame:
-    return stack(map(version.read, (ADMITTED, REJECTED))).select(
+def _verdicts(version: Version, table: str) -> DataFrame:
+    return stack(map(version.read, (table, quarantine_of(table)))).select(
         "request_id", "project_id", "instructor_id", "admitted", "error_code", "error_message"
     )

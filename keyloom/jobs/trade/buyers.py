@@ -1,12 +1,15 @@
 """Who buys the most, and from whom."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import POSITION, ascending, descending, top_k, top_k_with_ties
-from keyloom.operators.relationships import has_any
-from keyloom.sources import read_tables
+from keyloom.operators.relationships import has_all, has_any, has_only
+from keyloom.plans.lineage import Snapshot
+from keyloom.sources import read_table, read_tables
 
 
 def top_buyers_view(spark: SparkSession, data_dir: str, *, k: int = 2, view: str = "top_buyers") -> DataFrame:
@@ -15,29 +18,25 @@ def top_buyers_view(spark: SparkSession, data_dir: str, *, k: int = 2, view: str
     Only purchases of a known product count towards the ranking, and a tie goes to the lower customer key.
     The view has ``c_custkey``, ``c_name`` and ``n_purchases``, and stays in the session for other queries.
     """
-    customer, orders, lineitem = read_tables(spark, data_dir, "customer", "orders", "lineitem")
+    orders, lineitem = read_tables(spark, data_dir, "orders", "lineitem")
     buyer_of_order = orders.selectExpr("o_orderkey AS l_orderkey", "o_custkey AS c_custkey")
-    counts = (
-        lookup(lineitem, buyer_of_order, "l_orderkey")
-        .groupBy("c_custkey")
-        .agg(F.count("l_partkey").alias("n_purchases"))
-    )
-    buyers = customer.select("c_custkey", "c_name").join(counts, "c_custkey")
-    leaders = top_k(buyers, descending("n_purchases") + ascending("c_custkey"), k)
+    per_order = lineitem.groupBy("l_orderkey").agg(F.count("l_partkey").alias("n"))
+    counts = per_order.join(buyer_of_order, "l_orderkey").groupBy("c_custkey").agg(F.sum("n").alias("n_purchases"))
+    leaders = top_k(_named(spark, data_dir, counts), descending("n_purchases") + ascending("c_custkey"), k)
     leaders.drop(POSITION).createOrReplaceTempView(view)
 
-    their_orders = lookup(buyer_of_order, spark.table(view), "c_custkey")
-    return lookup(lineitem, their_orders, "l_orderkey").select(
+    # Once their orders are measured to be few, the purchases are filtered without another shuffle.
+    their_orders = Snapshot(lookup(buyer_of_order, spark.table(view), "c_custkey"))
+    return lookup(lineitem, their_orders.rows, "l_orderkey").select(
         "c_custkey", "c_name", "l_orderkey", "l_partkey", "l_suppkey", "l_returnflag"
     )
 
 
 def top_buyers_with_ties(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
     """The ``k`` customers with the most orders, and everyone who ties with the last of them."""
-    customer, orders = read_tables(spark, data_dir, "customer", "orders")
+    orders = read_table(spark, data_dir, "orders")
     counts = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(F.count("*").alias("n_orders"))
-    buyers = customer.select("c_custkey", "c_name").join(counts, "c_custkey")
-    return top_k_with_ties(buyers, descending("n_orders"), k, "buyer_rank")
+    return top_k_with_ties(_named(spark, data_dir, counts), descending("n_orders"), k, "buyer_rank")
 
 
 def buyers_at_stocking_dealers(
@@ -58,6 +57,44 @@ def buyers_at_stocking_dealers(
     return has_any(customer, their_orders, {"c_custkey": "o_custkey"}).select("c_custkey", "c_name")
 
 
+def buyers_of_every_colour(
+    spark: SparkSession, data_dir: str, *, colours: Sequence[str] = ("blue", "red")
+) -> DataFrame:
+    """The customers who bought a product in each of the colours. A product's name starts with its colour."""
+    part = read_table(spark, data_dir, "part").select("p_partkey", F.substring_index("p_name", " ", 1).alias("colour"))
+    coloured = part.where(F.col("colour").isin(*colours))
+    sales = lookup(read_table(spark, data_dir, "lineitem"), coloured, {"l_partkey": "p_partkey"})
+    purchases = _with_buyer(sales, read_table(spark, data_dir, "orders"))
+    return _named(spark, data_dir, has_all(purchases, "c_custkey", *(F.col("colour") == colour for colour in colours)))
+
+
+def buyers_without_returns_in_nation(spark: SparkSession, data_dir: str, *, nation_name: str = "NATION_3") -> DataFrame:
+    """The customers who bought from dealers in a nation and never returned anything to one of them."""
+    lineitem, orders = read_tables(spark, data_dir, "lineitem", "orders")
+    sales = lookup(lineitem, _dealers_in(spark, data_dir, nation_name), {"l_suppkey": "s_suppkey"}, "left_semi")
+    content = has_only(_with_buyer(sales, orders), "c_custkey", F.col("l_returnflag") != "R")
+    return _named(spark, data_dir, content)
+
+
+def single_dealer_buyers(spark: SparkSession, data_dir: str, *, priority: str = "1-URGENT") -> DataFrame:
+    """The customers who depend on one dealer for all their orders of a priority, and that dealer."""
+    lineitem, orders = read_tables(spark, data_dir, "lineitem", "orders")
+    dealers = (
+        _with_buyer(lineitem, orders.where(F.col("o_orderpriority") == priority))
+        .groupBy("c_custkey")
+        .agg(F.min("l_suppkey").alias("s_suppkey"), F.max("l_suppkey").alias("highest"))
+    )
+    return _named(spark, data_dir, dealers.where("s_suppkey = highest").drop("highest"))
+
+
+def _with_buyer(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(sales, orders.selectExpr("o_orderkey", "o_custkey AS c_custkey"), {"l_orderkey": "o_orderkey"})
+
+
+def _named(spark: SparkSession, data_dir: str, buyers: DataFrame) -> DataFrame:
+    return read_table(spark, data_dir, "customer").select("c_custkey", "c_name").join(buyers, "c_custkey")
+
+
 def _dealers_in(spark: SparkSession, data_dir: str, nation_name: str) -> DataFrame:
     supplier, nation = read_tables(spark, data_dir, "supplier", "nation")
     named = nation.where(F.col("n_name") == nation_name)

@@ -10,6 +10,7 @@ from keyloom.functions.numbers import amount
 from keyloom.operators.groups import is_highest, is_lowest
 from keyloom.operators.joins import lookup
 from keyloom.operators.mutations import revise_table, update_where
+from keyloom.operators.relationships import has_only, peers_of
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.warehouse import Warehouse
 
@@ -21,6 +22,40 @@ def cheapest_and_dearest_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.withColumn("extremes", extremes).select(F.explode("extremes").alias("extreme"), *products.columns)
 
 
+def cheapest_open_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open line items, with units left and a listed dealer, that tie for the lowest price."""
+    lineitem, supplier = read_tables(spark, data_dir, "lineitem", "supplier")
+    available = lineitem.where((F.col("l_linestatus") == "O") & (amount("l_quantity") > 0))
+    offers = available.select("l_orderkey", "l_partkey", "l_suppkey", amount("l_extendedprice").alias("price"))
+    dealers = supplier.selectExpr("s_suppkey AS l_suppkey", "s_name")
+    lowest_per_dealer = offers.groupBy("l_suppkey").agg(F.min("price").alias("price")).join(dealers, "l_suppkey")
+    return lookup(offers.where(is_lowest(lowest_per_dealer, "price")), dealers, "l_suppkey")
+
+
+def expected_revenue_by_product(
+    spark: SparkSession, data_dir: str, *, min_units: int = 200, max_units: int = 5_000
+) -> DataFrame:
+    """What each product's stock would fetch at its list price, for products whose units lie in a range."""
+    stock = (
+        read_table(spark, data_dir, "lineitem")
+        .groupBy(F.col("l_partkey").alias("p_partkey"))
+        .agg(F.sum(amount("l_quantity")).alias("units"))
+        .where(F.col("units").between(min_units, max_units))
+    )
+    return _priced_products(spark, data_dir).join(stock, "p_partkey").withColumn("revenue", F.expr("price * units"))
+
+
+def models_never_of_type(spark: SparkSession, data_dir: str, *, product_type: str = "STANDARD") -> DataFrame:
+    """The gaps in the catalogue: each brand's product names that it never offers in the given type."""
+    part = read_table(spark, data_dir, "part").where("p_brand IS NOT NULL AND p_name IS NOT NULL")
+    return has_only(part, ["p_brand", "p_name"], F.col("p_type") != product_type)
+
+
+def products_sharing_a_variant(spark: SparkSession, data_dir: str, *, product: str = "blue ring") -> DataFrame:
+    """The product names, the given one included, that come in a type and size in which it comes too."""
+    return peers_of(read_table(spark, data_dir, "part"), "p_name", ["p_type", "p_size"], product, keep_anchor=True)
+
+
 def update_price_by_city(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from keyloom.functions.numbers import amount
 from keyloom.functions.text import fill
 from keyloom.operators.groups import group_means, is_above_average, is_highest
 from keyloom.operators.reports import write_report
-from keyloom.sources import read_table
+from keyloom.sources import read_table, read_tables
 from keyloom.sources.warehouse import Warehouse
 
 
@@ -27,6 +27,36 @@ def best_average_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_dealer(spark, data_dir, best)
 
 
+def dealers_in_stock_range(
+    spark: SparkSession, data_dir: str, *, min_units: int = 100, max_units: int = 15_000, above_mean: int = 10
+) -> DataFrame:
+    """The mid-sized dealers: total units within a range, held in rows of more than a given mean size."""
+    means = group_means(_stock(spark, data_dir), "l_suppkey", "units")
+    total = F.col("total")
+    chosen = means.where(total.between(min_units, max_units) & (total > above_mean * F.col("count")))
+    return _with_dealer(spark, data_dir, chosen.selectExpr("l_suppkey", "total AS total_units", "mean AS mean_units"))
+
+
+def dealer_presence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each region with dealers: how many there are, in how many nations, and the units that they hold."""
+    supplier, nation, region = read_tables(spark, data_dir, "supplier", "nation", "region")
+    per_nation = (
+        supplier.join(_units_per_dealer(spark, data_dir), F.col("s_suppkey") == F.col("l_suppkey"), "left")
+        .groupBy(F.col("s_nationkey").alias("n_nationkey"))
+        .agg(F.count("*").alias("n_dealers"), F.sum("total_units").alias("total_units"))
+    )
+    return (
+        per_nation.join(nation, "n_nationkey")
+        .join(region, F.col("n_regionkey") == F.col("r_regionkey"))
+        .groupBy("r_regionkey", "r_name")
+        .agg(
+            F.sum("n_dealers").alias("n_dealers"),
+            F.count("*").alias("n_nations"),
+            F.sum("total_units").alias("total_units"),
+        )
+    )
+
+
 def dealer_stock_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish ``stock_report``: one line of text per dealer with its total units, blank if unknown."""
     line = fill("pcifc= {l_suppkey} total = {total_units}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.graph import transitive_closure
 from keyloom.operators.groups import is_highest
-from keyloom.operators.joins import stack
+from keyloom.operators.joins import stack_labelled
 from keyloom.operators.mutations import plan_restricted_delete
 from keyloom.operators.relationships import shared_across
 from keyloom.operators.reports import select_one, single_row_outcome
@@ -46,9 +46,7 @@ def single_row_lookups(spark: SparkSession, data_dir: str, *, strict: bool = Fal
     if strict:
         for name, found in lookups.items():
             select_one(found, name)
-    return stack(
-        single_row_outcome(found).select(F.lit(name).alias("lookup_name"), "*") for name, found in lookups.items()
-    )
+    return stack_labelled("lookup_name", {name: single_row_outcome(found) for name, found in lookups.items()})
 
 
 def delete_unreferenced_courses(

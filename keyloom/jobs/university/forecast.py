@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from keyloom.functions.logic import is_true
 from keyloom.jobs.university import HIGHEST_GRADE, LOWEST_GRADE, PASS_MARK, VALID_GRADE
 from keyloom.operators.forecasting import fit_effects
+from keyloom.operators.joins import lookup
 from keyloom.sources import read_table
 
 # How many average grades each course and each student is presumed to have had before their real ones.
-SHRINKAGE = {"course_id": 5.0, "student_id": 1.5}
+SHRINKAGE = {"course_id": 3.0, "student_id": 1.0}
 
 
 def forecast_term_grades(
@@ -23,6 +24,22 @@ def forecast_term_grades(
     return _with_forecast(term.select("student_id", "course_id").distinct(), history)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, *, semester: str = "Fall", year: int = 2024) -> DataFrame:
+    """Once a term is graded: the root mean squared error of its forecast, and that of a naive baseline.
+
+    The baseline expects each student's mean grade in the other terms, or the overall mean for a newcomer.
+    """
+    history, term = _split_at_term(read_table(spark, data_dir, "takes"), semester, year)
+    mean_grade = F.avg(F.col("grade").cast("double"))
+    own_means = history.groupBy("student_id").agg(mean_grade.alias("own_mean"))
+    graded = lookup(_with_forecast(term.where(VALID_GRADE), history), own_means, "student_id", "left")
+    return graded.withColumn("baseline", F.coalesce("own_mean", history.agg(mean_grade).scalar())).selectExpr(
+        "count(*) AS n_grades",
+        "sqrt(avg(pow(forecast_grade - grade, 2))) AS forecast_error",
+        "sqrt(avg(pow(baseline - grade, 2))) AS baseline_error",
+    )
+
+
 def _split_at_term(takes: DataFrame, semester: str, year: int) -> tuple[DataFrame, DataFrame]:
     in_term = (F.col("semester") == semester) & (F.col("sec_year") == year)
     history = takes.where(~is_true(in_term)).where(VALID_GRADE)

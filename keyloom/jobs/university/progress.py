@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyloom.jobs.university import PASS_MARK
 from keyloom.operators.joins import lookup
-from keyloom.operators.relationships import has_all, has_any, has_but_not, has_none, has_only, peers_of
+from keyloom.operators.relationships import has_all, has_any, has_but_not, has_every, has_none, has_only, peers_of
 from keyloom.sources import read_table, read_tables
 
 
@@ -41,6 +41,38 @@ def students_only_compulsory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _students(spark, data_dir).join(chosen, "student_id", "left_semi")
 
 
+def students_completing_compulsory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students who have passed every compulsory course of a department, with that department."""
+    takes, course = read_tables(spark, data_dir, "takes", "course")
+    compulsory = course.where("course_type = 'Compulsory'")
+    passes = lookup(takes.where(F.col("grade") >= PASS_MARK), compulsory, "course_id")
+    completed = has_every(passes, compulsory, "student_id", "dept_name", "course_id")
+    return lookup(completed, _students(spark, data_dir), "student_id").selectExpr(
+        "student_id", "student_name", "dept_name", "n_items AS n_courses"
+    )
+
+
+def enrolments_missing_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each direct prerequisite that a student had not passed by the year in which they first took a course."""
+    takes, course = read_tables(spark, data_dir, "takes", "course")
+    record = (
+        takes.where("student_id IS NOT NULL AND course_id IS NOT NULL AND sec_year IS NOT NULL")
+        .groupBy("student_id", "course_id")
+        .agg(
+            F.min("sec_year").alias("first_year"),
+            F.min(F.when(F.col("grade") >= PASS_MARK, F.col("sec_year"))).alias("passed_year"),
+        )
+    )
+    requirements = course.selectExpr("course_id", "explode(array_distinct(array_compact(prereq_ids))) AS prereq_id")
+    needed = lookup(record.drop("passed_year"), requirements, "course_id")
+    passed = record.selectExpr("student_id", "course_id AS prereq_id", "passed_year")
+    return (
+        needed.join(passed, ["student_id", "prereq_id"], "left")
+        .where("passed_year IS NULL OR passed_year > first_year")
+        .select("student_id", "course_id", "first_year", "prereq_id", "passed_year")
+    )
+
+
 def classmates_of_student(
     spark: SparkSession, data_dir: str, *, student_id: int | None = None, keep_student: bool = False
 ) -> DataFrame:
@@ -52,7 +84,7 @@ def classmates_of_student(
     students, takes = _students(spark, data_dir), read_table(spark, data_dir, "takes")
     if student_id is None:
         student_id = has_any(students, takes, "student_id").agg(F.min("student_id")).first()[0]
-    peers = peers_of(takes, "student_id", "course_id", F.lit(student_id), keep_anchor=keep_student)
+    peers = peers_of(takes, "student_id", "course_id", student_id, keep_anchor=keep_student)
     return students.join(peers, "student_id")
 
 

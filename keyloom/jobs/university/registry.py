@@ -1,5 +1,7 @@
 """Changing the stored enrolments: inserts, purges, whole grade sheets and a stream of new rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from keyloom.integrity.loading import create_table, insert_rows
 from keyloom.integrity.rules import Check, ForeignKey, NotNull, PrimaryKey, Table
 from keyloom.integrity.screening import BROKEN_RULE
 from keyloom.jobs.university import PASS_MARK, VALID_GRADE
-from keyloom.operators.joins import flag_matches
+from keyloom.operators.joins import flag_matches, lookup, stack
 from keyloom.operators.mutations import delete_where, revise_table
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import ENROLMENT_KEY, SCHEMAS, SECTION_KEY
@@ -33,7 +35,6 @@ VALID_ENROLMENTS = Table(
 )
 
 GRADES = "grades"
-GRADE_SHEETS = "grade_sheets"
 
 
 def insert_new_enrolments(
@@ -71,19 +72,25 @@ def commit_grade_sheets(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Publish each section's grade sheet whole or not at all, and return the verdict on each sheet.
 
     A sheet needs a complete section of a known course, known students, each of them once, and grades on
-    the scale. Exact copies of a row count as one. The rows of valid sheets become ``grades``, those of the
-    others its quarantine, and the verdicts ``grade_sheets``, all in one commit.
+    the scale. Exact copies of a row count as one. The rows of valid sheets become ``grades`` and those of
+    the others its quarantine, in one commit. The verdicts are read back from these two tables.
     """
     takes, student, course = read_tables(spark, data_dir, "takes", "student", "course")
     rows = takes.distinct()
+    judged = lookup(rows, _sheet_verdicts(rows, student, course), SECTION_KEY, null_safe=True)
     with Warehouse(spark, output_dir).transaction() as transaction:
-        transaction.replace(GRADE_SHEETS, _sheet_verdicts(rows, student, course))
-        verdicts = transaction.read(GRADE_SHEETS)
-        judged = flag_matches(rows, verdicts.where("is_committed"), SECTION_KEY, "is_committed")
         committed, rolled_back = transaction.stage_split(judged, F.col("is_committed"))
         transaction.replace(GRADES, committed.drop("is_committed"))
         transaction.replace(quarantine_of(GRADES), rolled_back.drop("is_committed"))
-    return verdicts
+    return (
+        stack(map(transaction.read, (committed, rolled_back)))
+        .groupBy(*SECTION_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.bool_and("is_committed").alias("is_committed"),
+            F.count_if("is_committed").alias("rows_published"),
+        )
+    )
 
 
 def stream_validate_enrolments(
@@ -95,10 +102,9 @@ def stream_validate_enrolments(
     whichever job stored the first row.
     """
     warehouse = Warehouse(spark, output_dir)
-    parents = {name: read_table(spark, data_dir, name) for name in ("student", "course")}
 
     def load_batch(transaction: Transaction, batch: DataFrame) -> None:
-        insert_rows(transaction, VALID_ENROLMENTS, batch, parents=parents)
+        insert_rows(transaction, VALID_ENROLMENTS, batch, read_parent=partial(read_table, spark, data_dir))
 
     run_stream(warehouse, "validate_enrolments", stream_table(warehouse, data_dir, "takes", batches), load_batch)
     version = warehouse.version()
@@ -114,15 +120,7 @@ def _sheet_verdicts(rows: DataFrame, student: DataFrame, course: DataFrame) -> D
     sheets = (
         flag_matches(entries, student, "student_id", "known_student")
         .groupBy(*SECTION_KEY)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.expr("bool_and(known_student AND n_rows = 1 AND NOT off_scale)").alias("valid_entries"),
-        )
-    )
-    is_valid = F.col("valid_entries") & F.col("known_course") & ~any_null(SECTION_KEY)
-    return flag_matches(sheets, course, "course_id", "known_course").select(
-        *SECTION_KEY,
-        "n_rows",
-        is_valid.alias("is_committed"),
-        F.when(is_valid, F.col("n_rows")).otherwise(0).alias("rows_published"),
+        .agg(F.expr("bool_and(known_student AND n_rows = 1 AND NOT off_scale)").alias("valid_entries"))
     )
+    verdict = (F.col("valid_entries") & F.col("known_course") & ~any_null(SECTION_KEY)).alias("is_committed")
+    return flag_matches(sheets, course, "course_id", "known_course").select(*SECTION_KEY, verdict)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.parsing import number_between, parse_date, parse_decimal, parse_digits
 from keyloom.functions.text import char, varchar
 from keyloom.integrity.conform import PROBLEMS, RAW, conform
-from keyloom.operators.joins import stack
+from keyloom.operators.joins import lookup, stack
 from keyloom.operators.pairs import pairs_sharing, tiled_join
 from keyloom.operators.ranking import POSITION, ascending, descending, with_position
 from keyloom.sources import read_table, read_tables
@@ -66,6 +66,19 @@ def conform_student_rows(spark: SparkSession, data_dir: str, *, output_dir: str
     return stack(map(transaction.read, (clean, flawed))).select("student_id", *conversions, PROBLEMS)
 
 
+def student_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students who share their address, each with the household's lowest id and its size.
+
+    This says all that :func:`students_sharing_address` does in one row per student, so it stays small when
+    a hall of residence or a placeholder address has thousands.
+    """
+    student = read_table(spark, data_dir, "student").select("student_id", "address")
+    households = student.groupBy("address").agg(
+        F.min("student_id").alias("household_id"), F.count("*").alias("household_size")
+    )
+    return lookup(student, households.where("household_size > 1"), "address").drop("address")
+
+
 def students_sharing_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two different students with exactly the same address, in both orders."""
     return pairs_sharing(read_table(spark, data_dir, "student"), "student_id", "address")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.joins import lookup, natural_join, stack
+from keyloom.operators.joins import lookup, natural_join, stack_labelled
 from keyloom.operators.pairs import pairs_sharing
 from keyloom.operators.quantifiers import not_in
 from keyloom.operators.ranking import ascending, with_position
@@ -58,12 +58,8 @@ def teachers_not_in_advisers(spark: SparkSession, data_dir: str, *, country: str
         "advised_students": student.where("instructor_id IS NOT NULL"),
         f"country_{country.lower()}": student.where(F.col("country_id") == country),
     }
-    return stack(
-        not_in(teachers, "instructor_id", students.select("instructor_id")).select(
-            F.lit(name).alias("list_name"), "instructor_id"
-        )
-        for name, students in lists.items()
-    )
+    cleared = {name: not_in(teachers, "instructor_id", rows.select("instructor_id")) for name, rows in lists.items()}
+    return stack_labelled("list_name", cleared)
 
 
 def teaching_or_project_staff(

@@ -1,4 +1,4 @@
-"""Row changes: deriving them from snapshots and keeping counters current from them.
+"""Row changes: deriving them from snapshots, checking them and keeping counters current from them.
 
 A change has an ``op`` of ``insert``, ``update`` or ``delete``, the row's key, and the structs ``old_row`` and
 ``new_row`` with its other columns before and after.
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import Key, key_names
 from keyloom.functions.logic import first_label_where
+from keyloom.operators.joins import lookup
+from keyloom.operators.ranking import ascending, with_position
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
@@ -24,6 +26,31 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: Key) -> DataFrame:
     return both.select(*keys, op.alias("op"), "old_row", "new_row").where("op IS NOT NULL")
 
 
+def check_continuity(initial: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Compare the before image of each distinct change with the after image of the key's previous change.
+
+    Before a key's first change, that is its row in ``initial``. The result has ``change_id``, the key,
+    ``previous_change_id`` and a ``finding``: ``ok``, ``row_was_absent``, ``row_was_present`` or ``image_differs``.
+
+    A window per key would put a hot key's whole history into one task. Instead all changes are numbered
+    in one parallel sort, and each is joined to the number before its own.
+    """
+    distinct = changes.select("change_id", key, "old_row", "new_row").distinct()
+    history = with_position(distinct, ascending(key, "change_id"), "step")
+    previous = history.selectExpr(key, "step + 1 AS step", "change_id AS previous_change_id", "new_row AS left_row")
+    at_start = initial.select(key, F.struct(*(name for name in initial.columns if name != key)).alias("first_row"))
+    linked = lookup(history.join(previous, [key, "step"], "left"), at_start, key, "left")
+
+    expected = F.when(F.isnull("previous_change_id"), F.col("first_row")).otherwise(F.col("left_row"))
+    findings = {
+        "ok": F.col("old_row").eqNullSafe(expected),
+        "row_was_absent": expected.isNull(),
+        "row_was_present": F.isnull("old_row"),
+        "image_differs": F.lit(True),
+    }
+    return linked.select("change_id", key, "previous_change_id", first_label_where(findings).alias("finding"))
+
+
 def count_deltas(changes: DataFrame, parent: str) -> DataFrame:
     """The net ``delta`` in the number of children for each parent key, from changes that each come once.
 

@@ -26,12 +26,13 @@ class EffectsModel:
 
 
 def fit_effects(
-    history: DataFrame, target: str, shrinkage: Mapping[str, float], sweeps: int = 2, fallback: float = 0.0
+    history: DataFrame, target: str, shrinkage: Mapping[str, float], sweeps: int = 1, fallback: float = 0.0
 ) -> EffectsModel:
     """Fit ridge-penalised effects by backfitting: each factor in turn explains what the others leave.
 
     ``shrinkage`` names the factors and gives each a number of imagined average rows that pulls thinly
-    observed values towards zero. ``fallback`` is the prediction when there is no history at all.
+    observed values towards zero. Each of the ``sweeps`` reads the history once per factor, and the first
+    brings most of the gain. ``fallback`` is the prediction when there is no history at all.
     """
     observed = F.round(F.col(target).cast("double") * _UNITS).cast("bigint").alias("_observed")
     history = history.select(*shrinkage, observed).dropna(subset="_observed")

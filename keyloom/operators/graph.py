@@ -6,13 +6,11 @@ No search has a limit on its depth. Each pass is written down, so a lost executo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.joins import lookup, stack
-from keyloom.plans.lineage import Snapshot
+from keyloom.operators.hierarchy import trace_chains
+from keyloom.operators.joins import lookup
+from keyloom.plans.lineage import Snapshot, read_together
 
-# With a frontier this thin, starting a pass costs more than its work, so a pass takes several hops.
-THIN_FRONTIER_ROWS = 100_000
-_HOPS_PER_THIN_PASS = 4
-_MAX_LAYERS = 16
+PASSES_PER_LEAP = 20
 
 
 def edge_roles(nodes: DataFrame, edges: DataFrame, key: str = "node") -> DataFrame:
@@ -32,30 +30,45 @@ def with_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
-def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every ``node`` that can be reached from a source, with the fewest ``hops`` that it takes."""
+def hops_from(sources: DataFrame, edges: DataFrame, passes_per_leap: int = PASSES_PER_LEAP) -> DataFrame:
+    """Every ``node`` that can be reached from a source, with the fewest ``hops`` that it takes.
+
+    Each pass follows the edges out of the nodes whose distance has just improved. A search that is still
+    running after ``passes_per_leap`` passes is likely to be crawling along chains, so it then also leaps
+    down all of them at once. A leap may overestimate a distance, which later passes correct.
+    """
     layers = [Snapshot(sources.select("node").distinct().withColumn("hops", F.lit(0)))]
-    frontier_size, depth = layers[0].count, 0
-    if not frontier_size:
+    if not layers[0].count:
         return layers[0].rows
-    links = Snapshot(edges.select("src", "dst").where("src <> dst").distinct())
-
-    while frontier_size:
-        frontier = layers[-1].rows.where(F.col("hops") == depth).select("node")
-        steps = []
-        for _ in range(_HOPS_PER_THIN_PASS if frontier_size <= THIN_FRONTIER_ROWS else 1):
-            depth += 1
-            outgoing = lookup(links.rows, frontier, {"src": "node"}, "left_semi")
-            frontier = outgoing.selectExpr("dst AS node").distinct()
-            steps.append(frontier.withColumn("hops", F.lit(depth)))
-        found = stack(steps).groupBy("node").agg(F.min("hops").alias("hops"))
-        known = stack(layer.rows for layer in layers)
-        layers.append(Snapshot(found.join(known, "node", "left_anti"), last=F.count_if(F.col("hops") == depth)))
-        frontier_size = layers[-1].measures["last"]
-        layers = _merged_if_many(layers)
+    links = Snapshot(edges.select("src", "dst").where("src <> dst"))
+
+    while layers[-1].count:
+        known = read_together(layers)
+        offers = lookup(links.rows, layers[-1].rows, {"src": "node"}).selectExpr("dst AS node", "hops + 1 AS hops")
+        if len(layers) % passes_per_leap == 0:
+            offers = offers.union(_leap_down_chains(links.rows, _shortest(known)))
+        no_better = F.expr("node = known_node AND hops >= known_hops")
+        layers.append(Snapshot(_shortest(offers).join(known.toDF("known_node", "known_hops"), no_better, "left_anti")))
 
     links.discard()
-    return stack(layer.rows for layer in layers)
+    return _shortest(read_together(layers))
+
+
+def _shortest(distances: DataFrame) -> DataFrame:
+    return distances.groupBy("node").agg(F.min("hops").alias("hops"))
+
+
+def _leap_down_chains(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """Distances along the forest in which each unreached node hangs from its least branching predecessor."""
+    ahead = lookup(links, reached, {"dst": "node"}, "left_anti")
+    hanging = (
+        lookup(ahead, ahead.groupBy("src").count(), "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.min_by("src", F.struct("count", "src")).alias("parent"))
+    )
+    forest = hanging.unionByName(reached.select("node"), allowMissingColumns=True)
+    below_reached = lookup(trace_chains(forest, "node", "parent"), reached, {"top_id": "node"})
+    return below_reached.selectExpr("node", "hops + chain_depth AS hops")
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     n_edges = n_longest = layers[0].count
     depth = stride = 1
     while n_longest:
-        known = stack(layer.rows for layer in layers)
+        known = read_together(layers)
         if sum(layer.count for layer in layers) <= 2 * depth * n_edges:
             stride = depth
         longest = layers[-1].rows.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
@@ -82,18 +95,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         depth += stride
         layers.append(Snapshot(longer, last=F.count_if(F.col("hops") == depth)))
         n_longest = layers[-1].measures["last"]
-        layers = _merged_if_many(layers)
-    return stack(layer.rows for layer in layers)
-
-
-def _merged_if_many(layers: list[Snapshot]) -> list[Snapshot]:
-    """Keep the plan of a deep search from growing by one scan with every pass."""
-    if len(layers) <= _MAX_LAYERS:
-        return layers
-    merged = Snapshot(stack(layer.rows for layer in layers).hint("rebalance"))
-    for layer in layers:
-        layer.discard()
-    return [merged]
+    return read_together(layers)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from keyloom.operators.joins import flag_matches, lookup
 from keyloom.plans.lineage import Snapshot
 
 
-def with_parent(rows: DataFrame, key: str, parent: str, **columns: str) -> DataFrame:
-    """The rows whose parent exists, with columns of that parent added as ``new_name="column"``."""
+def with_parent(rows: DataFrame, key: str, parent: str, how: str = "inner", **columns: str) -> DataFrame:
+    """Add columns of each row's parent, as ``new_name="column"``. Only a ``left`` join keeps rows without one."""
     parents = rows.select(key, *(F.col(column).alias(name) for name, column in columns.items()))
-    return lookup(rows, parents, {parent: key})
+    return lookup(rows, parents, {parent: key}, how)
 
 
 def child_counts(rows: DataFrame, key: str, parent: str, name: str = "n_children") -> DataFrame:

@@ -1,14 +1,14 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import JoinKey, key_pairs
-from keyloom.plans.skew import own_shuffle_key
+from keyloom.plans.skew import splittable_key
 from keyloom.plans.slices import SLICE, carried_over, sorted_slices
 
 
@@ -17,20 +17,19 @@ def lookup(
 ) -> DataFrame:
     """Join rows that may crowd on one key to a table, and add the table's other columns.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts the table only if its
-    size permits. Otherwise the join is shaped so that adaptive execution can split a hot key of ``rows``,
-    null included, whatever comes before or after it. With ``null_safe``, null matches null.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts a side only if its size
+    permits. Otherwise the join is shaped so that adaptive execution can split a hot key of ``rows``, null
+    included, even next to an aggregate on that key. With ``null_safe``, null matches null.
     """
     pairs = key_pairs(on)
-    left_key, right_key = next(iter(pairs.items()))
     renamed = {name: f"_key_{index}" for index, name in enumerate(pairs.values())}
-    equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"`{ours}` {equals} {renamed[theirs]}" for ours, theirs in pairs.items())
-
-    left = rows.withColumn("_left_lane", own_shuffle_key(left_key))
-    right = table.withColumn("_right_lane", own_shuffle_key(right_key)).withColumnsRenamed(renamed)
-    joined = left.join(right, F.expr(f"{condition} AND _left_lane = _right_lane"), how)
-    return joined.drop("_left_lane", "_right_lane", *renamed.values())
+    conditions = []
+    for ours, theirs in zip(pairs, renamed.values(), strict=True):
+        left, right = splittable_key(ours), splittable_key(theirs)
+        known = f"`{ours}` IS NOT NULL AND {theirs} IS NOT NULL"
+        conditions.append(f"{left} <=> {right}" if null_safe else f"{left} = {right} AND {known}")
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*renamed.values())
 
 
 def flag_matches(
@@ -78,3 +77,8 @@ def summarise_lower(rows: DataFrame, others: DataFrame, value: str) -> DataFrame
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names, repeats included."""
     return reduce(lambda so_far, part: so_far.unionByName(part), parts)
+
+
+def stack_labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """Like :func:`stack`, with each part's label in a new first column."""
+    return stack(part.select(F.lit(label).alias(column), "*") for label, part in parts.items())

@@ -1,4 +1,8 @@
-"""A stored table that is kept current from a feed of late and redelivered changes."""
+"""Bringing a table up to date from a feed of late and redelivered changes.
+
+For each key, the change with the highest ``change_id`` decides, whenever it arrives. Unknown operations,
+and inserts or updates without a new image, are ignored.
+"""
 
 from dataclasses import dataclass
 
@@ -10,15 +14,21 @@ from keyloom.operators.duplicates import latest_per_key
 from keyloom.sources.warehouse import Transaction, Version
 
 LAST_CHANGE = "last_change_id"
+_IS_DELETED = "_is_deleted"
 _MAX_PENDING_BATCHES = 100
 
 
+def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows after a complete feed, each with its deciding change, if any, in :data:`LAST_CHANGE`."""
+    return _present(_newer_of(_untouched(rows), _as_versions(changes, key), key))
+
+
 @dataclass(frozen=True)
 class MergedTable:
-    """For each key, the change with the highest ``change_id`` decides, whenever it arrives.
+    """A stored table that takes the feed in any number of portions.
 
-    Rows remember their deciding change in :data:`LAST_CHANGE`, and deleted keys are remembered in
-    ``<name>_deleted``, so an older change can neither overwrite a row nor bring one back.
+    Rows remember their deciding change, and deleted keys are remembered in ``<name>_deleted``, so an older
+    change in a later portion can neither overwrite a row nor bring one back.
 
     Rewriting a large table for a handful of changes would be wasteful. While changes take up less than
     ``rewrite_share`` of the table's bytes they wait in ``<name>_pending``, and :meth:`read` applies them.
@@ -40,39 +50,49 @@ class MergedTable:
     def create_if_missing(self, transaction: Transaction, initial: DataFrame) -> None:
         """Store the rows that the feed starts from."""
         if self._deleted not in transaction:
-            untouched = {LAST_CHANGE: F.lit(None).cast("bigint"), "_is_deleted": F.lit(False)}
-            self._rewrite(transaction, initial.withColumns(untouched))
+            self._rewrite(transaction, _untouched(initial))
 
     def merge(self, transaction: Transaction, changes: DataFrame) -> None:
-        """Apply changes. Unknown operations, and inserts or updates without a new image, are ignored."""
-        op = F.col("op")
-        usable = changes.where((op == DELETE) | (op.isin(INSERT, UPDATE) & F.isnotnull("new_row"))).select(
-            self.key, "new_row.*", F.col("change_id").alias(LAST_CHANGE), (op == DELETE).alias("_is_deleted")
-        )
-        transaction.append(self._pending, usable)
+        """Apply a portion of the feed."""
+        transaction.append(self._pending, _as_versions(changes, self.key))
         too_many = len(transaction.files(self._pending).folders) > _MAX_PENDING_BATCHES
         if too_many or transaction.size(self._pending) >= self.rewrite_share * transaction.size(self.name):
             self._rewrite(transaction, self._with_pending(transaction))
 
     def read(self, version: Version) -> DataFrame:
         """The rows that exist after all merged changes."""
-        if self._pending not in version:
-            return version.read(self.name)
-        return self._with_pending(version).where("NOT _is_deleted").drop("_is_deleted")
+        return _present(self._with_pending(version)) if self._pending in version else version.read(self.name)
 
     def _with_pending(self, version: Version) -> DataFrame:
-        stored = version.read(self.name).withColumn("_is_deleted", F.lit(False))
-        stored = stored.unionByName(version.read(self._deleted))
-        incoming = latest_per_key(version.read(self._pending), self.key, LAST_CHANGE)
-        row = F.struct(*stored.columns)
-        both = stored.select(self.key, row.alias("old")).join(
-            incoming.select(self.key, row.alias("new")), self.key, "full"
-        )
-        winner = f"if(new IS NULL OR old.{LAST_CHANGE} >= new.{LAST_CHANGE}, old, new) AS winner"
-        return both.selectExpr(winner).select("winner.*")
+        present = version.read(self.name).withColumn(_IS_DELETED, F.lit(False))
+        return _newer_of(present.unionByName(version.read(self._deleted)), version.read(self._pending), self.key)
 
     def _rewrite(self, transaction: Transaction, rows: DataFrame) -> None:
-        deleted, present = transaction.stage_split(rows, F.col("_is_deleted"))
-        transaction.replace(self.name, present.drop("_is_deleted"))
+        deleted, present = transaction.stage_split(rows, F.col(_IS_DELETED))
+        transaction.replace(self.name, present.drop(_IS_DELETED))
         transaction.replace(self._deleted, deleted)
         transaction.drop(self._pending)
+
+
+def _untouched(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({LAST_CHANGE: F.lit(None).cast("bigint"), _IS_DELETED: F.lit(False)})
+
+
+def _as_versions(changes: DataFrame, key: str) -> DataFrame:
+    op = F.col("op")
+    return changes.where((op == DELETE) | (op.isin(INSERT, UPDATE) & F.isnotnull("new_row"))).select(
+        key, "new_row.*", F.col("change_id").alias(LAST_CHANGE), (op == DELETE).alias(_IS_DELETED)
+    )
+
+
+def _newer_of(current: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Both sides of the join have one row per key, so a key with very many changes cannot skew it."""
+    row = F.struct(*current.columns)
+    incoming = latest_per_key(versions, key, LAST_CHANGE).select(key, row.alias("new"))
+    both = current.select(key, row.alias("old")).join(incoming, key, "full")
+    winner = f"if(new IS NULL OR old.{LAST_CHANGE} >= new.{LAST_CHANGE}, old, new) AS winner"
+    return both.selectExpr(winner).select("winner.*")
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_IS_DELETED)).drop(_IS_DELETED)

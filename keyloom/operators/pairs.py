@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import Key, key_names
 from keyloom.operators.joins import lookup
-from keyloom.plans.skew import own_shuffle_key
 
 TILE_ROWS = 1_000
 SHORT_LIST_ROWS = 1_000
@@ -72,5 +71,6 @@ def with_each(rows: DataFrame, choices: DataFrame, short_list_rows: int = SHORT_
     if choices.count() <= short_list_rows:
         short_list = choices.agg(F.collect_list(F.struct(*choices.columns))).scalar()
         return rows.withColumn("_choices", short_list).select(*rows.columns, F.inline("_choices"))
-    left, right = (side.withColumn("_all", own_shuffle_key(side.columns[0])) for side in (rows, choices))
+    # A shared key that is always 0. A literal would be folded away, leaving a join without keys.
+    left, right = (side.withColumn("_all", F.pmod(F.hash(*side.columns), F.lit(1))) for side in (rows, choices))
     return tiled_join(left, right, "_all").drop("_all")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.columns import JoinKey, Key, key_names, key_pairs
 from keyloom.functions.logic import all_of, any_of, is_true
 from keyloom.operators.joins import lookup
+from keyloom.plans.lineage import Snapshot
 
 
 def has_any(entities: DataFrame, facts: DataFrame, on: JoinKey) -> DataFrame:
@@ -38,16 +39,31 @@ def has_only(facts: DataFrame, key: Key, condition: Column) -> DataFrame:
     return _keys_where(facts, key, ~F.bool_or(is_true(~condition)))
 
 
-def peers_of(facts: DataFrame, entity: str, via: str, anchor: Column, *, keep_anchor: bool = False) -> DataFrame:
-    """The entities that share a value of ``via`` with the anchor, and in ``n_shared`` how many.
+def has_every(facts: DataFrame, requirements: DataFrame, entity: str, group: str, item: str) -> DataFrame:
+    """Relational division: each ``entity`` and ``group`` for which the facts cover all of the group's items.
 
-    ``anchor`` is the anchor's key, as a literal or a scalar subquery.
+    ``requirements`` lists the ``item`` values of each group. Covered items are counted against the
+    required ones, so no entity is paired with items that it lacks. The result includes ``n_items``.
     """
-    links = facts.select(entity, via).dropna()
-    shared = lookup(links, links.where(F.col(entity) == anchor).select(via).distinct(), via, "left_semi")
+    required = requirements.select(group, item).dropna().distinct()
+    covered = lookup(facts, required, [item, group], "left_semi")
+    counts = covered.groupBy(entity, group).agg(F.count_distinct(item).alias("n_items"))
+    return lookup(counts, required.groupBy(group).count(), {group: group, "n_items": "count"}, "left_semi")
+
+
+def peers_of(facts: DataFrame, entity: str, via: Key, anchor: object, *, keep_anchor: bool = False) -> DataFrame:
+    """The entities that share a value of ``via`` with the entity ``anchor``, and in ``n_shared`` how many.
+
+    The anchor's values are written down first. Spark then knows whether they are few, and if so filters
+    the facts without shuffling them.
+    """
+    shared_key = key_names(via)
+    links = facts.select(entity, *shared_key).dropna()
+    own_values = Snapshot(links.where(F.col(entity) == anchor).select(*shared_key).distinct())
+    shared = lookup(links, own_values.rows, shared_key, "left_semi")
     if not keep_anchor:
         shared = shared.where(F.col(entity) != anchor)
-    return shared.groupBy(entity).agg(F.count_distinct(via).alias("n_shared"))
+    return shared.groupBy(entity).agg(F.count_distinct(*shared_key).alias("n_shared"))
 
 
 def shared_across(rows: DataFrame, key: Key, column: str) -> DataFrame:

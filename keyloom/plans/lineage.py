@@ -8,6 +8,7 @@ would carry estimates forward instead, and those multiply with every join of a l
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +45,22 @@ class Snapshot:
         spark = rows.sparkSession
         self._folder = application_folder(spark)
         self._name = f"snapshot-{uuid.uuid4().hex}"
-        path = self._folder.path(self._name)
+        self.path = self._folder.path(self._name)
 
         observation = Observation()
         aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
-        rows.observe(observation, *aggregates).write.parquet(path)
+        rows.observe(observation, *aggregates).write.parquet(self.path)
 
         self.measures = observation.get
         self.count: int = self.measures["count"]
-        self.rows = spark.read.schema(rows.schema).parquet(path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def discard(self) -> None:
         """Free the files once nothing that is still to run reads ``rows``."""
         self._folder.remove(self._name)
+
+
+def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The rows of snapshots with the same columns as one scan, so a loop's plan doesn't grow with its passes."""
+    first = snapshots[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(snapshot.path for snapshot in snapshots))

@@ -1,6 +1,6 @@
 """Keeping one hot key from landing in one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import Key, key_names
@@ -9,15 +9,15 @@ HOT_KEY_ROWS = 100_000
 _HITS_PER_HOT_KEY = 50
 
 
-def own_shuffle_key(column: str) -> Column:
-    """A join key that is always 0, in a form that the optimizer cannot fold away.
+def splittable_key(column: str) -> str:
+    """SQL for a join key that equals the column, in a form that the optimizer doesn't see through.
 
     Adaptive execution splits a hot key over many tasks only when both inputs of the join come straight
-    from a shuffle and nothing after the join relies on its partitioning. An aggregate on the join key,
-    before or after, silently switches that off. Joining on this extra key, and dropping it afterwards,
-    gives the join a partitioning that no neighbour shares.
+    from a shuffle and nothing after the join relies on its partitioning. An aggregate or a window on the
+    join key, before or after, silently switches that off. Joining on this expression instead gives the
+    join a partitioning that they cannot share, and costs nothing if one side is broadcast.
     """
-    return F.expr(f"pmod(hash(`{column}`), 1)")
+    return f"greatest(`{column}`, `{column}`)"
 
 
 def has_hot_key(rows: DataFrame, key: Key, hot_rows: int = HOT_KEY_ROWS) -> bool:

@@ -6,7 +6,6 @@ and a single figure per slice carries over from those before it.
 
 import json
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -48,10 +47,9 @@ def carried_over(sliced: DataFrame, figure: Column, combine: Callable[[Any, Any]
     """
     per_slice = sliced.groupBy(SLICE).agg(figure.alias("figure"))
     figures = dict(per_slice.collect())
-    carried = accumulate(
-        (figures.get(index) for index in range(max(figures, default=0))),
-        lambda so_far, value: so_far if value is None else combine(so_far, value),
-        initial=start,
-    )
-    as_text = F.from_json(F.lit(json.dumps(list(carried), default=str)), "array<string>")
+    carried = [start]
+    for index in range(max(figures, default=0)):
+        value = figures.get(index)
+        carried.append(carried[-1] if value is None else combine(carried[-1], value))
+    as_text = F.from_json(F.lit(json.dumps(carried, default=str)), "array<string>")
     return as_text.cast(f"array<{per_slice.schema['figure'].dataType.simpleString()}>")[F.col(SLICE)]

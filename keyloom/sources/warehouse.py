@@ -150,6 +150,8 @@ class Transaction(Version):
         if not self._folder.create_text(_commit_name(self.number + 1), json.dumps(record)):
             self.roll_back()
             raise ConcurrentCommit(f"version {self.number + 1} of {self._folder.root} already exists")
+        self.number += 1
+        self._started_with, self._staged = record, []
 
     def roll_back(self) -> None:
         """Remove what this transaction wrote."""
@@ -197,6 +199,14 @@ class Warehouse:
             raise
         transaction.commit()
 
+    def superseded_paths(self, keep_versions: int = 1) -> list[str]:
+        """The published folders that none of the last versions uses, for a retention policy to clear away."""
+        if keep_versions < 1:
+            raise ValueError("the latest version has to be kept")
+        versions = [self.version(number + 1) for number in range(self._latest_number())]
+        paths = [{path for name in version.table_names() for path in version.paths(name)} for version in versions]
+        return sorted(set().union(*paths[:-keep_versions]).difference(*paths[-keep_versions:]))
+
     def _latest_number(self) -> int:
         while self.folder.exists(_commit_name(self._latest + 1)):
             self._latest += 1

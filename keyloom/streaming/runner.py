@@ -50,6 +50,11 @@ def run_stream(
     finally:
         query.stop()
 
+    # A stream in which nothing has arrived yet still gets its output tables.
+    with warehouse.transaction() as transaction:
+        if transaction.last_batch(name) < 0:
+            apply_batch(transaction, spark.createDataFrame([], stream.schema))
+
 
 @contextmanager
 def _in_session(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:

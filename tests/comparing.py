@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyloom.sources.schemas import SCHEMAS
 
@@ -15,6 +16,22 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(_hashable(row) for row in rows.collect())
 
 
+def values(rows: DataFrame) -> list:
+    """The first column in ascending order, nulls last, repeats kept."""
+    return sorted((row[0] for row in rows.collect()), key=lambda value: (value is None, value))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan in its final form, after running it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows that each task of the last stage produces."""
+    return list(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
+
+
 def as_dict(rows: DataFrame) -> dict:
     """The first column mapped to the second, or to the tuple of all others. Keys must not repeat."""
     collected = [_hashable(row) for row in rows.collect()]
