@@ -1,15 +1,17 @@
-"""The command line: list the jobs, run one, or put a SQL question to the tables."""
+"""The command line: list or run the jobs, and list or query the tables."""
 
 import argparse
 import ast
 import inspect
 import sys
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from keyloom.errors import KeyloomError
 from keyloom.jobs import Job, find_jobs
+from keyloom.plans.lineage import snapshot_scope
 from keyloom.session import build_session
 from keyloom.sources import register_tables
 from keyloom.sources.warehouse import Warehouse
@@ -60,8 +62,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in find_jobs().items():
-        print(f"{name}({', '.join(_settings(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
+    with suppress(BrokenPipeError):
+        for name, job in find_jobs().items():
+            print(f"{name}({', '.join(_settings(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
@@ -73,7 +76,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
         if not arguments.warehouse:
             raise argparse.ArgumentTypeError(f"{arguments.job} publishes tables, so it needs --warehouse")
         settings["output_dir"] = arguments.warehouse
-    _deliver(job(build_session(arguments.master), arguments.data, **settings), arguments)
+    with snapshot_scope():
+        _deliver(job(build_session(arguments.master), arguments.data, **settings), arguments)
 
 
 def _run_sql(arguments: argparse.Namespace) -> None:

@@ -12,6 +12,7 @@ from keyloom.integrity.screening import BROKEN_RULE, RAW_VALUES
 from keyloom.operators.graph import hops_from
 from keyloom.operators.joins import lookup, stack
 from keyloom.operators.relationships import has_none
+from keyloom.plans.lineage import Snapshot
 from keyloom.sources.warehouse import Transaction, quarantine_of
 
 
@@ -31,7 +32,7 @@ def enforce_foreign_keys(transaction: Transaction, model: DataModel) -> None:
     links = stack(_links_to_parents(transaction.read(table.name), table, model) for table in children)
 
     missing = has_none(links.selectExpr("src AS node").distinct(), existing, "node")
-    verdicts = (
+    verdicts = Snapshot(
         lookup(links, hops_from(missing, links), {"src": "node"}, "left_semi")
         .groupBy(F.col("dst").alias("_node"))
         .agg(F.min("rule").alias(BROKEN_RULE))
@@ -39,10 +40,11 @@ def enforce_foreign_keys(transaction: Transaction, model: DataModel) -> None:
     )
     for table in children:
         rows = transaction.read(table.name).withColumn("_node", _node(table, table.primary_key()))
-        judged = rows.join(verdicts, "_node", "left").drop("_node")
+        judged = rows.join(verdicts.rows, "_node", "left").drop("_node")
         kept, refused = transaction.stage_split(judged, F.isnull(BROKEN_RULE))
         transaction.replace(table.name, kept.drop(BROKEN_RULE, RAW_VALUES))
         transaction.append(quarantine_of(table.name), refused)
+    verdicts.discard()
 
 
 def _links_to_parents(rows: DataFrame, table: Table, model: DataModel) -> DataFrame:

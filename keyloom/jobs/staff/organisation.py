@@ -11,17 +11,11 @@ from keyloom.operators.relationships import has_none
 from keyloom.sources import read_table, read_tables
 
 
-def staff_with_managers(
-    spark: SparkSession, data_dir: str, *, first_initial: str = "A", last_initial: str = "M"
-) -> DataFrame:
-    """One volume of the staff list: the names within a range of initials, each with their manager's name.
-
-    Instructors without a known manager are listed too.
-    """
+def staff_with_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All instructors, numbered by name, each with their manager's name if the manager is known."""
     staff = read_table(spark, data_dir, "instructor").select("instructor_id", "instructor_name", "manager_id")
     managed = with_parent(staff, "instructor_id", "manager_id", "left", manager_name="instructor_name")
-    in_volume = managed.where(F.substring("instructor_name", 1, 1).between(first_initial, last_initial))
-    return with_position(in_volume, ascending("instructor_name", "instructor_id"))
+    return with_position(managed, ascending("instructor_name", "instructor_id"))
 
 
 def departments_without_job(spark: SparkSession, data_dir: str, *, job: str = "PROF") -> DataFrame:

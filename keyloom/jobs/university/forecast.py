@@ -32,7 +32,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, *, semester: str = "Fa
     history, term = _split_at_term(read_table(spark, data_dir, "takes"), semester, year)
     mean_grade = F.avg(F.col("grade").cast("double"))
     own_means = history.groupBy("student_id").agg(mean_grade.alias("own_mean"))
-    graded = lookup(_with_forecast(term.where(VALID_GRADE), history), own_means, "student_id", "left")
+    graded = _with_forecast(lookup(term.where(VALID_GRADE), own_means, "student_id", "left"), history)
     return graded.withColumn("baseline", F.coalesce("own_mean", history.agg(mean_grade).scalar())).selectExpr(
         "count(*) AS n_grades",
         "sqrt(avg(pow(forecast_grade - grade, 2))) AS forecast_error",

@@ -45,7 +45,7 @@ def students_completing_compulsory(spark: SparkSession, data_dir: str) -> DataFr
     """The students who have passed every compulsory course of a department, with that department."""
     takes, course = read_tables(spark, data_dir, "takes", "course")
     compulsory = course.where("course_type = 'Compulsory'")
-    passes = lookup(takes.where(F.col("grade") >= PASS_MARK), compulsory, "course_id")
+    passes = takes.where(F.col("grade") >= PASS_MARK)
     completed = has_every(passes, compulsory, "student_id", "dept_name", "course_id")
     return lookup(completed, _students(spark, data_dir), "student_id").selectExpr(
         "student_id", "student_name", "dept_name", "n_items AS n_courses"

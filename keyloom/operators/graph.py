@@ -124,7 +124,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         graph.discard()
 
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, "leader").drop("leader")
+    return lookup(labels, Snapshot(components).rows, "leader").drop("leader")
 
 
 def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:

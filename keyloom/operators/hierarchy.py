@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from keyloom.operators.joins import flag_matches, lookup
 from keyloom.plans.lineage import Snapshot
 
+# What is summed over a subtree: its rows, its non-null values, and those values themselves.
+_FIGURES = ("size", "n_values", "total")
+
 
 def with_parent(rows: DataFrame, key: str, parent: str, how: str = "inner", **columns: str) -> DataFrame:
     """Add columns of each row's parent, as ``new_name="column"``. Only a ``left`` join keeps rows without one."""
@@ -73,17 +76,18 @@ def descendant_totals(rows: DataFrame, key: str, parent: str, value: str) -> Dat
     """
     nodes = rows.select(F.col(key).alias("node"), F.col(parent).alias("ancestor"), F.col(value).alias("own"))
     state = _fold_subtrees(nodes)
-    figures = ("size", "n_values", "total")
 
     # Every node that leads to a loop now points into it, at a member that knows the loop's lowest key.
     members = state.where("is_ancestor").selectExpr("node", "own", "lowest AS loop")
     loops = (
-        lookup(state.select("ancestor", "own"), members.drop("own"), {"ancestor": "node"})
-        .groupBy("loop")
+        state.groupBy(F.col("ancestor").alias("node"))
         .agg(F.count("*").alias("size"), F.count("own").alias("n_values"), F.sum("own").alias("total"))
+        .join(members, "node")
+        .groupBy("loop")
+        .agg(*(F.sum(name).alias(name) for name in _FIGURES))
     )
     on_loops = lookup(members, loops, "loop").drop("loop")
-    subtrees = state.where("NOT is_ancestor").select("node", "own", *figures).unionByName(on_loops)
+    subtrees = state.where("NOT is_ancestor").select("node", "own", *_FIGURES).unionByName(on_loops)
 
     others_have_values = F.col("n_values") > F.isnotnull("own").cast("bigint")
     return subtrees.where("size > 1").select(
@@ -123,7 +127,7 @@ def _double_subtrees(state: DataFrame) -> DataFrame:
     handed_up = (
         state.where("ancestor IS NOT NULL")
         .groupBy(F.col("ancestor").alias("node"))
-        .agg(*(F.sum(name).alias(f"{name}_below") for name in ("size", "n_values", "total")))
+        .agg(*(F.sum(name).alias(f"{name}_below") for name in _FIGURES))
     )
     ahead = state.selectExpr("node", "ancestor AS further", "lowest AS lowest_ahead")
     return lookup(state.join(handed_up, "node", "left"), ahead, {"ancestor": "node"}, "left").selectExpr(

@@ -20,6 +20,9 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts a side only if its size
     permits. Otherwise the join is shaped so that adaptive execution can split a hot key of ``rows``, null
     included, even next to an aggregate on that key. With ``null_safe``, null matches null.
+
+    Two lookups in a row on the same key do share their shuffle, which is then split only under
+    ``spark.sql.adaptive.forceOptimizeSkewedJoin``. It is cheaper to join the two tables first.
     """
     pairs = key_pairs(on)
     renamed = {name: f"_key_{index}" for index, name in enumerate(pairs.values())}

@@ -5,26 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A large table has too many tasks for one to merge all their sketches, so they are merged in groups first.
+_MERGE_GROUPS = 256
+
 
 def approx_distinct(column: str, index_bits: int) -> Column:
     """An aggregate: the number of distinct non-null values, with a standard error of 1.04 / sqrt(2^bits).
 
-    The HyperLogLog sketch starts sparse, so a small group costs a few bytes and is all but exact. Values
-    are hashed first because the sketch takes few types and would skip empty text.
+    The HyperLogLog sketch starts sparse, so a small group costs a few bytes and is all but exact.
     """
-    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, index_bits)), F.lit(0))
+    return _estimate(_sketch(column, index_bits))
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], index_bits: int = 15) -> DataFrame:
     """``n_rows``, ``n_null`` and ``approx_distinct`` for each ``column_name``, from a single scan."""
+    figures = (
+        F.struct(F.count_if(F.isnull(name)).alias("n_null"), _sketch(name, index_bits).alias("sketch")).alias(name)
+        for name in columns
+    )
+    groups = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    partial = groups.agg(F.count("*").alias("_n_rows"), *figures)
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_null"),
-            approx_distinct(name, index_bits).alias("approx_distinct"),
+            F.zeroifnull(F.sum("_n_rows")).alias("n_rows"),
+            F.zeroifnull(F.sum(f"{name}.n_null")).alias("n_null"),
+            _estimate(F.hll_union_agg(f"{name}.sketch")).alias("approx_distinct"),
         )
         for name in columns
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return partial.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def _sketch(column: str, index_bits: int) -> Column:
+    """Values are hashed first because the sketch takes few types and would skip empty text."""
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), index_bits)
+
+
+def _estimate(sketch: Column) -> Column:
+    return F.zeroifnull(F.hll_sketch_estimate(sketch))

@@ -16,6 +16,9 @@ POSITION = "list_position"
 # Up to this many leading rows come from a bounded heap in each task; more take a distributed sort.
 SHORT_PREFIX_ROWS = 10_000
 
+# One task merges all those heaps. Their number is held down so that it never gets more rows than this.
+_MERGED_HEAP_ROWS = 10_000_000
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -62,7 +65,8 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
         return with_position(rows, order).where(F.col(POSITION) <= k)
     columns = sort_columns(order)
     position = F.row_number().over(Window.orderBy(*columns)).cast("bigint")
-    return rows.orderBy(*columns).limit(k).withColumn(POSITION, position)
+    heaps = _MERGED_HEAP_ROWS // max(k, 1)
+    return rows.coalesce(heaps).orderBy(*columns).limit(k).withColumn(POSITION, position)
 
 
 def top_k_with_ties(rows: DataFrame, order: Order, k: int, rank: str = "rank") -> DataFrame:

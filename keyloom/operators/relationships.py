@@ -46,7 +46,7 @@ def has_every(facts: DataFrame, requirements: DataFrame, entity: str, group: str
     required ones, so no entity is paired with items that it lacks. The result includes ``n_items``.
     """
     required = requirements.select(group, item).dropna().distinct()
-    covered = lookup(facts, required, [item, group], "left_semi")
+    covered = lookup(facts.select(entity, item), required, item)
     counts = covered.groupBy(entity, group).agg(F.count_distinct(item).alias("n_items"))
     return lookup(counts, required.groupBy(group).count(), {group: group, "n_items": "count"}, "left_semi")
 

@@ -5,10 +5,11 @@ the optimizer its true size, so a shrinking frontier is broadcast exactly when i
 would carry estimates forward instead, and those multiply with every join of a loop.
 """
 
-import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from keyloom.errors import KeyloomError
 from keyloom.sources.folder import Folder
 
+_SCOPE: ContextVar[list["Snapshot"]] = ContextVar("snapshot_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -23,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise KeyloomError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="keyloom-"))
     return context.getCheckpointDir()
@@ -46,6 +49,7 @@ class Snapshot:
         self._folder = application_folder(spark)
         self._name = f"snapshot-{uuid.uuid4().hex}"
         self.path = self._folder.path(self._name)
+        _SCOPE.get([]).append(self)
 
         observation = Observation()
         aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
@@ -60,6 +64,19 @@ class Snapshot:
         self._folder.remove(self._name)
 
 
+@contextmanager
+def snapshot_scope() -> Iterator[None]:
+    """Discard, when the block ends, the snapshots taken in it. Results must be consumed within the block."""
+    taken: list[Snapshot] = []
+    token = _SCOPE.set(taken)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for snapshot in taken:
+            snapshot.discard()
+
+
 def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
     """The rows of snapshots with the same columns as one scan, so a loop's plan doesn't grow with its passes."""
     first = snapshots[0].rows

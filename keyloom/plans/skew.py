@@ -15,7 +15,7 @@ def splittable_key(column: str) -> str:
     Adaptive execution splits a hot key over many tasks only when both inputs of the join come straight
     from a shuffle and nothing after the join relies on its partitioning. An aggregate or a window on the
     join key, before or after, silently switches that off. Joining on this expression instead gives the
-    join a partitioning that they cannot share, and costs nothing if one side is broadcast.
+    join a partitioning that they cannot share.
     """
     return f"greatest(`{column}`, `{column}`)"
 

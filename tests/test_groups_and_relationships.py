@@ -57,10 +57,9 @@ def test_an_unknown_fact_is_neither_evidence_nor_a_counter_example(purchases):
 
 
 def test_division_counts_only_required_items_and_each_once(frame):
-    required = frame("kit string, item int", [("a", 1), ("a", 2), ("a", 2), ("b", 3)])
-    owned = [(1, "a", 1), (1, "a", 2), (1, "b", 3), (2, "a", 1), (2, "a", 1), (2, "a", 7), (2, "a", None)]
-    complete = has_every(frame("owner int, kit string, item int", owned), required, "owner", "kit", "item")
-    assert bag(complete) == {(1, "a", 2): 1, (1, "b", 1): 1}
+    required = frame("kit string, item int", [("a", 1), ("a", 2), ("a", 2), ("b", 1)])
+    owned = frame("owner int, item int", [(1, 1), (1, 2), (2, 1), (2, 1), (2, 7), (2, None)])
+    assert bag(has_every(owned, required, "owner", "kit", "item")) == {(1, "a", 2): 1, (1, "b", 1): 1, (2, "b", 1): 1}
 
 
 def test_peers_share_non_null_values(purchases):

@@ -9,7 +9,7 @@ from keyloom.jobs import find_jobs
 from keyloom.operators.duplicates import mark_first
 from keyloom.operators.joins import lookup
 from keyloom.operators.pairs import tiled_join
-from keyloom.operators.ranking import ascending, with_position
+from keyloom.operators.ranking import ascending, top_k, with_position
 from keyloom.plans.skew import has_hot_key
 from keyloom.plans.slices import SLICE, sorted_slices
 from tests.comparing import as_dict, executed_plan, partition_sizes, values
@@ -66,6 +66,11 @@ def test_the_pairs_of_one_key_come_from_many_tasks(spark):
     assert sum(sizes) == 300 * 300 and max(sizes) < 300 * 300 // 4
 
 
+def test_the_task_that_merges_a_top_k_gets_a_bounded_number_of_heaps(skewed):
+    plan = executed_plan(top_k(skewed, ascending("payload"), 5_000))
+    assert "TakeOrderedAndProject(limit=5000" in plan and "Coalesce 2000" in plan
+
+
 def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.errors import ConcurrentCommit, KeyloomError, UnknownTable
-from keyloom.plans.lineage import Snapshot, shared_folder
+from keyloom.plans.lineage import Snapshot, shared_folder, snapshot_scope
 from keyloom.sources.folder import Folder
 from keyloom.sources.warehouse import Warehouse
 from tests.comparing import values
@@ -94,6 +94,13 @@ def test_snapshots_lie_in_the_shared_folder_and_are_measured(spark):
     assert not Folder(spark, snapshot.path).exists()
 
 
+def test_a_scope_discards_only_the_snapshots_taken_in_it(spark):
+    outside = Snapshot(spark.range(1))
+    with snapshot_scope():
+        inside = Snapshot(outside.rows)
+    assert Folder(spark, outside.path).exists() and not Folder(spark, inside.path).exists()
+
+
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
