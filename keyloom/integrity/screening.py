@@ -30,8 +30,8 @@ def screen_rows(
     """Every incoming row in the table's types, with the first rule it breaks in :data:`BROKEN_RULE`.
 
     Types come first: a value that doesn't fit breaks ``type_<column>``, and :data:`RAW_VALUES` keeps
-    what was sent. Then come the declared rules in their order, and uniqueness last, so that a row that is
-    invalid anyway never takes a key from a valid one. A key belongs to its ``stored`` row if there is one,
+    what was sent. Then come the declared rules in their order, those on uniqueness last, so that a row with
+    a bad value never takes a key from a valid one. A key belongs to its ``stored`` row if there is one,
     and otherwise to the row that sorts first by ``prefer`` and then by its other columns, nulls last.
 
     Foreign keys must refer to columns that are unique in the parent.
@@ -46,10 +46,9 @@ def screen_rows(
             screened = _refuse_orphans(screened, rule, read_parent(rule.parent))
         else:
             screened = _refuse(screened, rule, rule.is_broken())
-    for rule in table.enabled_rules(Unique) if stored is not None else ():
-        screened = _refuse_stored_keys(screened, rule, typed.select(*key_names(rule.columns)), stored)
     for rule in table.enabled_rules(Unique):
-        screened = _refuse_repeats(screened, rule, prefer, salted=rule.name in hot_keys)
+        rivals = _with_stored_keys(screened, typed.select(*key_names(rule.columns)), stored)
+        screened = _refuse_repeats(rivals, rule, prefer, salted=rule.name in hot_keys)
     return screened.select(*schema.names, BROKEN_RULE, RAW_VALUES)
 
 
@@ -70,16 +69,18 @@ def _refuse_orphans(rows: DataFrame, rule: ForeignKey, parent: DataFrame) -> Dat
     return _refuse(flag_matches(rows, parent, rule.on, "_has_parent"), rule, is_orphan).drop("_has_parent")
 
 
-def _refuse_stored_keys(rows: DataFrame, rule: Unique, keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """Narrowing the stored keys to the incoming ones first spares a small batch from shuffling the table."""
-    null_safe = not isinstance(rule, PrimaryKey)
-    taken = lookup(stored.select(*keys.columns), keys.distinct(), rule.columns, "left_semi", null_safe=null_safe)
-    flagged = flag_matches(rows, taken.distinct(), rule.columns, "_taken", null_safe=null_safe)
-    return _refuse(flagged, rule, F.col("_taken") & ~rule.is_exempt()).drop("_taken")
+def _with_stored_keys(rows: DataFrame, keys: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Add a stand-in row for each incoming key that is stored. A small batch doesn't shuffle the table."""
+    rows = rows.withColumn("_is_stored", F.lit(False))
+    if stored is None:
+        return rows
+    taken = lookup(stored.select(*keys.columns), keys.distinct(), keys.columns, "left_semi", null_safe=True)
+    return rows.unionByName(taken.distinct().withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
 
 
-def _refuse_repeats(rows: DataFrame, rule: Unique, prefer: Sequence[str], salted: bool) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*key_names(rule.columns), *prefer, BROKEN_RULE)]
-    order = [F.asc_nulls_first(BROKEN_RULE), *map(F.asc_nulls_last, [*prefer, *others])]
-    flagged = mark_first(rows, rule.columns, order, "_first", salted=salted)
-    return _refuse(flagged, rule, ~F.col("_first") & ~rule.is_exempt()).drop("_first")
+def _refuse_repeats(rivals: DataFrame, rule: Unique, prefer: Sequence[str], salted: bool) -> DataFrame:
+    decisive = (*key_names(rule.columns), "_is_stored", BROKEN_RULE, *prefer)
+    others = [name for name in rivals.columns if name not in decisive]
+    order = [F.desc("_is_stored"), F.asc_nulls_first(BROKEN_RULE), *map(F.asc_nulls_last, [*prefer, *others])]
+    incoming = mark_first(rivals, rule.columns, order, "_first", salted=salted).where("NOT _is_stored")
+    return _refuse(incoming, rule, ~F.col("_first") & ~rule.is_exempt()).drop("_first", "_is_stored")

@@ -100,7 +100,7 @@ def raise_salaries_audit_bands(
         spark, data_dir, "instructor", "teaches", "course", "department"
     )
     teaching = lookup(teaches, course.where(F.col("course_type") == course_type), "course_id", "left_semi")
-    new_salary = (F.col("salary") * (1 + Decimal(percent) / 100)).cast("decimal(12,2)")
+    new_salary = (F.col("salary") * (1 + Decimal(str(percent)) / 100)).cast("decimal(12,2)")
     published = revise_table(
         Warehouse(spark, output_dir),
         "instructor",

@@ -80,7 +80,7 @@ def update_price_by_city(
         return update_where(
             prices.withColumn("previous_price", F.col("price")),
             (F.col("city") == city) & (F.col("p_name") == product),
-            {"price": F.lit(Decimal(price)).cast("decimal(18,2)")},
+            {"price": F.lit(Decimal(str(price))).cast("decimal(18,2)")},
         )
 
     revised = revise_table(Warehouse(spark, output_dir), "city_prices", list_prices, set_price)

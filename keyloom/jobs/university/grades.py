@@ -36,7 +36,7 @@ def students_with_grade_spread(
     """The students whose best grade is at least ``spread`` times their mean, marking the wide spreads."""
 
     def best_reaches(factor: Decimal | str) -> Column:
-        return F.col("max_grade") * F.col("count") >= F.col("total") * Decimal(factor)
+        return F.col("max_grade") * F.col("count") >= F.col("total") * Decimal(str(factor))
 
     return (
         _mean_grades(read_table(spark, data_dir, "takes"), "student_id", F.max("grade").alias("max_grade"))

@@ -67,7 +67,7 @@ def enrolments_missing_prerequisites(spark: SparkSession, data_dir: str) -> Data
     needed = lookup(record.drop("passed_year"), requirements, "course_id")
     passed = record.selectExpr("student_id", "course_id AS prereq_id", "passed_year")
     return (
-        needed.join(passed, ["student_id", "prereq_id"], "left")
+        lookup(needed, passed, ["student_id", "prereq_id"], "left")
         .where("passed_year IS NULL OR passed_year > first_year")
         .select("student_id", "course_id", "first_year", "prereq_id", "passed_year")
     )

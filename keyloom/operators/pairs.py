@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import Key, key_names
 from keyloom.operators.joins import lookup
+from keyloom.plans.skew import shuffle_partitions
 
 TILE_ROWS = 1_000
 SHORT_LIST_ROWS = 1_000
@@ -32,7 +33,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Key, tile_rows: int = TILE
         .where(F.greatest(_LEFT, _RIGHT) > 1)
     )
     # An explicit number keeps Spark from merging tiles, whose input is small, into one task again.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
 
     def into_tiles(rows: DataFrame, own: str, opposite: str) -> DataFrame:
         own_blocks, opposite_blocks = (F.greatest(side, F.lit(1)) for side in (own, opposite))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.errors import KeyloomError
+from keyloom.session import runs_locally
 from keyloom.sources.folder import Folder
 
 _SCOPE: ContextVar[list["Snapshot"]] = ContextVar("snapshot_scope")
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not runs_locally(spark):
         raise KeyloomError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="keyloom-"))
     return context.getCheckpointDir()

@@ -1,12 +1,12 @@
 """Keeping one hot key from landing in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import Key, key_names
 
-HOT_KEY_ROWS = 100_000
-_HITS_PER_HOT_KEY = 50
+MIN_HOT_KEY_ROWS = 10_000
+_HITS_PER_HOT_KEY = 30
 
 
 def splittable_key(column: str) -> str:
@@ -20,13 +20,18 @@ def splittable_key(column: str) -> str:
     return f"greatest(`{column}`, `{column}`)"
 
 
-def has_hot_key(rows: DataFrame, key: Key, hot_rows: int = HOT_KEY_ROWS) -> bool:
-    """Whether some value of the key, null included, is held by about ``hot_rows`` rows or more.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_hot_key(rows: DataFrame, key: Key, min_rows: int = MIN_HOT_KEY_ROWS) -> bool:
+    """Whether one value of the key, null included, has ``min_rows`` rows and more than fills an average partition.
 
     The estimate reads only the key columns and shuffles next to nothing. It serves to choose between
     two plans with the same result.
     """
-    fraction = min(1.0, _HITS_PER_HOT_KEY / hot_rows)
+    fraction = min(1.0, _HITS_PER_HOT_KEY / min_rows)
     probe = rows.select(F.xxhash64(*key_names(key)).alias("key")).sample(fraction, seed=0)
-    most_hits = probe.groupBy("key").count().agg(F.max("count")).first()[0]
-    return (most_hits or 0) >= hot_rows * fraction
+    most_hits, all_hits = probe.groupBy("key").count().agg(F.max("count"), F.sum("count")).first()
+    return bool(all_hits) and most_hits >= max(min_rows * fraction, all_hits / shuffle_partitions(rows.sparkSession))

@@ -26,3 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all executors are on this machine."""
+    return spark.sparkContext.master.startswith("local")

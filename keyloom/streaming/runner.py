@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.session import runs_locally
 from keyloom.sources.warehouse import Transaction, Warehouse
 
 # State that has an entry per key belongs on disk, with only each batch's changes uploaded.
@@ -37,7 +38,7 @@ def run_stream(
                 apply_batch(transaction, rows)
             transaction.mark_batch(name, batch_id)
 
-    with _unless_set(spark, _STATE_SETTINGS):
+    with _unless_set(spark, _state_settings(spark)):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(commit_batch)
@@ -56,6 +57,13 @@ def run_stream(
             apply_batch(transaction, spark.createDataFrame([], stream.schema))
 
 
+def _state_settings(spark: SparkSession) -> Mapping[str, str]:
+    """There is a state store per shuffle partition, and one machine has no use for the default 200."""
+    if not runs_locally(spark):
+        return _STATE_SETTINGS
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _in_session(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """A stateful stream runs with adaptive execution off. The caller's session can split hot keys."""

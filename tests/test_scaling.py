@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from keyloom.integrity.rules import PrimaryKey, Table
+from keyloom.integrity.screening import screen_rows
 from keyloom.jobs import find_jobs
 from keyloom.operators.duplicates import mark_first
 from keyloom.operators.joins import lookup
@@ -48,12 +50,20 @@ def test_a_lookup_before_an_aggregate_on_its_key_splits_the_hot_key(spark, skewe
 
 
 def test_a_hot_key_is_noticed_and_salted(skewed):
-    assert has_hot_key(skewed, "key", hot_rows=5_000) and not has_hot_key(skewed, "payload", hot_rows=5_000)
+    assert has_hot_key(skewed, "key") and not has_hot_key(skewed, "payload")
     flagged = mark_first(skewed.withColumn("payload", F.lit("copy")), "key", [F.col("payload")], "first", salted=True)
     assert max(partition_sizes(flagged)) < FAIR_SHARE
     assert flagged.where("first AND key = 0").count() == 1
 
 
+@pytest.mark.parametrize("stored_keys", [[], [0, 1]])
+def test_screening_spreads_a_hot_key_and_admits_it_at_most_once(frame, skewed, stored_keys):
+    table = Table("t", "key bigint, payload string", [PrimaryKey("pk", "key")])
+    screened = screen_rows(skewed, table, {}.get, stored=frame("key bigint", stored_keys))
+    assert max(partition_sizes(screened)) < FAIR_SHARE
+    assert values(screened.where("broken_rule IS NULL")) == sorted(set(values(skewed)) - set(stored_keys))
+
+
 def test_a_long_run_of_equal_rows_is_numbered_in_many_slices(skewed):
     assert max(as_dict(sorted_slices(skewed, [F.col("key")]).groupBy(SLICE).count()).values()) < FAIR_SHARE
     listed = as_dict(with_position(skewed, ascending("key")).select("list_position", "key"))
