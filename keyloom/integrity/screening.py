@@ -70,12 +70,18 @@ def _refuse_orphans(rows: DataFrame, rule: ForeignKey, parent: DataFrame) -> Dat
 
 
 def _with_stored_keys(rows: DataFrame, keys: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Add a stand-in row for each incoming key that is stored. A small batch doesn't shuffle the table."""
+    """Add a stand-in row for each incoming key that is stored.
+
+    The stored keys are picked by their hashes. Those are small enough to broadcast for a sizeable batch,
+    which spares the table a shuffle, and a chance match only adds a stand-in that has no rival.
+    """
     rows = rows.withColumn("_is_stored", F.lit(False))
     if stored is None:
         return rows
-    taken = lookup(stored.select(*keys.columns), keys.distinct(), keys.columns, "left_semi", null_safe=True)
-    return rows.unionByName(taken.distinct().withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
+    hashed = F.xxhash64(*keys.columns).alias("_hash")
+    stored_keys = stored.select(*(F.col(key.name).cast(key.dataType) for key in keys.schema)).select("*", hashed)
+    taken = lookup(stored_keys, keys.select(hashed).distinct(), "_hash", "left_semi").drop("_hash").distinct()
+    return rows.unionByName(taken.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
 
 
 def _refuse_repeats(rivals: DataFrame, rule: Unique, prefer: Sequence[str], salted: bool) -> DataFrame:

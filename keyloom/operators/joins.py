@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import JoinKey, key_pairs
-from keyloom.plans.skew import splittable_key
+from keyloom.plans.skew import splittable_equality
 from keyloom.plans.slices import SLICE, carried_over, sorted_slices
 
 
@@ -26,12 +26,8 @@ def lookup(
     """
     pairs = key_pairs(on)
     renamed = {name: f"_key_{index}" for index, name in enumerate(pairs.values())}
-    conditions = []
-    for ours, theirs in zip(pairs, renamed.values(), strict=True):
-        left, right = splittable_key(ours), splittable_key(theirs)
-        known = f"`{ours}` IS NOT NULL AND {theirs} IS NOT NULL"
-        conditions.append(f"{left} <=> {right}" if null_safe else f"{left} = {right} AND {known}")
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    keys = list(zip(pairs, renamed.values(), strict=True))
+    joined = rows.join(table.withColumnsRenamed(renamed), splittable_equality(keys, null_safe), how)
     return joined.drop(*renamed.values())
 
 

@@ -1,6 +1,8 @@
 """Keeping one hot key from landing in one task."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import Key, key_names
@@ -9,15 +11,21 @@ MIN_HOT_KEY_ROWS = 10_000
 _HITS_PER_HOT_KEY = 30
 
 
-def splittable_key(column: str) -> str:
-    """SQL for a join key that equals the column, in a form that the optimizer doesn't see through.
+def splittable_equality(keys: Sequence[tuple[str, str]], null_safe: bool) -> Column:
+    """The condition of an equi-join on pairs of columns, in a form whose hot keys Spark can split.
 
     Adaptive execution splits a hot key over many tasks only when both inputs of the join come straight
     from a shuffle and nothing after the join relies on its partitioning. An aggregate or a window on the
-    join key, before or after, silently switches that off. Joining on this expression instead gives the
-    join a partitioning that they cannot share.
+    join key, before or after, silently switches that off. They cannot share a partitioning by expressions,
+    though. Spark makes one itself for ``<=>``; for ``=``, the first key becomes ``greatest(key, key)``.
     """
-    return f"greatest(`{column}`, `{column}`)"
+    if null_safe:
+        return F.expr(" AND ".join(f"`{left}` <=> `{right}`" for left, right in keys))
+    first, *others = keys
+    terms = [" = ".join(f"greatest(`{name}`, `{name}`)" for name in first)]
+    terms += [f"`{name}` IS NOT NULL" for name in first]
+    terms += [f"`{left}` = `{right}`" for left, right in others]
+    return F.expr(" AND ".join(terms))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

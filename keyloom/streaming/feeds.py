@@ -11,7 +11,6 @@ from keyloom.sources.tables import read_table, table_path
 from keyloom.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
-_MAX_FILES_PER_BATCH = 5_000
 
 
 def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -25,7 +24,7 @@ def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int =
     if Folder(spark, path).is_file():
         path = _cut_into_pieces(warehouse, read_table(spark, data_dir, name), f"{name}_arrivals", batches)
     n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    files_per_batch = min(max(1, math.ceil(n_files / batches)), _MAX_FILES_PER_BATCH)
+    files_per_batch = max(1, math.ceil(n_files / batches))
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

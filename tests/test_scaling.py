@@ -44,9 +44,12 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, skewed, how):
     assert sum(sizes) == N_ROWS and max(sizes) < FAIR_SHARE
 
 
-def test_a_lookup_before_an_aggregate_on_its_key_splits_the_hot_key(spark, skewed):
-    joined = lookup(skewed, spark.range(N_ROWS).toDF("key"), "key")
-    assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("payload")))
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("on", [["key"], ["half", "key"]])
+def test_a_lookup_before_an_aggregate_on_its_key_splits_the_hot_key(spark, skewed, on, null_safe):
+    rows, table = (side.withColumn("half", F.expr("key DIV 2")) for side in (skewed, spark.range(N_ROWS).toDF("key")))
+    joined = lookup(rows, table.select(*on).distinct(), on, null_safe=null_safe)
+    assert "skew=true" in executed_plan(joined.groupBy(*on).agg(F.max("payload")))
 
 
 def test_a_hot_key_is_noticed_and_salted(skewed):
