@@ -1,5 +1,7 @@
 """One count of violations for every named constraint of the university's data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.integrity.checks import count_violations
@@ -33,12 +35,23 @@ _RULES = {
 CONSTRAINTS = DataModel(*(Table(name, SCHEMAS[name], rules) for name, rules in _RULES.items()))
 
 
-def validate_dataset(spark: SparkSession, data_dir: str, *, model: DataModel = CONSTRAINTS) -> DataFrame:
+def validate_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: DataModel = CONSTRAINTS,
+    enable: Sequence[str] = (),
+    disable: Sequence[str] = (),
+) -> DataFrame:
     """The number of rows that break each enabled constraint, zero included.
 
-    To add, drop, disable or enable rules by name, pass an altered model such as
-    ``CONSTRAINTS.enable_rule("course", "uq_title")``.
+    ``enable`` and ``disable`` switch rules for this run, named like ``course.uq_title``. To add or drop
+    rules, pass a model altered by :meth:`DataModel.add_rule` or :meth:`DataModel.drop_rule`.
     """
+    for rule in enable:
+        model = model.enable_rule(*rule.split(".", 1))
+    for rule in disable:
+        model = model.disable_rule(*rule.split(".", 1))
     parents = {key.parent for table in model for key in table.enabled_rules(ForeignKey)}
     names = parents | {table.name for table in model}
     return count_violations(model, {name: read_table(spark, data_dir, name) for name in names})

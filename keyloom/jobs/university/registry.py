@@ -42,17 +42,26 @@ def insert_new_enrolments(
 ) -> DataFrame:
     """Append the enrolments recorded since a moment to the stored ``takes``, and return those it took.
 
-    The first run creates the table from the earlier rows as they are. A new row is quarantined if its key
-    is incomplete or taken, so a rerun appends nothing. Among new rows with one key, the first recorded
-    wins, then the lowest grade. Rows without a time count as new.
+    The first run creates the table from the earlier rows as they are. The others, including those without
+    a time, go through :func:`append_enrolments`, so a rerun appends nothing.
     """
     takes = read_table(spark, data_dir, "takes")
     is_history = F.col("recorded_at") < F.lit(since).cast("timestamp_ntz")
-    with Warehouse(spark, output_dir).transaction() as transaction:
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.transaction() as transaction:
         if KEYED_ENROLMENTS.name not in transaction:
             create_table(transaction, KEYED_ENROLMENTS, takes.where(is_history))
-        batch = takes.where(~is_history | F.isnull("recorded_at"))
-        return insert_rows(transaction, KEYED_ENROLMENTS, batch, prefer=["recorded_at", "grade"])
+    return append_enrolments(warehouse, takes.where(~is_history | F.isnull("recorded_at")))
+
+
+def append_enrolments(warehouse: Warehouse, batch: DataFrame, *, by_name: bool = True) -> DataFrame:
+    """Append a batch, its columns matched by name or by position, to ``takes``, and return the rows it took.
+
+    A row is quarantined if a value doesn't fit its column or if its key is incomplete or taken. Among new
+    rows with one key, the first recorded wins, then the lowest grade.
+    """
+    with warehouse.transaction() as transaction:
+        return insert_rows(transaction, KEYED_ENROLMENTS, batch, by_name=by_name, prefer=["recorded_at", "grade"])
 
 
 def delete_failed_enrolments(

@@ -142,16 +142,20 @@ class Transaction(Version):
         self._batches[stream] = batch_id
 
     def commit(self) -> None:
-        """Publish all changes at once. Without changes there is no new version."""
+        """Publish all changes at once, and remove what was staged for no table. No change, no new version."""
         record = self._record()
-        if record == self._started_with:
-            return
-        self._folder.make("commits")
-        if not self._folder.create_text(_commit_name(self.number + 1), json.dumps(record)):
-            self.roll_back()
-            raise ConcurrentCommit(f"version {self.number + 1} of {self._folder.root} already exists")
-        self.number += 1
-        self._started_with, self._staged = record, []
+        if record != self._started_with:
+            self._folder.make("commits")
+            if not self._folder.create_text(_commit_name(self.number + 1), json.dumps(record)):
+                self.roll_back()
+                raise ConcurrentCommit(f"version {self.number + 1} of {self._folder.root} already exists")
+            self.number, self._started_with = self.number + 1, record
+
+        published = [folder for files in self._tables.values() for folder in files.folders]
+        staged, self._staged = self._staged, []
+        for name in staged:
+            if not any(folder.startswith(name) for folder in published):
+                self._folder.remove(name)
 
     def roll_back(self) -> None:
         """Remove what this transaction wrote."""

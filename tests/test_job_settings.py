@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from keyloom.errors import ChangeRefused, NoDataFound, TooManyRows
+from keyloom.integrity.rules import Check
 from keyloom.jobs import equivalent_sql, find_jobs
 from keyloom.jobs.quality.dataset import CONSTRAINTS
+from keyloom.jobs.university.registry import append_enrolments
 from tests.awkward_tables import write_tables
 from tests.comparing import as_dict, assert_matches_sql, bag, values
 
@@ -121,6 +123,14 @@ def test_flawed_students_are_quarantined_with_what_they_typed(spark, tmp_path, w
     assert as_dict(flawed) == {2: ("7-A", "1.25", ("dni",))}
 
 
+def test_a_batch_of_text_is_appended_by_position_and_only_once(frame, warehouse):
+    rows = [("7", "C", "1", "Fall", "2024", grade, None) for grade in ("8", "6.45", "none")]
+    batch = frame(", ".join(f"field_{number} string" for number in range(7)), rows)
+    assert as_dict(append_enrolments(warehouse, batch, by_name=False).select("student_id", "grade")) == {7: 6.5}
+    assert append_enrolments(warehouse, batch, by_name=False).isEmpty()
+    assert bag(warehouse.read("takes_rejected").select("broken_rule")) == {("repeated_key",): 3, ("type_grade",): 2}
+
+
 def test_one_bad_row_keeps_its_whole_sheet_out(spark, tmp_path, warehouse):
     sheets = {"good": [(1, 5), (1, 5), (2, None)], "regraded": [(1, 5), (1, 6), (2, 7)], "high": [(1, 5), (2, 11)]}
     takes = [
@@ -134,11 +144,12 @@ def test_one_bad_row_keeps_its_whole_sheet_out(spark, tmp_path, warehouse):
     assert bag(warehouse.read("grades_rejected").select("sec_id")) == {("regraded",): 3, ("high",): 2}
 
 
-def test_a_disabled_constraint_can_be_switched_on(spark, awkward_dir):
-    model = CONSTRAINTS.enable_rule("course", "uq_title").drop_rule("course", "fk_department")
-    counts = JOBS["validate_dataset"](spark, awkward_dir, model=model).where("table_name = 'course'")
-    ((rule, violations),) = as_dict(counts.drop("table_name")).items()
-    assert rule == "uq_title" and violations > 0
+def test_constraints_are_added_dropped_and_switched_by_name(spark, awkward_dir):
+    model = CONSTRAINTS.add_rule("course", Check("ck_credits", "credits > 0")).drop_rule("department", "fk_manager")
+    switches = {"enable": ["course.uq_title"], "disable": ["course.fk_department"]}
+    counts = JOBS["validate_dataset"](spark, awkward_dir, model=model, **switches)
+    violations = as_dict(counts.where("table_name IN ('course', 'department')").drop("table_name"))
+    assert violations.keys() == {"uq_title", "ck_credits"} and all(violations.values())
 
 
 def test_jobs_on_the_same_feeds_can_share_a_warehouse(spark, awkward_dir, output_dir):

@@ -46,6 +46,15 @@ def test_a_failure_rolls_back_only_its_own_files(frame, warehouse, output_dir, p
     assert [path for path in sorted(Path(output_dir).rglob("*")) if path in before or path.is_file()] == before
 
 
+def test_files_that_end_up_in_no_table_are_not_left_behind(frame, warehouse, output_dir):
+    with warehouse.transaction() as transaction:
+        transaction.replace("a", frame("x int", [1, 2]))
+        larger, _ = transaction.stage_split(transaction.read("a"), F.col("x") > 1)
+        transaction.replace("a", larger)
+    assert values(warehouse.read("a")) == [2]
+    assert len(list(Path(output_dir, "data").iterdir())) == 1
+
+
 def test_the_second_of_two_overlapping_writers_is_refused(frame, warehouse, publish):
     with pytest.raises(ConcurrentCommit), warehouse.transaction() as slow:
         slow.replace("a", frame("x int", [1]))
