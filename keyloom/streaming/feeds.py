@@ -17,8 +17,8 @@ def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int =
     """A source table as a stream with its declared schema, the present files in about ``batches`` batches.
 
     A table that is a folder is followed where it lies, and a later run picks up the files added since.
-    Spark never splits a file over batches, so a table that is one file is first cut into pieces. Those are
-    kept in the warehouse, where a resumed run finds the same ones.
+    A table that is one file is taken to be complete. Spark never splits a file over batches, so it is first
+    cut into pieces. Those are kept in the warehouse, where a resumed run finds the same ones.
     """
     spark, path = warehouse.spark, table_path(data_dir, name)
     if Folder(spark, path).is_file():

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.errors import KeyloomError
 from keyloom.session import runs_locally
 from keyloom.sources.warehouse import Transaction, Warehouse
 
@@ -26,7 +27,10 @@ def run_stream(
     Each micro-batch is one transaction, which also records the batch's number. If the job stops after that
     commit but before Spark notes its own progress, the batch is delivered again and recognised.
     """
-    spark = warehouse.spark
+    spark, progress = warehouse.spark, f"streams/{name}"
+    if warehouse.version().last_batch(name) >= 0 and not warehouse.folder.exists(progress):
+        # Spark would number its batches from 0 again, and new rows would be taken for repeats.
+        raise KeyloomError(f"the stream has committed batches, but {warehouse.folder.path(progress)} is missing")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as transaction:
@@ -42,7 +46,7 @@ def run_stream(
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(commit_batch)
-            .option("checkpointLocation", warehouse.folder.path(f"streams/{name}"))
+            .option("checkpointLocation", warehouse.folder.path(progress))
             .trigger(availableNow=True)
             .start()
         )

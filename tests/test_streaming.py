@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from keyloom.errors import KeyloomError
 from keyloom.jobs import equivalent_sql, find_jobs
 from tests.awkward_tables import awkward_rows, write_file
 from tests.comparing import assert_matches_sql
@@ -35,6 +36,13 @@ def test_each_run_catches_up_with_late_and_redelivered_rows(spark, awkward_dir,
         assert_matches_sql(job(spark, data_dir, output_dir=output_dir), equivalent_sql(job), data_dir)
 
 
+def test_a_stream_whose_progress_is_lost_refuses_to_guess(spark, awkward_dir, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.mark_batch("admit_participations", 0)
+    with pytest.raises(KeyloomError, match="is missing"):
+        find_jobs()["stream_admit_participations"](spark, awkward_dir, output_dir=warehouse.folder.root)
+
+
 def test_a_single_file_is_read_in_batches_and_the_session_is_left_as_it_was(spark, awkward_dir, warehouse):
     settings = spark.conf.getAll
     find_jobs()["stream_instructor_counts"](spark, awkward_dir, batches=4, output_dir=warehouse.folder.root)
