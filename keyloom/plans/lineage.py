@@ -5,37 +5,57 @@ the optimizer its true size, so a shrinking frontier is broadcast exactly when i
 would carry estimates forward instead, and those multiply with every join of a loop.
 """
 
-import tempfile
+import atexit
+import functools
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from typing import ParamSpec
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.errors import KeyloomError
-from keyloom.session import runs_locally
+from keyloom.session import runs_locally, unless_set
 from keyloom.sources.folder import Folder
 
+Arguments = ParamSpec("Arguments")
+
+# Once a result is written nothing reads its shuffle files, which Spark would keep until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SCOPE: ContextVar[list["Snapshot"]] = ContextVar("snapshot_scope")
+_SCRATCH_NAMES: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder that all executors can reach: ``spark.checkpoint.dir``, or else Spark's SQL warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not runs_locally(spark):
+    sql_warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if sql_warehouse.startswith("file:") and not runs_locally(spark):
         raise KeyloomError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keyloom-"))
-    return context.getCheckpointDir()
+    return sql_warehouse
+
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """This process's own part of the shared folder. It is made on first use and removed when the process ends."""
+    shared = Folder(spark, shared_folder(spark))
+    if shared.root not in _SCRATCH_NAMES:
+        name = f"keyloom-{uuid.uuid4().hex}"
+        shared.make(name)
+        _SCRATCH_NAMES[shared.root] = name
+        atexit.register(_remove_scratch, shared, name)
+    return Folder(spark, shared.path(_SCRATCH_NAMES[shared.root]))
 
-def application_folder(spark: SparkSession) -> Folder:
-    """The part of the shared folder that holds everything this Spark application puts there."""
-    return Folder(spark, f"{shared_folder(spark).rstrip('/')}/keyloom-{spark.sparkContext.applicationId}")
+
+def _remove_scratch(shared: Folder, name: str) -> None:
+    """Without a JVM there is no way to reach the file system, and the folder stays."""
+    with suppress(Py4JError, ConnectionError):
+        shared.remove(name)
 
 
 class Snapshot:
@@ -47,37 +67,57 @@ class Snapshot:
 
     def __init__(self, rows: DataFrame, **measures: Column):
         spark = rows.sparkSession
-        self._folder = application_folder(spark)
+        self._folder = scratch_folder(spark)
         self._name = f"snapshot-{uuid.uuid4().hex}"
         self.path = self._folder.path(self._name)
         _SCOPE.get([]).append(self)
 
         observation = Observation()
         aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
-        rows.observe(observation, *aggregates).write.parquet(self.path)
+        with unless_set(spark, _FREE_SHUFFLE_FILES):
+            rows.observe(observation, *aggregates).write.parquet(self.path)
 
         self.measures = observation.get
         self.count: int = self.measures["count"]
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
+    @classmethod
+    def of(cls, operator: Callable[..., DataFrame], *arguments: object, **settings: object) -> "Snapshot":
+        """Write down what an operator returns, and then discard every snapshot that it took on the way."""
+        with snapshot_scope() as taken:
+            result = cls(operator(*arguments, **settings))
+            taken.remove(result)
+        _SCOPE.get([]).append(result)
+        return result
+
     def discard(self) -> None:
         """Free the files once nothing that is still to run reads ``rows``."""
         self._folder.remove(self._name)
 
 
 @contextmanager
-def snapshot_scope() -> Iterator[None]:
+def snapshot_scope() -> Iterator[list[Snapshot]]:
     """Discard, when the block ends, the snapshots taken in it. Results must be consumed within the block."""
     taken: list[Snapshot] = []
     token = _SCOPE.set(taken)
     try:
-        yield
+        yield taken
     finally:
         _SCOPE.reset(token)
         for snapshot in taken:
             snapshot.discard()
 
 
+def leaves_only_result(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an operator return its result by way of :meth:`Snapshot.of`."""
+
+    @functools.wraps(operator)
+    def run(*arguments: Arguments.args, **settings: Arguments.kwargs) -> DataFrame:
+        return Snapshot.of(operator, *arguments, **settings).rows
+
+    return run
+
+
 def read_together(snapshots: Sequence[Snapshot]) -> DataFrame:
     """The rows of snapshots with the same columns as one scan, so a loop's plan doesn't grow with its passes."""
     first = snapshots[0].rows

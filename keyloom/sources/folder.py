@@ -17,6 +17,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}" if name else self.root
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, for readers that don't know Spark's default file system."""
+        return self._system.makeQualified(self._entry("")).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._entry(name))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from keyloom.errors import ConcurrentCommit, UnknownTable
 from keyloom.functions.logic import is_true
-from keyloom.plans.lineage import application_folder
+from keyloom.plans.lineage import scratch_folder
 from keyloom.sources.folder import Folder
 
 _SIDE = "_matches"
@@ -180,7 +180,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, root or application_folder(spark).path(f"warehouse-{uuid.uuid4().hex}"))
+        self.folder = Folder(spark, root or scratch_folder(spark).path(f"warehouse-{uuid.uuid4().hex}"))
         commits = [name for name in self.folder.names_in("commits") if name.endswith(".json")]
         self._latest = max((int(name.removesuffix(".json")) for name in commits), default=0)
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.errors import KeyloomError
-from keyloom.session import runs_locally
+from keyloom.session import runs_locally, unless_set
 from keyloom.sources.warehouse import Transaction, Warehouse
 
 # State that has an entry per key belongs on disk, with only each batch's changes uploaded.
@@ -42,7 +42,7 @@ def run_stream(
                 apply_batch(transaction, rows)
             transaction.mark_batch(name, batch_id)
 
-    with _unless_set(spark, _state_settings(spark)):
+    with unless_set(spark, _state_settings(spark)):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(commit_batch)
@@ -77,16 +77,3 @@ def _in_session(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
         yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold only until then."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.errors import ConcurrentCommit, KeyloomError, UnknownTable
-from keyloom.plans.lineage import Snapshot, shared_folder, snapshot_scope
+from keyloom.plans.lineage import Snapshot, leaves_only_result, scratch_folder, shared_folder, snapshot_scope
 from keyloom.sources.folder import Folder
 from keyloom.sources.warehouse import Warehouse
 from tests.comparing import values
@@ -110,15 +110,24 @@ def test_a_scope_discards_only_the_snapshots_taken_in_it(spark):
     assert Folder(spark, outside.path).exists() and not Folder(spark, inside.path).exists()
 
 
+def test_an_operator_leaves_only_its_result_behind(spark):
+    @leaves_only_result
+    def doubled(rows):
+        return Snapshot(rows).rows.selectExpr("2 * id AS id")
+
+    before = set(scratch_folder(spark).names_in(""))
+    assert values(doubled(spark.range(3))) == [0, 2, 4]
+    assert len(set(scratch_folder(spark).names_in("")) - before) == 1
+
+
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
-    folders = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
-def test_only_a_local_session_may_choose_its_own_shared_folder():
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    local_warehouse = {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}
     assert shared_folder(stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
-    local = stand_in_session("local[2]", {})
-    assert shared_folder(local) == shared_folder(local)
+    assert shared_folder(stand_in_session("yarn", {"spark.sql.warehouse.dir": "hdfs:///tables"})) == "hdfs:///tables"
+    assert shared_folder(stand_in_session("local[2]", local_warehouse)) == "file:/home/spark-warehouse"
     with pytest.raises(KeyloomError, match="spark.checkpoint.dir"):
-        shared_folder(stand_in_session("yarn", {}))
+        shared_folder(stand_in_session("yarn", local_warehouse))
