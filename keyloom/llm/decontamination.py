@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, shingles, with_findings
-from keyloom.llm.window_hashes import N_BLOCKS, block_flips, block_key, window_fingerprints
+from keyloom.llm.window_hashes import N_BLOCKS, block_flips, block_key, with_fingerprints
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import ascending, with_position
 from keyloom.plans.lineage import Snapshot, leaves_only_result, read_together
@@ -83,7 +83,8 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     candidates = _candidates(docs, passages, search)
 
     shared = F.array_intersect(F.map_keys("weights"), shingles("window", search.shingle_length))
-    similarity = _total(F.transform(shared, lambda shingle: F.col("weights")[shingle])) / _total(F.map_values("weights"))
+    shared_weights = F.transform(shared, lambda shingle: F.col("weights")[shingle])
+    similarity = _total(shared_weights) / _total(F.map_values("weights"))
     return (
         lookup(candidates, _weighted_shingles(passages.rows, search.shingle_length), "passage")
         .select(*DOCUMENT_KEY, "item_id", "first_word", similarity.alias("similarity"))
@@ -190,7 +191,7 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 def _fingerprinted(starts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """One row for each size of window at each ``start``. Each size has a ``table`` of its own in the index."""
-    fingerprints = starts.withColumn("fingerprints", window_fingerprints("hashes", "start", sizes))
+    fingerprints = with_fingerprints(starts, sizes)
     return fingerprints.select(*starts.columns, F.posexplode_outer("fingerprints").alias("table", "fingerprint"))
 
 

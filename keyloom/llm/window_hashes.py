@@ -1,51 +1,70 @@
 """SimHash fingerprints of word windows, and the keys of a multi-index over them, as SQL expressions.
 
-A fingerprint needs 64 vote counts. They are packed side by side into a few integers, so one addition counts
-sixteen votes, and windows of several sizes that start at the same word share their sums. Spark compiles the
+A fingerprint needs a count of votes for each of its 64 bits. The counts are held as bit planes: one integer has the
+lowest digit of all 64, the next has the second digit, and so on. Five bitwise operations then add a word's hash to
+all counts at once, and windows of several sizes that start at the same word share their sums. Spark compiles the
 expressions, so no vote is ever a row or a call of a lambda function.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_WINDOW = 127
 N_BLOCKS = 4
 
 _BLOCK_BITS = 64 // N_BLOCKS
-_EVERY_NIBBLE, _EVERY_BYTE, _LOW_NIBBLES = 0x1111111111111111, 0x0101010101010101, 0x0F0F0F0F0F0F0F0F
 
-# More votes in the highest four bits of a signed integer would overflow it.
-_VOTES_PER_NIBBLE = 7
 
+def with_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Add ``fingerprints``: for each of the ascending ``sizes``, the majority bits of so many ``hashes``.
 
-def window_fingerprints(hashes: str, start: str, sizes: Sequence[int]) -> Column:
-    """For each of the ascending ``sizes``, the majority bits of that many ``hashes`` from index ``start`` on."""
-    if not 0 < sizes[0] <= sizes[-1] <= MAX_WINDOW:
-        raise ValueError(f"a window has from 1 to {MAX_WINDOW} words")
-    votes: list[list[str]] = [[] for _ in range(8)]
-    fingerprints = []
+    The windows begin at the index ``start``, and hashes beyond the end of the array count as 0.
+    """
+    counter, fingerprints = _VoteCounter(), []
     for counted, size in pairwise([0, *sizes]):
-        for first in range(counted, size, _VOTES_PER_NIBBLE):
-            offsets = range(first, min(first + _VOTES_PER_NIBBLE, size))
-            for bit, counts in enumerate(votes):
-                counts.append(_count_votes([f"coalesce(get({hashes}, {start} + {at}), 0L)" for at in offsets], bit))
-        fingerprints.append(" | ".join(_majority(counts, size, bit) for bit, counts in enumerate(votes)))
-    return F.expr(f"array({', '.join(fingerprints)})")
-
-
-def _count_votes(hashes: Sequence[str], bit: int) -> str:
-    """In each byte, the number of hashes that have this ``bit`` of that byte set."""
-    per_nibble = " + ".join(f"(shiftrightunsigned({value}, {bit % 4}) & {_EVERY_NIBBLE}L)" for value in hashes)
-    return f"(shiftrightunsigned({per_nibble}, {bit // 4 * 4}) & {_LOW_NIBBLES}L)"
-
-
-def _majority(counts: Sequence[str], size: int, bit: int) -> str:
-    """Each byte starts so that a majority of votes takes it to 64, whose bit is then moved into place."""
-    total = " + ".join([*counts, f"{(63 - size // 2) * _EVERY_BYTE}L"])
-    return f"shiftleft(shiftrightunsigned({total}, 6) & {_EVERY_BYTE}L, {bit})"
+        counter.add([f"coalesce(get(hashes, start + {offset}), 0L)" for offset in range(counted, size)])
+        fingerprints.append(counter.at_least(size // 2 + 1))
+    counted_rows = rows
+    for _, columns in sorted(counter.layers.items()):
+        counted_rows = counted_rows.selectExpr("*", *columns)
+    return counted_rows.selectExpr(*rows.columns, f"array({', '.join(fingerprints)}) AS fingerprints")
+
+
+class _VoteCounter:
+    """Builds the columns of a binary adder. Those of each of its ``layers`` use only those of earlier ones."""
+
+    def __init__(self):
+        self.layers: dict[int, list[str]] = defaultdict(list)
+        self._layer_of: dict[str, int] = {}
+        self._planes: list[str] = []
+
+    def add(self, votes: list[str]) -> None:
+        """Count the set bits of further expressions."""
+        earlier, self._planes = self._planes, []
+        while votes or earlier:
+            addends, earlier, votes = [*votes, *earlier[:1]], earlier[1:], []
+            while len(addends) > 1:
+                taken, addends = addends[:3], addends[3:]
+                carry = "({0} & {1}) | (({0} ^ {1}) & {2})" if len(taken) == 3 else "{0} & {1}"
+                addends.append(self._column(" ^ ".join(taken), taken))
+                votes.append(self._column(carry.format(*taken), taken))
+            self._planes += addends
+
+    def at_least(self, count: int) -> str:
+        """The bits that have so many votes, found by comparing digits from the lowest up."""
+        enough = "-1L"
+        for digit, plane in enumerate(self._planes):
+            enough = f"({plane} {'&' if count >> digit & 1 else '|'} {enough})"
+        return enough
+
+    def _column(self, expression: str, inputs: Sequence[str]) -> str:
+        name = f"_plane_{len(self._layer_of)}"
+        self._layer_of[name] = 1 + max(self._layer_of.get(used, 0) for used in inputs)
+        self.layers[self._layer_of[name]].append(f"{expression} AS {name}")
+        return name
 
 
 def block_key(table: Column, block: Column, fingerprint: Column) -> Column:
