@@ -71,6 +71,7 @@ def top_inner_products(
     shards = ordered.withColumn("shard", F.expr(f"(position - 1) DIV {shard_rows}"))
 
     def search(floored: DataFrame, cells: DataFrame) -> DataFrame:
+        cells = Snapshot(cells).rows
         block = lookup(floored, cells, "block").groupBy("block", "shard")
         shard = lookup(shards, cells.withColumnRenamed("block", "for_block"), "shard").groupBy("for_block", "shard")
         return block.cogroup(shard).applyInArrow(
@@ -82,7 +83,7 @@ def top_inner_products(
     first_hits = Snapshot(_best(search(blocks.withColumn("floor", F.lit(-math.inf)), first_cells), k)).rows
     floors = first_hits.where(F.col("rank") == k).selectExpr("query_id", "double(score) AS floor")
     floored = Snapshot(blocks.join(floors, "query_id", "left").fillna(-math.inf, "floor")).rows
-    later_hits = search(floored, Snapshot(_promising_cells(floored, shards)).rows)
+    later_hits = search(floored, _promising_cells(floored, shards))
     return _best(first_hits.drop("rank").union(later_hits), k).select("query_id", "rank", "vec_id", "score")
 
 
