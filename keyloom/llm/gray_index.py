@@ -46,6 +46,7 @@ class GrayIndex:
 
     def later_neighbours(self, probes: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of one of the positions ``probes`` and a later position whose codes are near each other."""
+        probes = probes[probes + 1 < len(self._codes)]
         nodes, distances = np.zeros_like(probes), np.zeros(len(probes), np.uint8)
         for level in self._levels:
             children = nodes[:, None] * _FANOUT + np.arange(_FANOUT)
