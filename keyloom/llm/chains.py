@@ -40,9 +40,10 @@ class Link(NamedTuple):
 def fit_chain(features: SparseRows, labels: np.ndarray, n_folds: int, penalty: float) -> list[Link]:
     """One link for each column of 0s and 1s in ``labels``. ``penalty`` weighs the absolute sum of the weights."""
     folds = np.arange(features.n_rows) % n_folds
-    links = []
+    links, means = [], []
     for target in labels.T:
-        links.append(_fit_link(features, target, np.ones(features.n_rows), penalty))
+        weights, bias = _fit_link(features, target, np.ones(features.n_rows), penalty)
+        links.append(Link(weights, bias - weights[len(weights) - len(means) :] @ means))
         if len(links) == labels.shape[1]:
             break
         out_of_fold = np.empty(features.n_rows)
@@ -50,7 +51,10 @@ def fit_chain(features: SparseRows, labels: np.ndarray, n_folds: int, penalty: f
             link = _fit_link(features, target, folds != fold, penalty)
             margins = np.bincount(features.rows, features.values * link.weights[features.columns], features.n_rows)
             out_of_fold[folds == fold] = _logistic(link.bias + margins[folds == fold])
-        features = features.with_column(out_of_fold)
+
+        # Uncentred, a probability that tells nothing would be put to use as a second bias.
+        means.append(out_of_fold.sum() / max(features.n_rows, 1))
+        features = features.with_column(out_of_fold - means[-1])
     return links
 
 
