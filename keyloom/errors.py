@@ -28,3 +28,7 @@ class UnknownTable(KeyloomError):
 
 class ConcurrentCommit(KeyloomError):
     """Another writer committed to the warehouse while a transaction was open."""
+
+
+class SourceChanged(KeyloomError):
+    """A file that a stream took to be complete has been rewritten."""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from keyloom.functions.columns import JoinKey, key_pairs
 from keyloom.functions.logic import is_true, labels_where
 from keyloom.operators.joins import flag_matches, stack
-from keyloom.sources.warehouse import Warehouse
+from keyloom.sources.warehouse import Partitioning, Transaction, Warehouse
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 def update_where(
@@ -58,25 +60,41 @@ def add_column(rows: DataFrame, name: str, data_type: str, default: object = Non
     return rows.withColumn(name, F.lit(default).cast(data_type))
 
 
-def revise_table(
-    warehouse: Warehouse,
-    table: str,
-    initial: DataFrame,
-    change: Callable[[DataFrame], DataFrame],
-    once_as: str | None = None,
-) -> DataFrame:
+def revise_table(warehouse: Warehouse, table: str, initial: DataFrame, change: Change) -> DataFrame:
     """Publish the changed table, and return it with any columns that the change added for the record.
 
-    The change applies to the stored table, or to ``initial`` while the warehouse has none. One that must
-    not happen twice, such as a raise, is named by ``once_as``. Its record is then published under that
-    name in the same commit, sharing the table's files, and a rerun returns the record and changes nothing.
+    The change applies to the stored table, or to ``initial`` while the warehouse has none.
     """
     with warehouse.transaction() as transaction:
-        if once_as in transaction:
-            return transaction.read(once_as)
         before = transaction.read_or(table, initial)
         record = transaction.stage(change(before))
         transaction.replace(table, record.select(*before.columns))
-        if once_as:
-            transaction.replace(once_as, record)
     return transaction.read(record)
+
+
+def revise_once(warehouse: Warehouse, table: str, initial: DataFrame, change: Change, name: str) -> DataFrame:
+    """Publish a change that must not happen twice, such as a raise, and return the table as it is stored now.
+
+    The ``name`` is committed with the change, and holds it off until the table is dropped or reloaded.
+    """
+    with warehouse.transaction() as transaction:
+        if not transaction.has_mark(table, name):
+            before = transaction.read_or(table, initial)
+            transaction.replace(table, change(before).select(*before.columns))
+            transaction.mark(table, name)
+    return transaction.read(table)
+
+
+def revise_parts(
+    transaction: Transaction, table: str, partitioning: Partitioning, affected: DataFrame, change: Change
+) -> None:
+    """Change only those parts of a stored table that the ``affected`` rows belong to. The others keep their files.
+
+    The change gets the rows of those parts and must not move a row to another. Folders that were not written as
+    parts, by an append for instance, are taken along and come out divided. One number per part is fetched.
+    """
+    parts = [row[0] for row in affected.select(partitioning.part()).distinct().collect()]
+    if parts:
+        touched, others = transaction.files(table).split(partitioning, parts)
+        transaction.replace(table, others)
+        transaction.append(table, transaction.stage_parts(change(transaction.read(touched)), partitioning))

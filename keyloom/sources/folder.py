@@ -35,10 +35,14 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._entry(name))]
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         """The bytes stored in or below an entry."""
         return self._system.getContentSummary(self._entry(name)).getLength()
 
+    def modified_at(self, name: str = "") -> int:
+        """When an entry was last written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._entry(name)).getModificationTime()
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         if not self.exists(name):
@@ -52,14 +56,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole or not at all. False if the name is taken."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._entry(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Give a small file this content, whether or not it exists."""
+        stream = self._system.create(self._entry(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a small file appear whole or not at all. False if the name is taken."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
         created = not self.exists(name) and self._system.rename(self._entry(draft), self._entry(name))
         if not created:
             self.remove(draft)

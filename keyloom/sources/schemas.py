@@ -17,6 +17,7 @@ SCHEMAS = {
         l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double,
         l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string,
         l_shipdate timestamp_ntz""",
+    "price_list": "entry_id bigint, dealer_id bigint, ciudad string, producto string, precio int",
     # Staff, their feed of changes, and their requests to join projects.
     "department": """
         dept_name string, dept_building string, manager_id bigint,

@@ -9,17 +9,21 @@ A warehouse takes one writer at a time and any number of readers.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.errors import ConcurrentCommit, UnknownTable
 from keyloom.functions.logic import is_true
 from keyloom.plans.lineage import scratch_folder
 from keyloom.sources.folder import Folder
+from keyloom.sources.tables import read_table
+
+DEFAULT_PARTS = 16
 
 _SIDE = "_matches"
 
@@ -29,6 +33,29 @@ def quarantine_of(table: str) -> str:
     return f"{table}_rejected"
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Divides a table into ``n_parts`` folders, by the remainder of an integer SQL ``expression``. Null counts as 0."""
+
+    name: str
+    expression: str
+    n_parts: int
+
+    @classmethod
+    def by_hash(cls, column: str, n_parts: int) -> "Partitioning":
+        """A division that keeps the rows with the same value of a column together."""
+        return cls(f"{column}_hash", f"xxhash64(`{column}`)", n_parts)
+
+    @property
+    def label(self) -> str:
+        """What the folders are named by. It has the number of parts, so that no two divisions are confused."""
+        return f"{self.name}_mod_{self.n_parts}"
+
+    def part(self) -> Column:
+        """The part that a row belongs to."""
+        return F.expr(f"pmod(coalesce({self.expression}, 0), {self.n_parts})")
+
+
 @dataclass(frozen=True)
 class Files:
     """Written folders and the columns to read from them. Several tables may share the same folders."""
@@ -45,6 +72,13 @@ class Files:
         """The same files without these columns."""
         return self.select(*(name for name in self.schema.names if name not in columns))
 
+    def split(self, partitioning: Partitioning, parts: Iterable[int]) -> tuple["Files", "Files"]:
+        """The folders that may hold rows of these parts, and those that were written as other parts."""
+        prefix = f"/{partitioning.label}="
+        endings = tuple(f"{prefix}{part}" for part in parts)
+        others = {folder for folder in self.folders if prefix in folder and not folder.endswith(endings)}
+        return tuple(replace(self, folders=tuple(sorted(side))) for side in (set(self.folders) - others, others))
+
 
 class Version:
     """The tables of one commit. Reading several through one version gives a consistent view of them."""
@@ -55,6 +89,7 @@ class Version:
         self._folder = folder
         record = json.loads(folder.read_text(_commit_name(number))) if number else {}
         self._batches: dict[str, int] = record.get("batches", {})
+        self._marks: dict[str, list[str]] = record.get("marks", {})
         self._tables = {
             name: Files(tuple(table["folders"]), StructType.fromJson(table["schema"]), table["format"])
             for name, table in record.get("tables", {}).items()
@@ -79,10 +114,6 @@ class Version:
         """The folders of a table, for readers that don't use this library."""
         return [self._folder.path(name) for name in self.files(table).folders]
 
-    def size(self, table: str | Files) -> int:
-        """The stored bytes of a table."""
-        return sum(self._folder.size(name) for name in self.files(table).folders)
-
     def read(self, table: str | Files) -> DataFrame:
         """The rows of a table, or of staged files. Later commits don't affect the result."""
         files = self.files(table)
@@ -92,6 +123,14 @@ class Version:
         """The stored table, or the rows that it starts from if it hasn't been published yet."""
         return self.read(table) if table in self else initial
 
+    def read_or_sources(self, data_dir: str, *tables: str) -> list[DataFrame]:
+        """Several tables, each as it is stored or, if it hasn't been published yet, as its source has it."""
+        return [self.read(name) if name in self else read_table(self.spark, data_dir, name) for name in tables]
+
+    def has_mark(self, table: str, name: str) -> bool:
+        """Whether the change of this name has been made to the table since it was last dropped."""
+        return name in self._marks.get(table, [])
+
     def last_batch(self, stream: str) -> int:
         """The last micro-batch of a stream that was committed, or -1."""
         return self._batches.get(stream, -1)
@@ -105,12 +144,20 @@ class Transaction(Version):
         self._staged: list[str] = []
         self._started_with = self._record()
 
-    def stage(self, rows: DataFrame, format: str = "parquet", **options: str | int) -> Files:
+    def stage(self, rows: DataFrame, format: str = "parquet", parent: str = "data", **options: str | int) -> Files:
         """Write rows, with any options for Spark's writer, without making them part of a table yet."""
-        name = self._new_folder()
+        name = self._new_folder(parent)
         rows.write.save(self._folder.path(name), format, **options)
         return Files((name,), rows.schema, format)
 
+    def stage_parts(self, rows: DataFrame, partitioning: Partitioning) -> Files:
+        """Write rows as one folder per part. Spark gathers each part's rows, in several tasks if they are many."""
+        name, label = self._new_folder(), partitioning.label
+        labelled = rows.withColumn(label, partitioning.part()).hint("rebalance", label)
+        labelled.write.partitionBy(label).parquet(self._folder.path(name))
+        parts = sorted(part for part in self._folder.names_in(name) if part.startswith(f"{label}="))
+        return Files(tuple(f"{name}/{part}" for part in parts), rows.schema)
+
     def stage_split(self, rows: DataFrame, condition: Column) -> tuple[Files, Files]:
         """Write, in one pass, the rows for which the condition is true and all the others."""
         name = self._new_folder()
@@ -134,8 +181,13 @@ class Transaction(Version):
         self._tables[table] = replace(stored, folders=stored.folders + added.folders)
 
     def drop(self, table: str) -> None:
-        """Take a table out of this version, if it is there. Earlier versions keep it."""
+        """Take a table and its marks out of this version, if it is there. Earlier versions keep it."""
         self._tables.pop(table, None)
+        self._marks.pop(table, None)
+
+    def mark(self, table: str, name: str) -> None:
+        """Record that this commit makes a change to the table which must not be made again."""
+        self._marks[table] = [*self._marks.get(table, []), name]
 
     def mark_batch(self, stream: str, batch_id: int) -> None:
         """Record that this commit holds the effects of a micro-batch."""
@@ -162,8 +214,8 @@ class Transaction(Version):
         for name in self._staged:
             self._folder.remove(name)
 
-    def _new_folder(self) -> str:
-        name = f"data/{uuid.uuid4().hex}"
+    def _new_folder(self, parent: str = "data") -> str:
+        name = f"{parent}/{uuid.uuid4().hex}"
         self._staged.append(name)
         return name
 
@@ -172,11 +224,11 @@ class Transaction(Version):
             name: {"folders": files.folders, "schema": files.schema.jsonValue(), "format": files.format}
             for name, files in self._tables.items()
         }
-        return {"tables": tables, "batches": dict(self._batches)}
+        return {"tables": tables, "batches": dict(self._batches), "marks": dict(self._marks)}
 
 
 class Warehouse:
-    """Named tables below one folder. Without a ``root``, a new one is made in the shared folder."""
+    """Named tables below one folder. Without a ``root``, they lie in the shared folder until the process ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
