@@ -9,7 +9,7 @@ from keyloom.operators.merging import apply_changes
 from keyloom.operators.mutations import add_column
 from keyloom.sources import read_tables
 from keyloom.sources.warehouse import Transaction, Warehouse
-from keyloom.streaming.feeds import DEFAULT_BATCHES, first_deliveries, stream_table
+from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, first_deliveries, stream_table
 from keyloom.streaming.runner import run_stream
 
 COUNTER = "numinstructors"
@@ -47,7 +47,12 @@ def maintain_instructor_counts(spark: SparkSession, data_dir: str, *, output_dir
 
 
 def stream_instructor_counts(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Publish ``instructor_counts``, each department's head count, after every micro-batch of staff changes.
 
@@ -62,7 +67,7 @@ def stream_instructor_counts(
     def count_batch(transaction: Transaction, moves: DataFrame) -> None:
         transaction.replace(LIVE_COUNTS, _after_moves(transaction.read(LIVE_COUNTS), moves))
 
-    changes = stream_table(warehouse, data_dir, "instructor_changes", batches)
+    changes = stream_table(warehouse, data_dir, "instructor_changes", batches, max_batch_bytes)
     run_stream(warehouse, "instructor_counts", first_deliveries(_moves(changes), "change_id"), count_batch)
     return warehouse.read(LIVE_COUNTS)
 
@@ -85,7 +90,7 @@ def _with_counter(department: DataFrame, staff: DataFrame, counter: str = COUNTE
 
 
 def _moves(changes: DataFrame) -> DataFrame:
-    """The changes with nothing but the department in their images, which keeps shuffles and state small."""
+    """The changes with nothing but the department in their images, which keeps shuffles small."""
     images = (F.struct(f"{image}.dept_name").alias(image) for image in ("old_row", "new_row"))
     return changes.select("change_id", "op", *images)
 

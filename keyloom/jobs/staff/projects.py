@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from keyloom.operators.admission import AdmissionRule, Requirement
 from keyloom.operators.joins import stack
 from keyloom.operators.mutations import revise_table, update_where
-from keyloom.sources import read_table, read_tables
+from keyloom.sources import read_table
 from keyloom.sources.warehouse import Transaction, Version, Warehouse, quarantine_of
-from keyloom.streaming.feeds import DEFAULT_BATCHES, first_deliveries, stream_table
+from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, first_deliveries, stream_table
 from keyloom.streaming.runner import run_stream
 
 SALARY_LIMIT = 70_000
@@ -29,33 +29,40 @@ def admit_participations(
 ) -> DataFrame:
     """Vet each request once: the project must be active and the instructor paid less than the limit.
 
+    Projects and salaries are those published in the warehouse, or else those of the source tables.
     Admitted requests go to ``requests`` and the others, with the error, to ``requests_rejected``. With
     ``strict``, a single rejection raises :class:`~keyloom.errors.ChangeRefused` before anything is written.
     """
-    rule = _participation_rule(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
+    rule = _participation_rule(warehouse.version(), data_dir)
     requests = read_table(spark, data_dir, "participates")
     if strict:
         rule.require_all(requests)
-    with Warehouse(spark, output_dir).transaction() as transaction:
+    with warehouse.transaction() as transaction:
         _vet_into(transaction, REQUESTS, rule, _not_yet_vetted(transaction, REQUESTS, requests))
     return _verdicts(transaction, REQUESTS)
 
 
 def stream_admit_participations(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Vet requests as they arrive, like :func:`admit_participations`, into ``streamed_requests``.
 
     Each request gets one verdict, however late or often it is delivered and however often the job restarts.
     """
-    rule = _participation_rule(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    requests = first_deliveries(stream_table(warehouse, data_dir, "participates", batches), "request_id")
+    rule = _participation_rule(warehouse.version(), data_dir)
+    requests = stream_table(warehouse, data_dir, "participates", batches, max_batch_bytes)
 
     def vet_batch(transaction: Transaction, batch: DataFrame) -> None:
         _vet_into(transaction, STREAMED_REQUESTS, rule, batch)
 
-    run_stream(warehouse, "admit_participations", requests, vet_batch)
+    run_stream(warehouse, "admit_participations", first_deliveries(requests, "request_id"), vet_batch)
     return _verdicts(warehouse.version(), STREAMED_REQUESTS)
 
 
@@ -67,9 +74,10 @@ def upsert_admitted_participations(
     Requests are vetted as in :func:`admit_participations`. Their verdicts are committed together with
     the upsert, so a request that was seen before is neither applied nor counted again.
     """
-    rule = _participation_rule(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
+    rule = _participation_rule(warehouse.version(), data_dir)
     requests = read_table(spark, data_dir, "participates")
-    with Warehouse(spark, output_dir).transaction() as transaction:
+    with warehouse.transaction() as transaction:
         new_requests = _not_yet_vetted(transaction, UPSERTED_REQUESTS, requests)
         rows = _vet_into(transaction, UPSERTED_REQUESTS, rule, new_requests).selectExpr(
             "project_id", "instructor_id", "extra_payment", "request_id AS last_request_id", "1L AS n_requests"
@@ -100,8 +108,8 @@ def update_projects_where(
     )
 
 
-def _participation_rule(spark: SparkSession, data_dir: str) -> AdmissionRule:
-    project, instructor = read_tables(spark, data_dir, "project", "instructor")
+def _participation_rule(version: Version, data_dir: str) -> AdmissionRule:
+    project, instructor = version.read_or_sources(data_dir, "project", "instructor")
     requirements = [
         Requirement(project.where("pr_status = 'Active'"), "project_id"),
         Requirement(instructor.where(F.col("salary") < SALARY_LIMIT), "instructor_id"),

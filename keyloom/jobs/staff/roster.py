@@ -4,26 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.changes import diff_snapshots
+from keyloom.operators.duplicates import latest_per_key
 from keyloom.operators.merging import MergedTable
-from keyloom.sources import read_table
-from keyloom.sources.warehouse import Warehouse
-from keyloom.streaming.feeds import DEFAULT_BATCHES, stream_table
+from keyloom.sources import read_table, read_tables
+from keyloom.sources.warehouse import DEFAULT_PARTS, Warehouse
+from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, stream_table
 from keyloom.streaming.runner import run_stream
 
 ROSTER = "roster"
 ROSTER_COLUMNS = ("instructor_id", "instructor_name", "dept_name", "salary")
 
 
-def merge_instructor_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def merge_instructor_changes(
+    spark: SparkSession, data_dir: str, *, n_parts: int = DEFAULT_PARTS, output_dir: str | None = None
+) -> DataFrame:
     """Publish ``roster``: the instructors after all inserts, updates and deletes of the feed.
 
     The highest ``change_id`` decides for each instructor, so merging the same feed again changes nothing.
     """
-    roster = MergedTable(ROSTER, "instructor_id")
+    roster = MergedTable(ROSTER, "instructor_id", n_parts)
     warehouse = _warehouse_with(roster, spark, data_dir, output_dir)
     with warehouse.transaction() as transaction:
         roster.merge(transaction, read_table(spark, data_dir, "instructor_changes"))
-    return roster.read(transaction)
+    return warehouse.read(ROSTER)
 
 
 def stream_merge_instructors(
@@ -31,19 +34,30 @@ def stream_merge_instructors(
     data_dir: str,
     *,
     batches: int = DEFAULT_BATCHES,
-    rewrite_share: float = 0.05,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    n_parts: int = DEFAULT_PARTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge staff changes into ``roster`` as they arrive, one commit per micro-batch.
+    """Merge staff changes into ``roster`` as they arrive. The stored table is current after every micro-batch.
 
-    A late change never overwrites a newer one or brings back someone who has left. The table's files are
-    rewritten once the changes amount to ``rewrite_share`` of them; see :class:`MergedTable`.
+    A late change never overwrites a newer one or brings back someone who has left. A batch rewrites those of the
+    table's ``n_parts`` parts that it has a change for, so a large table with small batches wants many.
     """
-    roster = MergedTable(ROSTER, "instructor_id", rewrite_share)
+    roster = MergedTable(ROSTER, "instructor_id", n_parts)
     warehouse = _warehouse_with(roster, spark, data_dir, output_dir)
-    changes = stream_table(warehouse, data_dir, "instructor_changes", batches)
+    changes = stream_table(warehouse, data_dir, "instructor_changes", batches, max_batch_bytes)
     run_stream(warehouse, "merge_instructors", changes, roster.merge)
-    return roster.read(warehouse.version())
+    return warehouse.read(ROSTER)
+
+
+def diff_instructor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net effect of the feed: how the staff after each one's last change differ from those at its start."""
+    instructor, changes = read_tables(spark, data_dir, "instructor", "instructor_changes")
+    at_start = instructor.select(*ROSTER_COLUMNS)
+    last = latest_per_key(changes.select("instructor_id", "change_id", "new_row"), "instructor_id", "change_id")
+    untouched = at_start.join(last, "instructor_id", "left_anti")
+    at_end = untouched.unionByName(last.where("new_row IS NOT NULL").select("instructor_id", "new_row.*"))
+    return compare_rosters(at_start, at_end)
 
 
 def compare_rosters(old: DataFrame, new: DataFrame) -> DataFrame:

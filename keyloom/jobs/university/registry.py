@@ -11,19 +11,20 @@ from keyloom.integrity.rules import Check, ForeignKey, NotNull, PrimaryKey, Tabl
 from keyloom.integrity.screening import BROKEN_RULE
 from keyloom.jobs.university import PASS_MARK, VALID_GRADE
 from keyloom.operators.joins import flag_matches, lookup, stack
-from keyloom.operators.mutations import delete_where, revise_table
+from keyloom.operators.mutations import delete_where, revise_parts
+from keyloom.plans.lineage import Snapshot
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import ENROLMENT_KEY, SCHEMAS, SECTION_KEY
-from keyloom.sources.warehouse import Transaction, Warehouse, quarantine_of
-from keyloom.streaming.feeds import DEFAULT_BATCHES, stream_table
+from keyloom.sources.warehouse import Partitioning, Transaction, Warehouse, quarantine_of
+from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, first_deliveries, stream_table
 from keyloom.streaming.runner import run_stream
 
 _KEY_IS_FILLED = NotNull("null_key", ENROLMENT_KEY)
 _KEY_IS_NEW = PrimaryKey("repeated_key", ENROLMENT_KEY)
 
 KEYED_ENROLMENTS = Table("takes", SCHEMAS["takes"], [_KEY_IS_FILLED, _KEY_IS_NEW])
-VALID_ENROLMENTS = Table(
-    "takes",
+STREAMED_ENROLMENTS = Table(
+    "streamed_takes",
     SCHEMAS["takes"],
     [
         _KEY_IS_FILLED,
@@ -34,6 +35,7 @@ VALID_ENROLMENTS = Table(
     ],
 )
 
+BY_YEAR = Partitioning("sec_year", "sec_year", 100)
 GRADES = "grades"
 
 
@@ -43,7 +45,7 @@ def insert_new_enrolments(
     """Append the enrolments recorded since a moment to the stored ``takes``, and return those it took.
 
     The first run creates the table from the earlier rows as they are. The others, including those without
-    a time, go through :func:`append_enrolments`, so a rerun appends nothing.
+    a time, go through :func:`append_enrolments`, so a rerun changes nothing.
     """
     takes = read_table(spark, data_dir, "takes")
     is_history = F.col("recorded_at") < F.lit(since).cast("timestamp_ntz")
@@ -54,27 +56,38 @@ def insert_new_enrolments(
     return append_enrolments(warehouse, takes.where(~is_history | F.isnull("recorded_at")))
 
 
-def append_enrolments(warehouse: Warehouse, batch: DataFrame, *, by_name: bool = True) -> DataFrame:
+def append_enrolments(
+    warehouse: Warehouse, batch: DataFrame, *, by_name: bool = True, batch_name: str | None = None
+) -> DataFrame:
     """Append a batch, its columns matched by name or by position, to ``takes``, and return the rows it took.
 
     A row is quarantined if a value doesn't fit its column or if its key is incomplete or taken. Among new
-    rows with one key, the first recorded wins, then the lowest grade.
+    rows with one key, the first recorded wins, then the lowest grade. A batch that is sent again is skipped
+    whole. It is recognised by its ``batch_name`` or, without one, by a checksum of its rows.
     """
+    table, batch_name = KEYED_ENROLMENTS.name, batch_name or _checksum(batch)
     with warehouse.transaction() as transaction:
+        if transaction.has_mark(table, batch_name):
+            return transaction.read(table).where("false")
+        transaction.mark(table, batch_name)
         return insert_rows(transaction, KEYED_ENROLMENTS, batch, by_name=by_name, prefer=["recorded_at", "grade"])
 
 
 def delete_failed_enrolments(
     spark: SparkSession, data_dir: str, *, before_year: int = 2020, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``takes`` without the failures from before a year. Rows that lack a grade or a year stay."""
+    """Publish ``takes`` without the failures from before a year. Rows that lack a grade or a year stay.
+
+    The table is stored by year, and a later purge rewrites only the years that it deletes from.
+    """
     is_old_failure = (F.col("grade") < PASS_MARK) & (F.col("sec_year") < before_year)
-    return revise_table(
-        Warehouse(spark, output_dir),
-        "takes",
-        read_table(spark, data_dir, "takes"),
-        lambda takes: delete_where(takes, is_old_failure),
-    )
+    purge = partial(delete_where, condition=is_old_failure)
+    with Warehouse(spark, output_dir).transaction() as transaction:
+        if "takes" in transaction:
+            revise_parts(transaction, "takes", BY_YEAR, transaction.read("takes").where(is_old_failure), purge)
+        else:
+            transaction.replace("takes", transaction.stage_parts(purge(read_table(spark, data_dir, "takes")), BY_YEAR))
+    return transaction.read("takes")
 
 
 def commit_grade_sheets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -103,25 +116,45 @@ def commit_grade_sheets(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def stream_validate_enrolments(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Load enrolments into ``takes`` as they arrive, quarantine the invalid ones, and count the verdicts.
+    """Load enrolments into ``streamed_takes`` as they arrive, quarantine the invalid ones, and count the verdicts.
 
-    A key is checked against the stored table itself, so a repeat is caught after any length of time,
-    whichever job stored the first row.
+    The keys seen so far are kept in the stream's state, so a repeat is caught after any length of time and no
+    micro-batch reads the stored table. Students and courses are those of the source tables, taken to be static.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, table = Warehouse(spark, output_dir), STREAMED_ENROLMENTS
+    arrivals = stream_table(warehouse, data_dir, "takes", batches, max_batch_bytes)
+    new_keys = first_deliveries(_claimed_keys(arrivals), ENROLMENT_KEY).withColumn("is_new_key", F.lit(True))
 
     def load_batch(transaction: Transaction, batch: DataFrame) -> None:
-        insert_rows(transaction, VALID_ENROLMENTS, batch, read_parent=partial(read_table, spark, data_dir))
+        both = Snapshot(batch).rows
+        rows = both.where("is_new_key IS NULL").drop("is_new_key")
+        taken = lookup(_claimed_keys(rows), both.where("is_new_key"), ENROLMENT_KEY, "left_anti")
+        insert_rows(transaction, table, rows, read_parent=partial(read_table, spark, data_dir), taken_keys=taken)
 
-    run_stream(warehouse, "validate_enrolments", stream_table(warehouse, data_dir, "takes", batches), load_batch)
+    run_stream(warehouse, "validate_enrolments", arrivals.unionByName(new_keys, allowMissingColumns=True), load_batch)
     version = warehouse.version()
-    loaded = version.read("takes").selectExpr("sec_year", "'loaded' AS verdict")
-    refused = version.read(quarantine_of("takes")).select("sec_year", BROKEN_RULE)
+    loaded = version.read(table.name).selectExpr("sec_year", "'loaded' AS verdict")
+    refused = version.read(quarantine_of(table.name)).select("sec_year", BROKEN_RULE)
     return loaded.union(refused).groupBy("sec_year", "verdict").agg(F.count("*").alias("n_rows"))
 
 
+def _claimed_keys(takes: DataFrame) -> DataFrame:
+    """A row with a bad grade claims no key. Any other fault is one of the key itself, and so of all its rows."""
+    return takes.where(~any_null(ENROLMENT_KEY) & ~is_true(~F.expr(VALID_GRADE))).select(*ENROLMENT_KEY)
+
+
+def _checksum(rows: DataFrame) -> str:
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))).first()
+    return f"{n_rows} rows with checksum {total}"
+
+
 def _sheet_verdicts(rows: DataFrame, student: DataFrame, course: DataFrame) -> DataFrame:
     entries = rows.groupBy(*ENROLMENT_KEY).agg(
         F.count("*").alias("n_rows"), F.bool_or(is_true(~F.expr(VALID_GRADE))).alias("off_scale")

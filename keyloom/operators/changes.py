@@ -15,6 +15,13 @@ from keyloom.operators.ranking import ascending, with_position
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
+def effective_changes(changes: DataFrame) -> DataFrame:
+    """The deletes, whose ``new_row`` becomes null, and the inserts and updates that have one."""
+    op = F.col("op")
+    known = changes.where((op == DELETE) | (op.isin(INSERT, UPDATE) & F.isnotnull("new_row")))
+    return known.withColumn("new_row", F.when(op != DELETE, F.col("new_row")))
+
+
 def diff_snapshots(old: DataFrame, new: DataFrame, key: Key) -> DataFrame:
     """The changes that turn one snapshot into another. Keys are unique and non-null; null equals null."""
     keys = key_names(key)

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.changes import DELETE, INSERT, UPDATE
+from keyloom.operators.changes import effective_changes
 from keyloom.operators.duplicates import latest_per_key
-from keyloom.sources.warehouse import Transaction, Version
+from keyloom.operators.mutations import revise_parts
+from keyloom.plans.lineage import Snapshot, snapshot_scope
+from keyloom.sources.warehouse import DEFAULT_PARTS, Files, Partitioning, Transaction
 
 LAST_CHANGE = "last_change_id"
 _IS_DELETED = "_is_deleted"
-_MAX_PENDING_BATCHES = 100
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -25,53 +26,42 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table that takes the feed in any number of portions.
+    """A stored table that takes the feed in any number of portions, and is current after each.
 
-    Rows remember their deciding change, and deleted keys are remembered in ``<name>_deleted``, so an older
-    change in a later portion can neither overwrite a row nor bring one back.
-
-    Rewriting a large table for a handful of changes would be wasteful. While changes take up less than
-    ``rewrite_share`` of the table's bytes they wait in ``<name>_pending``, and :meth:`read` applies them.
-    With the default of 0, every merge rewrites the table.
+    Rows remember their deciding change, and deletions are remembered in ``<name>_deleted``, so an older change
+    in a later portion can neither overwrite a row nor bring one back. The table is divided into ``n_parts`` by
+    the hash of its key, and a portion rewrites only the parts that it has a change for.
     """
 
     name: str
     key: str
-    rewrite_share: float = 0.0
+    n_parts: int = DEFAULT_PARTS
 
     @property
-    def _deleted(self) -> str:
+    def _deletions(self) -> str:
         return f"{self.name}_deleted"
 
     @property
-    def _pending(self) -> str:
-        return f"{self.name}_pending"
+    def _partitioning(self) -> Partitioning:
+        return Partitioning.by_hash(self.key, self.n_parts)
 
     def create_if_missing(self, transaction: Transaction, initial: DataFrame) -> None:
         """Store the rows that the feed starts from."""
-        if self._deleted not in transaction:
-            self._rewrite(transaction, _untouched(initial))
+        if self._deletions not in transaction:
+            transaction.replace(self.name, transaction.stage_parts(_present(_untouched(initial)), self._partitioning))
+            transaction.replace(self._deletions, Files((), _untouched(initial).schema))
 
     def merge(self, transaction: Transaction, changes: DataFrame) -> None:
         """Apply a portion of the feed."""
-        transaction.append(self._pending, _as_versions(changes, self.key))
-        too_many = len(transaction.files(self._pending).folders) > _MAX_PENDING_BATCHES
-        if too_many or transaction.size(self._pending) >= self.rewrite_share * transaction.size(self.name):
-            self._rewrite(transaction, self._with_pending(transaction))
-
-    def read(self, version: Version) -> DataFrame:
-        """The rows that exist after all merged changes."""
-        return _present(self._with_pending(version)) if self._pending in version else version.read(self.name)
+        with snapshot_scope():
+            versions = Snapshot(latest_per_key(_as_versions(changes, self.key), self.key, LAST_CHANGE)).rows
+            rivals = versions.unionByName(transaction.read(self._deletions))
 
-    def _with_pending(self, version: Version) -> DataFrame:
-        present = version.read(self.name).withColumn(_IS_DELETED, F.lit(False))
-        return _newer_of(present.unionByName(version.read(self._deleted)), version.read(self._pending), self.key)
+            def merged(stored: DataFrame) -> DataFrame:
+                return _present(_newer_of(stored.withColumn(_IS_DELETED, F.lit(False)), rivals, self.key))
 
-    def _rewrite(self, transaction: Transaction, rows: DataFrame) -> None:
-        deleted, present = transaction.stage_split(rows, F.col(_IS_DELETED))
-        transaction.replace(self.name, present.drop(_IS_DELETED))
-        transaction.replace(self._deleted, deleted)
-        transaction.drop(self._pending)
+            revise_parts(transaction, self.name, self._partitioning, versions, merged)
+            transaction.append(self._deletions, versions.where(_IS_DELETED))
 
 
 def _untouched(rows: DataFrame) -> DataFrame:
@@ -79,9 +69,8 @@ def _untouched(rows: DataFrame) -> DataFrame:
 
 
 def _as_versions(changes: DataFrame, key: str) -> DataFrame:
-    op = F.col("op")
-    return changes.where((op == DELETE) | (op.isin(INSERT, UPDATE) & F.isnotnull("new_row"))).select(
-        key, "new_row.*", F.col("change_id").alias(LAST_CHANGE), (op == DELETE).alias(_IS_DELETED)
+    return effective_changes(changes).select(
+        key, "new_row.*", F.col("change_id").alias(LAST_CHANGE), F.isnull("new_row").alias(_IS_DELETED)
     )
 
 

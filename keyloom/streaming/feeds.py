@@ -5,48 +5,60 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.errors import SourceChanged
+from keyloom.functions.columns import Key, key_names
 from keyloom.sources.folder import Folder
 from keyloom.sources.schemas import SCHEMAS
 from keyloom.sources.tables import read_table, table_path
 from keyloom.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 16 << 30
 
+_SALTS = 64
 
-def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A source table as a stream with its declared schema, the present files in about ``batches`` batches.
 
-    A table that is a folder is followed where it lies, and a later run picks up the files added since.
-    A table that is one file is taken to be complete. Spark never splits a file over batches, so it is first
-    cut into pieces. Those are kept in the warehouse, where a resumed run finds the same ones.
+def stream_table(
+    warehouse: Warehouse,
+    data_dir: str,
+    name: str,
+    batches: int = DEFAULT_BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """A source table as a stream with its declared schema.
+
+    A micro-batch takes whole files, up to ``max_batch_bytes`` and up to one of ``batches`` equal shares of the table.
+
+    A table that is a folder is followed where it lies, and a later run picks up the files added since. A table that
+    is one file is taken to be complete, and is first cut into pieces that a resumed run finds in the warehouse. If
+    the file has changed by then, there is no telling which rows are new, and :class:`SourceChanged` is raised.
     """
-    spark, path = warehouse.spark, table_path(data_dir, name)
-    if Folder(spark, path).is_file():
-        path = _cut_into_pieces(warehouse, read_table(spark, data_dir, name), f"{name}_arrivals", batches)
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    files_per_batch = max(1, math.ceil(n_files / batches))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    source = Folder(warehouse.spark, table_path(data_dir, name))
+    if source.is_file():
+        n_pieces = max(batches, math.ceil(source.size() / max_batch_bytes))
+        source = _cut_into_pieces(warehouse, source, read_table(warehouse.spark, data_dir, name), name, n_pieces)
+    batch_bytes = max(1, min(max_batch_bytes, source.size() // batches))
+    reader = warehouse.spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source.root)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each key once, in the micro-batch in which it first arrives.
+def first_deliveries(stream: DataFrame, key: Key) -> DataFrame:
+    """Pass one row for each key, in the micro-batch in which the key first arrives.
 
-    There is no watermark, because no row may be dropped for being late; the state has one entry per key.
-    This is an aggregate rather than ``dropDuplicates`` so that a flood of copies of one row is combined in
-    every task before the shuffle.
+    The state holds nothing but keys, and keeps them for good because no row may be dropped for being late. A salted
+    pass comes first, so that a flood of copies of one row is thinned out by many tasks before it meets in one.
     """
-    others = F.struct(*(name for name in stream.columns if name != key))
-    deliveries = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(F.first(others).alias("_row"), (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
-    return deliveries.where("_is_new").select(key, "_row.*")
+    keys = key_names(key)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(keys).drop("_salt")
 
 
-def _cut_into_pieces(warehouse: Warehouse, rows: DataFrame, table: str, pieces: int) -> str:
+def _cut_into_pieces(warehouse: Warehouse, source: Folder, rows: DataFrame, name: str, n_pieces: int) -> Folder:
+    table, origin = f"{name}_arrivals", f"cut from {source.size()} bytes written at {source.modified_at()}"
     with warehouse.transaction() as transaction:
         if table not in transaction:
-            rows_per_piece = math.ceil(rows.count() / pieces)
-            transaction.replace(table, transaction.stage(rows, maxRecordsPerFile=rows_per_piece))
-    return transaction.paths(table)[0]
+            transaction.replace(table, transaction.stage(rows, maxRecordsPerFile=math.ceil(rows.count() / n_pieces)))
+            transaction.mark(table, origin)
+    if not transaction.has_mark(table, origin):
+        raise SourceChanged(f"{source.root} has changed since its stream began; deliver new rows as files in a folder")
+    return Folder(warehouse.spark, transaction.paths(table)[0])

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.errors import KeyloomError
-from keyloom.session import runs_locally, unless_set
+from keyloom.plans.lineage import snapshot_scope
+from keyloom.session import unless_set
 from keyloom.sources.warehouse import Transaction, Warehouse
 
 # State that has an entry per key belongs on disk, with only each batch's changes uploaded.
@@ -38,7 +39,7 @@ def run_stream(
                 # Stateful operators still have to see the rows to bring their state up to this batch.
                 batch.write.format("noop").mode("append").save()
                 return
-            with _in_session(spark, batch) as rows:
+            with snapshot_scope(), _in_session(spark, batch) as rows:
                 apply_batch(transaction, rows)
             transaction.mark_batch(name, batch_id)
 
@@ -56,15 +57,13 @@ def run_stream(
         query.stop()
 
     # A stream in which nothing has arrived yet still gets its output tables.
-    with warehouse.transaction() as transaction:
+    with snapshot_scope(), warehouse.transaction() as transaction:
         if transaction.last_batch(name) < 0:
             apply_batch(transaction, spark.createDataFrame([], stream.schema))
 
 
 def _state_settings(spark: SparkSession) -> Mapping[str, str]:
-    """There is a state store per shuffle partition, and one machine has no use for the default 200."""
-    if not runs_locally(spark):
-        return _STATE_SETTINGS
+    """There is a state store per shuffle partition. A session that names no number gets one for each of its cores."""
     return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 

@@ -10,12 +10,8 @@ from tests.comparing import assert_matches_sql, bag
 PUBLISHING = {name: job for name, job in find_jobs().items() if "output_dir" in (job.__kwdefaults__ or {})}
 STREAMING = [name for name in PUBLISHING if name.startswith("stream_")]
 
-# Tables that a second complete run rightly changes: it refuses the batch that it has stored already, and
-# deletes courses whose last referrer went in the first run.
-CHANGED_BY_A_SECOND_RUN = {
-    "insert_new_enrolments": {"takes_rejected"},
-    "delete_unreferenced_courses": {"course", "course_deletions"},
-}
+# A second complete run rightly deletes the courses whose last referrer went in the first.
+CHANGED_BY_A_SECOND_RUN = {"delete_unreferenced_courses": {"course", "course_deletions"}}
 
 
 class Killed(Exception):

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from keyloom.errors import KeyloomError
+from keyloom.errors import KeyloomError, SourceChanged
 from keyloom.jobs import equivalent_sql, find_jobs
-from tests.awkward_tables import awkward_rows, write_file
-from tests.comparing import assert_matches_sql
+from keyloom.sources.warehouse import Transaction
+from tests.awkward_tables import awkward_rows, write_file, write_tables
+from tests.comparing import assert_matches_sql, values
 
 FEEDS = {
     "stream_admit_participations": "participates",
@@ -48,3 +49,37 @@ def test_a_single_file_is_read_in_batches_and_the_session_is_left_as_it_was(spar
     find_jobs()["stream_instructor_counts"](spark, awkward_dir, batches=4, output_dir=warehouse.folder.root)
     assert warehouse.version().last_batch("instructor_counts") == 3
     assert spark.conf.getAll == settings and spark.streams.active == []
+
+
+def test_a_single_file_that_has_changed_is_not_ignored(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "data", {"participates": [(1,)]})
+    job = find_jobs()["stream_admit_participations"]
+    assert job(spark, data_dir, output_dir=output_dir).count() == 1
+    write_file(Path(data_dir, "participates.parquet"), "participates", [(1,), (2,)])
+    with pytest.raises(SourceChanged):
+        job(spark, data_dir, output_dir=output_dir)
+
+
+def test_batches_are_bounded_by_bytes_and_the_state_holds_only_ids(spark, tmp_path, warehouse):
+    for table in ("project", "instructor"):
+        write_file(tmp_path / f"{table}.parquet", table, [])
+    files = [tmp_path / "participates.parquet" / f"{number}.parquet" for number in range(4)]
+    for number, file in enumerate(files):
+        write_file(file, "participates", [(number,), (7,)])
+
+    settings = {"batches": 1, "max_batch_bytes": files[0].stat().st_size * 5 // 2, "output_dir": warehouse.folder.root}
+    assert values(find_jobs()["stream_admit_participations"](spark, str(tmp_path), **settings)) == [0, 1, 2, 3, 7]
+    assert warehouse.version().last_batch("admit_participations") == 1
+
+    progress = warehouse.folder.path("streams/admit_participations")
+    for operator in (0, 1):
+        state = spark.read.format("statestore").option("operatorId", operator).load(progress)
+        assert set(state.schema["key"].dataType.names) <= {"request_id", "_salt"}
+        assert [data_type for _, data_type in state.select("value.*").dtypes] == ["void"]
+
+
+def test_no_micro_batch_reads_the_stored_enrolments(spark, awkward_dir, output_dir, monkeypatch):
+    read, tables_read = Transaction.read, []
+    monkeypatch.setattr(Transaction, "read", lambda self, table: tables_read.append(table) or read(self, table))
+    find_jobs()["stream_validate_enrolments"](spark, awkward_dir, output_dir=output_dir)
+    assert tables_read and "streamed_takes" not in tables_read

@@ -1,6 +1,6 @@
 """Updates, deletes, admission, snapshot differences, counters and merging."""
 
-from itertools import permutations, product
+from itertools import permutations
 
 import pytest
 from hypothesis import given
@@ -16,6 +16,7 @@ from keyloom.operators.mutations import (
     add_column,
     delete_where,
     plan_restricted_delete,
+    revise_once,
     revise_table,
     update_matching,
     update_where,
@@ -62,9 +63,12 @@ def test_a_named_revision_happens_once_and_others_build_on_it(frame, warehouse):
     def doubled(rows):
         return update_where(rows, F.col("x") > 1, {"x": F.col("x") * 2})
 
-    for name, expected in [("first", 4), ("first", 4), ("second", 8), (None, 16), (None, 32)]:
-        record = revise_table(warehouse, "t", frame("x int", [1, 2]), doubled, once_as=name)
-        assert as_dict(record) == {1: False, expected: True}
+    initial = frame("x int", [1, 2])
+    for name, expected in [("first", 4), ("first", 4), ("second", 8), ("first", 8)]:
+        assert values(revise_once(warehouse, "t", initial, doubled, name)) == [1, expected]
+        assert bag(warehouse.read("t")) == {(1,): 1, (expected,): 1}
+    for expected in (16, 32):
+        assert as_dict(revise_table(warehouse, "t", initial, doubled)) == {1: False, expected: True}
         assert bag(warehouse.read("t")) == {(1,): 1, (expected,): 1}
 
 
@@ -128,21 +132,25 @@ PORTIONS = [
 ]
 
 
-@pytest.mark.parametrize("order, rewrite_share", [*product(permutations(range(3)), [0]), ((1, 2, 0), 100)])
-def test_merging_gives_one_result_in_any_order(frame, warehouse, order, rewrite_share):
-    table = MergedTable("t", "id", rewrite_share)
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_merging_stores_one_result_in_any_order(frame, warehouse, order):
+    table = MergedTable("t", "id")
     for index in order:
         with warehouse.transaction() as transaction:
             table.create_if_missing(transaction, frame(ROW_COLUMNS, [(1, "a"), (2, "b"), (3, "c")]))
             table.merge(transaction, frame(CHANGE_COLUMNS, PORTIONS[index]))
-    assert as_dict(table.read(warehouse.version())) == {2: (None, 6), 3: ("c", None)}
+    assert as_dict(warehouse.read("t")) == {2: (None, 6), 3: ("c", None)}
 
 
-def test_a_small_portion_does_not_rewrite_a_large_table(spark, frame, warehouse):
-    table = MergedTable("t", "id", rewrite_share=0.05)
+def test_a_large_table_is_current_after_each_small_portion_and_keeps_most_files(spark, frame, warehouse):
+    table = MergedTable("t", "id", n_parts=16)
     with warehouse.transaction() as transaction:
         table.create_if_missing(transaction, spark.range(30_000).selectExpr("int(id)", "md5(string(id)) AS team"))
-        files = transaction.files("t")
-        table.merge(transaction, frame(CHANGE_COLUMNS, PORTIONS[0]))
-    assert warehouse.version().paths("t") == transaction.paths(files)
-    assert as_dict(table.read(warehouse.version()).where("id IN (1, 2)")) == {1: ("late", 1)}
+
+    for portion, changed, n_rows in [(0, {1: ("late", 1), 4: ("brief", 2)}, 29_999), (1, {}, 29_997)]:
+        before = warehouse.version().paths("t")
+        with warehouse.transaction() as transaction:
+            table.merge(transaction, frame(CHANGE_COLUMNS, PORTIONS[portion]))
+        stored = warehouse.read("t")
+        assert as_dict(stored.where("id IN (1, 2, 4)")) == changed and stored.count() == n_rows
+        assert len(set(before) & set(warehouse.version().paths("t"))) >= 13
