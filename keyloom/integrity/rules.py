@@ -43,9 +43,14 @@ class Check(Rule):
 
 @dataclass(frozen=True)
 class Unique(Rule):
-    """No two rows agree on all the columns, unless all of them are null."""
+    """No two rows agree on all the columns, unless all of them are null.
+
+    ``unique_at_source`` says that no value can flood a load, which spares the load a scan to look for one.
+    The rule is enforced all the same.
+    """
 
     columns: Key
+    unique_at_source: bool = field(default=False, kw_only=True)
 
     def is_exempt(self) -> Column:
         """True for the rows that cannot conflict with another."""

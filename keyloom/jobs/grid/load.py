@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keyloom.integrity.loading import load_summary, reload_tables
 from keyloom.integrity.rules import Check, DataModel, ForeignKey, NotNull, PrimaryKey, Table
+from keyloom.jobs.grid.stations import TRANSFORMER_RULES
 from keyloom.sources import read_tables
 from keyloom.sources.warehouse import Warehouse
 
@@ -16,10 +17,9 @@ GRID = DataModel(
         "estacion",
         "enombre string, transformadores int",
         [
-            PrimaryKey("pk", "enombre"),
+            PrimaryKey("pk", "enombre", unique_at_source=True),
             Check("ck_name_length", "length(enombre) <= 15"),
-            NotNull("nn_transformers", "transformadores"),
-            Check("ck_transformers", "transformadores BETWEEN 0 AND 999"),
+            *TRANSFORMER_RULES,
         ],
     ),
     Table(
@@ -36,7 +36,7 @@ GRID = DataModel(
         "red_distribucion",
         "numred bigint, enombre string, longitudmaxima decimal(10,2)",
         [
-            PrimaryKey("pk", "numred"),
+            PrimaryKey("pk", "numred", unique_at_source=True),
             NotNull("nn_station", "enombre"),
             Check("ck_length", "longitudmaxima >= 0"),
             _OF_STATION,

@@ -1,15 +1,26 @@
 """Stations, chosen by who supplies them or by the grids they head."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.lists import entries
+from keyloom.functions.logic import is_true
+from keyloom.integrity.rules import Check, NotNull
+from keyloom.integrity.updating import breaks_any, update_if_valid
 from keyloom.jobs.grid.network import takes_waste_above, with_roles
-from keyloom.operators.mutations import revise_table, update_where
+from keyloom.operators.joins import flag_matches, stack
+from keyloom.operators.mutations import revise_once, update_where
 from keyloom.operators.relationships import has_any, has_none, has_only
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.warehouse import Warehouse
 
+MAX_TRANSFORMERS = 999
+TRANSFORMER_RULES = (
+    NotNull("nn_transformers", "transformadores"),
+    Check("ck_transformers", f"transformadores BETWEEN 0 AND {MAX_TRANSFORMERS}"),
+)
+BOUNDED_STATIONS = "bounded_estacion"
+
 
 def add_station_transformers(
     spark: SparkSession,
@@ -22,18 +33,51 @@ def add_station_transformers(
 ) -> DataFrame:
     """Publish ``estacion`` with more transformers at every station that a high-waste plant supplies.
 
-    They are added once per warehouse, however often the job is run. To add as many again, give the change
-    a new ``change_name``.
+    They are added once, however often the job is run, until ``estacion`` is reloaded. To add as many again, give
+    the change a new ``change_name``. No bound is checked; :func:`validated_station_update` does that.
     """
+    warehouse = Warehouse(spark, output_dir)
     enlarged = {"transformadores": F.col("transformadores").cast("bigint") + extra}
-    revised = revise_table(
-        Warehouse(spark, output_dir),
+    stored = revise_once(
+        warehouse,
         "estacion",
         read_table(spark, data_dir, "estacion"),
-        lambda stations: update_where(stations, takes_waste_above(above_waste), enlarged, "chosen"),
-        once_as=change_name or f"add_{extra}_transformers_above_{above_waste}",
+        lambda stations: update_where(_with_supply(warehouse, stations, above_waste), F.col("supplied"), enlarged),
+        change_name or f"{extra} more transformers above {above_waste} of waste",
     )
-    return revised.select("enombre", "transformadores", "chosen")
+    return _with_supply(warehouse, stored, above_waste).selectExpr("enombre", "transformadores", "supplied AS chosen")
+
+
+def validated_station_update(
+    spark: SparkSession, data_dir: str, *, extra: int = 10, above_waste: int = 30_000, output_dir: str | None = None
+) -> DataFrame:
+    """Add transformers to the stations that a high-waste plant supplies, as far as the declared bounds allow.
+
+    ``bounded_estacion`` starts as the stations within the bounds. The first update adds to every supplied station
+    and the second only to those with room. Each is committed whole or not at all, and is tried once however often
+    the job runs. The result shows, for each update and station, the count proposed and the count stored after it.
+    """
+    warehouse, count = Warehouse(spark, output_dir), F.col("transformadores")
+    with warehouse.transaction() as transaction:
+        if BOUNDED_STATIONS not in transaction:
+            valid = read_table(spark, data_dir, "estacion").where(~breaks_any(TRANSFORMER_RULES))
+            transaction.replace(BOUNDED_STATIONS, valid)
+
+    def attempt(number: int, condition: Column) -> DataFrame:
+        name = f"station_update_{number}_by_{extra}_above_{above_waste}"
+        enlarged = {"transformadores": count + extra}
+        outcome = update_if_valid(warehouse, BOUNDED_STATIONS, TRANSFORMER_RULES, condition, enlarged, name)
+        return outcome.selectExpr(
+            f"{number} AS update_no",
+            "enombre",
+            "proposed.transformadores AS proposed",
+            "breaks_rule",
+            "is_committed",
+            "transformadores",
+        )
+
+    is_supplied = takes_waste_above(above_waste)
+    return stack([attempt(1, is_supplied), attempt(2, is_supplied & (count <= MAX_TRANSFORMERS - extra))])
 
 
 def stations_heading_relay_grids(spark: SparkSession, data_dir: str, *, initial: str = "M") -> DataFrame:
@@ -79,3 +123,11 @@ def _supplied_zones(grids: DataFrame, *figures: str) -> DataFrame:
 
 def _heading(stations: DataFrame, grids: DataFrame) -> DataFrame:
     return has_any(stations.select("enombre", "transformadores"), grids, "enombre")
+
+
+def _with_supply(warehouse: Warehouse, stations: DataFrame, above_waste: int) -> DataFrame:
+    """Add ``supplied``. Loading the grid moves the stations' deliveries to a table of their own."""
+    if "entregas" in stations.columns:
+        return stations.withColumn("supplied", is_true(takes_waste_above(above_waste)))
+    deliveries = warehouse.read("entrega").where(F.col("residuos") > above_waste)
+    return flag_matches(stations, deliveries.select("enombre").distinct(), "enombre", "supplied")

@@ -11,8 +11,8 @@ from keyloom.functions.logic import labels_where, outside_band
 from keyloom.functions.numbers import ratio
 from keyloom.operators.groups import group_means, is_highest
 from keyloom.operators.hierarchy import with_parent
-from keyloom.operators.joins import lookup, stack_labelled
-from keyloom.operators.mutations import revise_table, update_matching
+from keyloom.operators.joins import flag_matches, lookup, stack_labelled
+from keyloom.operators.mutations import revise_once, update_matching
 from keyloom.operators.quantifiers import compare_all, compare_any
 from keyloom.operators.ranking import ascending, descending, top_k_with_ties
 from keyloom.sources import read_table, read_tables
@@ -93,21 +93,24 @@ def raise_salaries_audit_bands(
 ) -> DataFrame:
     """Publish a raise for all who teach a type of course, then audit every salary against its pay band.
 
-    A raise takes effect once per warehouse, however often the job is run. To grant the same one again,
-    give it a new ``change_name``.
+    A raise takes effect once, however often the job is run, until ``instructor`` is reloaded. To grant the same
+    one again, give it a new ``change_name``. The audit always shows the salaries that are stored now.
     """
-    instructor, teaches, course, department = read_tables(
-        spark, data_dir, "instructor", "teaches", "course", "department"
+    warehouse, percent = Warehouse(spark, output_dir), Decimal(str(percent)).normalize()
+    instructor, teaches, course, department = warehouse.version().read_or_sources(
+        data_dir, "instructor", "teaches", "course", "department"
     )
     teaching = lookup(teaches, course.where(F.col("course_type") == course_type), "course_id", "left_semi")
-    new_salary = (F.col("salary") * (1 + Decimal(str(percent)) / 100)).cast("decimal(12,2)")
-    published = revise_table(
-        Warehouse(spark, output_dir),
+    chosen = teaching.select("instructor_id").distinct()
+    new_salary = (F.col("salary") * (1 + percent / 100)).cast("decimal(12,2)")
+    stored = revise_once(
+        warehouse,
         "instructor",
         instructor,
-        lambda staff: update_matching(staff, teaching, "instructor_id", {"salary": new_salary}, "raised"),
-        once_as=change_name or f"raise_{percent}_percent_{course_type}",
+        lambda staff: update_matching(staff, chosen, "instructor_id", {"salary": new_salary}),
+        change_name or f"raise of {percent:f} percent for {course_type}",
     )
+    published = flag_matches(stored, chosen, "instructor_id", "raised")
     is_outside = outside_band(F.col("salary"), F.col("min_salary"), F.col("max_salary"))
     return lookup(published, department.select("dept_name", "min_salary", "max_salary"), "dept_name", "left").select(
         "instructor_id", "raised", "salary", "min_salary", "max_salary", is_outside.alias("outside_band")

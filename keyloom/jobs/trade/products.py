@@ -1,7 +1,5 @@
 """The catalogue and its prices."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,8 @@ from keyloom.functions.logic import labels_where
 from keyloom.functions.numbers import amount
 from keyloom.operators.groups import is_highest, is_lowest
 from keyloom.operators.joins import lookup
-from keyloom.operators.mutations import revise_table, update_where
 from keyloom.operators.relationships import has_only, peers_of
 from keyloom.sources import read_table, read_tables
-from keyloom.sources.warehouse import Warehouse
 
 
 def cheapest_and_dearest_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,36 +52,5 @@ def products_sharing_a_variant(spark: SparkSession, data_dir: str, *, product: s
     return peers_of(read_table(spark, data_dir, "part"), "p_name", ["p_type", "p_size"], product, keep_anchor=True)
 
 
-def update_price_by_city(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    city: int = 3,
-    product: str = "blue ring",
-    price: Decimal | str = "950.00",
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Set a product's price in one city, and hand back each changed entry with the price it had before.
-
-    The dealers' nation key stands for their city. The published ``city_prices`` starts with the list price
-    of every product in every city where a dealer carries it, and later calls build on earlier ones. All
-    variants of the named product change. The result is empty if the city doesn't offer it.
-    """
-    lineitem, supplier = read_tables(spark, data_dir, "lineitem", "supplier")
-    stock = lookup(lineitem, supplier.where("s_nationkey IS NOT NULL"), {"l_suppkey": "s_suppkey"})
-    offered = stock.selectExpr("s_nationkey AS city", "l_partkey AS p_partkey").distinct()
-    list_prices = lookup(offered, _priced_products(spark, data_dir), "p_partkey")
-
-    def set_price(prices: DataFrame) -> DataFrame:
-        return update_where(
-            prices.withColumn("previous_price", F.col("price")),
-            (F.col("city") == city) & (F.col("p_name") == product),
-            {"price": F.lit(Decimal(str(price))).cast("decimal(18,2)")},
-        )
-
-    revised = revise_table(Warehouse(spark, output_dir), "city_prices", list_prices, set_price)
-    return revised.where("updated").select("city", "p_partkey", "p_name", "previous_price", "price")
-
-
 def _priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "part").select("p_partkey", "p_name", amount("p_retailprice").alias("price"))

@@ -62,7 +62,7 @@ class Picker(random.Random):
 def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     """Rows for every source table."""
     pick = Picker(seed)
-    return {**_trade(pick), **_university(pick), **_grid(pick)}
+    return {**_trade(pick), **_university(pick), **_grid(pick), **_price_list(pick)}
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
@@ -213,3 +213,8 @@ def _grid(pick: Picker) -> dict:
             [(*ends, one([-3, 0, 16000, 16001, 20000])) for ends in [*chain, *scattered, (85, 85)]]
         ),
     }
+
+
+def _price_list(pick: Picker) -> dict:
+    cities, products = ["Puerto Velisa", "Puerto Velisa", "puerto velisa", "Orin"], ["Zapatos", "Zapatos ", "Gorra"]
+    return {"price_list": [(key, *map(pick.one, (range(9), cities, products, [-1, 0, 60, 75]))) for key in range(80)]}
