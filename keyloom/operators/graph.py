@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.hierarchy import trace_chains
 from keyloom.operators.joins import lookup
-from keyloom.plans.lineage import Snapshot, read_together
+from keyloom.plans.lineage import Snapshot, leaves_only_result, read_together
 
 PASSES_PER_LEAP = 20
 
+# The distances found so far are folded into one table whenever they lie in more than this many.
+_MAX_LAYERS = 8
+
 
 def edge_roles(nodes: DataFrame, edges: DataFrame, key: str = "node") -> DataFrame:
     """Add ``sends`` and ``receives``, never null, to each node. An edge to itself makes both true."""
@@ -30,30 +33,64 @@ def with_both_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
+@leaves_only_result
 def hops_from(sources: DataFrame, edges: DataFrame, passes_per_leap: int = PASSES_PER_LEAP) -> DataFrame:
     """Every ``node`` that can be reached from a source, with the fewest ``hops`` that it takes.
 
-    Each pass follows the edges out of the nodes whose distance has just improved. A search that is still
-    running after ``passes_per_leap`` passes is likely to be crawling along chains, so it then also leaps
-    down all of them at once. A leap may overestimate a distance, which later passes correct.
+    Paths without a branch, one-way or two-way, are first contracted into weighted edges. Each pass then follows
+    the edges out of the nodes whose distance has just improved. A search that is still running after
+    ``passes_per_leap`` passes is likely to be crawling down deep trees, so it then also leaps down all of them
+    at once. A leap may overestimate a distance, which later passes correct.
     """
-    layers = [Snapshot(sources.select("node").distinct().withColumn("hops", F.lit(0)))]
-    if not layers[0].count:
-        return layers[0].rows
-    links = Snapshot(edges.select("src", "dst").where("src <> dst"))
-
-    while layers[-1].count:
-        known = read_together(layers)
-        offers = lookup(links.rows, layers[-1].rows, {"src": "node"}).selectExpr("dst AS node", "hops + 1 AS hops")
-        if len(layers) % passes_per_leap == 0:
-            offers = offers.union(_leap_down_chains(links.rows, _shortest(known)))
+    frontier = Snapshot(sources.select("node").distinct().withColumn("hops", F.lit(0)))
+    if not frontier.count:
+        return frontier.rows
+    links = Snapshot(edges.select("src", "dst").where("src <> dst").distinct()).rows
+    shortcuts = _contract_paths(links, frontier.rows)
+
+    layers, n_passes = [frontier], 0
+    while frontier.count:
+        known, n_passes = read_together(layers), n_passes + 1
+        offers = lookup(shortcuts, frontier.rows, {"src": "node"}).selectExpr("dst AS node", "hops + length AS hops")
+        if n_passes % passes_per_leap == 0:
+            offers = offers.union(_leap_down_chains(links, _shortest(known)))
         no_better = F.expr("node = known_node AND hops >= known_hops")
-        layers.append(Snapshot(_shortest(offers).join(known.toDF("known_node", "known_hops"), no_better, "left_anti")))
-
-    links.discard()
+        frontier = Snapshot(_shortest(offers).join(known.toDF("known_node", "known_hops"), no_better, "left_anti"))
+        layers = _compacted([*layers, frontier])
     return _shortest(read_together(layers))
 
 
+@leaves_only_result
+def _contract_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """An edge with its ``length`` from each junction to every node up to the next junction, that one included.
+
+    A junction is a source, or a node with other than two neighbours. An edge out of any other node can only continue
+    the edge from that node's other neighbour, so edges form chains, which are followed back by pointer doubling.
+    """
+    neighbours = _undirected(links, "src", "dst").selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
+    waypoints = (
+        neighbours.groupBy("node")
+        .agg(F.count("*").alias("degree"), F.min("neighbour").alias("one"), F.max("neighbour").alias("other"))
+        .where("degree = 2")
+        .join(sources, "node", "left_anti")
+    )
+    steps = lookup(links, waypoints, {"src": "node"}, "left").selectExpr(
+        "struct(src, dst) AS edge",
+        "if(degree = 2, struct(if(dst = one, other, one) AS src, src AS dst), NULL) AS previous",
+    )
+    chains = trace_chains(Snapshot(steps).rows, "edge", "previous").where("chain_status = 'complete'")
+    return chains.selectExpr("top_id.src", "edge.dst", "chain_depth + 1 AS length")
+
+
+def _compacted(layers: list[Snapshot]) -> list[Snapshot]:
+    if len(layers) <= _MAX_LAYERS:
+        return layers
+    folded = Snapshot(_shortest(read_together(layers)))
+    for layer in layers[:-1]:
+        layer.discard()
+    return [folded, layers[-1]]
+
+
 def _shortest(distances: DataFrame) -> DataFrame:
     return distances.groupBy("node").agg(F.min("hops").alias("hops"))
 
@@ -71,6 +108,7 @@ def _leap_down_chains(links: DataFrame, reached: DataFrame) -> DataFrame:
     return below_reached.selectExpr("node", "hops + chain_depth AS hops")
 
 
+@leaves_only_result
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every ``src`` and ``dst`` joined by a path, with the ``hops`` of the shortest one.
 
@@ -98,6 +136,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return read_together(layers)
 
 
+@leaves_only_result
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` with the lowest node of its ``component`` and that component's ``size``.
 

@@ -4,9 +4,8 @@ import random
 
 import pytest
 
-from keyloom.operators import graph
 from keyloom.operators.graph import connected_components, edge_roles, hops_from, transitive_closure
-from keyloom.plans.lineage import Snapshot
+from keyloom.plans.lineage import Snapshot, scratch_folder
 from tests.comparing import as_dict, bag
 
 EDGE_COLUMNS = "src bigint, dst bigint"
@@ -21,6 +20,7 @@ GRAPHS = {
     "no edges": [],
     "loops and repeats": [(0, 0), (0, 1), (0, 1), (1, 0), (5, 5)],
     "ring with a shortcut": [*((node, (node + 1) % 14) for node in range(14)), (4, 11)],
+    "paths with one-way steps": [(0, 7), (7, 0), (7, 8), (8, 9), (9, 8), (10, 9), (2, 3), (3, 4), (4, 3), (4, 2)],
     "sparse": random_edges(3, nodes=45, edges=55),
     "bushy": random_edges(4, nodes=45, edges=200),
 }
@@ -41,12 +41,27 @@ def test_hops_are_shortest_with_and_without_leaps(frame, name, passes_per_leap):
     assert as_dict(reached) == distances([0, 2], GRAPHS[name])
 
 
-def test_a_long_chain_is_crossed_in_one_leap(spark, frame, monkeypatch):
-    passes = []
-    monkeypatch.setattr(graph, "Snapshot", lambda rows: passes.append(1) or Snapshot(rows))
+@pytest.fixture
+def writes(monkeypatch) -> list:
+    """Gains an entry for each snapshot that is taken."""
+    taken, write = [], Snapshot.__init__
+    monkeypatch.setattr(Snapshot, "__init__", lambda *given, **measures: taken.append(write(*given, **measures)))
+    return taken
+
+
+@pytest.mark.parametrize("two_way, start", [(False, 0), (True, 0), (True, 2000)])
+def test_a_long_chain_takes_few_writes_and_leaves_only_the_result(spark, frame, writes, two_way, start):
     chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
-    assert as_dict(hops_from(frame("node bigint", [0]), chain, 3)) == {node: node for node in range(2001)}
-    assert len(passes) <= 6
+    edges = chain.union(chain.select("dst", "src")) if two_way else chain
+    before = set(scratch_folder(spark).names_in(""))
+    assert as_dict(hops_from(frame("node bigint", [start]), edges)) == {node: abs(node - start) for node in range(2001)}
+    assert len(writes) <= 20 and len(set(scratch_folder(spark).names_in("")) - before) == 1
+
+
+def test_a_deep_tree_is_crossed_in_one_leap(spark, frame, writes):
+    spine = spark.range(300).selectExpr("id AS src", "explode(array(id + 1, -id - 1)) AS dst")
+    assert as_dict(hops_from(frame("node bigint", [0]), spine, 3)) == {node: abs(node) for node in range(-300, 301)}
+    assert len(writes) <= 22
 
 
 @pytest.mark.parametrize("name", GRAPHS)
