@@ -1,6 +1,7 @@
 """Finding what breaks a constraint in tables as they are stored."""
 
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from keyloom.functions.columns import JoinKey, Key, key_names, key_pairs
 from keyloom.functions.logic import all_null, any_null, first_label_where, labels_where
 from keyloom.integrity.rules import Check, DataModel, ForeignKey, NotNull, PrimaryKey, Table, Unique
 from keyloom.operators.joins import lookup, stack
-from keyloom.operators.relationships import has_none
 
 
 def missing_values(rows: DataFrame, required: Key) -> DataFrame:
@@ -35,10 +35,40 @@ def orphan_rows(rows: DataFrame, parents: DataFrame, on: JoinKey) -> DataFrame:
     return lookup(rows.where(~any_null(list(pairs))), parents.select(*pairs.values()).distinct(), on, "left_anti")
 
 
-def missing_parents(rows: DataFrame, parents: DataFrame, on: JoinKey) -> DataFrame:
-    """The foreign key values of the orphans, with ``n_rows``. Rows are counted before the join."""
-    key = list(key_pairs(on))
-    return has_none(_rows_per_key(rows.where(~any_null(key)), key), parents, on)
+def missing_parents(links: Sequence[tuple[str, ForeignKey]], data: Mapping[str, DataFrame]) -> DataFrame:
+    """The values that name no parent, for several foreign keys, each given with the name of its table.
+
+    ``missing_value`` is text, and JSON for a composite key. ``n_rows`` lists, for each of the ``links`` in turn, how
+    many rows hold it. Each table is scanned once for all keys that it refers by or is referred to by. The values are
+    counted in every task and then meet their parents in a single shuffle, without a join.
+    """
+    mentions: dict[str, list[Column]] = defaultdict(list)
+    targets: dict[tuple, int] = {}
+    for number, (table, key) in enumerate(links):
+        pairs = key_pairs(key.on)
+        common = data[table].select(*pairs).union(data[key.parent].select(*pairs.values())).dtypes
+        types = [data_type for _, data_type in common]
+        target = (key.parent, *pairs.values(), *types)
+        if target not in targets:
+            targets[target] = len(targets)
+            mentions[key.parent].append(_mention(targets[target], list(pairs.values()), types, link=-1))
+        mentions[table].append(_mention(targets[target], list(pairs), types, link=number))
+
+    n_rows = F.array(*(F.count_if(F.col("link") == number) for number in range(len(links))))
+    return (
+        stack(data[table].select(F.inline(F.array(*own))) for table, own in mentions.items())
+        .where("missing_value IS NOT NULL")
+        .groupBy("target", "missing_value")
+        .agg(F.min("link").alias("lowest_link"), n_rows.alias("n_rows"))
+        .where("lowest_link >= 0")
+        .select("missing_value", "n_rows")
+    )
+
+
+def _mention(target: int, columns: Sequence[str], types: Sequence[str], link: int) -> Column:
+    parts = [F.col(name).cast(data_type).cast("string") for name, data_type in zip(columns, types, strict=True)]
+    value = parts[0] if len(parts) == 1 else F.when(~any_null(columns), F.to_json(F.array(*parts)))
+    return F.struct(F.lit(target).alias("target"), value.alias("missing_value"), F.lit(link).alias("link"))
 
 
 def cardinality(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -63,35 +93,36 @@ def count_violations(model: DataModel, data: Mapping[str, DataFrame]) -> DataFra
     """``table_name``, ``rule_name`` and the number of ``violations`` for each enabled rule, zeros included.
 
     Every rule sees the tables as they are, so foreign keys may form cycles. All rows of a repeated key
-    count. The rules that look at one row at a time share one scan of their table.
+    count. A table is scanned once for its first unique key and its row rules, and once for all foreign keys.
     """
-    counts = [
-        part.select(F.lit(table.name).alias("table_name"), "rule_name", "violations")
-        for table in model
-        for part in _table_violations(table, data)
-    ]
+    counts = [part for table in model for part in _own_violations(table, data[table.name])]
+    if links := [(table.name, key) for table in model for key in table.enabled_rules(ForeignKey)]:
+        orphans = {(table, key.name): F.col("n_rows")[number] for number, (table, key) in enumerate(links)}
+        counts.append(_one_row_per_rule(missing_parents(links, data), orphans))
     if not counts:
         raise ValueError("the model has no enabled rule")
     return stack(counts)
 
 
-def _table_violations(table: Table, data: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    rows = data[table.name]
-    if row_rules := table.enabled_rules(NotNull, Check):
-        yield _one_row_per_rule(rows, {rule.name: F.count_if(rule.is_broken()) for rule in row_rules})
-    for rule in table.enabled_rules(Unique, ForeignKey):
-        if isinstance(rule, ForeignKey):
-            bad_keys = missing_parents(rows, data[rule.parent], rule.on)
-        elif isinstance(rule, PrimaryKey):
-            bad_keys = primary_key_problems(rows, rule.columns)
-        else:
-            bad_keys = repeated_values(rows, rule.columns)
-        yield _one_row_per_rule(bad_keys, {rule.name: F.expr("coalesce(sum(n_rows), 0)")})
-
-
-def _one_row_per_rule(rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
-    by_rule = F.create_map(*(part for name, count in violations.items() for part in (F.lit(name), count)))
-    return rows.agg(by_rule.alias("by_rule")).select(F.explode("by_rule").alias("rule_name", "violations"))
+def _own_violations(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+    """The counts of the row rules are carried through the grouping by the first unique key, if there is one."""
+    broken = {rule.name: rule.is_broken().cast("bigint") for rule in table.enabled_rules(NotNull, Check)}
+    for key in table.enabled_rules(Unique):
+        sums = [F.sum(flag).alias(f"_broken_{name}") for name, flag in broken.items()]
+        per_key = rows.groupBy(*key_names(key.columns)).agg(F.count("*").alias("_n_rows"), *sums)
+        is_repeated = F.col("_n_rows") > 1
+        is_unfit = is_repeated | key.is_broken() if isinstance(key, PrimaryKey) else is_repeated & ~key.is_exempt()
+        figures = {key.name: F.when(is_unfit, F.col("_n_rows")), **{name: F.col(f"_broken_{name}") for name in broken}}
+        yield _one_row_per_rule(per_key, {(table.name, name): figure for name, figure in figures.items()})
+        broken = {}
+    if broken:
+        yield _one_row_per_rule(rows, {(table.name, name): flag for name, flag in broken.items()})
+
+
+def _one_row_per_rule(rows: DataFrame, violations: Mapping[tuple[str, str], Column]) -> DataFrame:
+    totals = (F.struct(*map(F.lit, names), F.coalesce(F.sum(count), F.lit(0))) for names, count in violations.items())
+    listed = rows.agg(F.array(*totals).alias("totals"))
+    return listed.select(F.inline("totals")).toDF("table_name", "rule_name", "violations")
 
 
 def _rows_per_key(rows: DataFrame, key: Key) -> DataFrame:

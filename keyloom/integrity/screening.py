@@ -38,7 +38,8 @@ def screen_rows(
     """
     schema = StructType.fromDDL(table.columns)
     typed = _typed(align_columns(rows, schema, by_name=by_name), schema)
-    hot_keys = {rule.name for rule in table.enabled_rules(Unique) if has_hot_key(typed, rule.columns)}
+    may_repeat = [rule for rule in table.enabled_rules(Unique) if not rule.unique_at_source]
+    hot_keys = {rule.name for rule in may_repeat if has_hot_key(typed, rule.columns)}
 
     screened = typed
     for rule in table.enabled_rules(NotNull, Check, PrimaryKey, ForeignKey):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.integrity.checks import cardinality, missing_parents, orphan_rows
+from keyloom.integrity.rules import ForeignKey
 from keyloom.operators.joins import stack_labelled
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import SECTION_KEY
@@ -31,13 +32,13 @@ RELATIONSHIPS = {
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each single-column foreign key, the values that name no parent and how many rows hold each."""
-    missing = {
-        f"{table}.{column}": missing_parents(*read_tables(spark, data_dir, table, parent), {column: key}).select(
-            F.col(column).cast("string").alias("missing_value"), "n_rows"
-        )
-        for table, column, parent, key in FOREIGN_KEYS
-    }
-    return stack_labelled("rule_name", missing)
+    links = [
+        (table, ForeignKey(f"{table}.{column}", {column: key}, parent)) for table, column, parent, key in FOREIGN_KEYS
+    ]
+    data = {name: read_table(spark, data_dir, name) for table, key in links for name in (table, key.parent)}
+    by_rule = F.map_from_arrays(F.lit([key.name for _, key in links]), "n_rows")
+    missing = missing_parents(links, data).select(F.explode(by_rule).alias("rule_name", "n_rows"), "missing_value")
+    return missing.where("n_rows > 0").select("rule_name", "missing_value", "n_rows")
 
 
 def check_section_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,12 @@ from keyloom.sources.warehouse import Warehouse, quarantine_of
 _HAS_MANAGER = ForeignKey("fk_manager", {"manager_id": "instructor_id"}, "instructor")
 
 STAFF = DataModel(
-    Table("department", SCHEMAS["department"], [PrimaryKey("pk", "dept_name"), _HAS_MANAGER]),
+    Table("department", SCHEMAS["department"], [PrimaryKey("pk", "dept_name", unique_at_source=True), _HAS_MANAGER]),
     Table(
         "instructor",
         SCHEMAS["instructor"],
         [
-            PrimaryKey("pk", "instructor_id"),
+            PrimaryKey("pk", "instructor_id", unique_at_source=True),
             NotNull("nn_job", "job_id"),
             ForeignKey("fk_department", "dept_name", "department"),
             _HAS_MANAGER,

@@ -1,5 +1,7 @@
 """The typed and keyed copy of the trade tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.integrity.loading import load_summary, reload_tables
@@ -7,34 +9,36 @@ from keyloom.integrity.rules import DataModel, ForeignKey, PrimaryKey, Table
 from keyloom.sources import read_table
 from keyloom.sources.warehouse import Warehouse
 
+_source_key = partial(PrimaryKey, "pk", unique_at_source=True)
+
 TRADE = DataModel(
-    Table("region", "r_regionkey int, r_name string", [PrimaryKey("pk", "r_regionkey")]),
+    Table("region", "r_regionkey int, r_name string", [_source_key("r_regionkey")]),
     Table(
         "nation",
         "n_nationkey int, n_name string, n_regionkey int",
-        [PrimaryKey("pk", "n_nationkey"), ForeignKey("fk_region", {"n_regionkey": "r_regionkey"}, "region")],
+        [_source_key("n_nationkey"), ForeignKey("fk_region", {"n_regionkey": "r_regionkey"}, "region")],
     ),
     Table(
         "customer",
         "c_custkey bigint, c_name string, c_nationkey int, c_acctbal decimal(18,2), c_mktsegment string",
-        [PrimaryKey("pk", "c_custkey"), ForeignKey("fk_nation", {"c_nationkey": "n_nationkey"}, "nation")],
+        [_source_key("c_custkey"), ForeignKey("fk_nation", {"c_nationkey": "n_nationkey"}, "nation")],
     ),
     Table(
         "supplier",
         "s_suppkey bigint, s_name string, s_nationkey int, s_acctbal decimal(18,2)",
-        [PrimaryKey("pk", "s_suppkey"), ForeignKey("fk_nation", {"s_nationkey": "n_nationkey"}, "nation")],
+        [_source_key("s_suppkey"), ForeignKey("fk_nation", {"s_nationkey": "n_nationkey"}, "nation")],
     ),
     Table(
         "part",
         """p_partkey bigint, p_name string, p_brand string, p_type string, p_size int,
         p_retailprice decimal(18,2)""",
-        [PrimaryKey("pk", "p_partkey")],
+        [_source_key("p_partkey")],
     ),
     Table(
         "orders",
         """o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice decimal(18,2),
         o_orderdate date, o_orderpriority string""",
-        [PrimaryKey("pk", "o_orderkey"), ForeignKey("fk_customer", {"o_custkey": "c_custkey"}, "customer")],
+        [_source_key("o_orderkey"), ForeignKey("fk_customer", {"o_custkey": "c_custkey"}, "customer")],
     ),
     Table(
         "lineitem",

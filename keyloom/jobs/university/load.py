@@ -15,11 +15,11 @@ _OF_STUDENT = ForeignKey("fk_student", "student_id", "student")
 _OF_COURSE = ForeignKey("fk_course", "course_id", "course")
 
 _RULES = {
-    "department": [PrimaryKey("pk", "dept_name")],
-    "project": [PrimaryKey("pk", "project_id")],
-    "instructor": [PrimaryKey("pk", "instructor_id"), _OF_DEPARTMENT],
-    "course": [PrimaryKey("pk", "course_id"), _OF_DEPARTMENT],
-    "student": [PrimaryKey("pk", "student_id"), _OF_DEPARTMENT, _OF_INSTRUCTOR],
+    "department": [PrimaryKey("pk", "dept_name", unique_at_source=True)],
+    "project": [PrimaryKey("pk", "project_id", unique_at_source=True)],
+    "instructor": [PrimaryKey("pk", "instructor_id", unique_at_source=True), _OF_DEPARTMENT],
+    "course": [PrimaryKey("pk", "course_id", unique_at_source=True), _OF_DEPARTMENT],
+    "student": [PrimaryKey("pk", "student_id", unique_at_source=True), _OF_DEPARTMENT, _OF_INSTRUCTOR],
     "participates": [PrimaryKey("pk", ["project_id", "instructor_id"]), _OF_PROJECT, _OF_INSTRUCTOR],
     "teaches": [PrimaryKey("pk", ["instructor_id", *SECTION_KEY]), _OF_INSTRUCTOR, _OF_COURSE],
     "takes": [PrimaryKey("pk", ENROLMENT_KEY), _OF_STUDENT, _OF_COURSE],

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.logic import any_of
 from keyloom.operators.joins import lookup
-from keyloom.plans.slices import INDEX_IN_SLICE, carried_over, sorted_slices
+from keyloom.plans.skew import shuffle_partitions
+from keyloom.plans.slices import INDEX_IN_SLICE, carried_over, index_in_partition, sorted_slices
 
 POSITION = "list_position"
 
-# Up to this many leading rows come from a bounded heap in each task; more take a distributed sort.
+# Up to this many leading rows are picked in each task and then merged; more take a distributed sort.
 SHORT_PREFIX_ROWS = 10_000
 
-# One task merges all those heaps. Their number is held down so that it never gets more rows than this.
-_MERGED_HEAP_ROWS = 10_000_000
+# The tasks' picks are merged in two levels, so that the last task never gets more rows than this.
+_LAST_MERGE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,9 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
         return with_position(rows, order).where(F.col(POSITION) <= k)
     columns = sort_columns(order)
     position = F.row_number().over(Window.orderBy(*columns)).cast("bigint")
-    heaps = _MERGED_HEAP_ROWS // max(k, 1)
-    return rows.coalesce(heaps).orderBy(*columns).limit(k).withColumn(POSITION, position)
+    picks = rows.sortWithinPartitions(*columns).where(index_in_partition() < k)
+    n_mergers = min(shuffle_partitions(rows.sparkSession), _LAST_MERGE_ROWS // max(k, 1))
+    return picks.repartition(n_mergers).orderBy(*columns).limit(k).withColumn(POSITION, position)
 
 
 def top_k_with_ties(rows: DataFrame, order: Order, k: int, rank: str = "rank") -> DataFrame:

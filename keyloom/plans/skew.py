@@ -17,15 +17,13 @@ def splittable_equality(keys: Sequence[tuple[str, str]], null_safe: bool) -> Col
     Adaptive execution splits a hot key over many tasks only when both inputs of the join come straight
     from a shuffle and nothing after the join relies on its partitioning. An aggregate or a window on the
     join key, before or after, silently switches that off. They cannot share a partitioning by expressions,
-    though. Spark makes one itself for ``<=>``; for ``=``, the first key becomes ``greatest(key, key)``.
+    though. Spark makes one itself for ``<=>``; for ``=``, the first key is also compared as ``greatest(key, key)``.
+    The plain equalities stay, so a filter on one side's key still reaches the other side's scan.
     """
     if null_safe:
         return F.expr(" AND ".join(f"`{left}` <=> `{right}`" for left, right in keys))
-    first, *others = keys
-    terms = [" = ".join(f"greatest(`{name}`, `{name}`)" for name in first)]
-    terms += [f"`{name}` IS NOT NULL" for name in first]
-    terms += [f"`{left}` = `{right}`" for left, right in others]
-    return F.expr(" AND ".join(terms))
+    terms = [f"`{left}` = `{right}`" for left, right in keys]
+    return F.expr(" AND ".join([*terms, " = ".join(f"greatest(`{name}`, `{name}`)" for name in keys[0])]))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ import json
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.plans.lineage import Snapshot
@@ -19,6 +19,13 @@ INDEX_IN_SLICE = "_index_in_slice"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = (1 << 33) - 1
 
+_COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda one, other: F.coalesce(one + other, one, other)}
+
+
+def index_in_partition() -> Column:
+    """The number of rows that come before each row in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The rows with their :data:`SLICE` and their zero-based :data:`INDEX_IN_SLICE` in the given order.
@@ -30,12 +37,7 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
         rows.withColumn(SLICE, F.spark_partition_id())
         .repartitionByRange(*order, SLICE)
         .sortWithinPartitions(*order)
-        .withColumns(
-            {
-                SLICE: F.spark_partition_id(),
-                INDEX_IN_SLICE: F.monotonically_increasing_id().bitwiseAND(_ROW_BITS),
-            }
-        )
+        .withColumns({SLICE: F.spark_partition_id(), INDEX_IN_SLICE: index_in_partition()})
     )
     return Snapshot(sliced).rows
 
@@ -53,3 +55,30 @@ def carried_over(sliced: DataFrame, figure: Column, combine: Callable[[Any, Any]
         carried.append(carried[-1] if value is None else combine(carried[-1], value))
     as_text = F.from_json(F.lit(json.dumps(carried, default=str)), "array<string>")
     return as_text.cast(f"array<{per_slice.schema['figure'].dataType.simpleString()}>")[F.col(SLICE)]
+
+
+def with_running(
+    sliced: DataFrame,
+    key: str,
+    name: str,
+    aggregate: Callable[[Column], Column],
+    value: Column,
+    *,
+    backwards: bool = False,
+) -> DataFrame:
+    """Add the ``F.min``, ``F.max`` or ``F.sum`` of a value over the earlier rows of the same key, or the later ones.
+
+    The slices must be sorted by the key first. The window is per key and slice, so a key may fill any number of
+    tasks. Only a key that crosses the edge of a slice has a figure to carry over.
+    """
+
+    def earlier(rows_of: Sequence[str], order: str):
+        window = Window.partitionBy(*rows_of).orderBy(F.desc(order) if backwards else order)
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    per_slice = sliced.groupBy(key, SLICE).agg(aggregate(value).alias("figure"))
+    carried = per_slice.select(key, SLICE, aggregate(F.col("figure")).over(earlier([key], SLICE)))
+    carried = carried.toDF("_key", "_carried_to", "_carried").where("_carried IS NOT NULL")
+    within = sliced.withColumn(name, aggregate(value).over(earlier([key, SLICE], INDEX_IN_SLICE)))
+    both = within.join(carried, F.expr(f"`{key}` <=> _key AND {SLICE} = _carried_to"), "left")
+    return both.select(*sliced.columns, _COMBINE[aggregate](F.col(name), F.col("_carried")).alias(name))

@@ -13,7 +13,8 @@ from keyloom.operators.joins import lookup
 from keyloom.operators.pairs import tiled_join
 from keyloom.operators.ranking import ascending, top_k, with_position
 from keyloom.plans.skew import has_hot_key
-from keyloom.plans.slices import SLICE, sorted_slices
+from keyloom.plans.slices import SLICE, sorted_slices, with_running
+from keyloom.sources import read_tables
 from tests.comparing import as_dict, executed_plan, partition_sizes, values
 
 JOBS = find_jobs()
@@ -79,9 +80,23 @@ def test_the_pairs_of_one_key_come_from_many_tasks(spark):
     assert sum(sizes) == 300 * 300 and max(sizes) < 300 * 300 // 4
 
 
-def test_the_task_that_merges_a_top_k_gets_a_bounded_number_of_heaps(skewed):
-    plan = executed_plan(top_k(skewed, ascending("payload"), 5_000))
-    assert "TakeOrderedAndProject(limit=5000" in plan and "Coalesce 2000" in plan
+def test_a_top_k_scans_in_parallel_and_its_last_task_gets_a_bounded_number_of_heaps(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    best = top_k(skewed, ascending("payload"), 10_000)
+    plan = executed_plan(best)
+    assert "TakeOrderedAndProject(limit=10000" in plan and "RoundRobinPartitioning(100)" in plan
+    assert "Coalesce" not in plan
+    assert values(best.select("payload")) == values(skewed.select("payload"))[:10_000]
+
+
+def test_running_figures_of_a_hot_key_carry_over_many_slices(skewed):
+    sliced = sorted_slices(skewed, [F.col("key"), F.col("payload")])
+    counted = with_running(sliced, "key", "n_before", F.sum, F.lit(1))
+    hot = with_running(counted, "key", "next", F.min, F.col("payload"), backwards=True).where("key = 0")
+    payloads = values(skewed.where("key = 0").select("payload"))
+    expected = zip(payloads, zip([None, *range(1, len(payloads))], [*payloads[1:], None]))
+    assert as_dict(hot.select("payload", "n_before", "next")) == dict(expected)
+    assert max(partition_sizes(counted)) < 2 * FAIR_SHARE
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -122,3 +137,15 @@ def test_scans_read_only_the_columns_and_list_fields_in_use(plan_of, name, table
 def test_filters_reach_the_scans(plan_of, name, table, pushed):
     found = scans(plan_of(name), table)
     assert found and all(pushed in scan for scan in found)
+
+
+def test_a_key_filter_reaches_both_sides_of_a_lookup(spark, sample_dir, as_if_large, plan_of):
+    takes, course = read_tables(spark, sample_dir, "takes", "course")
+    found = scans(executed_plan(lookup(takes, course.where("course_id = 'GEN-100'"), "course_id")), "takes")
+    assert found and all("EqualTo(course_id,GEN-100)" in scan for scan in found)
+
+
+@pytest.mark.parametrize("name, n_scans", [("validate_dataset", 2), ("check_foreign_keys", 1)])
+def test_an_audit_does_not_scan_a_table_for_each_rule(plan_of, name, n_scans):
+    plan = plan_of(name).split("== Initial Plan ==")[0]
+    assert [len(scans(plan, table)) for table in ("takes", "instructor")] == [n_scans] * 2
