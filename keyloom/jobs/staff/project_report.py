@@ -7,7 +7,8 @@ from keyloom.functions.text import fill
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import ascending, descending
 from keyloom.operators.relationships import has_any, has_none
-from keyloom.operators.reports import master_detail, write_report
+from keyloom.operators.reports import master_detail, publish_report
+from keyloom.plans.lineage import snapshot_scope
 from keyloom.sources import read_tables
 from keyloom.sources.warehouse import Warehouse
 
@@ -26,16 +27,15 @@ def instructor_project_report(
     Each instructor's line counts their projects of more than ``longer_than`` years and totals the payments
     last requested for them. Below it come their sections of courses that another course requires.
     """
-    lines = master_detail(
-        _instructor_lines(spark, data_dir, longer_than),
-        _section_lines(spark, data_dir),
-        key="instructor_id",
-        master_order=descending("instructor_name"),
-        detail_order=descending("course_id") + ascending("line"),
-    )
-    with Warehouse(spark, output_dir).transaction() as transaction:
-        write_report(transaction, "project_report", lines, ["line_no"])
-    return lines
+    with snapshot_scope():
+        lines = master_detail(
+            _instructor_lines(spark, data_dir, longer_than),
+            _section_lines(spark, data_dir),
+            key="instructor_id",
+            master_order=descending("instructor_name"),
+            detail_order=descending("course_id") + ascending("line"),
+        )
+        return publish_report(Warehouse(spark, output_dir), "project_report", lines, ["line_no"])
 
 
 def _instructor_lines(spark: SparkSession, data_dir: str, longer_than: int) -> DataFrame:

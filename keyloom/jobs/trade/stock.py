@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from keyloom.functions.numbers import amount
 from keyloom.functions.text import fill
 from keyloom.operators.groups import group_means, is_above_average, is_highest
-from keyloom.operators.reports import write_report
+from keyloom.operators.joins import lookup
+from keyloom.operators.relationships import has_any
+from keyloom.operators.reports import publish_report
+from keyloom.plans.lineage import Snapshot
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.warehouse import Warehouse
 
@@ -57,14 +60,23 @@ def dealer_presence_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def buyers_from_best_stocked_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who bought from any of the listed dealers that tie for the most units, with that ``top_stock``."""
+    customer, orders, lineitem = read_tables(spark, data_dir, "customer", "orders", "lineitem")
+    totals = _with_dealer(spark, data_dir, _units_per_dealer(spark, data_dir)).select("s_suppkey", "total_units")
+
+    # Once the best dealers are measured to be few, their sales are picked without a shuffle.
+    best = Snapshot(totals.where(is_highest(totals, "total_units")), top_stock=F.max("total_units"))
+    their_sales = lookup(lineitem, best.rows, {"l_suppkey": "s_suppkey"}, "left_semi")
+    buyers = has_any(customer, has_any(orders, their_sales, {"o_orderkey": "l_orderkey"}), {"c_custkey": "o_custkey"})
+    top_stock = F.lit(best.measures["top_stock"]).cast(totals.schema["total_units"].dataType)
+    return buyers.select("c_custkey", "c_name", "c_mktsegment", top_stock.alias("top_stock"))
+
+
 def dealer_stock_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish ``stock_report``: one line of text per dealer with its total units, blank if unknown."""
-    line = fill("pcifc= {l_suppkey} total = {total_units}")
-    with Warehouse(spark, output_dir).transaction() as transaction:
-        transaction.replace("stock_totals", _units_per_dealer(spark, data_dir).withColumn("line", line))
-        lines = transaction.read("stock_totals")
-        write_report(transaction, "stock_report", lines, ["l_suppkey"])
-    return lines
+    lines = _units_per_dealer(spark, data_dir).withColumn("line", fill("pcifc= {l_suppkey} total = {total_units}"))
+    return publish_report(Warehouse(spark, output_dir), "stock_report", lines, ["l_suppkey"])
 
 
 def _stock(spark: SparkSession, data_dir: str) -> DataFrame:

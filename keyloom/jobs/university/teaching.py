@@ -76,6 +76,39 @@ def teaching_or_project_staff(
     return with_position(staff, ascending("instructor_name", "instructor_id"))
 
 
+def teachers_and_advisers_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each department, who teaches its courses, who advises its students, and who does both.
+
+    The ``involvement`` is ``teaches_only``, ``advises_only`` or ``both``. An instructor's own department plays no part.
+    """
+    instructor, department, teaches, course, student = read_tables(
+        spark, data_dir, "instructor", "department", "teaches", "course", "student"
+    )
+    pair = ("dept_name", "instructor_id")
+    roles = {"teaches_only": lookup(teaches, course, "course_id"), "advises_only": student}
+    involved = (
+        stack_labelled("role", {role: rows.select(*pair) for role, rows in roles.items()})
+        .groupBy(*pair)
+        .agg(F.expr("if(min(role) = max(role), min(role), 'both') AS involvement"))
+    )
+    known = lookup(involved, department, "dept_name", "left_semi")
+    return lookup(known, instructor.drop("dept_name"), "instructor_id").select(*pair, "instructor_name", "involvement")
+
+
+def sole_and_joint_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instructors who teach some sections alone and share others, with the number of each."""
+    teaches, instructor = read_tables(spark, data_dir, "teaches", "instructor")
+    assignments = teaches.dropna().distinct()
+    sections = assignments.groupBy(*SECTION_KEY).agg((F.count("instructor_id") == 1).alias("is_sole"))
+    counts = (
+        lookup(assignments, sections, SECTION_KEY)
+        .groupBy("instructor_id")
+        .agg(F.count_if("is_sole").alias("n_sole"), F.count_if(~F.col("is_sole")).alias("n_joint"))
+        .where("n_sole > 0 AND n_joint > 0")
+    )
+    return instructor.select("instructor_id", "instructor_name").join(counts, "instructor_id")
+
+
 def _assignments(teaches: DataFrame, year: int) -> DataFrame:
     """Set operations drop repeats only after their join. Dropping them first keeps a hot pair out of it."""
     return teaches.where(F.col("sec_year") == year).select("instructor_id", "course_id").distinct()

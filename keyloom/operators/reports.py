@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.errors import NoDataFound, TooManyRows
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import Order, ascending, with_position
-from keyloom.sources.warehouse import Transaction
+from keyloom.sources.warehouse import Warehouse
 
 OK, NO_DATA_FOUND, TOO_MANY_ROWS = "ok", "no_data_found", "too_many_rows"
 
@@ -30,9 +30,20 @@ def master_detail(
     return with_position(lines, order, "line_no").select("line_no", key, "line")
 
 
-def write_report(transaction: Transaction, name: str, lines: DataFrame, order: Sequence[str]) -> None:
-    """Replace a report with the ``line`` column, as text files that read in order when taken by name."""
-    transaction.replace(name, transaction.stage(lines.orderBy(*order).select("line"), "text"))
+def publish_report(warehouse: Warehouse, name: str, lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Replace a report with the ``line`` column, and return its rows as published in ``<name>_lines``.
+
+    The text files read in order when taken by name. They go to a new folder below ``reports/<name>``, and once
+    they are committed the file ``CURRENT`` beside that folder is made to name it.
+    """
+    parent = f"reports/{name}"
+    with warehouse.transaction() as transaction:
+        transaction.replace(f"{name}_lines", lines)
+        published = transaction.read(f"{name}_lines")
+        text = transaction.stage(published.orderBy(*order).select("line"), "text", parent)
+        transaction.replace(name, text)
+    warehouse.folder.write_text(f"{parent}/CURRENT", text.folders[0].removeprefix(f"{parent}/") + "\n")
+    return published
 
 
 def single_row_outcome(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.sources.schemas import SCHEMAS
-
 
 def bag(rows: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
@@ -43,10 +41,8 @@ def as_dict(rows: DataFrame) -> dict:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each source table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

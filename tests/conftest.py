@@ -22,14 +22,19 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory):
+    shared = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": shared, "spark.driver.memory": "4g"}
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -77,8 +77,10 @@ def test_report_files_read_in_order_and_replace_the_last_report(
 ):
     JOBS[name](spark, awkward_dir, output_dir=warehouse.folder.root)
     lines = JOBS[name](spark, sample_dir, output_dir=warehouse.folder.root)
-    (folder,) = warehouse.version().paths(report)
-    files = sorted(Path(folder).glob("part-*"))
+    home = Path(warehouse.folder.root, "reports", report)
+    folder = home / (home / "CURRENT").read_text().strip()
+    assert [str(folder)] == warehouse.version().paths(report)
+    files = sorted(folder.glob("part-*"))
     assert len(files) > 1
     assert "".join(file.read_text("utf-8") for file in files) == "".join(
         f"{row.line}\n" for row in sorted(lines.collect())
@@ -128,6 +130,8 @@ def test_a_batch_of_text_is_appended_by_position_and_only_once(frame, warehouse)
     batch = frame(", ".join(f"field_{number} string" for number in range(7)), rows)
     assert as_dict(append_enrolments(warehouse, batch, by_name=False).select("student_id", "grade")) == {7: 6.5}
     assert append_enrolments(warehouse, batch, by_name=False).isEmpty()
+    assert bag(warehouse.read("takes_rejected").select("broken_rule")) == {("repeated_key",): 1, ("type_grade",): 1}
+    assert append_enrolments(warehouse, batch, by_name=False, batch_name="another").isEmpty()
     assert bag(warehouse.read("takes_rejected").select("broken_rule")) == {("repeated_key",): 3, ("type_grade",): 2}
 
 
