@@ -55,13 +55,14 @@ class MergedTable:
         """Apply a portion of the feed."""
         with snapshot_scope():
             versions = Snapshot(latest_per_key(_as_versions(changes, self.key), self.key, LAST_CHANGE)).rows
-            rivals = versions.unionByName(transaction.read(self._deletions))
+            deletions = transaction.read(self._deletions)
+            rivals = versions.unionByName(deletions)
 
             def merged(stored: DataFrame) -> DataFrame:
                 return _present(_newer_of(stored.withColumn(_IS_DELETED, F.lit(False)), rivals, self.key))
 
             revise_parts(transaction, self.name, self._partitioning, versions, merged)
-            transaction.append(self._deletions, versions.where(_IS_DELETED))
+            transaction.append(self._deletions, versions.where(_IS_DELETED).subtract(deletions))
 
 
 def _untouched(rows: DataFrame) -> DataFrame:
