@@ -31,8 +31,9 @@ def find_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The SQL statement that returns the same rows as the job, if there is one."""
-    statement = resources.files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    package = inspect.getmodule(job).__package__
+    statement = package and resources.files(package) / "sql" / f"{job.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement and statement.is_file() else None
 
 
 def _takes_source_tables(function: Callable) -> bool:
