@@ -59,9 +59,9 @@ def group_near_duplicates(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and links chain. None is ever missed:
     ``max_bucket`` only bounds the fingerprints that must meet in one task.
 
-    Each input row gives one row, also if it is repeated, and other columns are ignored. Null, empty and blank
-    texts have fingerprint 0 and are linked like any others; texts of any length count whole. A null ``doc_id``
-    names a component only if that has no other.
+    Each input row gives one row, also if it is repeated, so an empty table gives none. Other columns are ignored.
+    Null, empty and blank texts have fingerprint 0 and are linked like any others; texts of any length count whole.
+    A null ``doc_id`` names a component only if that has no other.
     """
     members = _members(docs, shingle_length, max_distance, max_bucket)
     return members.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
@@ -75,12 +75,16 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group that :func:`group_near_duplicates` finds.
 
-    It has the group's lowest ``doc_id``. If several rows have that id, the hash of the whole row decides.
+    It has the group's lowest ``doc_id``. If several rows have that id, hashes of the text and of the row decide.
     """
     members = _members(docs, shingle_length, max_distance, max_bucket)
-    keepers = members.select(*(f"keeper.{name}" for name in DOCUMENT_KEY)).distinct()
-    kept = with_findings(docs, keepers, "left_semi").groupBy(*DOCUMENT_KEY)
-    return kept.agg(F.min_by("doc", F.xxhash64(F.col("doc").cast("string"))).alias("doc")).select("doc.*")
+    is_keeper = F.expr("doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash")
+    keepers = Snapshot(members.where(is_keeper).groupBy(*DOCUMENT_KEY).count(), most_rows=F.max("count"))
+    kept = with_findings(docs, keepers.rows.where("count = 1"), "left_semi").select("doc")
+    if keepers.count and keepers.measures["most_rows"] > 1:
+        rivals = with_findings(docs, keepers.rows.where("count > 1"), "left_semi").groupBy(*DOCUMENT_KEY)
+        kept = kept.union(rivals.agg(F.expr("min_by(doc, xxhash64(string(doc))) AS doc")).select("doc"))
+    return kept.select("doc.*")
 
 
 @leaves_only_result
