@@ -53,9 +53,9 @@ def read_ranks(spark: SparkSession, path: str) -> Ranks:
 def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Each document's ``doc_id`` and ``token_ids``. No token is special, and of equal pairs the leftmost merges first.
 
-    Each input row gives one row, also if it is repeated or its ``doc_id`` is null, and other columns are ignored.
-    A null or empty text has no tokens, and malformed UTF-8 is read as U+FFFD. Texts and words of any length are
-    encoded whole.
+    Each input row gives one row, also if it is repeated or its ``doc_id`` is null, so an empty table gives none.
+    Other columns are ignored. A null or empty text has no tokens, and malformed UTF-8 is read as U+FFFD. Texts and
+    words of any length are encoded whole.
     """
 
     def token_ids(packed: list[bytes]) -> dict[str, pa.Array]:

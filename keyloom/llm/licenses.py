@@ -35,8 +35,8 @@ def scan_licenses(
     their labels. ``labels`` adds those of the matching notices, and ``score`` is the best containment among
     them, or 0. Labels are distinct, sorted and joined by commas; notices that tie all give theirs.
 
-    Each input row gives one row, also if it is repeated or its ``doc_id`` is null, and other columns are ignored.
-    A null or empty text has no words and no labels. Texts of any length are scanned whole.
+    Each input row gives one row, also if it is repeated or its ``doc_id`` is null, so an empty table gives none.
+    Other columns are ignored. A null or empty text has no words and no labels. Long texts are scanned whole.
     """
     matches = match_notices(docs, notices, min_containment)
     best_of_family = F.max("containment").over(Window.partitionBy(*DOCUMENT_KEY, "block", "family"))

@@ -77,8 +77,8 @@ def strip_templates(
     Lines end at line feeds. Blank lines stay, and kept lines are not altered. Exact copies of a text count as one,
     so a document doesn't lose its lines merely for having been copied, and neither do repeats within a text count.
 
-    Each input row gives one row, also if it is repeated or its ``doc_id`` is null, and other columns are ignored.
-    A null text stays null and, like an empty one, has no lines. Lines of any length are compared whole.
+    Each input row gives one row, also if it is repeated or its ``doc_id`` is null, so an empty table gives none.
+    Other columns are ignored. A null text stays null and, like an empty one, has no lines. Long lines count whole.
     """
     stripped = _stripped(docs, min_documents, tree)
     tokens = F.transform("dropped", lambda line: _tokens(F.col("lines")[line["line_no"]]))

@@ -86,8 +86,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shri
     Only the text enters a score. Other labels and nulls are skipped, and a repeated label counts once. Without
     labels every score is 0.5; with labels of one class all scores are that class's smoothed share.
 
-    Each input row gives one row, also if it is repeated or its ``doc_id`` is null, and other columns are ignored.
-    A null text is scored as an empty one, whose statistics are all 0. Texts of any length are measured whole.
+    Each input row gives one row, also if it is repeated or its ``doc_id`` is null, so an empty table gives none.
+    Other columns are ignored. A null text is an empty one, whose statistics are all 0. Long texts are measured whole.
     """
     measured = Snapshot(docs.select("doc_id", statistics().alias("statistics"))).rows
     examples = lookup(measured, labels.select("doc_id", "quality").distinct(), "doc_id")

@@ -46,8 +46,8 @@ def remove_repeats(
     ``max_group`` bounds the stretches that must meet in one task and doesn't affect the result. The sequential
     files go below ``work_uri``, which PyArrow must be able to open; by default they go to the shared folder.
 
-    Each input row gives one row, also if its ``doc_id`` is null, and other columns are ignored. Repeated rows are
-    copies like any others. A null text is empty, and texts of any length are searched whole.
+    Each input row gives one row, also if its ``doc_id`` is null, so an empty table gives none. Other columns are
+    ignored. Repeated rows are copies like any others. A null text is empty, and long texts are searched whole.
     """
     if min_length < 16 or max_group < 1:
         raise ValueError("repeats must be at least 16 bytes long, and a group must hold a stretch")

@@ -114,8 +114,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Each document's ``doc_id``, its ``score``, whether it is ``rejected``, and the ``probabilities`` of the chain.
 
     The score is the probability of the last category, and a score equal to ``threshold`` rejects. Each input row
-    gives one row, also if it is repeated or its ``doc_id`` is null, and other columns are ignored. A null or empty
-    text has no features and scores what the biases give. Texts of any length are read whole.
+    gives one row, also if it is repeated or its ``doc_id`` is null, so an empty table gives none. Other columns are
+    ignored. A null or empty text has no features and scores what the biases give. Long texts are read whole.
     """
     score = F.col("probabilities")[model.categories[-1]]
     scored = docs.select("doc_id", model.probabilities().alias("probabilities"))

@@ -64,9 +64,9 @@ def judge_urls(
     ``distrust``. Of two rules of equal length the blocking one wins. ``seeds`` has a ``host`` and its ``verdict``;
     by default they are those of :func:`seeds_from_rules`.
 
-    Each input row gives one row, also if it is repeated or its ``page_id`` is null, and other columns are ignored.
-    A URL that is null or lacks ``://`` has an empty host and path, takes no part in the graph and is allowed.
-    Null or empty HTML has no links, and HTML of any length is searched whole.
+    Each input row gives one row, also if it is repeated or its ``page_id`` is null, so an empty table gives none.
+    Other columns are ignored. A URL that is null or lacks ``://`` has an empty host and path, takes no part in the
+    graph and is allowed. Null or empty HTML has no links, and HTML of any length is searched whole.
     """
     ruled = apply_rules(pages, rules)
     hosts = rank_hosts(host_links(pages), seeds_from_rules(ruled) if seeds is None else seeds, propagation)
