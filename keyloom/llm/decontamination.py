@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, in DataFrame operations only.
 
-1. Documents are read in windows as long as the items, and each window gets the SimHash of its words. Item lengths
-   are rounded down to a few sizes and windows start at every fourth word; an item is indexed at every offset
-   instead, so a copy of it always holds a window with an indexed fingerprint.
+1. Documents are read in windows as long as the items, and each window gets the SimHash of its pairs of adjacent
+   words. Item lengths are rounded down to a few sizes and windows start at every fourth word; an item is indexed
+   at every offset instead, so a copy of it always holds a window with an indexed fingerprint.
 2. A multi-index over the fingerprints' blocks yields every pair of windows within a Hamming radius.
 3. The item is laid over the document where the pair says, and their weighted shingles are compared exactly.
 
@@ -23,7 +23,7 @@ from keyloom.plans.lineage import Snapshot, leaves_only_result, read_together
 
 WORD = r"[\p{L}\p{N}]+"
 
-# Odd sizes, so that no vote on a bit is tied.
+# Counted in word pairs, and odd so that no vote on a bit is tied.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 35, 45, 55)
 _STRIDE = 4
 _WORDS_PER_CHUNK = 4096
@@ -49,8 +49,8 @@ class LeakSearch:
     max_index_rows: int = 2_000_000
 
     def __post_init__(self):
-        if self.min_words < max(_STRIDE, self.shingle_length) or self.radius < 0 or self.min_similarity <= 0:
-            raise ValueError(f"{self} needs a radius, a similarity, and passages of a shingle and {_STRIDE} words")
+        if self.min_words < max(_STRIDE + 1, self.shingle_length) or self.radius < 0 or self.min_similarity <= 0:
+            raise ValueError(f"{self} needs a radius, a similarity, and passages of a shingle and {_STRIDE + 1} words")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -108,7 +108,7 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> Snapshot:
         .agg(F.min("item_id").alias("item_id"), F.max("item_id").alias("last_item_id"))
         .where("item_id <=> last_item_id")
     )
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _STRIDE - 1 <= F.size("words")))
+    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _STRIDE <= F.size("words")))
     passages = (
         items.union(own_lines.select(*items.columns))
         .where(F.size("words") >= search.min_words)
@@ -143,7 +143,7 @@ def _candidates(docs: DataFrame, passages: Snapshot, search: LeakSearch) -> Data
 
 
 def _passage_windows(passages: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    starts = _hashed(passages).selectExpr("*", "explode(sequence(0, size(words) - size)) AS start")
+    starts = _hashed(passages).selectExpr("*", "explode(sequence(0, size(words) - 1 - size)) AS start")
     return (
         _fingerprinted(starts, sizes)
         .where(F.lit(list(sizes))[F.col("table")] == F.col("size"))
@@ -186,7 +186,8 @@ def _words(text: str) -> Column:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    """Hashes of single words would let a few frequent ones outvote the rest, and unrelated windows look alike."""
+    return rows.withColumn("hashes", F.expr("transform(words, (word, index) -> xxhash64(word, get(words, index + 1)))"))
 
 
 def _fingerprinted(starts: DataFrame, sizes: Sequence[int]) -> DataFrame:
