@@ -22,6 +22,11 @@ def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text"), *others)
 
 
+def precedence() -> Column:
+    """A struct of the :data:`DOCUMENT_KEY` that is lowest for the copy to keep: lower ids first, and null ids last."""
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), *DOCUMENT_KEY)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to findings that have one row per :data:`DOCUMENT_KEY`.
 

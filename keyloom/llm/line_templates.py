@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, with_findings
+from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, precedence, with_findings
 from keyloom.operators.joins import lookup
 from keyloom.plans.lineage import Snapshot, leaves_only_result
 
@@ -69,18 +69,20 @@ class TemplateTree:
 
 
 def strip_templates(
-    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, tree: TemplateTree = TemplateTree()
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, tree: TemplateTree = TemplateTree(), keep_first: bool = False
 ) -> DataFrame:
     """Drop every line whose template occurs in ``min_documents`` different texts.
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and the dropped lines' ``templates``.
     Lines end at line feeds. Blank lines stay, and kept lines are not altered. Exact copies of a text count as one,
     so a document doesn't lose its lines merely for having been copied, and neither do repeats within a text count.
+    Near copies do count. With ``keep_first`` a template stays in the text with the lowest ``doc_id`` that has it, so
+    that a much-copied passage is kept once instead of vanishing.
 
     Each input row gives one row, also if it is repeated or its ``doc_id`` is null, so an empty table gives none.
     Other columns are ignored. A null text stays null and, like an empty one, has no lines. Long lines count whole.
     """
-    stripped = _stripped(docs, min_documents, tree)
+    stripped = _stripped(docs, _recurring_lines(docs, min_documents, tree, keep_first))
     tokens = F.transform("dropped", lambda line: _tokens(F.col("lines")[line["line_no"]]))
     return stripped.select(
         "doc_id",
@@ -92,18 +94,19 @@ def strip_templates(
 
 
 def without_templates(
-    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, tree: TemplateTree = TemplateTree()
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, tree: TemplateTree = TemplateTree(), keep_first: bool = False
 ) -> DataFrame:
     """The documents with all their columns, and with the ``text`` that :func:`strip_templates` leaves.
 
     A document that consisted of dropped lines only is left out. One that was null or blank to begin with stays.
     """
-    stripped = _stripped(docs, min_documents, tree).where("dropped IS NULL OR size(dropped) < n_filled")
-    return stripped.select(F.col("doc").withField("text", F.col("kept")).alias("doc")).select("doc.*")
+    stripped = _stripped(docs, _recurring_lines(docs, min_documents, tree, keep_first))
+    remaining = stripped.where("dropped IS NULL OR size(dropped) < n_filled")
+    return remaining.select(F.col("doc").withField("text", F.col("kept")).alias("doc")).select("doc.*")
 
 
-def _stripped(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
-    found = with_findings(docs, _recurring_lines(docs, min_documents, tree))
+def _stripped(docs: DataFrame, recurring_lines: DataFrame) -> DataFrame:
+    found = with_findings(docs, recurring_lines)
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped.line_no")
     rejoined = F.array_join(F.transform(kept_numbers, lambda line_no: F.col("lines")[line_no]), "\n")
     return found.withColumn("lines", F.split("doc.text", "\n")).withColumns(
@@ -115,7 +118,7 @@ def _stripped(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFr
 
 
 @leaves_only_result
-def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
+def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """For each document that has any, its lines to be ``dropped``. Only hashes are shuffled."""
     if min_documents < 2:
         raise ValueError("a template has to occur in at least two documents to recur")
@@ -128,6 +131,9 @@ def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree) ->
     templates = _generalise(lines, min_documents, tree)
     lines = Snapshot(lookup(lines.drop("leaf", "fields"), templates, "wording")).rows
     spread = lines.groupBy("template").agg(F.count_distinct("text_hash").alias("n_texts"))
+    if keep_first:
+        first_texts = lines.groupBy("template").agg(F.min(precedence())["text_hash"].alias("text_hash"))
+        lines = lookup(lines, first_texts, ["template", "text_hash"], "left_anti")
     return (
         lookup(lines, spread.where(F.col("n_texts") >= min_documents), "template", "left_semi")
         .groupBy(*DOCUMENT_KEY)

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from keyloom.functions.columns import ColumnOrName
 from keyloom.llm.batches import per_text, whole_groups
-from keyloom.llm.documents import DOCUMENT_KEY, keyed_texts, with_findings
+from keyloom.llm.documents import DOCUMENT_KEY, keyed_texts, precedence, with_findings
 from keyloom.llm.gray_index import link_near_codes
 from keyloom.operators.graph import connected_components
 from keyloom.operators.joins import lookup, stack
@@ -94,8 +94,7 @@ def _members(docs: DataFrame, shingle_length: int, max_distance: int, max_bucket
         raise ValueError("a shingle needs a word")
     fingerprinted = keyed_texts(docs).select(*DOCUMENT_KEY, fingerprint("text", shingle_length).alias("fingerprint"))
     rows = Snapshot(fingerprinted).rows
-    precedence = F.struct(F.isnull("doc_id").alias("has_no_id"), *DOCUMENT_KEY)
-    distinct = Snapshot(rows.groupBy("fingerprint").agg(F.min(precedence).alias("keeper"))).rows
+    distinct = Snapshot(rows.groupBy("fingerprint").agg(F.min(precedence()).alias("keeper"))).rows
 
     links = link_fingerprints(distinct, max_distance, max_bucket)
     linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()

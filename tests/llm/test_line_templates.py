@@ -35,6 +35,12 @@ def test_documents_keep_their_columns_unless_nothing_is_left_of_them(documents):
     assert kept.columns == expected.columns and bag(kept) == bag(expected)
 
 
+def test_the_first_text_and_its_exact_copies_can_be_spared(documents):
+    rows = [(None, "Menu\na"), (7, "Menu\nb"), (3, "Menu\nc"), (9, "Menu\nc")]
+    stripped = strip_templates(documents(rows), min_documents=3, keep_first=True)
+    assert as_dict(stripped.select("doc_id", "text")) == {None: "a", 7: "b", 3: "Menu\nc", 9: "Menu\nc"}
+
+
 def test_random_lines_fare_as_in_a_plain_model(documents):
     pick, min_documents = random.Random(2), 4
     texts = [
