@@ -24,8 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and documents that have no others, and recount ``n_chars``. Repeated rows fare alike."""
-    return without_templates(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Drop recurring lines from all texts but the first that has them, and recount ``n_chars``.
+
+    Sparing the first keeps one of many near copies whole for the next stage. A document with no line left goes, and
+    repeated rows fare alike.
+    """
+    return without_templates(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
