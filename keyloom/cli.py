@@ -4,7 +4,7 @@ import argparse
 import ast
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
@@ -17,9 +17,10 @@ from keyloom.sources import register_tables
 from keyloom.sources.warehouse import Warehouse
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status."""
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run a command and return its exit status. It offers the given ``jobs``, or else the ready-made ones."""
     parser = _parser()
+    parser.set_defaults(jobs=jobs or find_jobs())
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
@@ -61,14 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _list_jobs(arguments: argparse.Namespace) -> None:
     with suppress(BrokenPipeError):
-        for name, job in find_jobs().items():
+        for name, job in arguments.jobs.items():
             print(f"{name}({', '.join(_settings(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job = find_jobs().get(arguments.job)
+    job = arguments.jobs.get(arguments.job)
     if job is None:
         raise argparse.ArgumentTypeError(f"there is no job {arguments.job}; see 'keyloom list'")
     settings = dict(_parse_setting(job, text) for text in arguments.set)

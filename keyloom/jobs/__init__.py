@@ -11,6 +11,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,14 +20,14 @@ Job = Callable[..., DataFrame]
 
 def find_jobs() -> dict[str, Job]:
     """All jobs by name, in the order of their packages and modules."""
-    jobs = {}
-    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
-        module = importlib.import_module(found.name)
-        for name, member in vars(module).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own and not name.startswith("_") and _takes_source_tables(member):
-                jobs[name] = member
-    return jobs
+    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}."))
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    own = (item for item in vars(module).values() if inspect.isfunction(item) and item.__module__ == module.__name__)
+    return {function.__name__: function for function in own if _is_job(function)}
 
 
 def equivalent_sql(job: Job) -> str | None:
@@ -36,5 +37,7 @@ def equivalent_sql(job: Job) -> str | None:
     return statement.read_text(encoding="utf-8") if statement and statement.is_file() else None
 
 
-def _takes_source_tables(function: Callable) -> bool:
-    return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    reads_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return reads_tables and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
