@@ -4,21 +4,21 @@ The abusive word is planted in made-up prose for this test.
 """
 
 import hashlib
-import inspect
+import runpy
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from keyloom.jobs import jobs_in
 from keyloom.llm import jobs
 from keyloom.llm.tables import SCHEMAS, read_corpus_table
 from keyloom.plans.lineage import Snapshot, scratch_folder
 from tests.comparing import as_dict, bag
 from tests.llm.texts import CLASHING_NAMES, odd_rows, prose
 
-JOBS = [job for _, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__]
-JOBS = [job for job in JOBS if not job.__name__.startswith("corpus_")]
+JOBS = jobs_in(jobs)
 NATIVE_JOBS = [jobs.document_licenses, jobs.boilerplate_lines, jobs.url_verdicts, jobs.benchmark_leaks]
 
 
@@ -68,7 +68,7 @@ def test_a_run_over_no_documents_leaves_only_its_empty_result(spark, empty_corpu
     assert len(set(scratch_folder(spark).names_in("")) - before) == 1
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_corpus, monkeypatch, job):
     frames, write = [], Snapshot.__init__
     monkeypatch.setattr(Snapshot, "__init__", lambda *given, **more: frames.append(given[1]) or write(*given, **more))
@@ -78,3 +78,10 @@ def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_corpus, monk
     plans = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in frames)
     unwanted = ["CartesianProduct", "NestedLoopJoin", *(["Python", "Arrow", "RDD"] if job in NATIVE_JOBS else [])]
     assert [operator for operator in unwanted if operator in plans] == []
+
+
+def test_the_command_line_lists_the_ten_jobs(monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["keyloom.llm", "list"])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("keyloom.llm")
+    assert [line.split("(")[0] for line in capsys.readouterr().out.splitlines()[::2]] == list(JOBS) and len(JOBS) == 10
