@@ -22,11 +22,8 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    shared = str(tmp_path_factory.mktemp("checkpoints"))
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": shared, "spark.driver.memory": "4g"}
-    )
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
