@@ -1,7 +1,7 @@
 """Scoring documents for toxicity with a classifier chain.
 
 A text's features are the hashes of its words, their stems and its pairs of adjacent words. Spark draws a bounded
-sample of labelled texts, counts every feature in it and keeps the most telling ones. Only that small matrix is
+sample of labelled texts, counts the features in it and keeps the most telling ones. Only that small matrix is
 fetched, to fit the chain of :mod:`keyloom.llm.chains`. Scoring then needs no shuffle.
 """
 
@@ -32,6 +32,9 @@ CATEGORY_WORDS = {
     "threat": ("die", "hurt", "kill", "murder", "shoot", "stab"),
 }
 
+# A feature is of use only if toxic texts have it so many times as often as clean ones.
+_MIN_LIFT = 3
+
 _WORD = re.compile(r"\w+")
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _MULTIPLIERS = np.random.SeedSequence(0).generate_state(_LONGEST_STEM, np.uint64) | np.uint64(1)
@@ -81,22 +84,24 @@ def with_categories(examples: DataFrame, words: Mapping[str, Sequence[str]] = CA
 def train_toxicity(
     examples: DataFrame,
     max_examples: int = MAX_EXAMPLES,
+    max_candidates: int = 500_000,
     max_features: int = 2000,
     n_folds: int = 3,
     penalty: float = 0.5,
 ) -> ToxicityModel:
     """Fit a chain to a ``text`` and its labels of 0 and 1, which are all other columns, in their order.
 
-    Of copies and near copies one is used, and of the rest at most ``max_examples``, so the matrix that is fetched
-    is bounded by that times ``max_features``. Rows with a null label are skipped. A category without a positive
-    example gets a low probability for every text, and so do all if there are no examples.
+    Of copies and near copies one is used, and of the rest at most ``max_examples``. The ``max_candidates`` features
+    that most toxic examples have are weighed and the best ``max_features`` kept, which bounds all that is fetched.
+    Rows with a null label are skipped. A category without a positive example gets a low probability for every
+    text, and so do all if there are no examples.
     """
     if n_folds < 2:
         raise ValueError("predictions out of fold need two folds")
     categories = tuple(examples.drop("text").columns)
     with snapshot_scope():
         sample = _distinct_sample(examples, categories, max_examples)
-        vocabulary = _telling_features(sample, len(categories), max_features)
+        vocabulary = _telling_features(sample, len(categories), max_candidates, max_features)
 
         def present_features(text: bytes) -> np.ndarray:
             return _present(text, vocabulary)
@@ -143,22 +148,36 @@ def _distinct_sample(examples: DataFrame, categories: Sequence[str], max_example
     return Snapshot(candidates.join(F.broadcast(chosen), "draw", "left_semi"), n_positive=n_positive)
 
 
-def _telling_features(sample: Snapshot, n_categories: int, max_features: int) -> np.ndarray:
-    """The features of two or more positive examples that correlate best with one of the categories."""
+def _telling_features(sample: Snapshot, n_categories: int, max_candidates: int, max_features: int) -> np.ndarray:
+    """The features that correlate best with one of the categories, among those that point to the last.
+
+    Those occur in two or more of its examples, and several times as often as in the others. The features of its
+    examples are found first, so the far greater number that only the other examples have is never shuffled.
+    """
+    total, n_positive = sample.count, sample.measures["n_positive"]
+    is_positive = F.element_at("labels", -1) == 1
+    found = sample.rows.where(is_positive).select(F.explode(per_text(_features, "array<bigint>")).alias("feature"))
+    candidates = _best(found.groupBy("feature").count().where("count > 1"), "count", max_candidates)
+
+    def held_candidates(text: bytes) -> np.ndarray:
+        return candidates[_present(text, candidates)]
 
     def correlation(index: int) -> Column:
-        total, n_positive = sample.count, sample.measures["n_positive"][index]
         holders, positive_holders = F.count("*"), F.sum(F.col("labels")[index])
-        spread = F.sqrt(holders * (total - holders) * float(n_positive * (total - n_positive)))
-        return F.when(positive_holders > 1, F.try_divide(total * positive_holders - n_positive * holders, spread))
+        spread = F.sqrt(holders * (total - holders) * float(n_positive[index] * (total - n_positive[index])))
+        return F.try_divide(total * positive_holders - n_positive[index] * holders, spread)
 
+    points = F.count_if(is_positive) * (total - n_positive[-1]) >= F.count_if(~is_positive) * n_positive[-1] * _MIN_LIFT
     strengths = (
-        sample.rows.select("labels", F.explode(per_text(_features, "array<bigint>")).alias("feature"))
+        sample.rows.select("labels", F.explode(per_text(held_candidates, "array<bigint>")).alias("feature"))
         .groupBy("feature")
-        .agg(F.greatest(F.lit(0.0), *map(correlation, range(n_categories))).alias("strength"))
+        .agg(F.greatest(F.lit(0.0), *map(correlation, range(n_categories))).alias("strength"), points.alias("points"))
     )
-    strongest = top_k(strengths.where("strength > 0"), descending("strength") + ascending("feature"), max_features)
-    return np.sort(strongest.toArrow()["feature"].to_numpy())
+    return _best(strengths.where("points"), "strength", max_features)
+
+
+def _best(features: DataFrame, merit: str, count: int) -> np.ndarray:
+    return np.sort(top_k(features, descending(merit) + ascending("feature"), count).toArrow()["feature"].to_numpy())
 
 
 def _features(text: bytes) -> np.ndarray:
@@ -173,5 +192,7 @@ def _features(text: bytes) -> np.ndarray:
 
 def _present(text: bytes, vocabulary: np.ndarray) -> np.ndarray:
     """The places in the vocabulary of the features that the text has."""
-    both = np.sort(np.concatenate([_features(text), vocabulary]), kind="stable")
-    return np.searchsorted(vocabulary, both[1:][both[1:] == both[:-1]])
+    features = _features(text)
+    places = np.searchsorted(vocabulary, features)
+    places = places[places < len(vocabulary)]
+    return places[vocabulary[places] == features[: len(places)]]
