@@ -5,7 +5,6 @@ the lowest hash, so equal windows have equal anchors at equal offsets. A stretch
 that share one anchor: it starts at byte ``first``, has ``n_windows``, and its anchor lies ``lead`` bytes in.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +12,7 @@ import numpy as np
 from keyloom.llm.collection_bwt import sort_suffixes
 
 _WINDOWS_AT_ONCE = 1 << 18
+_MIN_SYMBOLS_PER_WINDOW = 16
 _RANDOM = np.random.SeedSequence(0).generate_state(256 + 32, np.uint64)
 _BYTE_HASHES, _MULTIPLIERS = _RANDOM[:256], _RANDOM[256:] | np.uint64(1)
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
@@ -67,11 +67,11 @@ def repeated_runs(
     """The runs of windows that occur twice among these stretches: the stretch, first window and size of each.
 
     Each stretch is one string of a collection whose suffixes are sorted. Equal windows lie at equal distances from
-    their anchors, so a symbol can be up to eight bytes wide if symbols are counted from the anchor. That divides
-    both the steps and the rows of the construction by eight. A window then consists of whole symbols, which
+    their anchors, so a symbol can be several bytes wide if symbols are counted from the anchor. That divides both
+    the steps and the rows of the construction by the width. A window then consists of whole symbols, which
     suffixes with a long enough common prefix share, and of one symbol's worth of bytes divided over its two ends.
     """
-    width = math.gcd(length, 8)
+    width = max(size for size in range(1, length // _MIN_SYMBOLS_PER_WINDOW + 1) if length % size == 0)
     sizes, padding = np.array([len(stretch) for stretch in stretches]), -leads % width
     n_symbols = -(-(padding + sizes) // width) + 1
     ends = np.cumsum(n_symbols)
@@ -81,8 +81,9 @@ def repeated_runs(
         laid_out[start : start + len(stretch)] = stretch
         is_window[start : start + len(stretch) - length + 1] = True
 
-    values = np.frombuffer(laid_out, f"<u{width}")
-    symbols = np.unique(values, return_inverse=True)[1] + 1
+    spellings = np.frombuffer(laid_out, np.uint8).reshape(-1, width)
+    forwards, backwards = _Alphabet(spellings), _Alphabet(spellings[:, ::-1])
+    symbols = forwards.ranks + 1
     symbols[ends - 1] = 0
     _, suffixes, common = map(np.concatenate, zip(*sort_suffixes(symbols, work_uri)))
 
@@ -94,15 +95,28 @@ def repeated_runs(
     for n_before in range(width):
         inside = is_window[suffixes * width - n_before]
         suffix, group = suffixes[inside], groups[inside]
-        bytes_after = values.dtype.type((1 << 8 * (width - n_before)) - 1)
-        both_ends = values[suffix - 1] & ~bytes_after | values[suffix + n_whole] & bytes_after
-        repeated[suffix[_duplicated(group, both_ends)] * width - n_before] = True
+        before, after = backwards.prefixes(suffix - 1, n_before), forwards.prefixes(suffix + n_whole, width - n_before)
+        repeated[suffix[_duplicated(group, before << 32 | after)] * width - n_before] = True
 
     run_starts, run_stops = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     owners = np.searchsorted(starts, run_starts, "right") - 1
     return owners, run_starts - starts[owners], run_stops - run_starts
 
 
+class _Alphabet:
+    """Numbers the rows of a matrix of bytes by their sorted order, so that equal rows get equal ``ranks``."""
+
+    def __init__(self, spellings: np.ndarray):
+        width = spellings.shape[1]
+        distinct, self.ranks = np.unique(np.frombuffer(spellings.tobytes(), f"S{width}"), return_inverse=True)
+        distinct = distinct.view(np.uint8).reshape(-1, width)
+        self._bytes_as_before = np.append(0, (distinct[1:] != distinct[:-1]).argmax(axis=1))
+
+    def prefixes(self, rows: np.ndarray, n_bytes: int) -> np.ndarray:
+        """Numbers that are equal for those of the ``rows`` whose first ``n_bytes`` are."""
+        return np.cumsum(self._bytes_as_before < n_bytes)[self.ranks[rows]]
+
+
 def _duplicated(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The indices of the values that occur more than once in their group."""
     order = np.lexsort((values, groups))
