@@ -6,13 +6,13 @@
 2. A multi-index over the fingerprints' blocks yields every pair of windows within a Hamming radius.
 3. The item is laid over the document where the pair says, and their weighted shingles are compared exactly.
 
-The index goes to the documents, in parts of bounded size, and only the candidates are shuffled.
+The index goes to the documents, in parts of bounded size. Only the documents with a candidate are cut into words again.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, shingles, with_findings
@@ -28,6 +28,9 @@ WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 35, 45, 55)
 _STRIDE = 4
 _WORDS_PER_CHUNK = 4096
 
+# Weights are whole multiples of this fraction, so their sums don't depend on the order of the rows.
+_WEIGHT_UNIT = 1e-9
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -80,14 +83,13 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSear
 @leaves_only_result
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     passages = _passages(benchmark, search)
-    candidates = _candidates(docs, passages, search)
+    windows = _windows_at(docs, _candidates(docs, passages, search))
 
-    shared = F.array_intersect(F.map_keys("weights"), shingles("window", search.shingle_length))
-    shared_weights = F.transform(shared, lambda shingle: F.col("weights")[shingle])
-    similarity = _total(shared_weights) / _total(F.map_values("weights"))
+    held = windows.withColumn("shingle", F.explode(F.array_distinct(shingles("window", search.shingle_length))))
     return (
-        lookup(candidates, _weighted_shingles(passages.rows, search.shingle_length), "passage")
-        .select(*DOCUMENT_KEY, "item_id", "first_word", similarity.alias("similarity"))
+        lookup(held, _weighted_shingles(passages.rows, search.shingle_length), ["passage", "shingle"])
+        .groupBy(*DOCUMENT_KEY, "item_id", "passage", "first_word")
+        .agg((F.sum("weight") / F.max("total_weight")).alias("similarity"))
         .groupBy(*DOCUMENT_KEY, "item_id")
         .agg(
             F.max("similarity").alias("similarity"),
@@ -115,14 +117,15 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> Snapshot:
         .distinct()
         .withColumns({"passage": F.xxhash64("item_id", "words"), "size": size})
     )
-    return Snapshot(passages, sizes=F.sort_array(F.collect_set("size")), longest=F.max(F.size("words")))
+    return Snapshot(passages, sizes=F.sort_array(F.collect_set("size")))
 
 
+@leaves_only_result
 def _candidates(docs: DataFrame, passages: Snapshot, search: LeakSearch) -> DataFrame:
-    """The places where a passage may lie: their ``first_word`` and, as ``window``, as many words as it has."""
+    """For each document that has any, the ``places`` where a ``passage`` of ``n_words`` may have its ``first_word``."""
     sizes = list(passages.measures["sizes"]) or WINDOW_SIZES[:1]
     indexed = with_position(_passage_windows(passages.rows, sizes), ascending("passage", "offset"), "position")
-    probes = _document_windows(docs, sizes, margin=passages.measures["longest"] or 0)
+    probes = _document_windows(docs, sizes)
 
     flips = [f"struct({block} AS block, {mask}L AS mask)" for block, mask in block_flips(search.radius)]
     windows_per_pass = max(search.max_index_rows // len(flips), 1)
@@ -135,11 +138,20 @@ def _candidates(docs: DataFrame, passages: Snapshot, search: LeakSearch) -> Data
             .select("key", "indexed", "passage", "offset", "n_words")
         )
         near = probes.join(F.broadcast(index), "key").where(F.expr("bit_count(fingerprint ^ indexed)") <= search.radius)
-        first = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-        window = F.slice("words", first + 1, F.col("n_words")).alias("window")
-        places = near.select(*DOCUMENT_KEY, "passage", (first + F.col("skipped")).alias("first_word"), window)
-        passes.append(Snapshot(places))
-    return read_together(passes).distinct()
+        place = "struct(passage, n_words, greatest(chunk + start - offset, 0) AS first_word) AS place"
+        passes.append(Snapshot(near.selectExpr(*DOCUMENT_KEY, place)))
+    return read_together(passes).groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+
+def _windows_at(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``window`` of words at each place, once however many fingerprints or repeated rows point to it."""
+    return (
+        lookup(keyed_texts(docs), candidates, DOCUMENT_KEY, null_safe=True)
+        .withColumn("words", _words("text"))
+        .select(*DOCUMENT_KEY, "words", F.inline("places"))
+        .selectExpr(*DOCUMENT_KEY, "passage", "first_word", "slice(words, first_word + 1, n_words) AS window")
+        .distinct()
+    )
 
 
 def _passage_windows(passages: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -151,34 +163,35 @@ def _passage_windows(passages: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
 
 
-def _document_windows(docs: DataFrame, sizes: Sequence[int], margin: int) -> DataFrame:
+def _document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """One row per block of each window. Texts go in chunks, so no row grows with the length of its text.
 
-    A chunk's ``words`` reach a ``margin`` beyond its own on both sides, and ``skipped`` words lie before them.
+    ``chunk`` words lie before a chunk, a window's ``start`` counts from there, and its last windows reach beyond it.
     """
     starts = (
         keyed_texts(docs)
         .select(*DOCUMENT_KEY, _words("text").alias("words"))
         .selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_CHUNK})) AS chunk")
-        .selectExpr("*", f"greatest(chunk - {margin}, 0) AS skipped")
-        .withColumn("words", F.slice("words", F.col("skipped") + 1, _WORDS_PER_CHUNK + 2 * margin))
+        .withColumn("words", F.slice("words", F.col("chunk") + 1, _WORDS_PER_CHUNK + max(sizes)))
         .transform(_hashed)
-        .withColumn("last", F.expr(f"least(chunk - skipped + {_WORDS_PER_CHUNK - 1}, size(words))"))
-        .selectExpr("*", f"explode(sequence(chunk - skipped, last, {_STRIDE})) AS start")
+        .selectExpr("*", f"explode(sequence(0, least({_WORDS_PER_CHUNK - 1}, size(words)), {_STRIDE})) AS start")
     )
     blocks = _fingerprinted(starts, sizes).withColumn("block", F.explode(F.lit(list(range(N_BLOCKS)))))
     return blocks.withColumn("key", _key("fingerprint"))
 
 
 def _weighted_shingles(passages: DataFrame, length: int) -> DataFrame:
-    """Each passage's ``weights``, a map from its shingles."""
+    """The ``weight`` of each distinct ``shingle`` of each passage, beside the passage's ``total_weight``."""
     counts = passages.select("passage", "item_id", F.explode(shingles("words", length)).alias("shingle"))
     counts = counts.groupBy("passage", "item_id", "shingle").count()
     n_items = passages.select("item_id").distinct().count()
     n_holders = F.count_distinct(F.struct("item_id"))
-    rarities = counts.groupBy("shingle").agg(F.log1p(n_items / n_holders).alias("rarity"))
-    weights = F.map_from_entries(F.sort_array(F.collect_list(F.struct("shingle", F.expr("count * rarity")))))
-    return lookup(counts, rarities, "shingle").groupBy("passage", "item_id").agg(weights.alias("weights"))
+    rarities = counts.groupBy("shingle").agg(F.ceil(F.log1p(n_items / n_holders) / _WEIGHT_UNIT).alias("rarity"))
+    return (
+        lookup(counts, rarities, "shingle")
+        .selectExpr("passage", "item_id", "shingle", "count * rarity AS weight")
+        .withColumn("total_weight", F.sum("weight").over(Window.partitionBy("passage")))
+    )
 
 
 def _words(text: str) -> Column:
@@ -198,7 +211,3 @@ def _fingerprinted(starts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def _key(fingerprint: str) -> Column:
     return block_key(F.col("table"), F.col("block"), F.col(fingerprint))
-
-
-def _total(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)

@@ -52,6 +52,18 @@ def test_copies_are_found_at_any_place_and_fragments_are_not(documents, frame):
     assert bag(flagged.where("NOT contaminated")) == Counter((doc_id, False, 0, ()) for doc_id, _ in clean)
 
 
+def test_a_very_long_item_is_compared_once_for_each_place(documents, frame):
+    item = words(3, 20_000)
+    copy, most, half = (
+        " ".join([*words(4, 7), *item[:100], *words(5, n_replaced), *item[100 + n_replaced :]])
+        for n_replaced in (0, 2000, 10_000)
+    )
+    docs = documents([(1, copy), (1, copy), (2, most), (3, half)])
+    flagged = flag_contaminated(docs, frame(BENCHMARK, [(0, " ".join(item))]))
+    found = flagged.selectExpr("doc_id", "round(similarity, 3)", "leaks.first_word")
+    assert bag(found) == Counter([(1, 1, (7,)), (1, 1, (7,)), (2, 0.9, (7,)), (3, 0, ())])
+
+
 def test_an_index_in_parts_finds_own_lines_but_not_shared_instructions(documents, frame):
     instruction = "answer each of the following questions with yes or no"
     benchmark = frame(BENCHMARK, [(item, f"{instruction}\n{prose(item, 10)}") for item in range(2)])
