@@ -6,7 +6,7 @@
 2. A multi-index over the fingerprints' blocks yields every pair of windows within a Hamming radius.
 3. The item is laid over the document where the pair says, and their weighted shingles are compared exactly.
 
-The index goes to the documents, in parts of bounded size. Only the documents with a candidate are cut into words again.
+The index goes to the documents, in parts of bounded size. Only texts with a candidate are cut into words again.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, shingles, with_findings
-from keyloom.llm.window_hashes import N_BLOCKS, block_flips, block_key, with_fingerprints
+from keyloom.llm.multi_index import N_BLOCKS, join_within_radius
+from keyloom.llm.window_hashes import with_fingerprints
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import ascending, with_position
 from keyloom.plans.lineage import Snapshot, leaves_only_result, read_together
@@ -42,7 +43,7 @@ class LeakSearch:
 
     Copies that differ only in case, spacing and punctuation are always found. Edited ones are found if one of
     their windows is within ``radius`` bits. At most ``max_index_rows`` index entries are broadcast at once, and a
-    larger index takes further passes over the documents; a radius of 3, 7 or 9 gives 4, 68 or 308 entries a window.
+    larger index takes further passes over the documents. A window has four entries, and a short item about 30.
     """
 
     shingle_length: int = 5
@@ -127,17 +128,11 @@ def _candidates(docs: DataFrame, passages: Snapshot, search: LeakSearch) -> Data
     indexed = with_position(_passage_windows(passages.rows, sizes), ascending("passage", "offset"), "position")
     probes = _document_windows(docs, sizes)
 
-    flips = [f"struct({block} AS block, {mask}L AS mask)" for block, mask in block_flips(search.radius)]
-    windows_per_pass = max(search.max_index_rows // len(flips), 1)
+    windows_per_pass = max(search.max_index_rows // N_BLOCKS, 1)
     passes = []
     for skipped in range(0, indexed.count() or 1, windows_per_pass):
-        index = (
-            indexed.where(F.col("position").between(skipped + 1, skipped + windows_per_pass))
-            .selectExpr("*", f"inline(array({', '.join(flips)}))")
-            .withColumn("key", _key("indexed").bitwiseXOR(F.col("mask")))
-            .select("key", "indexed", "passage", "offset", "n_words")
-        )
-        near = probes.join(F.broadcast(index), "key").where(F.expr("bit_count(fingerprint ^ indexed)") <= search.radius)
+        index = indexed.where(F.col("position").between(skipped + 1, skipped + windows_per_pass)).drop("position")
+        near = join_within_radius(probes, index, search.radius)
         place = "struct(passage, n_words, greatest(chunk + start - offset, 0) AS first_word) AS place"
         passes.append(Snapshot(near.selectExpr(*DOCUMENT_KEY, place)))
     return read_together(passes).groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("places"))
@@ -164,7 +159,7 @@ def _passage_windows(passages: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per block of each window. Texts go in chunks, so no row grows with the length of its text.
+    """One row per window. Texts go in chunks, so no row grows with the length of its text.
 
     ``chunk`` words lie before a chunk, a window's ``start`` counts from there, and its last windows reach beyond it.
     """
@@ -176,8 +171,7 @@ def _document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
         .transform(_hashed)
         .selectExpr("*", f"explode(sequence(0, least({_WORDS_PER_CHUNK - 1}, size(words)), {_STRIDE})) AS start")
     )
-    blocks = _fingerprinted(starts, sizes).withColumn("block", F.explode(F.lit(list(range(N_BLOCKS)))))
-    return blocks.withColumn("key", _key("fingerprint"))
+    return _fingerprinted(starts, sizes).select(*DOCUMENT_KEY, "chunk", "start", "table", "fingerprint")
 
 
 def _weighted_shingles(passages: DataFrame, length: int) -> DataFrame:
@@ -207,7 +201,3 @@ def _fingerprinted(starts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """One row for each size of window at each ``start``. Each size has a ``table`` of its own in the index."""
     fingerprints = with_fingerprints(starts, sizes)
     return fingerprints.select(*starts.columns, F.posexplode_outer("fingerprints").alias("table", "fingerprint"))
-
-
-def _key(fingerprint: str) -> Column:
-    return block_key(F.col("table"), F.col("block"), F.col(fingerprint))

@@ -1,4 +1,4 @@
-"""SimHash fingerprints of word windows, and the keys of a multi-index over them, as SQL expressions.
+"""SimHash fingerprints of word windows, as SQL expressions.
 
 A fingerprint needs a count of votes for each of its 64 bits. The counts are held as bit planes: one integer has the
 lowest digit of all 64, the next has the second digit, and so on. Five bitwise operations then add a word's hash to
@@ -7,15 +7,10 @@ expressions, so no vote is ever a row or a call of a lambda function.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import combinations, pairwise
+from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-N_BLOCKS = 4
-
-_BLOCK_BITS = 64 // N_BLOCKS
+from pyspark.sql import DataFrame
 
 
 def with_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -65,21 +60,3 @@ class _VoteCounter:
         self._layer_of[name] = 1 + max(self._layer_of.get(used, 0) for used in inputs)
         self.layers[self._layer_of[name]].append(f"{expression} AS {name}")
         return name
-
-
-def block_key(table: Column, block: Column, fingerprint: Column) -> Column:
-    """One integer for the bits of one ``block`` of a fingerprint, in one of several numbered tables."""
-    bits = F.call_function("shiftrightunsigned", fingerprint, block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-    return bits.bitwiseOR(F.shiftleft(table * N_BLOCKS + block, _BLOCK_BITS))
-
-
-def block_flips(radius: int) -> Iterator[tuple[int, int]]:
-    """The blocks under which to index a fingerprint, each with a mask of the bits to flip in it first.
-
-    The blocks are allowed so many differing bits that one more in each would exceed the ``radius``. Every
-    fingerprint within the radius therefore has one block equal to one of these (Norouzi, Punjani and Fleet, 2012).
-    """
-    for block in range(N_BLOCKS):
-        for n_flips in range((radius - block) // N_BLOCKS + 1):
-            for bits in combinations(range(_BLOCK_BITS), n_flips):
-                yield block, sum(1 << bit for bit in bits)

@@ -7,7 +7,8 @@ import pytest
 
 from keyloom.llm.decontamination import WINDOW_SIZES, LeakSearch, flag_contaminated, without_contaminated
 from keyloom.llm.jobs import benchmark_leaks
-from keyloom.llm.window_hashes import block_flips, with_fingerprints
+from keyloom.llm.multi_index import block_flips, join_within_radius
+from keyloom.llm.window_hashes import with_fingerprints
 from tests.comparing import as_dict, bag, connect, values
 from tests.llm.texts import odd_rows, prose, words
 
@@ -35,6 +36,31 @@ def test_every_difference_within_the_radius_is_indexed_under_some_block(radius):
         assert any((block, difference >> 16 * block & 0xFFFF) in flips for block in range(4))
 
 
+@pytest.mark.parametrize("radius", [0, 2, 9])
+def test_the_multi_index_finds_the_pairs_that_brute_force_finds(frame, radius):
+    pick = random.Random(radius)
+    codes = [0, 2**64 - 1, 2**63, *(pick.getrandbits(64) for _ in range(200))]
+    index = [(number % 3, code) for number, code in enumerate(codes)]
+    probes = [
+        (pick.randrange(4), code ^ sum(1 << bit for bit in pick.sample(range(64), n_flips)))
+        for code in codes
+        for n_flips in range(radius + 3)
+    ]
+    expected = {
+        (table, probe, code)
+        for table, probe in probes
+        for other_table, code in index
+        if table == other_table and (probe ^ code).bit_count() <= radius
+    }
+
+    def signed(name: str, rows: list[tuple[int, int]]):
+        rows = [(table, code - (code >> 63 << 64)) for table, code in rows]
+        return frame(f"table int, {name} bigint", [*rows, (0, None), (None, 0)])
+
+    pairs = join_within_radius(signed("fingerprint", probes), signed("indexed", index), radius)
+    assert {(table, probe % 2**64, code % 2**64) for table, probe, code in pairs.collect()} == expected
+
+
 def test_copies_are_found_at_any_place_and_fragments_are_not(documents, frame):
     items = dict(enumerate(words(seed, count) for seed, count in enumerate([8, 9, 14, 30, 58, 200])))
     places = {10 * item + index: (item, skip) for item in items for index, skip in enumerate([0, 1, 2, 3, 4090])}
