@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, shingles, with_findings
+from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, shingles, texts_with_findings, with_findings
 from keyloom.llm.multi_index import N_BLOCKS, join_within_radius
 from keyloom.llm.window_hashes import with_fingerprints
 from keyloom.operators.joins import lookup
@@ -141,7 +141,7 @@ def _candidates(docs: DataFrame, passages: Snapshot, search: LeakSearch) -> Data
 def _windows_at(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``window`` of words at each place, once however many fingerprints or repeated rows point to it."""
     return (
-        lookup(keyed_texts(docs), candidates, DOCUMENT_KEY, null_safe=True)
+        texts_with_findings(docs, candidates)
         .withColumn("words", _words("text"))
         .select(*DOCUMENT_KEY, "words", F.inline("places"))
         .selectExpr(*DOCUMENT_KEY, "passage", "first_word", "slice(words, first_word + 1, n_words) AS window")

@@ -11,6 +11,9 @@ from keyloom.operators.joins import lookup
 # The hash of the text tells apart rows whose doc_id is null or repeated.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+# So many leading bits of a text's hash pick a row of a bitmap, and the last six a bit of that row.
+_BITMAP_ROW_BITS = 21
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -36,6 +39,19 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return lookup(packed, findings, DOCUMENT_KEY, how, null_safe=True)
 
 
+def texts_with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The :func:`keyed_texts` that have a row in ``findings``, with its columns. Meant for findings that are rare.
+
+    A bitmap of the findings' hashes, of at most two million rows, is broadcast to stop the other texts before the
+    join's shuffle. The share of them that slips through, to be dropped by the join, is below 1% per million findings.
+    """
+    row = F.shiftrightunsigned("text_hash", 64 - _BITMAP_ROW_BITS)
+    bitmap = findings.groupBy(row.alias("row")).agg(F.expr("bit_or(1L << int(text_hash & 63)) AS bits"))
+    is_marked = (row == F.col("row")) & F.expr("getbit(bits, int(text_hash & 63)) = 1")
+    likely = keyed_texts(docs).join(F.broadcast(bitmap), is_marked, "left_semi")
+    return lookup(likely, findings, DOCUMENT_KEY, null_safe=True)
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -90,7 +90,7 @@ def test_a_very_long_item_is_compared_once_for_each_place(documents, frame):
     assert bag(found) == Counter([(1, 1, (7,)), (1, 1, (7,)), (2, 0.9, (7,)), (3, 0, ())])
 
 
-def test_an_index_in_parts_finds_own_lines_but_not_shared_instructions(documents, frame):
+def test_an_index_in_parts_finds_own_lines_but_not_shared_instructions(documents, frame, as_if_large):
     instruction = "answer each of the following questions with yes or no"
     benchmark = frame(BENCHMARK, [(item, f"{instruction}\n{prose(item, 10)}") for item in range(2)])
     kept = [(1, instruction), (1, instruction), (None, prose(5)), (2, None)]
