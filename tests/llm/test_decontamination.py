@@ -90,6 +90,15 @@ def test_a_very_long_item_is_compared_once_for_each_place(documents, frame):
     assert bag(found) == Counter([(1, 1, (7,)), (1, 1, (7,)), (2, 0.9, (7,)), (3, 0, ())])
 
 
+def test_an_item_without_spaces_is_found_inside_running_text(documents, frame):
+    # Made up for the test: Chinese characters drawn at random.
+    pick = random.Random(4)
+    item, before, after = ("".join(chr(pick.randrange(0x4E00, 0x9FA0)) for _ in range(count)) for count in (30, 13, 9))
+    docs = documents([(1, f"note{before}{item[:11]}，{item[11:]}{after}"), (2, before + item[:15] + after)])
+    flagged = flag_contaminated(docs, frame(BENCHMARK, [(0, f"{item}。")]))
+    assert bag(flagged.select("doc_id", "leaks.first_word")) == Counter([(1, (14,)), (2, ())])
+
+
 def test_an_index_in_parts_finds_own_lines_but_not_shared_instructions(documents, frame, as_if_large):
     instruction = "answer each of the following questions with yes or no"
     benchmark = frame(BENCHMARK, [(item, f"{instruction}\n{prose(item, 10)}") for item in range(2)])
