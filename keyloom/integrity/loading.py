@@ -38,11 +38,12 @@ def insert_rows(
 
     Columns are matched by name or by position and converted to the table's types; see :func:`screen_rows`.
     Parent tables come from the transaction, unless ``read_parent`` supplies them by name. A caller that knows
-    which of the incoming keys are stored already passes them as ``taken_keys``, and the table isn't read.
+    which of the incoming keys are stored already passes them, each once, as ``taken_keys``, and the table isn't read.
     """
-    if taken_keys is None and table.name in transaction:
-        taken_keys = transaction.read(table.name)
-    screened = screen_rows(rows, table, read_parent or transaction.read, taken_keys, by_name=by_name, prefer=prefer)
+    stored = transaction.read(table.name) if taken_keys is None and table.name in transaction else None
+    screened = screen_rows(
+        rows, table, read_parent or transaction.read, stored, by_name=by_name, prefer=prefer, taken_keys=taken_keys
+    )
     valid, refused = transaction.stage_split(screened, F.isnull(BROKEN_RULE))
     appended = valid.drop(BROKEN_RULE, RAW_VALUES)
     transaction.append(table.name, appended)

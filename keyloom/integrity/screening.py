@@ -26,6 +26,7 @@ def screen_rows(
     *,
     by_name: bool = True,
     prefer: Sequence[str] = (),
+    taken_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Every incoming row in the table's types, with the first rule it breaks in :data:`BROKEN_RULE`.
 
@@ -34,7 +35,8 @@ def screen_rows(
     a bad value never takes a key from a valid one. A key belongs to its ``stored`` row if there is one,
     and otherwise to the row that sorts first by ``prefer`` and then by its other columns, nulls last.
 
-    Foreign keys must refer to columns that are unique in the parent.
+    A caller that knows which of the incoming keys are stored passes them, each once, as ``taken_keys`` in place
+    of ``stored``. Foreign keys must refer to columns that are unique in the parent.
     """
     schema = StructType.fromDDL(table.columns)
     typed = _typed(align_columns(rows, schema, by_name=by_name), schema)
@@ -48,8 +50,8 @@ def screen_rows(
         else:
             screened = _refuse(screened, rule, rule.is_broken())
     for rule in table.enabled_rules(Unique):
-        rivals = _with_stored_keys(screened, typed.select(*key_names(rule.columns)), stored)
-        screened = _refuse_repeats(rivals, rule, prefer, salted=rule.name in hot_keys)
+        taken = taken_keys if stored is None else _stored_keys(typed.select(*key_names(rule.columns)), stored)
+        screened = _refuse_repeats(_with_stand_ins(screened, taken), rule, prefer, salted=rule.name in hot_keys)
     return screened.select(*schema.names, BROKEN_RULE, RAW_VALUES)
 
 
@@ -70,18 +72,21 @@ def _refuse_orphans(rows: DataFrame, rule: ForeignKey, parent: DataFrame) -> Dat
     return _refuse(flag_matches(rows, parent, rule.on, "_has_parent"), rule, is_orphan).drop("_has_parent")
 
 
-def _with_stored_keys(rows: DataFrame, keys: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Add a stand-in row for each incoming key that is stored.
+def _stored_keys(keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the incoming keys that are stored, each once.
 
     The stored keys are picked by their hashes. Those are small enough to broadcast for a sizeable batch,
     which spares the table a shuffle, and a chance match only adds a stand-in that has no rival.
     """
-    rows = rows.withColumn("_is_stored", F.lit(False))
-    if stored is None:
-        return rows
     hashed = F.xxhash64(*keys.columns).alias("_hash")
     stored_keys = stored.select(*(F.col(key.name).cast(key.dataType) for key in keys.schema)).select("*", hashed)
-    taken = lookup(stored_keys, keys.select(hashed).distinct(), "_hash", "left_semi").drop("_hash").distinct()
+    return lookup(stored_keys, keys.select(hashed).distinct(), "_hash", "left_semi").drop("_hash").distinct()
+
+
+def _with_stand_ins(rows: DataFrame, taken: DataFrame | None) -> DataFrame:
+    rows = rows.withColumn("_is_stored", F.lit(False))
+    if taken is None:
+        return rows
     return rows.unionByName(taken.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
 
 

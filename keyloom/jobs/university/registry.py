@@ -16,7 +16,7 @@ from keyloom.plans.lineage import Snapshot
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import ENROLMENT_KEY, SCHEMAS, SECTION_KEY
 from keyloom.sources.warehouse import Partitioning, Transaction, Warehouse, quarantine_of
-from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, first_deliveries, stream_table
+from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, stream_table
 from keyloom.streaming.runner import run_stream
 
 _KEY_IS_FILLED = NotNull("null_key", ENROLMENT_KEY)
@@ -125,29 +125,31 @@ def stream_validate_enrolments(
 ) -> DataFrame:
     """Load enrolments into ``streamed_takes`` as they arrive, quarantine the invalid ones, and count the verdicts.
 
-    The keys seen so far are kept in the stream's state, so a repeat is caught after any length of time and no
-    micro-batch reads the stored table. Students and courses are those of the source tables, taken to be static.
+    The stream's state counts how often each key has been claimed, and a key is taken if that is more often than in
+    the current micro-batch. So a repeat is caught after any length of time, each task folds its own copies of a hot
+    key, and the stored table is never read. Students and courses are those of the source tables, taken to be static.
     """
     warehouse, table = Warehouse(spark, output_dir), STREAMED_ENROLMENTS
     arrivals = stream_table(warehouse, data_dir, "takes", batches, max_batch_bytes)
-    new_keys = first_deliveries(_claimed_keys(arrivals), ENROLMENT_KEY).withColumn("is_new_key", F.lit(True))
+    claims = _claimed_keys(arrivals).groupBy(*ENROLMENT_KEY).agg(F.count("*").alias("n_claims"))
 
     def load_batch(transaction: Transaction, batch: DataFrame) -> None:
         both = Snapshot(batch).rows
-        rows = both.where("is_new_key IS NULL").drop("is_new_key")
-        taken = lookup(_claimed_keys(rows), both.where("is_new_key"), ENROLMENT_KEY, "left_anti")
+        rows = both.where("n_claims IS NULL").drop("n_claims")
+        earlier = _claimed_keys(both, "n_claims").groupBy(*ENROLMENT_KEY).agg(F.expr("sum(nvl(n_claims, -1)) AS n"))
+        taken = earlier.where("n > 0").drop("n")
         insert_rows(transaction, table, rows, read_parent=partial(read_table, spark, data_dir), taken_keys=taken)
 
-    run_stream(warehouse, "validate_enrolments", arrivals.unionByName(new_keys, allowMissingColumns=True), load_batch)
+    run_stream(warehouse, "validate_enrolments", arrivals.unionByName(claims, allowMissingColumns=True), load_batch)
     version = warehouse.version()
     loaded = version.read(table.name).selectExpr("sec_year", "'loaded' AS verdict")
     refused = version.read(quarantine_of(table.name)).select("sec_year", BROKEN_RULE)
     return loaded.union(refused).groupBy("sec_year", "verdict").agg(F.count("*").alias("n_rows"))
 
 
-def _claimed_keys(takes: DataFrame) -> DataFrame:
+def _claimed_keys(takes: DataFrame, *others: str) -> DataFrame:
     """A row with a bad grade claims no key. Any other fault is one of the key itself, and so of all its rows."""
-    return takes.where(~any_null(ENROLMENT_KEY) & ~is_true(~F.expr(VALID_GRADE))).select(*ENROLMENT_KEY)
+    return takes.where(~any_null(ENROLMENT_KEY) & ~is_true(~F.expr(VALID_GRADE))).select(*ENROLMENT_KEY, *others)
 
 
 def _checksum(rows: DataFrame) -> str:
