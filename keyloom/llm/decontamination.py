@@ -15,7 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, shingles, texts_with_findings, with_findings
+from keyloom.llm.documents import (
+    DOCUMENT_KEY,
+    all_matches,
+    keyed_texts,
+    shingles,
+    texts_with_findings,
+    without_findings,
+)
 from keyloom.llm.multi_index import N_BLOCKS, join_within_radius
 from keyloom.llm.window_hashes import with_fingerprints
 from keyloom.operators.joins import lookup
@@ -80,7 +87,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows, with all their columns, that :func:`flag_contaminated` finds clean."""
-    return with_findings(docs, _find_leaks(docs, benchmark, search), "left_anti").select("doc.*")
+    return without_findings(docs, _find_leaks(docs, benchmark, search))
 
 
 @leaves_only_result

@@ -35,8 +35,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
 
     The document's own columns are packed into the struct ``doc``, where none can clash with a finding.
     """
-    packed = keyed_texts(docs, F.struct("*").alias("doc")).drop("text")
-    return lookup(packed, findings, DOCUMENT_KEY, how, null_safe=True)
+    return lookup(_packed(docs), findings, DOCUMENT_KEY, how, null_safe=True)
 
 
 def texts_with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -45,11 +44,16 @@ def texts_with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     A bitmap of the findings' hashes, of at most two million rows, is broadcast to stop the other texts before the
     join's shuffle. The share of them that slips through, to be dropped by the join, is below 1% per million findings.
     """
-    row = F.shiftrightunsigned("text_hash", 64 - _BITMAP_ROW_BITS)
-    bitmap = findings.groupBy(row.alias("row")).agg(F.expr("bit_or(1L << int(text_hash & 63)) AS bits"))
-    is_marked = (row == F.col("row")) & F.expr("getbit(bits, int(text_hash & 63)) = 1")
-    likely = keyed_texts(docs).join(F.broadcast(bitmap), is_marked, "left_semi")
-    return lookup(likely, findings, DOCUMENT_KEY, null_safe=True)
+    return lookup(_sifted(keyed_texts(docs), findings, "left_semi"), findings, DOCUMENT_KEY, null_safe=True)
+
+
+def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that have no row in ``findings``. Meant for findings that are rare.
+
+    The documents are scanned twice, but only those in the bitmap of :func:`texts_with_findings` are shuffled.
+    """
+    unmarked, marked = (_sifted(_packed(docs), findings, how) for how in ("left_anti", "left_semi"))
+    return unmarked.union(lookup(marked, findings, DOCUMENT_KEY, "left_anti", null_safe=True)).select("doc.*")
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
@@ -70,3 +74,15 @@ def shingles(words: ColumnOrName, length: int) -> Column:
     words = to_column(words)
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return keyed_texts(docs, F.struct("*").alias("doc")).drop("text")
+
+
+def _sifted(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of the rows to the bitmap of the findings' hashes."""
+    row = F.shiftrightunsigned("text_hash", 64 - _BITMAP_ROW_BITS)
+    bitmap = findings.groupBy(row.alias("row")).agg(F.expr("bit_or(1L << int(text_hash & 63)) AS bits"))
+    is_marked = (row == F.col("row")) & F.expr("getbit(bits, int(text_hash & 63)) = 1")
+    return rows.join(F.broadcast(bitmap), is_marked, how)
