@@ -31,7 +31,9 @@ from keyloom.plans.lineage import Snapshot, leaves_only_result, read_together
 
 # Thai, Lao, kana and Chinese characters are written without spaces, so each of them counts as a word.
 _UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
-WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}&&\p{{L}}]"
+
+# Naming a to z first changes no match, but spares most letters the far slower test that follows.
+WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}&&\p{{L}}]"
 
 # Counted in word pairs, and odd so that no vote on a bit is tied.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 35, 45, 55)
