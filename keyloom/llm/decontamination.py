@@ -1,15 +1,13 @@
 """Finding benchmark items in documents, in DataFrame operations only.
 
-1. Documents are read in windows as long as the items, and each window gets the SimHash of its pairs of adjacent
-   words. Item lengths are rounded down to a few sizes and windows start at every fourth word; an item is indexed
-   at every offset instead, so a copy of it always holds a window with an indexed fingerprint.
-2. A multi-index over the fingerprints' blocks yields every pair of windows within a Hamming radius.
-3. The item is laid over the document where the pair says, and their weighted shingles are compared exactly.
+1. Each item is indexed under its rarest shingles, so many that the others together weigh too little for a leak.
+   Every leak therefore holds an indexed shingle, however it was edited.
+2. The shingle at every word of every document is looked up in that index by its hash.
+3. Around each hit, every window of the item's length is compared with it exactly, by their weighted shingles.
 
 The index goes to the documents, in parts of bounded size. Only texts with a candidate are cut into words again.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +21,6 @@ from keyloom.llm.documents import (
     texts_with_findings,
     without_findings,
 )
-from keyloom.llm.multi_index import N_BLOCKS, join_within_radius
-from keyloom.llm.window_hashes import with_fingerprints
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import ascending, with_position
 from keyloom.plans.lineage import Snapshot, leaves_only_result, read_together
@@ -35,9 +31,6 @@ _UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 # Naming a to z first changes no match, but spares most letters the far slower test that follows.
 WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}&&\p{{L}}]"
 
-# Counted in word pairs, and odd so that no vote on a bit is tied.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 35, 45, 55)
-_STRIDE = 4
 _WORDS_PER_CHUNK = 4096
 
 # Weights are whole multiples of this fraction, so their sums don't depend on the order of the rows.
@@ -52,20 +45,19 @@ class LeakSearch:
     be met by chance and is not looked for. It has leaked where as many words of a document hold ``min_similarity``
     of the weight of its shingles. A shingle weighs its count in the passage times its inverse frequency among items.
 
-    Copies that differ only in case, spacing and punctuation are always found. Edited ones are found if one of
-    their windows is within ``radius`` bits. At most ``max_index_rows`` index entries are broadcast at once, and a
-    larger index takes further passes over the documents. A window has four entries, and a short item about 30.
+    Every such leak is found, whatever its case, spacing and punctuation. At most ``max_index_rows`` index entries
+    are broadcast at once, and a larger index takes further passes over the documents. A passage has entries for
+    about ``1 - min_similarity`` of its shingles.
     """
 
     shingle_length: int = 5
     min_similarity: float = 0.8
     min_words: int = 8
-    radius: int = 9
     max_index_rows: int = 2_000_000
 
     def __post_init__(self):
-        if self.min_words < max(_STRIDE + 1, self.shingle_length) or self.radius < 0 or self.min_similarity <= 0:
-            raise ValueError(f"{self} needs a radius, a similarity, and passages of a shingle and {_STRIDE + 1} words")
+        if not 1 <= self.shingle_length <= self.min_words or self.min_similarity <= 0 or self.max_index_rows < 1:
+            raise ValueError(f"{self} needs a similarity, room for an index, and passages of at least a shingle")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -95,13 +87,10 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSear
 @leaves_only_result
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     passages = _passages(benchmark, search)
-    windows = _windows_at(docs, _candidates(docs, passages, search))
-
-    held = windows.withColumn("shingle", F.explode(F.array_distinct(shingles("window", search.shingle_length))))
+    weights = Snapshot(_weighted_shingles(passages, search.shingle_length)).rows
+    nearby = _shingles_in(docs, _candidates(docs, weights, search), search.shingle_length)
     return (
-        lookup(held, _weighted_shingles(passages.rows, search.shingle_length), ["passage", "shingle"])
-        .groupBy(*DOCUMENT_KEY, "item_id", "passage", "first_word")
-        .agg((F.sum("weight") / F.max("total_weight")).alias("similarity"))
+        _similarities(lookup(nearby, weights.drop("rarity"), ["passage", "shingle"]), search.shingle_length)
         .groupBy(*DOCUMENT_KEY, "item_id")
         .agg(
             F.max("similarity").alias("similarity"),
@@ -113,8 +102,8 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     )
 
 
-def _passages(benchmark: DataFrame, search: LeakSearch) -> Snapshot:
-    """Each ``passage`` with its ``item_id``, its ``words`` and the ``size`` of its windows."""
+def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each ``passage`` with its ``item_id`` and its ``words``."""
     items = benchmark.select("item_id", _words("text").alias("words"))
     own_lines = (
         benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("line"))
@@ -122,79 +111,104 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> Snapshot:
         .agg(F.min("item_id").alias("item_id"), F.max("item_id").alias("last_item_id"))
         .where("item_id <=> last_item_id")
     )
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _STRIDE <= F.size("words")))
     passages = (
         items.union(own_lines.select(*items.columns))
         .where(F.size("words") >= search.min_words)
         .distinct()
-        .withColumns({"passage": F.xxhash64("item_id", "words"), "size": size})
+        .withColumn("passage", F.xxhash64("item_id", "words"))
     )
-    return Snapshot(passages, sizes=F.sort_array(F.collect_set("size")))
+    return Snapshot(passages).rows
 
 
 @leaves_only_result
-def _candidates(docs: DataFrame, passages: Snapshot, search: LeakSearch) -> DataFrame:
-    """For each document that has any, the ``places`` where a ``passage`` of ``n_words`` may have its ``first_word``."""
-    sizes = list(passages.measures["sizes"]) or WINDOW_SIZES[:1]
-    indexed = with_position(_passage_windows(passages.rows, sizes), ascending("passage", "offset"), "position")
-    probes = _document_windows(docs, sizes)
+def _candidates(docs: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """For each document that has any, the ``stretches`` from ``start`` up to ``stop`` that may hold a ``passage``.
+
+    Hits that lie close together share a stretch, so a word is in at most three stretches of the same passage.
+    """
+    indexed = with_position(_index(weights, search.min_similarity), ascending("passage", "hash"), "entry")
+    probes = _document_shingles(docs, search.shingle_length)
 
-    windows_per_pass = max(search.max_index_rows // N_BLOCKS, 1)
     passes = []
-    for skipped in range(0, indexed.count() or 1, windows_per_pass):
-        index = indexed.where(F.col("position").between(skipped + 1, skipped + windows_per_pass)).drop("position")
-        near = join_within_radius(probes, index, search.radius)
-        place = "struct(passage, n_words, greatest(chunk + start - offset, 0) AS first_word) AS place"
-        passes.append(Snapshot(near.selectExpr(*DOCUMENT_KEY, place)))
-    return read_together(passes).groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("places"))
+    for skipped in range(0, indexed.count() or 1, search.max_index_rows):
+        index = indexed.where(F.col("entry").between(skipped + 1, skipped + search.max_index_rows)).drop("entry")
+        stretches = (
+            probes.join(F.broadcast(index), "hash")
+            .groupBy(*DOCUMENT_KEY, "passage", F.expr("position DIV n_words"))
+            .agg(F.min(_first_window(search.shingle_length)).alias("start"), F.expr("max(position + n_words) AS stop"))
+        )
+        passes.append(Snapshot(stretches.selectExpr(*DOCUMENT_KEY, "struct(passage, start, stop) AS stretch")))
+    return read_together(passes).groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("stretch")).alias("stretches"))
 
 
-def _windows_at(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``window`` of words at each place, once however many fingerprints or repeated rows point to it."""
+def _index(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``hash`` of each passage's rarest shingles. A window with none of them stays below ``min_similarity``."""
+    commonest_first = Window.partitionBy("passage").orderBy("rarity", "hash")
     return (
-        texts_with_findings(docs, candidates)
-        .withColumn("words", _words("text"))
-        .select(*DOCUMENT_KEY, "words", F.inline("places"))
-        .selectExpr(*DOCUMENT_KEY, "passage", "first_word", "slice(words, first_word + 1, n_words) AS window")
-        .distinct()
+        weights.withColumn("hash", F.xxhash64(F.split("shingle", " ")))
+        .withColumn("reached", F.sum("weight").over(commonest_first) / F.col("total_weight"))
+        .where(F.round("reached", 12) >= min_similarity)
+        .select("hash", "passage", "n_words")
     )
 
 
-def _passage_windows(passages: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    starts = _hashed(passages).selectExpr("*", "explode(sequence(0, size(words) - 1 - size)) AS start")
+def _document_shingles(docs: DataFrame, length: int) -> DataFrame:
+    """The ``hash`` of the shingle at each ``position``. Texts go in chunks, so no row grows with its text's length.
+
+    ``chunk`` words lie before a chunk, and its last shingles reach beyond it.
+    """
     return (
-        _fingerprinted(starts, sizes)
-        .where(F.lit(list(sizes))[F.col("table")] == F.col("size"))
-        .selectExpr("passage", "start AS offset", "size(words) AS n_words", "table", "fingerprint AS indexed")
+        keyed_texts(docs)
+        .select(*DOCUMENT_KEY, _words("text").alias("words"))
+        .selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_CHUNK})) AS chunk")
+        .withColumn("words", F.slice("words", F.col("chunk") + 1, _WORDS_PER_CHUNK + length - 1))
+        .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {length}, 0))) AS offset")
+        .withColumn("hash", F.xxhash64(F.slice("words", F.col("offset") + 1, length)))
+        .selectExpr(*DOCUMENT_KEY, "chunk + offset AS position", "hash")
     )
 
 
-def _document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per window. Texts go in chunks, so no row grows with the length of its text.
+def _shingles_in(docs: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
+    """Each ``shingle`` of the stretches, with its ``position`` in the text and the ``passage`` to compare it with."""
+    return (
+        texts_with_findings(docs, candidates)
+        .withColumn("words", _words("text"))
+        .select(*DOCUMENT_KEY, "words", F.inline("stretches"))
+        .selectExpr(*DOCUMENT_KEY, "passage", "start", "slice(words, start + 1, stop - start) AS words")
+        .distinct()
+        .select(*DOCUMENT_KEY, "passage", "start", F.posexplode(shingles("words", length)).alias("offset", "shingle"))
+        .selectExpr(*DOCUMENT_KEY, "passage", "start + offset AS position", "shingle")
+    )
+
+
+def _similarities(shared: DataFrame, length: int) -> DataFrame:
+    """A window's ``similarity`` at each ``first_word`` where it may change, from the shingles ``shared`` with a text.
 
-    ``chunk`` words lie before a chunk, a window's ``start`` counts from there, and its last windows reach beyond it.
+    As the window slides on, a shingle adds its weight on entering and takes it away on leaving. One that is repeated
+    enters only once its previous occurrence has left, so it never counts twice.
     """
-    starts = (
-        keyed_texts(docs)
-        .select(*DOCUMENT_KEY, _words("text").alias("words"))
-        .selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_CHUNK})) AS chunk")
-        .withColumn("words", F.slice("words", F.col("chunk") + 1, _WORDS_PER_CHUNK + max(sizes)))
-        .transform(_hashed)
-        .selectExpr("*", f"explode(sequence(0, least({_WORDS_PER_CHUNK - 1}, size(words)), {_STRIDE})) AS start")
+    pair = [*DOCUMENT_KEY, "item_id", "passage", "total_weight"]
+    previous = F.lag("position").over(Window.partitionBy(*pair, "shingle").orderBy("position"))
+    held = F.sum("change").over(Window.partitionBy(*pair).orderBy("first_word"))
+    return (
+        shared.repartition(*pair)
+        .withColumn("enters", F.greatest(_first_window(length), previous + 1))
+        .selectExpr(*pair, "stack(2, enters, weight, position + 1, -weight) AS (first_word, change)")
+        .withColumn("similarity", held / F.col("total_weight"))
     )
-    return _fingerprinted(starts, sizes).select(*DOCUMENT_KEY, "chunk", "start", "table", "fingerprint")
 
 
 def _weighted_shingles(passages: DataFrame, length: int) -> DataFrame:
-    """The ``weight`` of each distinct ``shingle`` of each passage, beside the passage's ``total_weight``."""
-    counts = passages.select("passage", "item_id", F.explode(shingles("words", length)).alias("shingle"))
-    counts = counts.groupBy("passage", "item_id", "shingle").count()
+    """The ``rarity`` and ``weight`` of each distinct ``shingle`` of each passage, beside its ``total_weight``."""
+    shingle = F.explode(shingles("words", length)).alias("shingle")
+    counts = passages.select("passage", "item_id", F.size("words").alias("n_words"), "words").select("*", shingle)
+    counts = counts.groupBy("passage", "item_id", "n_words", "shingle").count()
     n_items = passages.select("item_id").distinct().count()
     n_holders = F.count_distinct(F.struct("item_id"))
     rarities = counts.groupBy("shingle").agg(F.ceil(F.log1p(n_items / n_holders) / _WEIGHT_UNIT).alias("rarity"))
     return (
         lookup(counts, rarities, "shingle")
-        .selectExpr("passage", "item_id", "shingle", "count * rarity AS weight")
+        .selectExpr("passage", "item_id", "n_words", "shingle", "rarity", "count * rarity AS weight")
         .withColumn("total_weight", F.sum("weight").over(Window.partitionBy("passage")))
     )
 
@@ -203,12 +217,6 @@ def _words(text: str) -> Column:
     return all_matches(F.lower(text), WORD)
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Hashes of single words would let a few frequent ones outvote the rest, and unrelated windows look alike."""
-    return rows.withColumn("hashes", F.expr("transform(words, (word, index) -> xxhash64(word, get(words, index + 1)))"))
-
-
-def _fingerprinted(starts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row for each size of window at each ``start``. Each size has a ``table`` of its own in the index."""
-    fingerprints = with_fingerprints(starts, sizes)
-    return fingerprints.select(*starts.columns, F.posexplode_outer("fingerprints").alias("table", "fingerprint"))
+def _first_window(length: int) -> Column:
+    """Where the first window of ``n_words`` starts that holds the whole shingle at ``position``."""
+    return F.expr(f"greatest(position + {length} - n_words, 0)")

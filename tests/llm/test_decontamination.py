@@ -1,11 +1,12 @@
 """Window fingerprints and the multi-index against plain arithmetic, and the search against planted items."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
 
-from keyloom.llm.decontamination import WINDOW_SIZES, LeakSearch, flag_contaminated, without_contaminated
+from keyloom.llm.decontamination import LeakSearch, flag_contaminated, without_contaminated
 from keyloom.llm.jobs import benchmark_leaks
 from keyloom.llm.multi_index import block_flips, join_within_radius
 from keyloom.llm.window_hashes import with_fingerprints
@@ -13,6 +14,7 @@ from tests.comparing import as_dict, bag, connect, values
 from tests.llm.texts import odd_rows, prose, words
 
 BENCHMARK = "item_id bigint, text string"
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 35, 45, 55)
 
 
 def test_fingerprints_are_the_majority_bits(frame):
@@ -78,6 +80,41 @@ def test_copies_are_found_at_any_place_and_fragments_are_not(documents, frame):
     assert bag(flagged.where("NOT contaminated")) == Counter((doc_id, False, 0, ()) for doc_id, _ in clean)
 
 
+@pytest.mark.parametrize("min_similarity", [0.8, 0.5])
+def test_edited_copies_are_the_leaks_that_comparing_every_window_finds(documents, frame, min_similarity):
+    # Made up for the test: items, some overlapping or repetitive, and copies with words replaced, added or left out.
+    pick = random.Random(6)
+    items = [words(seed, pick.randint(15, 70)) for seed in range(20)]
+    items += [items[0][:12] + words(20, 30), words(21, 6) * 5]
+    texts = []
+    for number in range(440):
+        copy = list(items[number % len(items)])
+        for _ in range(pick.randint(1, 2)):
+            place = pick.randrange(len(copy))
+            copy[place : place + pick.randint(0, 4)] = words(pick.randrange(100, 999), pick.randint(0, 4))
+        texts.append((words(1000 + number, pick.randint(0, 9)) + copy) * pick.randint(1, 2))
+
+    def runs(own: list[str]) -> Counter:
+        return Counter(zip(*(own[skipped:] for skipped in range(5))))
+
+    holders, expected = Counter(run for item in items for run in runs(item)), {}
+    for item_id, item in enumerate(items):
+        weights = {run: count * math.log1p(len(items) / holders[run]) for run, count in runs(item).items()}
+        for doc_id, text in enumerate(texts):
+            if weights.keys() & runs(text):
+                held = (runs(text[start : start + len(item)]).keys() & weights for start in range(len(text)))
+                shares = [round(sum(map(weights.get, own)) / sum(weights.values()), 9) for own in held]
+                if max(shares) >= min_similarity:
+                    expected[doc_id, item_id, shares.index(max(shares))] = max(shares)
+
+    benchmark = frame(BENCHMARK, enumerate(map(" ".join, items)))
+    search = LeakSearch(min_similarity=min_similarity)
+    flagged = flag_contaminated(documents(enumerate(map(" ".join, texts))), benchmark, search)
+    leaks = flagged.selectExpr("doc_id", "inline(leaks)").collect()
+    assert len(leaks) == len(expected) > 100
+    assert {(leak.doc_id, leak.item_id, leak.first_word): leak.similarity for leak in leaks} == pytest.approx(expected)
+
+
 def test_a_very_long_item_is_compared_once_for_each_place(documents, frame):
     item = words(3, 20_000)
     copy, most, half = (
@@ -104,7 +141,7 @@ def test_an_index_in_parts_finds_own_lines_but_not_shared_instructions(documents
     benchmark = frame(BENCHMARK, [(item, f"{instruction}\n{prose(item, 10)}") for item in range(2)])
     kept = [(1, instruction), (1, instruction), (None, prose(5)), (2, None)]
     docs = documents([*kept, (1, prose(0, 10)), (None, prose(1, 10))])
-    search = LeakSearch(radius=3, max_index_rows=40)
+    search = LeakSearch(max_index_rows=3)
     assert bag(without_contaminated(docs, benchmark, search)) == bag(documents(kept))
 
 
