@@ -37,8 +37,9 @@ class Rule(NamedTuple):
 class Propagation:
     """How scores spread, and when they block a host.
 
-    Each pass hands on ``damping`` of what arrived in the pass before, until less than ``tolerance`` of what the
-    seeds started with is still moving. Scores are in units of one seed, so they don't shrink as the graph grows.
+    Each pass hands on ``damping`` of what arrived in the pass before, until all further passes together could add
+    less than ``tolerance`` times ``min_distrust``. Scores are in units of one seed, so they don't shrink as the graph
+    grows, and that bound on their error holds for any number of seeds.
     A host is blocked if it has ``min_distrust`` and that is ``min_distrust_share`` of its trust and distrust.
     """
 
@@ -48,9 +49,13 @@ class Propagation:
     min_distrust_share: float = 0.5
 
     def __post_init__(self):
-        if not 0 <= self.damping < 1 or self.tolerance <= 0:
+        if not 0 <= self.damping < 1 or self.tolerance <= 0 or self.min_distrust <= 0:
             raise ValueError(f"{self} would never settle")
 
+    def has_settled(self, moving: float) -> bool:
+        """Whether the passes can end after one in which so much arrived at all hosts together."""
+        return moving * self.damping / (1 - self.damping) < self.tolerance * self.min_distrust
+
 
 def judge_urls(
     pages: DataFrame,
@@ -131,7 +136,7 @@ def rank_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pr
     seeds = seeds.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK))
     start = seeds.groupBy("host").agg(F.max("verdict").alias("verdict"), F.lit(1 - propagation.damping).alias("score"))
     passes = [Snapshot(start, moving=F.sum("score"))]
-    while passes[-1].count and passes[-1].measures["moving"] >= propagation.tolerance * passes[0].measures["moving"]:
+    while passes[-1].count and not propagation.has_settled(passes[-1].measures["moving"]):
         handed_on = (
             lookup(steps, passes[-1].rows, ["host", "verdict"])
             .groupBy(F.col("receiver").alias("host"), "verdict")

@@ -46,6 +46,24 @@ def test_distrust_runs_against_the_links_and_trust_outweighs_it(frame):
     assert {host for (host,) in bag(judged.where("verdict = 'block'").select("host"))} == {"bad", "farm", "feeder"}
 
 
+def test_unrelated_seeds_change_no_score_or_verdict(frame):
+    links = frame("src string, dst string", [("outer", "feeder"), ("feeder", "farm"), ("farm", "bad")])
+    unrelated = [(f"idle-{number}", verdict) for number, verdict in enumerate(["allow", "block"] * 2500)]
+    alone, crowded = (
+        as_dict(rank_hosts(links, frame("host string, verdict string", [("bad", "block"), *others])))
+        for others in ([], unrelated)
+    )
+    assert alone["outer"] == (0, pytest.approx(0.15 * 0.85**3), "block")
+    assert {host: crowded.get(host) for host in alone} == alone
+
+
+def test_scores_on_a_cycle_settle_well_within_the_threshold(frame):
+    links = frame("src string, dst string", [("farm", "bad"), ("bad", "farm")])
+    seeds = frame("host string, verdict string", [("bad", "block")])
+    (farm,) = rank_hosts(links, seeds, Propagation(damping=0.2)).where("host = 'farm'").collect()
+    assert farm.distrust == pytest.approx(0.2 / 1.2, abs=1e-6)
+
+
 def test_scores_are_personalised_pageranks(frame):
     pick, size, damping = random.Random(4), 12, 0.3
     links = sorted({tuple(pick.sample(range(size), 2)) for _ in range(30)})
