@@ -52,7 +52,7 @@ class LeakSearch:
 
     shingle_length: int = 5
     min_similarity: float = 0.8
-    min_words: int = 8
+    min_words: int = 5
     max_index_rows: int = 2_000_000
 
     def __post_init__(self):

@@ -115,6 +115,15 @@ def test_edited_copies_are_the_leaks_that_comparing_every_window_finds(documents
     assert {(leak.doc_id, leak.item_id, leak.first_word): leak.similarity for leak in leaks} == pytest.approx(expected)
 
 
+def test_items_as_short_as_one_shingle_are_found(documents, frame):
+    items = {count: words(count, count) for count in (5, 6, 7)}
+    copies = [(count, " ".join(words(1, 4087 + count) + item)) for count, item in items.items()]
+    fragments = [(-count, " ".join(item[:-1])) for count, item in items.items()]
+    benchmark = frame(BENCHMARK, [(count, " ".join(item)) for count, item in items.items()])
+    leaks = flag_contaminated(documents(copies + fragments), benchmark).selectExpr("doc_id", "inline(leaks)")
+    assert as_dict(leaks) == {count: (count, 1, 4087 + count) for count in items}
+
+
 def test_a_very_long_item_is_compared_once_for_each_place(documents, frame):
     item = words(3, 20_000)
     copy, most, half = (
