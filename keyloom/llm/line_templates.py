@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, precedence, with_findings
+from keyloom.llm.documents import DOCUMENT_KEY, all_matches, keyed_texts, precedence, texts_with_findings, with_findings
 from keyloom.operators.joins import lookup
 from keyloom.plans.lineage import Snapshot, leaves_only_result
 
@@ -27,45 +27,38 @@ _VALUE_TOKEN = rf"(?<!\S)\S*?(?:{_VALUE_MARK})\S*"
 class TemplateTree:
     """How lines are parsed.
 
-    After the ``leading_tokens``, each token is a field; a line with more than ``max_fields`` of them is cut into
-    that many fields of about equal length. At least ``similarity`` of the leading tokens and fields stay constant.
+    After the ``leading_tokens``, each token is a field, however long the line is. At least ``similarity`` of a
+    line's tokens stay constant.
     """
 
     leading_tokens: int = 2
-    max_fields: int = 10
     similarity: float = 0.7
 
     def __post_init__(self):
-        if self.leading_tokens < 0 or self.max_fields < 1 or not 0 < self.similarity <= 1:
-            raise ValueError(f"{self} needs a field and a similarity above 0 and up to 1")
+        if self.leading_tokens < 0 or not 0 < self.similarity <= 1:
+            raise ValueError(f"{self} needs 0 or more leading tokens and a similarity above 0 and up to 1")
 
     def leaf(self, tokens: Column) -> Column:
         """A hash of the path that a line takes through the tree."""
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
 
     def fields(self, tokens: Column) -> Column:
-        """The tokens of each field. A line that ends within the leading tokens has one empty field."""
-        n_tokens = F.greatest(F.size(tokens) - self.leading_tokens, F.lit(0))
-        n_fields = F.greatest(F.least(n_tokens, F.lit(self.max_fields)), F.lit(1))
-
-        def field(index: Column) -> Column:
-            start, stop = (F.floor(edge * n_tokens / n_fields) for edge in (index, index + 1))
-            return F.slice(tokens, start + self.leading_tokens + 1, stop - start)
-
-        return F.transform(F.sequence(F.lit(0), n_fields - 1), field)
+        """The token of each field. A line that ends within the leading tokens has one empty field."""
+        has_fields = F.size(tokens) > self.leading_tokens
+        return F.when(has_fields, F.slice(tokens, self.leading_tokens + 1, F.size(tokens))).otherwise(F.lit([""]))
 
     def min_constant_fields(self, n_fields: Column) -> Column:
         """How many of a line's fields cannot be generalised."""
         n_constant = F.ceil((n_fields + self.leading_tokens) * F.lit(self.similarity).cast("decimal(10,9)"))
         return F.greatest(n_constant - self.leading_tokens, F.lit(1)).cast("int")
 
-    def render(self, tokens: Column, constant_fields: Column) -> Column:
+    def render(self, tokens: Column, variable_fields: Column) -> Column:
         """A line's template as text."""
-        fields = F.transform(
-            self.fields(tokens),
-            lambda field, index: F.when(F.array_contains(constant_fields, index), field).otherwise(F.lit([WILDCARD])),
-        )
-        return F.array_join(F.concat(F.slice(tokens, 1, self.leading_tokens), F.flatten(fields)), " ")
+
+        def shown(token: Column, index: Column) -> Column:
+            return F.when(F.array_contains(variable_fields, index - self.leading_tokens), WILDCARD).otherwise(token)
+
+        return F.array_join(F.transform(tokens, shown), " ")
 
 
 def strip_templates(
@@ -89,7 +82,7 @@ def strip_templates(
         F.col("kept").alias("text"),
         F.when(F.col("doc.text") != "", F.size("lines")).otherwise(0).alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped"),
-        F.coalesce(F.zip_with(tokens, "dropped.constant_fields", tree.render), F.array()).alias("templates"),
+        F.coalesce(F.zip_with(tokens, "dropped.variable_fields", tree.render), F.array()).alias("templates"),
     )
 
 
@@ -119,15 +112,10 @@ def _stripped(docs: DataFrame, recurring_lines: DataFrame) -> DataFrame:
 
 @leaves_only_result
 def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """For each document that has any, its lines to be ``dropped``. Only hashes are shuffled."""
+    """For each document that has any, its lines to be ``dropped``. Lines are compared by their hashes."""
     if min_documents < 2:
         raise ValueError("a template has to occur in at least two documents to recur")
-    parsed = Snapshot(_parse(docs, tree))
-    busy_leaves = parsed.rows.groupBy("leaf").count().where(F.col("count") >= min_documents)
-    lines = Snapshot(lookup(parsed.rows, busy_leaves, "leaf", "left_semi")).rows
-    parsed.discard()
-
-    lines = lines.withColumn("wording", F.xxhash64("leaf", "fields"))
+    lines = _lines_in_busy_leaves(docs, min_documents, tree).withColumn("wording", F.xxhash64("leaf", "fields"))
     templates = _generalise(lines, min_documents, tree)
     lines = Snapshot(lookup(lines.drop("leaf", "fields"), templates, "wording")).rows
     spread = lines.groupBy("template").agg(F.count_distinct("text_hash").alias("n_texts"))
@@ -137,28 +125,44 @@ def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree, ke
     return (
         lookup(lines, spread.where(F.col("n_texts") >= min_documents), "template", "left_semi")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("line_no", "constant_fields"))).alias("dropped"))
+        .agg(F.sort_array(F.collect_set(F.struct("line_no", "variable_fields"))).alias("dropped"))
     )
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    tokens = F.col("tokens")
+@leaves_only_result
+def _lines_in_busy_leaves(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
+    """The lines that may recur, with a hash for each of their ``fields``. Those of all lines would outgrow the text."""
+    places = _places_in_busy_leaves(docs, min_documents, tree)
+    fields = F.transform(tree.fields(F.col("tokens")), lambda field: F.xxhash64(field))
     return (
+        texts_with_findings(docs, places)
+        .withColumn("lines", F.split("text", "\n"))
+        .selectExpr(*DOCUMENT_KEY, "inline(transform(places, place -> struct(place, lines[place.line_no] AS line)))")
+        .select(*DOCUMENT_KEY, "place.*", _tokens(F.col("line")).alias("tokens"))
+        .select(*DOCUMENT_KEY, "line_no", "leaf", fields.alias("fields"))
+    )
+
+
+@leaves_only_result
+def _places_in_busy_leaves(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
+    """For each document that has any, the ``places`` of the lines whose leaf holds ``min_documents`` lines."""
+    lines = Snapshot(
         keyed_texts(docs)
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_is_filled(F.col("line")))
         .select(*DOCUMENT_KEY, "line_no", _tokens(F.col("line")).alias("tokens"))
-        .select(
-            *DOCUMENT_KEY,
-            "line_no",
-            tree.leaf(tokens).alias("leaf"),
-            F.transform(tree.fields(tokens), lambda field: F.xxhash64(field)).alias("fields"),
-        )
+        .select(*DOCUMENT_KEY, "line_no", tree.leaf(F.col("tokens")).alias("leaf"))
+    ).rows
+    busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents)
+    return (
+        lookup(lines, busy_leaves, "leaf", "left_semi")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set(F.struct("line_no", "leaf")).alias("places"))
     )
 
 
 def _generalise(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``constant_fields`` of each wording that has enough recurring fields.
+    """The ``template`` and ``variable_fields`` of each wording that has enough recurring fields.
 
     A field's support is the number of texts that have its value at its place in the leaf. The best supported
     fields are constant, and so is every other that has at least half the support of the weakest of those.
@@ -166,20 +170,23 @@ def _generalise(lines: DataFrame, min_documents: int, tree: TemplateTree) -> Dat
     wordings = lines.groupBy("wording", "leaf", "fields").agg(F.count_distinct("text_hash").alias("n_texts"))
     cells = (
         Snapshot(wordings)
-        .rows.withColumn("needed", tree.min_constant_fields(F.size("fields")))
-        .selectExpr("wording", "leaf", "needed", "n_texts", "posexplode(fields) AS (index, field)")
+        .rows.withColumn("n_fields", F.size("fields"))
+        .selectExpr("wording", "leaf", "n_fields", "n_texts", "posexplode(fields) AS (index, field)")
         .withColumn("value", F.xxhash64("leaf", "index", "field"))
     )
     supports = cells.groupBy("value").agg(F.sum("n_texts").alias("support")).where(F.col("support") >= min_documents)
     supported = (
         lookup(cells, supports, "value")
-        .groupBy("wording", "needed")
+        .groupBy("wording", "n_fields")
         .agg(F.sort_array(F.collect_list(F.struct("support", "index", "value")), asc=False).alias("cells"))
+        .withColumn("needed", tree.min_constant_fields(F.col("n_fields")))
         .where("size(cells) >= needed")
-        .selectExpr("wording", "filter(cells, cell -> 2 * cell.support >= cells[needed - 1].support) AS constant")
+        .selectExpr("*", "filter(cells, cell -> 2 * cell.support >= cells[needed - 1].support) AS constant")
     )
     return supported.selectExpr(
-        "wording", "xxhash64(sort_array(constant.value)) AS template", "sort_array(constant.index) AS constant_fields"
+        "wording",
+        "xxhash64(sort_array(constant.value)) AS template",
+        "array_except(sequence(0, n_fields - 1), constant.index) AS variable_fields",
     )
 
 

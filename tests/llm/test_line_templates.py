@@ -28,6 +28,20 @@ def test_variable_fields_are_generalised_and_all_else_stays(documents):
     assert bag(stripped.where("n_dropped = 0").select("doc_id", "text")) == Counter(rows[12:])
 
 
+def test_a_long_line_may_vary_in_as_many_tokens_as_the_similarity_allows(documents):
+    places = {0: range(4, 40, 9), 1: range(2, 38, 3), 2: range(2, 40, 3)}
+    assert [len(own) for own in places.values()] == [4, 12, 13]
+
+    def line(kind: int, value: str) -> str:
+        return " ".join(value if index in places[kind] else word for index, word in enumerate(words(kind, 40)))
+
+    names = {number: "x" * (number + 1) for number in range(10)}
+    rows = [(number, "\n".join(line(kind, name) for kind in places)) for number, name in names.items()]
+    assert as_dict(strip_templates(documents(rows))) == {
+        number: (line(2, name), 3, 2, (line(0, "<*>"), line(1, "<*>"))) for number, name in names.items()
+    }
+
+
 def test_documents_keep_their_columns_unless_nothing_is_left_of_them(documents):
     rows = [(1, "Menu\nfirst"), (None, "Menu\nsecond"), (None, "third"), (3, "Menu\n"), (4, None), (5, " ")]
     expected = documents([(1, "first"), (None, "second"), (None, "third"), (4, None), (5, " ")])
