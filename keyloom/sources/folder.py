@@ -48,14 +48,18 @@ class Folder:
         if not self.exists(name):
             self._system.mkdirs(self._entry(name))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str = "") -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str = "") -> str:
+        """The content of a small file in UTF-8."""
+        return self.read_bytes(name).decode()
+
     def write_text(self, name: str, text: str) -> None:
         """Give a small file this content, whether or not it exists."""
         stream = self._system.create(self._entry(name), True)
