@@ -52,3 +52,26 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int) -> It
             waiting.append(rows)
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def flat_values(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array, or the entries of a list array, one after another, and the bounds between them."""
+    if isinstance(values, (pa.ListArray, pa.LargeListArray)):
+        bounds, flat = values.offsets.to_numpy(), values.values.to_numpy()
+    else:
+        values = values.cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+        flat = np.frombuffer(data or b"", np.uint8)
+    return flat[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binary_array(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The values that lie between consecutive ``bounds``, counted in bytes, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def bounds_of(sizes: np.ndarray) -> np.ndarray:
+    """Where parts of these sizes begin when they are laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes)])

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import KeyloomError
 from keyloom.llm import bpe
+from keyloom.llm.alignment import align_tokens, score_links
 from keyloom.llm.decontamination import flag_contaminated
 from keyloom.llm.inner_products import quantise, top_inner_products
 from keyloom.llm.licenses import scan_licenses
 from keyloom.llm.line_templates import strip_templates
+from keyloom.llm.manifest import build_manifest
+from keyloom.llm.packing import CAPACITY, cut_pieces, place_pieces
 from keyloom.llm.quality import score_quality
 from keyloom.llm.repeats import remove_repeats
 from keyloom.llm.simhash import group_near_duplicates
 from keyloom.llm.tables import read_corpus_table
+from keyloom.llm.tokenisers import Tokeniser
 from keyloom.llm.toxicity import ToxicityModel, labelled_examples, score_toxicity, train_toxicity, with_categories
 from keyloom.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
 
@@ -97,6 +101,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(read_corpus_table(spark, data_dir, "documents"), corpus_toxicity_model(spark, data_dir))
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its leaf in the corpus's Merkle tree, and the proof that leads from there to the root."""
+    return build_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, *, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Align two tokenisations of every document, and say how usual its links are in the whole corpus."""
+    a = Tokeniser.read(spark, a_file or tokenizer_file("byte_bpe_50k.json"), specials_are_text=True)
+    b = Tokeniser.read(spark, b_file or tokenizer_file("piece_bpe_32k.model"), specials_are_text=True)
+    aligned = align_tokens(read_corpus_table(spark, data_dir, "documents"), a, b)
+    digested = aligned.selectExpr("* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return score_links(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, file: str | None = None, end_id: int = 1, capacity: int = CAPACITY
+) -> DataFrame:
+    """Pack all documents into sequences, and give each piece's place and a checksum of its ids."""
+    tokeniser = Tokeniser.read(spark, file or tokenizer_file("word_bpe_49k.json"))
+    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), tokeniser, end_id, capacity)
+    digested = pieces.selectExpr("doc_id", "start", "length", "crc32(packed_ids) AS ids_crc32", "doc_tokens")
+    return place_pieces(digested, capacity)
+
+
 def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The chain that is learnt from the corpus's labelled documents."""
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
@@ -104,7 +136,12 @@ def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def corpus_ranks(spark: SparkSession, rank_file: str | None = None) -> bpe.Ranks:
-    """The ranks in a file, by default :data:`RANK_FILE` in the local folder that ``TOKENIZER_DIR`` names."""
-    if not (rank_file or os.environ.get("TOKENIZER_DIR")):
-        raise KeyloomError(f"name a rank file, or set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
-    return bpe.read_ranks(spark, rank_file or f"file://{Path(os.environ['TOKENIZER_DIR'], RANK_FILE).resolve()}")
+    """The ranks in a file, by default in :data:`RANK_FILE`."""
+    return bpe.read_ranks(spark, rank_file or tokenizer_file(RANK_FILE))
+
+
+def tokenizer_file(name: str) -> str:
+    """The address of a file in the local folder that ``TOKENIZER_DIR`` names."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        raise KeyloomError(f"name a tokenizer's file, or set TOKENIZER_DIR to the folder that holds {name}")
+    return f"file://{Path(os.environ['TOKENIZER_DIR'], name).resolve()}"

@@ -80,8 +80,8 @@ def test_empty_tables_give_no_rows_by_plans_that_scale(spark, empty_corpus, monk
     assert [operator for operator in unwanted if operator in plans] == []
 
 
-def test_the_command_line_lists_the_ten_jobs(monkeypatch, capsys):
+def test_the_command_line_lists_all_jobs(monkeypatch, capsys):
     monkeypatch.setattr("sys.argv", ["keyloom.llm", "list"])
     with pytest.raises(SystemExit, match="0"):
         runpy.run_module("keyloom.llm")
-    assert [line.split("(")[0] for line in capsys.readouterr().out.splitlines()[::2]] == list(JOBS) and len(JOBS) == 10
+    assert [line.split("(")[0] for line in capsys.readouterr().out.splitlines()[::2]] == list(JOBS) and len(JOBS) == 13

@@ -2,7 +2,10 @@
 
 import random
 
-CLASHING_NAMES = ("doc", "text_hash", "words", "lines", "bytes", "score", "fingerprint", "dropped", "leaks", "_key_0")
+CLASHING_NAMES = (
+    *("doc", "text_hash", "words", "lines", "bytes", "score", "fingerprint", "dropped", "leaks", "_key_0"),
+    *("leaf", "digest", "position", "links", "groups", "row", "rank", "ids"),
+)
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvñ" for vowel in "aeiouéü"]
 
