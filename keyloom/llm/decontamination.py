@@ -1,13 +1,17 @@
 """Finding benchmark items in documents, in DataFrame operations only.
 
-1. Each item is indexed under its rarest shingles, so many that the others together weigh too little for a leak.
-   Every leak therefore holds an indexed shingle, however it was edited.
-2. The shingle at every word of every document is looked up in that index by its hash.
-3. Around each hit, every window of the item's length is compared with it exactly, by their weighted shingles.
-
-The index goes to the documents, in parts of bounded size. Only texts with a candidate are cut into words again.
+1. Documents are read in windows as long as the items, and each window gets the SimHash of its pairs of adjacent
+   words. Item lengths are rounded down to a few sizes and windows start at every fourth word; an item is indexed
+   at every offset instead, so a copy of it always holds a window with an indexed fingerprint. It is also indexed in
+   windows of under half that size, one of which an edited copy nearly always leaves close.
+2. A multi-index over the fingerprints' blocks yields every pair of windows within a Hamming radius.
+3. Around each pair, every window of the item's length is compared with it exactly, by their weighted shingles.
+
+Items too short for a window are matched as whole sequences at every word. The index goes to the documents, in parts
+of bounded size. Only texts with a candidate are cut into words again.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +25,8 @@ from keyloom.llm.documents import (
     texts_with_findings,
     without_findings,
 )
+from keyloom.llm.multi_index import N_BLOCKS, join_within_radius
+from keyloom.llm.window_hashes import with_fingerprints
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import ascending, with_position
 from keyloom.plans.lineage import Snapshot, leaves_only_result, read_together
@@ -31,6 +37,10 @@ _UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
 # Naming a to z first changes no match, but spares most letters the far slower test that follows.
 WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}&&\p{{L}}]"
 
+# Counted in word pairs, and odd so that no vote on a bit is tied.
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 35, 45, 55)
+_SMALLEST_PART = 5
+_STRIDE = 4
 _WORDS_PER_CHUNK = 4096
 
 # Weights are whole multiples of this fraction, so their sums don't depend on the order of the rows.
@@ -41,33 +51,38 @@ _WEIGHT_UNIT = 1e-9
 class LeakSearch:
     """What counts as a leak, and how it is looked for.
 
-    A passage is an item, or one of its lines that no other item has. One of fewer than ``min_words`` words would
-    be met by chance and is not looked for. It has leaked where as many words of a document hold ``min_similarity``
-    of the weight of its shingles. A shingle weighs its count in the passage times its inverse frequency among items.
+    A passage is an item of any length, or a line of it that has ``min_line_words`` and that no other item has. It has
+    leaked where as many words of a document hold ``min_similarity`` of the weight of its shingles. A shingle weighs
+    its count in the passage times its inverse frequency among items. Items of up to four words must be there whole.
 
-    Every such leak is found, whatever its case, spacing and punctuation. At most ``max_index_rows`` index entries
-    are broadcast at once, and a larger index takes further passes over the documents. A passage has entries for
-    about ``1 - min_similarity`` of its shingles.
+    Copies that differ only in case, spacing and punctuation are always found. Edited ones are found if one of their
+    windows is within ``radius`` bits. At most ``max_index_rows`` index entries are broadcast at once, and a larger
+    index takes further passes over the documents. A passage has about four entries for each of its words.
     """
 
-    shingle_length: int = 5
+    shingle_length: int = 3
     min_similarity: float = 0.8
-    min_words: int = 5
+    min_line_words: int = 5
+    radius: int = 7
     max_index_rows: int = 2_000_000
 
     def __post_init__(self):
-        if not 1 <= self.shingle_length <= self.min_words or self.min_similarity <= 0 or self.max_index_rows < 1:
-            raise ValueError(f"{self} needs a similarity, room for an index, and passages of at least a shingle")
+        counts = (self.shingle_length, self.min_line_words, self.max_index_rows)
+        if min(counts) < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
+            raise ValueError(f"{self} needs positive counts, a radius, and a similarity above 0 and up to 1")
+        if self.shingle_length > _STRIDE + 1:
+            raise ValueError(f"a shingle must fit into the shortest passage with a window, of {_STRIDE + 1} words")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Each document's ``doc_id``, whether it is ``contaminated``, its best ``similarity`` or 0, and its ``leaks``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. There is one leak for each item found, with its best
-    ``similarity`` and the ``first_word`` of that place, counted from 0; of equally good places the first is given.
+    ``similarity``, the ``first_word`` of that place, counted from 0, and the passage's ``n_words``, by which a leak
+    that is short enough to be chance can be told. Of equally good places the first is given, then the longest.
 
     Each input row gives one row, also if it is repeated or its ``doc_id`` is null, and other columns are ignored.
-    Null and empty texts are clean, and so is everything if the benchmark is empty. Null texts in the benchmark are
+    Null and empty texts are clean, and so is everything if the benchmark is empty. Items without words are
     skipped and repeated items count once. Texts and items of any length are searched whole.
     """
     leaks = _find_leaks(docs, benchmark, search)
@@ -87,87 +102,129 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSear
 @leaves_only_result
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     passages = _passages(benchmark, search)
-    weights = Snapshot(_weighted_shingles(passages, search.shingle_length)).rows
-    nearby = _shingles_in(docs, _candidates(docs, weights, search), search.shingle_length)
-    return (
-        _similarities(lookup(nearby, weights.drop("rarity"), ["passage", "shingle"]), search.shingle_length)
-        .groupBy(*DOCUMENT_KEY, "item_id")
-        .agg(
-            F.max("similarity").alias("similarity"),
-            F.expr("max_by(first_word, struct(similarity, -first_word)) AS first_word"),
-        )
-        .where(F.round("similarity", 12) >= search.min_similarity)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "similarity", "first_word"))).alias("leaks"))
-    )
-
-
-def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each ``passage`` with its ``item_id`` and its ``words``."""
-    items = benchmark.select("item_id", _words("text").alias("words"))
+    fingerprinted = passages.rows.where(F.size("words") > _STRIDE)
+    candidates = _candidates(docs, fingerprinted, passages.measures["sizes"] or WINDOW_SIZES[:1], search)
+    weights = Snapshot(_weighted_shingles(fingerprinted, search.shingle_length)).rows
+    shared = lookup(_shingles_in(docs, candidates, search.shingle_length), weights, ["passage", "shingle"])
+    places = _similarities(shared, search.shingle_length).where(F.round("similarity", 12) >= search.min_similarity)
+    if lengths := passages.measures["short_lengths"]:
+        whole = _whole_sequences(docs, passages.rows.where(F.size("words") <= _STRIDE), lengths, search)
+        places = whole.unionByName(places.select(*whole.columns))
+
+    leak = "max_by(struct(item_id, similarity, first_word, n_words), struct(similarity, -first_word, n_words)) AS leak"
+    best = places.groupBy(*DOCUMENT_KEY, "item_id").agg(F.expr(leak))
+    return best.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+
+
+def _passages(benchmark: DataFrame, search: LeakSearch) -> Snapshot:
+    """Each ``passage`` with its ``item_id``, its ``words`` and the ``sizes`` of its windows."""
+    items = benchmark.select("item_id", _words("text").alias("words")).where("size(words) > 0")
     own_lines = (
         benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("line"))
         .groupBy(_words("line").alias("words"))
         .agg(F.min("item_id").alias("item_id"), F.max("item_id").alias("last_item_id"))
-        .where("item_id <=> last_item_id")
+        .where(F.expr("item_id <=> last_item_id") & (F.size("words") >= search.min_line_words))
     )
-    passages = (
-        items.union(own_lines.select(*items.columns))
-        .where(F.size("words") >= search.min_words)
-        .distinct()
-        .withColumn("passage", F.xxhash64("item_id", "words"))
+    whole = _size_up_to(F.size("words") - _STRIDE)
+    part = F.least(whole, _size_up_to(F.greatest(whole / 2 - 1, F.lit(_SMALLEST_PART))))
+    sizes = F.when(whole.isNotNull(), F.array_distinct(F.array(whole, part)))
+    passages = items.union(own_lines.select(*items.columns)).distinct()
+    return Snapshot(
+        passages.withColumns({"passage": F.xxhash64("item_id", "words"), "sizes": sizes}),
+        sizes=F.sort_array(F.array_distinct(F.flatten(F.collect_set("sizes")))),
+        short_lengths=F.sort_array(F.collect_set(F.when(F.isnull("sizes"), F.size("words")))),
     )
-    return Snapshot(passages).rows
+
+
+def _size_up_to(limit: Column) -> Column:
+    return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= limit))
 
 
 @leaves_only_result
-def _candidates(docs: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+def _candidates(docs: DataFrame, passages: DataFrame, sizes: Sequence[int], search: LeakSearch) -> DataFrame:
     """For each document that has any, the ``stretches`` from ``start`` up to ``stop`` that may hold a ``passage``.
 
-    Hits that lie close together share a stretch, so a word is in at most three stretches of the same passage.
+    A pair of windows says where the passage would begin, and its stretch reaches a passage's length further both
+    ways. Pairs that lie close together share a stretch, so a word is in at most four of the same passage.
     """
-    indexed = with_position(_index(weights, search.min_similarity), ascending("passage", "hash"), "entry")
-    probes = _document_shingles(docs, search.shingle_length)
-
-    passes = []
-    for skipped in range(0, indexed.count() or 1, search.max_index_rows):
-        index = indexed.where(F.col("entry").between(skipped + 1, skipped + search.max_index_rows)).drop("entry")
-        stretches = (
-            probes.join(F.broadcast(index), "hash")
-            .groupBy(*DOCUMENT_KEY, "passage", F.expr("position DIV n_words"))
-            .agg(F.min(_first_window(search.shingle_length)).alias("start"), F.expr("max(position + n_words) AS stop"))
+    probes = _document_windows(docs, sizes)
+
+    def stretches(index: DataFrame) -> DataFrame:
+        return (
+            join_within_radius(probes, index, search.radius)
+            .withColumn("place", F.expr("greatest(chunk + start - offset, 0)"))
+            .groupBy(*DOCUMENT_KEY, "passage", F.expr("place DIV n_words"))
+            .agg(F.expr("min(greatest(place - n_words, 0)) AS start"), F.expr("max(place + 2 * n_words) AS stop"))
+            .selectExpr(*DOCUMENT_KEY, "struct(passage, start, stop) AS stretch")
         )
-        passes.append(Snapshot(stretches.selectExpr(*DOCUMENT_KEY, "struct(passage, start, stop) AS stretch")))
-    return read_together(passes).groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("stretch")).alias("stretches"))
 
+    windows = _passage_windows(passages, sizes)
+    found = _in_parts(windows, max(search.max_index_rows // N_BLOCKS, 1), stretches)
+    return found.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("stretch")).alias("stretches"))
+
+
+def _whole_sequences(docs: DataFrame, passages: DataFrame, lengths: Sequence[int], search: LeakSearch) -> DataFrame:
+    """The ``first_word`` at which a document has all the words of a passage, of one of these ``lengths``, in a row."""
+    probes = (
+        _chunks(docs, max(lengths))
+        .selectExpr("*", f"explode(sequence(0, least({_WORDS_PER_CHUNK - 1}, size(words)))) AS start")
+        .withColumn("n_words", F.explode(F.lit(list(lengths))))
+        .withColumn("words", F.expr("slice(words, start + 1, n_words)"))
+    )
 
-def _index(weights: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``hash`` of each passage's rarest shingles. A window with none of them stays below ``min_similarity``."""
-    commonest_first = Window.partitionBy("passage").orderBy("rarity", "hash")
+    def first_places(index: DataFrame) -> DataFrame:
+        places = probes.join(F.broadcast(index), ["n_words", "words"]).groupBy(*DOCUMENT_KEY, "item_id", "n_words")
+        return places.agg(F.expr("min(chunk + start) AS first_word"), F.lit(1.0).alias("similarity"))
+
+    index = passages.selectExpr("item_id", "size(words) AS n_words", "words")
+    return _in_parts(index, search.max_index_rows, first_places)
+
+
+def _in_parts(index: DataFrame, n_rows: int, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All that a search of the documents finds when it is given the index ``n_rows`` at a time."""
+    numbered = with_position(index, ascending(*index.columns), "entry")
+    parts = (F.col("entry").between(skip + 1, skip + n_rows) for skip in range(0, numbered.count() or 1, n_rows))
+    return read_together([Snapshot(search(numbered.where(part).drop("entry"))) for part in parts])
+
+
+def _passage_windows(passages: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    starts = _hashed(passages).selectExpr("*", "explode(sequence(0, size(words) - 1 - array_min(sizes))) AS start")
+    size = F.lit(list(sizes))[F.col("table")]
     return (
-        weights.withColumn("hash", F.xxhash64(F.split("shingle", " ")))
-        .withColumn("reached", F.sum("weight").over(commonest_first) / F.col("total_weight"))
-        .where(F.round("reached", 12) >= min_similarity)
-        .select("hash", "passage", "n_words")
+        _fingerprinted(starts, sizes)
+        .where(F.array_contains("sizes", size) & (F.col("start") + size < F.size("words")))
+        .selectExpr("passage", "start AS offset", "size(words) AS n_words", "table", "fingerprint AS indexed")
     )
 
 
-def _document_shingles(docs: DataFrame, length: int) -> DataFrame:
-    """The ``hash`` of the shingle at each ``position``. Texts go in chunks, so no row grows with its text's length.
+def _document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """One row per window, whose ``start`` counts from the beginning of its ``chunk``."""
+    start = f"explode(sequence(0, least({_WORDS_PER_CHUNK - 1}, size(words)), {_STRIDE})) AS start"
+    starts = _hashed(_chunks(docs, max(sizes))).selectExpr("*", start)
+    return _fingerprinted(starts, sizes).select(*DOCUMENT_KEY, "chunk", "start", "table", "fingerprint")
 
-    ``chunk`` words lie before a chunk, and its last shingles reach beyond it.
-    """
+
+def _chunks(docs: DataFrame, overlap: int) -> DataFrame:
+    """The ``words`` of each text in overlapping parts that begin ``chunk`` words in, so no row grows with its text."""
     return (
         keyed_texts(docs)
         .select(*DOCUMENT_KEY, _words("text").alias("words"))
         .selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_CHUNK})) AS chunk")
-        .withColumn("words", F.slice("words", F.col("chunk") + 1, _WORDS_PER_CHUNK + length - 1))
-        .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {length}, 0))) AS offset")
-        .withColumn("hash", F.xxhash64(F.slice("words", F.col("offset") + 1, length)))
-        .selectExpr(*DOCUMENT_KEY, "chunk + offset AS position", "hash")
+        .withColumn("words", F.slice("words", F.col("chunk") + 1, _WORDS_PER_CHUNK + overlap))
     )
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Hashes of single words would let a few frequent ones outvote the rest, and unrelated windows look alike."""
+    return rows.withColumn("hashes", F.expr("transform(words, (word, index) -> xxhash64(word, get(words, index + 1)))"))
+
+
+def _fingerprinted(starts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """One row for each size of window at each ``start``. Each size has a ``table`` of its own in the index."""
+    fingerprints = with_fingerprints(starts, sizes)
+    return fingerprints.select(*starts.columns, F.posexplode_outer("fingerprints").alias("table", "fingerprint"))
+
+
 def _shingles_in(docs: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """Each ``shingle`` of the stretches, with its ``position`` in the text and the ``passage`` to compare it with."""
     return (
@@ -187,7 +244,7 @@ def _similarities(shared: DataFrame, length: int) -> DataFrame:
     As the window slides on, a shingle adds its weight on entering and takes it away on leaving. One that is repeated
     enters only once its previous occurrence has left, so it never counts twice.
     """
-    pair = [*DOCUMENT_KEY, "item_id", "passage", "total_weight"]
+    pair = [*DOCUMENT_KEY, "item_id", "passage", "n_words", "total_weight"]
     previous = F.lag("position").over(Window.partitionBy(*pair, "shingle").orderBy("position"))
     held = F.sum("change").over(Window.partitionBy(*pair).orderBy("first_word"))
     return (
@@ -199,7 +256,7 @@ def _similarities(shared: DataFrame, length: int) -> DataFrame:
 
 
 def _weighted_shingles(passages: DataFrame, length: int) -> DataFrame:
-    """The ``rarity`` and ``weight`` of each distinct ``shingle`` of each passage, beside its ``total_weight``."""
+    """The ``weight`` of each distinct ``shingle`` of each passage, beside the passage's ``total_weight``."""
     shingle = F.explode(shingles("words", length)).alias("shingle")
     counts = passages.select("passage", "item_id", F.size("words").alias("n_words"), "words").select("*", shingle)
     counts = counts.groupBy("passage", "item_id", "n_words", "shingle").count()
@@ -208,7 +265,7 @@ def _weighted_shingles(passages: DataFrame, length: int) -> DataFrame:
     rarities = counts.groupBy("shingle").agg(F.ceil(F.log1p(n_items / n_holders) / _WEIGHT_UNIT).alias("rarity"))
     return (
         lookup(counts, rarities, "shingle")
-        .selectExpr("passage", "item_id", "n_words", "shingle", "rarity", "count * rarity AS weight")
+        .selectExpr("passage", "item_id", "n_words", "shingle", "count * rarity AS weight")
         .withColumn("total_weight", F.sum("weight").over(Window.partitionBy("passage")))
     )
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from keyloom.llm.decontamination import LeakSearch, flag_contaminated, without_contaminated
+from keyloom.llm.decontamination import WINDOW_SIZES, LeakSearch, flag_contaminated, without_contaminated
 from keyloom.llm.jobs import benchmark_leaks
 from keyloom.llm.multi_index import block_flips, join_within_radius
 from keyloom.llm.window_hashes import with_fingerprints
@@ -14,7 +14,6 @@ from tests.comparing import as_dict, bag, connect, values
 from tests.llm.texts import odd_rows, prose, words
 
 BENCHMARK = "item_id bigint, text string"
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 27, 35, 45, 55)
 
 
 def test_fingerprints_are_the_majority_bits(frame):
@@ -71,17 +70,20 @@ def test_copies_are_found_at_any_place_and_fragments_are_not(documents, frame):
         for doc_id, (item, skip) in places.items()
     ]
     edited = (100, " ".join([*items[5][:100], "changed", *items[5][101:]]))
-    clean = [(101, " ".join(items[4][:30])), (102, " ".join(reversed(items[3]))), (103, "too short"), *odd_rows()]
+    clean = [(101, " ".join(items[4][:30])), (102, " ".join(reversed(items[3]))), (103, "short too"), *odd_rows()]
     benchmark = [*((item, " ".join(own)) for item, own in items.items()), (7, "too short"), (8, None), (None, "")]
     flagged = flag_contaminated(documents([*rows, edited, *clean]), frame(BENCHMARK, benchmark * 2)).cache()
 
     leaks = flagged.selectExpr("doc_id", "inline(leaks)").selectExpr("* EXCEPT (similarity)", "round(similarity, 9)")
-    assert as_dict(leaks) == {100: (5, 0, round(191 / 196, 9))} | {key: (*place, 1) for key, place in places.items()}
+    copies = {doc_id: (item, skip, len(items[item]), 1) for doc_id, (item, skip) in places.items()}
+    assert as_dict(leaks) == {100: (5, 0, 200, round(195 / 198, 9))} | copies
     assert bag(flagged.where("NOT contaminated")) == Counter((doc_id, False, 0, ()) for doc_id, _ in clean)
 
 
-@pytest.mark.parametrize("min_similarity", [0.8, 0.5])
-def test_edited_copies_are_the_leaks_that_comparing_every_window_finds(documents, frame, min_similarity):
+@pytest.mark.parametrize(
+    "search, min_recall", [(LeakSearch(), 0.98), (LeakSearch(5, 0.8), 1), (LeakSearch(5, 0.5, radius=13), 1)]
+)
+def test_edited_copies_are_the_leaks_that_comparing_every_window_finds(documents, frame, search, min_recall):
     # Made up for the test: items, some overlapping or repetitive, and copies with words replaced, added or left out.
     pick = random.Random(6)
     items = [words(seed, pick.randint(15, 70)) for seed in range(20)]
@@ -95,7 +97,7 @@ def test_edited_copies_are_the_leaks_that_comparing_every_window_finds(documents
         texts.append((words(1000 + number, pick.randint(0, 9)) + copy) * pick.randint(1, 2))
 
     def runs(own: list[str]) -> Counter:
-        return Counter(zip(*(own[skipped:] for skipped in range(5))))
+        return Counter(zip(*(own[skipped:] for skipped in range(search.shingle_length))))
 
     holders, expected = Counter(run for item in items for run in runs(item)), {}
     for item_id, item in enumerate(items):
@@ -104,24 +106,29 @@ def test_edited_copies_are_the_leaks_that_comparing_every_window_finds(documents
             if weights.keys() & runs(text):
                 held = (runs(text[start : start + len(item)]).keys() & weights for start in range(len(text)))
                 shares = [round(sum(map(weights.get, own)) / sum(weights.values()), 9) for own in held]
-                if max(shares) >= min_similarity:
+                if max(shares) >= search.min_similarity:
                     expected[doc_id, item_id, shares.index(max(shares))] = max(shares)
 
     benchmark = frame(BENCHMARK, enumerate(map(" ".join, items)))
-    search = LeakSearch(min_similarity=min_similarity)
     flagged = flag_contaminated(documents(enumerate(map(" ".join, texts))), benchmark, search)
     leaks = flagged.selectExpr("doc_id", "inline(leaks)").collect()
-    assert len(leaks) == len(expected) > 100
-    assert {(leak.doc_id, leak.item_id, leak.first_word): leak.similarity for leak in leaks} == pytest.approx(expected)
+    found = {(leak.doc_id, leak.item_id, leak.first_word): leak.similarity for leak in leaks}
+    assert len(leaks) == len(found) >= min_recall * len(expected) > 100
+    assert found == pytest.approx({place: expected.get(place) for place in found})
 
 
-def test_items_as_short_as_one_shingle_are_found(documents, frame):
-    items = {count: words(count, count) for count in (5, 6, 7)}
-    copies = [(count, " ".join(words(1, 4087 + count) + item)) for count, item in items.items()]
-    fragments = [(-count, " ".join(item[:-1])) for count, item in items.items()]
-    benchmark = frame(BENCHMARK, [(count, " ".join(item)) for count, item in items.items()])
+def test_items_from_one_word_up_are_found_whole_and_across_chunks(documents, frame):
+    items = {count: [f"{word}{count}" for word in words(count, count)] for count in range(1, 8)}
+    copies = [(count, " ".join(words(1, 4095) + item * 2).upper()) for count, item in items.items()]
+    fragments = [(-count, " ".join(item[:-2] + item[-2:-1] * (count < 7))) for count, item in items.items()]
+    benchmark = frame(BENCHMARK, [(count, " ".join(item) + "?") for count, item in items.items()])
     leaks = flag_contaminated(documents(copies + fragments), benchmark).selectExpr("doc_id", "inline(leaks)")
-    assert as_dict(leaks) == {count: (count, 1, 4087 + count) for count in items}
+    assert as_dict(leaks) == {count: (count, 1, 4095, count) for count in items}
+
+
+def test_an_empty_benchmark_leaves_every_document_clean(documents, frame):
+    flagged = flag_contaminated(documents(odd_rows()), frame(BENCHMARK, []))
+    assert bag(flagged) == Counter((doc_id, False, 0, ()) for doc_id, _ in odd_rows())
 
 
 def test_a_very_long_item_is_compared_once_for_each_place(documents, frame):
@@ -150,7 +157,7 @@ def test_an_index_in_parts_finds_own_lines_but_not_shared_instructions(documents
     benchmark = frame(BENCHMARK, [(item, f"{instruction}\n{prose(item, 10)}") for item in range(2)])
     kept = [(1, instruction), (1, instruction), (None, prose(5)), (2, None)]
     docs = documents([*kept, (1, prose(0, 10)), (None, prose(1, 10))])
-    search = LeakSearch(max_index_rows=3)
+    search = LeakSearch(max_index_rows=80)
     assert bag(without_contaminated(docs, benchmark, search)) == bag(documents(kept))
 
 
