@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.documents import ascii_lower
 from keyloom.operators.joins import lookup
-from keyloom.plans.lineage import Snapshot, leaves_only_result, read_together
+from keyloom.plans.lineage import Snapshot, leaves_only_result
 
 ALLOW, BLOCK = "allow", "block"
 
 # Words in a host's name that point to gambling, adult, pharmacy spam or advertising sites.
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+# A score that is known to within this share of itself, and may still lie on either side of a threshold, is on it.
+_TIE = 1e-9
+
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
@@ -37,9 +40,11 @@ class Rule(NamedTuple):
 class Propagation:
     """How scores spread, and when they block a host.
 
-    Each pass hands on ``damping`` of what arrived in the pass before, until all further passes together could add
-    less than ``tolerance`` times ``min_distrust``. Scores are in units of one seed, so they don't shrink as the graph
-    grows, and that bound on their error holds for any number of seeds.
+    Each step hands on ``damping`` of what arrived in the step before, and a pass takes ``steps_per_pass`` steps before
+    it is written down. The passes end once all that is still to arrive can change no verdict, and no host's scores by
+    more than ``tolerance`` of their sum or of ``min_distrust``. Scores are in units of one seed, so they don't shrink
+    as the graph grows, and no verdict depends on seeds that don't reach the host.
+
     A host is blocked if it has ``min_distrust`` and that is ``min_distrust_share`` of its trust and distrust.
     """
 
@@ -47,14 +52,15 @@ class Propagation:
     tolerance: float = 0.001
     min_distrust: float = 0.001
     min_distrust_share: float = 0.5
+    steps_per_pass: int = 6
 
     def __post_init__(self):
-        if not 0 <= self.damping < 1 or self.tolerance <= 0 or self.min_distrust <= 0:
+        if not 0 <= self.damping < 1 or min(self.tolerance, self.min_distrust, self.steps_per_pass) <= 0:
             raise ValueError(f"{self} would never settle")
 
-    def has_settled(self, moving: float) -> bool:
-        """Whether the passes can end after one in which so much arrived at all hosts together."""
-        return moving * self.damping / (1 - self.damping) < self.tolerance * self.min_distrust
+    def blocks(self, trust: Column, distrust: Column) -> Column:
+        """Whether a host with these scores is blocked."""
+        return distrust >= F.greatest(F.lit(self.min_distrust), (trust + distrust) * self.min_distrust_share)
 
 
 def judge_urls(
@@ -124,33 +130,91 @@ def host_links(pages: DataFrame) -> DataFrame:
 def rank_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """The ``trust``, ``distrust`` and ``verdict`` of every ``host`` that a seed reaches over the ``links``.
 
-    A seed keeps its own verdict; one that is given with both is blocked. Both scores travel in the same passes,
-    and each pass is written down, so a lost executor costs part of one pass.
+    A seed keeps its own verdict; one that is given with both is blocked. Both scores travel in the same passes.
+    Each pass replaces the one table of running scores, so a lost executor costs part of a pass and the disk space
+    doesn't grow. A hub's links are spread over tasks, and what it receives is summed in each task first.
     """
     steps = links.selectExpr(
         f"stack(2, '{ALLOW}', src, dst, '{BLOCK}', dst, src) AS (verdict, host, receiver)"
     ).dropna()
     degrees = steps.groupBy("host", "verdict").agg(F.count("*").alias("degree"))
-    steps = Snapshot(lookup(steps, degrees, ["host", "verdict"])).rows
+    steps = Snapshot(lookup(steps, degrees, ["host", "verdict"]))
 
     seeds = seeds.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK))
-    start = seeds.groupBy("host").agg(F.max("verdict").alias("verdict"), F.lit(1 - propagation.damping).alias("score"))
-    passes = [Snapshot(start, moving=F.sum("score"))]
-    while passes[-1].count and not propagation.has_settled(passes[-1].measures["moving"]):
-        handed_on = (
-            lookup(steps, passes[-1].rows, ["host", "verdict"])
-            .groupBy(F.col("receiver").alias("host"), "verdict")
-            .agg(F.sum(propagation.damping * F.col("score") / F.col("degree")).alias("score"))
-        )
-        passes.append(Snapshot(handed_on, moving=F.sum("score")))
+    seeds = Snapshot(seeds.groupBy("host").agg(F.max("verdict").alias("verdict"))).rows
+    hosts = _settled_scores(steps, seeds.withColumn("gain", F.lit(1.0 - propagation.damping)), propagation)
+    by_scores = F.when(propagation.blocks(F.col("trust"), F.col("distrust")), BLOCK).otherwise(ALLOW)
+    verdict = F.coalesce("verdict", by_scores).alias("verdict")
+    return hosts.join(seeds, "host", "left").select("host", "trust", "distrust", verdict)
+
+
+def _settled_scores(steps: Snapshot, start: DataFrame, propagation: Propagation) -> DataFrame:
+    """Keep each host's ``score`` and its ``gain`` in the last pass. The next gain is that one, moved on by a pass."""
+
+    def handed_on(gains: DataFrame) -> DataFrame:
+        share = propagation.damping * F.col("gain") / F.col("degree")
+        return lookup(steps.rows, gains, ["host", "verdict"]).select("receiver", "verdict", share).toDF(*start.columns)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        totals = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[2:])
+        return rows.groupBy("host", "verdict").agg(*totals)
+
+    if not steps.count:
+        return _by_host(start, F.col("gain"), F.lit(0.0))
+    gains = start
+    for _ in range(propagation.steps_per_pass - 1):
+        gains = summed(start.union(handed_on(gains)))
+    state = Snapshot(gains.withColumn("score", F.col("gain")))
+
+    ratio = F.expr("CASE WHEN earlier > 0 THEN gain / earlier WHEN gain > 0 THEN double('inf') END")
+    while True:
+        gains = state.rows.where("gain > 0").select(*start.columns)
+        for _ in range(propagation.steps_per_pass - 1):
+            gains = summed(handed_on(gains))
+        so_far = state.rows.selectExpr("host", "verdict", "gain AS earlier", "score")
+        arriving = handed_on(gains).withColumn("score", F.col("gain"))
+        advanced = summed(so_far.unionByName(arriving, allowMissingColumns=True))
+        earlier, state = state, Snapshot(advanced, moving=F.sum("gain"), slowest=F.max(ratio), fastest=F.min(ratio))
+        earlier.discard()
+        hosts = _extrapolated(state, propagation)
+        if hosts.where(_is_unsettled(propagation)).isEmpty():
+            return hosts
+
+
+def _extrapolated(state: Snapshot, propagation: Propagation) -> DataFrame:
+    """The scores with what is sure to arrive yet, and with the most that may come on top of that.
+
+    If no gain shrank faster or slower than by some factor in the last pass, none will in any later one. That holds
+    each host's remaining gains between two geometric series. Nor can a host get more than all together will.
+    """
+
+    def series(factor: float) -> float:
+        return factor / (1 - factor)
 
+    moving, slowest, fastest = (state.measures[name] or 0.0 for name in ("moving", "slowest", "fastest"))
+    least = F.col("gain") * series(fastest)
+    most = F.lit(moving * series(propagation.damping**propagation.steps_per_pass))
+    if slowest < 1:
+        most = F.least(most, F.col("gain") * series(slowest))
+    return _by_host(state.rows, F.col("score") + least, F.greatest(most - least, F.lit(0.0)), slowest >= 1)
+
+
+def _by_host(scores: DataFrame, score: Column, error: Column, is_spreading: bool = False) -> DataFrame:
     def total(verdict: str) -> Column:
-        return F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0))
+        return F.sum(F.when(F.col("verdict") == verdict, score).otherwise(0.0))
+
+    hosts = scores.groupBy("host").agg(
+        total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"), F.max(error).alias("error")
+    )
+    return hosts.withColumn("is_spreading", F.lit(is_spreading))
+
 
-    scores = read_together(passes).groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
-    threshold = F.greatest(F.lit(propagation.min_distrust), F.expr("trust + distrust") * propagation.min_distrust_share)
-    verdict = F.coalesce("verdict", F.when(F.col("distrust") >= threshold, BLOCK).otherwise(ALLOW))
-    return scores.join(passes[0].rows.drop("score"), "host", "left").withColumn("verdict", verdict)
+def _is_unsettled(propagation: Propagation) -> Column:
+    """While scores are still spreading, the error also has to be small for the hosts that they haven't reached."""
+    trust, distrust, error = map(F.col, ("trust", "distrust", "error"))
+    scale = F.greatest(F.when(~F.col("is_spreading"), trust + distrust), F.lit(propagation.min_distrust))
+    is_open = propagation.blocks(trust + error, distrust) != propagation.blocks(trust, distrust + error)
+    return error > scale * F.when(is_open, _TIE).otherwise(propagation.tolerance)
 
 
 def _host() -> Column:

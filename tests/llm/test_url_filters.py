@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.jobs import URL_RULES, url_verdicts
 from keyloom.llm.url_filters import Propagation, host_links, judge_urls, rank_hosts
+from keyloom.plans.lineage import Snapshot, scratch_folder
 from tests.comparing import as_dict, assert_matches_sql, bag
 
 PAGES = "page_id bigint, url string, html string"
@@ -57,15 +58,30 @@ def test_unrelated_seeds_change_no_score_or_verdict(frame):
     assert {host: crowded.get(host) for host in alone} == alone
 
 
-def test_scores_on_a_cycle_settle_well_within_the_threshold(frame):
-    links = frame("src string, dst string", [("farm", "bad"), ("bad", "farm")])
-    seeds = frame("host string, verdict string", [("bad", "block")])
-    (farm,) = rank_hosts(links, seeds, Propagation(damping=0.2)).where("host = 'farm'").collect()
-    assert farm.distrust == pytest.approx(0.2 / 1.2, abs=1e-6)
+@pytest.fixture
+def tables_on_disk(spark, monkeypatch) -> list[int]:
+    """The number of intermediate tables that exist whenever another is about to be written."""
+    counts, write, at_first = [], Snapshot.__init__, len(scratch_folder(spark).names_in(""))
 
+    def counting(*given, **more) -> None:
+        counts.append(len(scratch_folder(spark).names_in("")) - at_first)
+        write(*given, **more)
 
-def test_scores_are_personalised_pageranks(frame):
-    pick, size, damping = random.Random(4), 12, 0.3
+    monkeypatch.setattr(Snapshot, "__init__", counting)
+    return counts
+
+
+@pytest.mark.parametrize("damping, n_cycles", [(0.2, 1), (0.85, 3000)])
+def test_scores_on_any_number_of_cycles_settle_in_two_passes(frame, tables_on_disk, damping, n_cycles):
+    links = frame("src int, dst int", [(host, host ^ 1) for host in range(2 * n_cycles)])
+    seeds = frame("host int, verdict string", [(2 * cycle, "block") for cycle in range(n_cycles)])
+    (farm,) = rank_hosts(links, seeds, Propagation(damping)).where("host = 1").collect()
+    assert farm.distrust == pytest.approx(damping / (1 + damping), abs=1e-6)
+    assert len(tables_on_disk) == len(["links", "seeds", "pass", "pass", "result"])
+
+
+def test_scores_are_personalised_pageranks_and_old_passes_are_discarded(frame, tables_on_disk):
+    pick, size, damping = random.Random(4), 12, Propagation().damping
     links = sorted({tuple(pick.sample(range(size), 2)) for _ in range(30)})
     adjacency = np.zeros((size, size))
     adjacency[tuple(zip(*links))] = 1
@@ -74,7 +90,8 @@ def test_scores_are_personalised_pageranks(frame):
     for seed, steps in enumerate([adjacency, adjacency.T]):
         moves = steps / np.maximum(steps.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(size) - damping * moves.T, (1 - damping) * np.eye(size)[seed])
-        assert [ranked.get(host, (0, 0))[seed] for host in range(size)] == pytest.approx(exact, abs=1e-3)
+        assert [ranked.get(host, (0, 0))[seed] for host in range(size)] == pytest.approx(exact, abs=5e-4)
+    assert len(tables_on_disk) > 5 and max(tables_on_disk) == 3
 
 
 def test_the_sample_rules_are_those_that_sql_finds(spark, sample_dir):
