@@ -9,10 +9,11 @@ from typing import NamedTuple
 import numpy as np
 
 # Until the labels say otherwise, a category is taken to be rare.
-_PRIOR_LOG_ODDS = -3.0
-_RIDGE = 0.01
-_MAX_STEPS = 1000
-_MIN_GAIN = 1e-3
+PRIOR_LOG_ODDS = -3.0
+RIDGE = 0.01
+
+_MAX_SLOPE = 1e-4
+_FIRST_NEWCOMERS = 16
 
 
 class SparseRows(NamedTuple):
@@ -29,6 +30,12 @@ class SparseRows(NamedTuple):
         added = (np.arange(self.n_rows), np.full(self.n_rows, self.n_columns), values)
         return SparseRows(*map(np.append, self[:3], added), self.n_rows, self.n_columns + 1)
 
+    def dense(self, columns: np.ndarray) -> np.ndarray:
+        """Some columns, given in ascending order, as a full matrix."""
+        matrix, wanted = np.zeros((self.n_rows, len(columns))), np.isin(self.columns, columns)
+        matrix[self.rows[wanted], np.searchsorted(columns, self.columns[wanted])] = self.values[wanted]
+        return matrix
+
 
 class Link(NamedTuple):
     """A linear model. Its last weights are those of the earlier links' probabilities."""
@@ -42,7 +49,7 @@ def fit_chain(features: SparseRows, labels: np.ndarray, n_folds: int, penalty: f
     folds = np.arange(features.n_rows) % n_folds
     links, means = [], []
     for target in labels.T:
-        weights, bias = _fit_link(features, target, np.ones(features.n_rows), penalty)
+        weights, bias = _fit_link(features, target, folds >= 0, penalty)
         links.append(Link(weights, bias - weights[len(weights) - len(means) :] @ means))
         if len(links) == labels.shape[1]:
             break
@@ -67,34 +74,94 @@ def predict_chain(links: list[Link], present: np.ndarray) -> list[float]:
     return probabilities
 
 
+def discover_kinds(features: SparseRows, target: np.ndarray, n_kinds: int, penalty: float) -> np.ndarray:
+    """Divide one label into ``n_kinds`` by clustering the features that speak for it. Returns a column for each kind.
+
+    Features are alike by the cosine of the positive rows that have them. Each centre is the commonest feature that is
+    unlike the centres before it, and the others join their nearest. A positive row is of every kind of which it has a
+    feature. If there are too few features, the last kinds stay empty.
+    """
+    is_positive, kinds = target == 1, np.zeros((features.n_rows, n_kinds), int)
+    evidence = np.flatnonzero(_fit_link(features, target, np.ones(features.n_rows, bool), penalty).weights > 0)
+    if len(evidence):
+        held = features.dense(evidence)[is_positive]
+        n_holders = held.sum(axis=0)
+        likeness, centres = held.T @ held / np.sqrt(np.outer(n_holders, n_holders)), []
+        for _ in range(n_kinds):
+            centres.append((n_holders * (1 - likeness[centres].max(axis=0, initial=0))).argmax())
+        kinds[is_positive] = held @ np.eye(n_kinds)[likeness[centres].argmax(axis=0)] > 0
+    return kinds
+
+
 def _fit_link(features: SparseRows, target: np.ndarray, is_used: np.ndarray, penalty: float) -> Link:
-    """Greedy coordinate descent: each step moves the bias, and then the one weight that promises the most."""
-    rows, columns, values, n_rows, n_columns = features
-    weights, bias, margins = np.zeros(n_columns), _PRIOR_LOG_ODDS, np.zeros(n_rows)
-
-    def slopes() -> tuple[np.ndarray, np.ndarray]:
-        predicted = _logistic(bias + margins)
-        return is_used * (predicted - target), is_used * predicted * (1 - predicted)
-
-    for _ in range(_MAX_STEPS):
-        errors, variances = slopes()
-        bias_move = np.clip(-(errors.sum() + bias - _PRIOR_LOG_ODDS) / (variances.sum() + 1), -1, 1)
-        bias += bias_move
-
-        errors, variances = slopes()
-        gradients = np.bincount(columns, values * errors[rows], n_columns) + _RIDGE * weights
-        curvatures = np.bincount(columns, values * values * variances[rows], n_columns) + _RIDGE
-        unpenalised = weights - gradients / curvatures
-        proposed = np.sign(unpenalised) * np.maximum(np.abs(unpenalised) - penalty / curvatures, 0)
-        moves = np.clip(proposed - weights, -2, 2)
-        gains = penalty * (np.abs(weights) - np.abs(weights + moves)) - moves * (gradients + curvatures * moves / 2)
-        if gains.max(initial=0) > _MIN_GAIN:
-            best = gains.argmax()
-            weights[best] += moves[best]
-            margins[rows[columns == best]] += moves[best] * values[columns == best]
-        elif abs(bias_move) < _MIN_GAIN:
-            break
-    return Link(weights, float(bias))
+    """Minimise the logistic loss of the used rows, plus the penalty, a slight ridge, and the bias's pull to its prior.
+
+    Most weights stay 0, so the fit works on a set of few. The features with the steepest slopes join it, until no
+    feature at all, inside or outside, has a slope left. Rows that are equal within the set are fitted as one.
+    """
+    rows, columns, values, n_rows, n_columns = features = features.with_column(np.ones(features.n_rows))
+    is_bias, weights = np.arange(n_columns) == n_columns - 1, np.zeros(n_columns)
+    lasso, ridge = np.where(is_bias, 0, penalty), np.where(is_bias, 1, RIDGE)
+    while True:
+        errors = is_used * (_logistic(PRIOR_LOG_ODDS + np.bincount(rows, values * weights[columns], n_rows)) - target)
+        gradient = np.bincount(columns, values * errors[rows], n_columns) + ridge * weights
+        steepness = np.abs(_slopes(gradient, weights, lasso))
+        if steepness.max() <= 2 * _MAX_SLOPE:
+            return Link(weights[:-1], float(PRIOR_LOG_ODDS + weights[-1]))
+        steepest = np.argsort(-steepness, kind="stable")[: _FIRST_NEWCOMERS + np.count_nonzero(weights)]
+        working = np.union1d(np.flatnonzero(is_bias | (weights != 0)), steepest[steepness[steepest] > 0])
+        labelled = np.column_stack([features.dense(working), target])[is_used]
+        _, firsts, counts = np.unique(labelled.view(f"V{labelled[0].nbytes}"), return_index=True, return_counts=True)
+        loss = _Loss(labelled[firsts, :-1], labelled[firsts, -1], counts, lasso[working], ridge[working])
+        weights[working] = loss.minimise(weights[working])
+
+
+class _Loss(NamedTuple):
+    """The penalised loss of a dense ``matrix`` whose rows occur ``counts`` times."""
+
+    matrix: np.ndarray
+    target: np.ndarray
+    counts: np.ndarray
+    lasso: np.ndarray
+    ridge: np.ndarray
+
+    def at(self, weights: np.ndarray) -> float:
+        margins = PRIOR_LOG_ODDS + self.matrix @ weights
+        misfit = self.counts @ (np.logaddexp(0, margins) - self.target * margins)
+        return misfit + self.lasso @ np.abs(weights) + self.ridge @ weights**2 / 2
+
+    def minimise(self, weights: np.ndarray) -> np.ndarray:
+        """Newton steps that keep each weight's sign: one that would cross 0 stops there."""
+        while True:
+            predicted = _logistic(PRIOR_LOG_ODDS + self.matrix @ weights)
+            gradient = (self.counts * (predicted - self.target)) @ self.matrix + self.ridge * weights
+            slopes = _slopes(gradient, weights, self.lasso)
+            if np.abs(slopes).max() <= _MAX_SLOPE:
+                return weights
+            hessian = self.matrix.T * (self.counts * predicted * (1 - predicted)) @ self.matrix + np.diag(self.ridge)
+            signs = np.sign(np.where(weights == 0, -slopes, weights))
+            while True:
+                move, is_free = np.zeros_like(weights), signs != 0
+                move[is_free] = -np.linalg.solve(hessian[np.ix_(is_free, is_free)], slopes[is_free])
+                if not (starts_uphill := (weights == 0) & (move * signs < 0)).any():
+                    break
+                signs[starts_uphill] = 0
+            weights = self._moved(weights, move, signs, slopes)
+
+    def _moved(self, weights: np.ndarray, move: np.ndarray, signs: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """Halve the move until it lowers the loss, and try on the way the share at which the first weight reaches 0."""
+        shrinks, before, share = move * signs < 0, self.at(weights), 1.0
+        first_zero = (-weights[shrinks] / move[shrinks]).min(initial=np.inf) * (1 + 1e-9)
+        while True:
+            moved = signs * np.maximum(signs * (weights + share * move), 0)
+            if self.at(moved) <= before * (1 + 1e-12) + min(slopes @ (moved - weights), 0) / 100:
+                return moved
+            share = max(share / 2, first_zero) if share > first_zero else share / 2
+
+
+def _slopes(gradient: np.ndarray, weights: np.ndarray, lasso: np.ndarray) -> np.ndarray:
+    """The slope along each weight, penalty included. At 0 it is that of the way downhill, or 0 if there is none."""
+    return gradient + np.where(weights == 0, -np.clip(gradient, -lasso, lasso), lasso * np.sign(weights))
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

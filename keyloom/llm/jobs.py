@@ -20,7 +20,7 @@ from keyloom.llm.repeats import remove_repeats
 from keyloom.llm.simhash import group_near_duplicates
 from keyloom.llm.tables import read_corpus_table
 from keyloom.llm.tokenisers import Tokeniser
-from keyloom.llm.toxicity import ToxicityModel, labelled_examples, score_toxicity, train_toxicity, with_categories
+from keyloom.llm.toxicity import ToxicityModel, labelled_examples, score_toxicity, train_toxicity
 from keyloom.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
 
 URL_RULES = (
@@ -132,7 +132,7 @@ def packed_pieces(
 def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The chain that is learnt from the corpus's labelled documents."""
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return train_toxicity(with_categories(labelled_examples(read_corpus_table(spark, data_dir, "documents"), labels)))
+    return train_toxicity(labelled_examples(read_corpus_table(spark, data_dir, "documents"), labels))
 
 
 def corpus_ranks(spark: SparkSession, rank_file: str | None = None) -> bpe.Ranks:

@@ -1,12 +1,12 @@
 """Scoring documents for toxicity with a classifier chain.
 
 A text's features are the hashes of its words, their stems and its pairs of adjacent words. Spark draws a bounded
-sample of labelled texts, counts the features in it and keeps the most telling ones. Only that small matrix is
-fetched, to fit the chain of :mod:`keyloom.llm.chains`. Scoring then needs no shuffle.
+sample of labelled texts and counts which features point to toxicity. The sparse matrix of all those is fetched to fit
+the chain of :mod:`keyloom.llm.chains`, whose penalty chooses among them. Scoring then needs no shuffle.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,22 +16,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from keyloom.llm.batches import per_text
-from keyloom.llm.chains import Link, SparseRows, fit_chain, predict_chain
+from keyloom.llm.chains import Link, SparseRows, discover_kinds, fit_chain, predict_chain
 from keyloom.llm.documents import all_matches, shingles, whole_text
-from keyloom.operators.ranking import ascending, descending, top_k
+from keyloom.operators.ranking import ascending, top_k
 from keyloom.plans.lineage import Snapshot, snapshot_scope
 
-TOXIC = "toxic"
 MAX_EXAMPLES = 10_000
 THRESHOLD = 0.5
 
-# English words that show of which kind a toxic text is. They refine labels and are never inputs of a score.
-CATEGORY_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("die", "hurt", "kill", "murder", "shoot", "stab"),
-}
-
 # A feature is of use only if toxic texts have it so many times as often as clean ones.
 _MIN_LIFT = 3
 
@@ -69,39 +61,25 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", *names)
 
 
-def with_categories(examples: DataFrame, words: Mapping[str, Sequence[str]] = CATEGORY_WORDS) -> DataFrame:
-    """Refine a plain ``toxic`` label into the labels of a chain, which ends with ``toxic`` itself.
-
-    A toxic text belongs to each category of which it has a word, and to ``other`` if it has none of them.
-    """
-    own_words = all_matches(F.lower(whole_text()), r"\p{L}+")
-    marked = examples.select("text", TOXIC, F.when(F.col(TOXIC) == 1, own_words).alias("words"))
-    fits = {name: F.arrays_overlap("words", F.lit(list(listed))) for name, listed in words.items()}
-    fits["other"] = ~F.arrays_overlap("words", F.lit([word for listed in words.values() for word in listed]))
-    return marked.select("text", *(F.when(fit, 1).otherwise(0).alias(name) for name, fit in fits.items()), TOXIC)
-
-
 def train_toxicity(
-    examples: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_candidates: int = 500_000,
-    max_features: int = 2000,
-    n_folds: int = 3,
-    penalty: float = 0.5,
+    examples: DataFrame, max_examples: int = MAX_EXAMPLES, n_kinds: int = 3, n_folds: int = 3, penalty: float = 0.5
 ) -> ToxicityModel:
     """Fit a chain to a ``text`` and its labels of 0 and 1, which are all other columns, in their order.
 
-    Of copies and near copies one is used, and of the rest at most ``max_examples``. The ``max_candidates`` features
-    that most toxic examples have are weighed and the best ``max_features`` kept, which bounds all that is fetched.
-    Rows with a null label are skipped. A category without a positive example gets a low probability for every
-    text, and so do all if there are no examples.
+    The last label says whether a text is toxic at all. If it is the only one, the categories before it, ``kind_1`` up
+    to ``n_kinds``, are found by clustering what the toxic examples have in common.
+
+    Of copies and near copies one is used, and of the rest at most ``max_examples``. That is the only bound: every
+    feature that points to toxicity takes part, and each link is fitted until it has converged. Rows with a null label
+    are skipped. A category without a positive example gets a low probability for every text, and so do all if there
+    are no examples.
     """
     if n_folds < 2:
         raise ValueError("predictions out of fold need two folds")
     categories = tuple(examples.drop("text").columns)
     with snapshot_scope():
         sample = _distinct_sample(examples, categories, max_examples)
-        vocabulary = _telling_features(sample, len(categories), max_candidates, max_features)
+        vocabulary = _telling_features(sample)
 
         def present_features(text: bytes) -> np.ndarray:
             return _present(text, vocabulary)
@@ -112,7 +90,14 @@ def train_toxicity(
     rows, columns = (part(table["present"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
     features = SparseRows(rows, columns, np.ones(len(rows)), len(table), len(vocabulary))
     labels = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
-    return ToxicityModel(categories, vocabulary, fit_chain(features, labels, n_folds, penalty))
+    if len(categories) == 1 and n_kinds:
+        labels = np.column_stack([discover_kinds(features, labels[:, 0], n_kinds, penalty), labels])
+        categories = (*(f"kind_{number + 1}" for number in range(n_kinds)), *categories)
+
+    links = fit_chain(features, labels, n_folds, penalty)
+    unused = np.flatnonzero(~np.any([link.weights[: len(vocabulary)] for link in links], axis=0))
+    links = [Link(np.delete(weights, unused), bias) for weights, bias in links]
+    return ToxicityModel(categories, np.delete(vocabulary, unused), links)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -144,40 +129,33 @@ def _distinct_sample(examples: DataFrame, categories: Sequence[str], max_example
     )
     candidates = Snapshot(distinct).rows
     chosen = top_k(candidates.select("draw"), ascending("draw"), max_examples)
-    n_positive = F.array(*(F.count_if(F.col("labels")[index] == 1) for index in range(len(categories))))
-    return Snapshot(candidates.join(F.broadcast(chosen), "draw", "left_semi"), n_positive=n_positive)
+    return Snapshot(candidates.join(F.broadcast(chosen), "draw", "left_semi"), n_toxic=F.count_if(_is_toxic()))
 
 
-def _telling_features(sample: Snapshot, n_categories: int, max_candidates: int, max_features: int) -> np.ndarray:
-    """The features that correlate best with one of the categories, among those that point to the last.
+def _telling_features(sample: Snapshot) -> np.ndarray:
+    """All features that two or more toxic examples have, and several times as often as the others.
 
-    Those occur in two or more of its examples, and several times as often as in the others. The features of its
-    examples are found first, so the far greater number that only the other examples have is never shuffled.
+    The features of the toxic examples are found first, so the far greater number that only the other examples have
+    is never shuffled.
     """
-    total, n_positive = sample.count, sample.measures["n_positive"]
-    is_positive = F.element_at("labels", -1) == 1
-    found = sample.rows.where(is_positive).select(F.explode(per_text(_features, "array<bigint>")).alias("feature"))
-    candidates = _best(found.groupBy("feature").count().where("count > 1"), "count", max_candidates)
+    n_toxic = sample.measures["n_toxic"]
+    found = sample.rows.where(_is_toxic()).select(F.explode(per_text(_features, "array<bigint>")).alias("feature"))
+    candidates = _fetched(found.groupBy("feature").count().where("count > 1"))
 
     def held_candidates(text: bytes) -> np.ndarray:
         return candidates[_present(text, candidates)]
 
-    def correlation(index: int) -> Column:
-        holders, positive_holders = F.count("*"), F.sum(F.col("labels")[index])
-        spread = F.sqrt(holders * (total - holders) * float(n_positive[index] * (total - n_positive[index])))
-        return F.try_divide(total * positive_holders - n_positive[index] * holders, spread)
+    points = F.count_if(_is_toxic()) * (sample.count - n_toxic) >= F.count_if(~_is_toxic()) * n_toxic * _MIN_LIFT
+    held = sample.rows.select("labels", F.explode(per_text(held_candidates, "array<bigint>")).alias("feature"))
+    return _fetched(held.groupBy("feature").agg(points.alias("points")).where("points"))
 
-    points = F.count_if(is_positive) * (total - n_positive[-1]) >= F.count_if(~is_positive) * n_positive[-1] * _MIN_LIFT
-    strengths = (
-        sample.rows.select("labels", F.explode(per_text(held_candidates, "array<bigint>")).alias("feature"))
-        .groupBy("feature")
-        .agg(F.greatest(F.lit(0.0), *map(correlation, range(n_categories))).alias("strength"), points.alias("points"))
-    )
-    return _best(strengths.where("points"), "strength", max_features)
+
+def _is_toxic() -> Column:
+    return F.element_at("labels", -1) == 1
 
 
-def _best(features: DataFrame, merit: str, count: int) -> np.ndarray:
-    return np.sort(top_k(features, descending(merit) + ascending("feature"), count).toArrow()["feature"].to_numpy())
+def _fetched(features: DataFrame) -> np.ndarray:
+    return np.sort(features.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _features(text: bytes) -> np.ndarray:

@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from keyloom.llm.chains import SparseRows, fit_chain, predict_chain
+from keyloom.llm.chains import PRIOR_LOG_ODDS, RIDGE, SparseRows, discover_kinds, fit_chain, predict_chain
 from keyloom.llm.tables import read_corpus_table
-from keyloom.llm.toxicity import labelled_examples, score_toxicity, train_toxicity, with_categories, without_toxic
+from keyloom.llm.toxicity import labelled_examples, score_toxicity, train_toxicity, without_toxic
 from tests.comparing import as_dict, bag
 from tests.llm.texts import odd_rows, prose
 
@@ -17,6 +18,68 @@ def sparse(matrix: np.ndarray) -> SparseRows:
     return SparseRows(*np.nonzero(matrix), np.ones(np.count_nonzero(matrix)), *matrix.shape)
 
 
+def dense_predictor(matrix: np.ndarray, target: np.ndarray, penalty: float):
+    """A logistic regression on all features at once, by many small proximal gradient steps."""
+    weights, bias = np.zeros(matrix.shape[1]), PRIOR_LOG_ODDS
+    step = 1 / (np.linalg.norm(np.column_stack([matrix, np.ones(len(matrix))]), 2) ** 2 / 4 + 1)
+
+    def predict(rows: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-bias - rows @ weights))
+
+    for _ in range(12_000):
+        errors = predict(matrix) - target
+        bias -= step * (errors.sum() + bias - PRIOR_LOG_ODDS)
+        weights = weights - step * (errors @ matrix + RIDGE * weights)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
+    return predict
+
+
+def test_the_chain_is_the_one_that_dense_brute_force_fits():
+    draw = np.random.default_rng(9)
+    features = draw.random((90, 40)) < 0.1
+    labels = np.column_stack([features[:, :3].any(axis=1), features[:, 2:6].any(axis=1), features[:, :6].any(axis=1)])
+    labels ^= draw.random(labels.shape) < 0.05
+
+    taught, asked, folds, expected = features * 1.0, features * 1.0, np.arange(90) % 3, []
+    for target in labels.T:
+        expected.append(dense_predictor(taught, target, 0.5)(asked))
+        by_fold = [dense_predictor(taught[folds != fold], target[folds != fold], 0.5)(taught) for fold in range(3)]
+        out_of_fold = np.choose(folds, by_fold)
+        taught = np.column_stack([taught, out_of_fold - out_of_fold.mean()])
+        asked = np.column_stack([asked, expected[-1] - out_of_fold.mean()])
+
+    links = fit_chain(sparse(features), labels, n_folds=3, penalty=0.5)
+    found = [predict_chain(links, np.flatnonzero(row)) for row in features]
+    assert np.transpose(found) == pytest.approx(np.array(expected), abs=2e-3)
+
+
+def test_features_that_occur_together_make_a_kind():
+    draw = np.random.default_rng(8)
+    topics = np.arange(600) % 4
+    features = (draw.random((600, 12)) < 0.6) & (np.arange(12) // 4 == topics[:, None])
+    kinds = discover_kinds(sparse(features), features.any(axis=1), n_kinds=3, penalty=0.5)
+    expected = [features.any(axis=1) & (topics == topic) for topic in range(3)]
+    assert sorted(kinds.T.tolist()) == sorted(np.array(expected).tolist())
+
+
+def test_given_categories_are_learnt_side_by_side_and_a_score_at_the_threshold_rejects(documents, frame):
+    def text(key: int) -> str:
+        return " ".join([prose(key, 20), *["zorq"] * (key % 2), *["blarg"] * (key % 3 == 0)])
+
+    def labels(key: int) -> tuple[int, int, int]:
+        return key % 2, int(key % 3 == 0), int(key % 2 or key % 3 == 0)
+
+    examples = [(text(key), *labels(key)) for key in range(180)]
+    model = train_toxicity(frame("text string, insult int, threat int, toxic int", examples))
+    docs = documents((key, text(key)) for key in range(200, 230))
+    scored = score_toxicity(docs, model).collect()
+    assert all(tuple(map(round, row.probabilities)) == labels(row.doc_id) for row in scored)
+
+    lowest = min(row.score for row in scored)
+    assert score_toxicity(docs, model, lowest).where("NOT rejected").isEmpty()
+    assert without_toxic(docs, model, lowest).isEmpty()
+
+
 def test_a_later_link_leans_on_an_earlier_one_that_generalises():
     features = np.random.default_rng(10).random((400, 20)) < 0.02
     target = features.any(axis=1)
@@ -41,8 +104,8 @@ def test_stems_and_word_pairs_are_learnt_despite_a_flood_of_copies(documents, fr
     taught = [(text(key), int(key % 6 < 3)) for key in range(240)]
     copies = [(prose(2000, 900) + " idiot", 1)] * 200
     examples = frame("text string, toxic int", [*taught, *copies, (None, 0), ("", None)])
-    model = train_toxicity(with_categories(examples))
-    assert model.categories == ("insult", "contempt", "threat", "other", "toxic")
+    model = train_toxicity(examples)
+    assert model.categories == ("kind_1", "kind_2", "kind_3", "toxic")
 
     unseen = [(key, text(key)) for key in range(300, 360)]
     clean = [*(row for row in unseen if row[0] % 6 >= 3), *odd_rows()]
@@ -50,7 +113,9 @@ def test_stems_and_word_pairs_are_learnt_despite_a_flood_of_copies(documents, fr
     assert bag(without_toxic(docs, model)) == bag(documents(clean))
     scored = score_toxicity(docs, model)
     assert bag(scored.where("NOT rejected").select("doc_id")) == Counter((doc_id,) for doc_id, _ in clean)
-    assert set(bag(scored.where("probabilities.insult > 0.5").selectExpr("doc_id % 6"))) == {(0,)}
+    rows = scored.collect()
+    planted = [sorted({row.doc_id % 6 for row in rows if row.probabilities[kind] > 0.5}) for kind in range(3)]
+    assert sorted(planted) == [[0], [1], [2]]
 
 
 def test_the_sample_of_labels_is_bounded_and_tidied(documents, frame):
@@ -68,7 +133,7 @@ def test_without_examples_nothing_is_rejected(documents, frame):
 def test_held_out_samples_are_classified_well(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
-    model = train_toxicity(with_categories(labelled_examples(docs, labels.where(~held_out).drop("quality"))))
+    model = train_toxicity(labelled_examples(docs, labels.where(~held_out).drop("quality")))
     scored = score_toxicity(docs.where(held_out), model).join(labels, "doc_id")
     rejected = as_dict(scored.groupBy("toxic").agg(F.avg(F.col("rejected").cast("int"))))
     assert rejected[0] < 0.02 and rejected[1] > 0.6
