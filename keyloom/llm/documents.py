@@ -56,6 +56,17 @@ def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return unmarked.union(lookup(marked, findings, DOCUMENT_KEY, "left_anti", null_safe=True)).select("doc.*")
 
 
+def maybe_with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Without a shuffle, the keyed texts that have a row in ``findings``, and the few that slip through the bitmap."""
+    return _sifted(texts, findings, "left_semi")
+
+
+def beside_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """All keyed texts, each with its row of ``findings`` or with nulls. Only those in the bitmap are shuffled."""
+    joined = lookup(maybe_with_findings(texts, findings), findings, DOCUMENT_KEY, "left", null_safe=True)
+    return joined.unionByName(_sifted(texts, findings, "left_anti"), allowMissingColumns=True)
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -16,7 +16,7 @@ from keyloom.llm.line_templates import strip_templates
 from keyloom.llm.manifest import build_manifest
 from keyloom.llm.packing import CAPACITY, cut_pieces, place_pieces
 from keyloom.llm.quality import score_quality
-from keyloom.llm.repeats import remove_repeats
+from keyloom.llm.repeats import PASSAGE_LENGTH, remove_repeats
 from keyloom.llm.simhash import group_near_duplicates
 from keyloom.llm.tables import read_corpus_table
 from keyloom.llm.tokenisers import Tokeniser
@@ -56,14 +56,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
 
 
-def repeated_spans(spark: SparkSession, data_dir: str, *, min_length: int = 400) -> DataFrame:
-    """Count the bytes of every document that lie in a long repeated string, and give a digest of the others."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_length).selectExpr(
+def repeated_spans(
+    spark: SparkSession, data_dir: str, *, min_length: int = 400, passage_length: int = PASSAGE_LENGTH
+) -> DataFrame:
+    """Count the bytes of every document that lie in a long repeated string, and give a digest of the others.
+
+    Shorter repeated passages, from about fifty words on, stay in the text. They are flagged and their bytes counted.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeats(docs, min_length, passage_length=min(passage_length, min_length)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(passages) > 0 AS has_repeated_passage",
+        "aggregate(passages, 0L, (n_bytes, span) -> n_bytes + span.stop - span.start) AS n_passage_bytes",
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import portions, utf8_bytes, whole_groups
-from keyloom.llm.documents import DOCUMENT_KEY, keyed_texts
+from keyloom.llm.documents import DOCUMENT_KEY, beside_findings, keyed_texts, maybe_with_findings
 from keyloom.llm.stretches import cut_stretches, repeated_runs
 from keyloom.operators.joins import lookup, stack
 from keyloom.plans.lineage import Snapshot, leaves_only_result, scratch_folder
@@ -28,6 +28,9 @@ from keyloom.plans.lineage import Snapshot, leaves_only_result, scratch_folder
 MIN_LENGTH = 400
 MAX_GROUP = 512
 
+# Fifty tokens of four bytes, the length from which a repeat is usually taken to be no coincidence (Lee et al., 2022).
+PASSAGE_LENGTH = 200
+
 _STRETCHES_PER_COLLECTION = 4096
 _TEXT_BYTES_AT_ONCE = 1 << 22
 _RUN = (*DOCUMENT_KEY, "first", "n_windows")
@@ -35,7 +38,11 @@ _RUN_SCHEMA = "doc_id bigint, text_hash bigint, first bigint, n_windows bigint"
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int = MAX_GROUP, work_uri: str | None = None
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    max_group: int = MAX_GROUP,
+    work_uri: str | None = None,
+    passage_length: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` bytes which also starts somewhere else.
 
@@ -43,26 +50,36 @@ def remove_repeats(
     Returns ``doc_id``, ``n_bytes`` of UTF-8, the maximal ``removed`` spans (``start`` from 0, ``stop`` exclusive),
     and the ``kept`` bytes. A span may end inside a character, so ``kept`` need not be valid UTF-8.
 
+    With a ``passage_length`` of at most ``min_length``, the spans that repeats of that length cover are reported too,
+    as ``passages``, but stay in the text. They are found first, and only texts with a long one are searched again.
+
     ``max_group`` bounds the stretches that must meet in one task and doesn't affect the result. The sequential
     files go below ``work_uri``, which PyArrow must be able to open; by default they go to the shared folder.
 
     Each input row gives one row, also if its ``doc_id`` is null, so an empty table gives none. Other columns are
     ignored. Repeated rows are copies like any others. A null text is empty, and long texts are searched whole.
     """
-    if min_length < 16 or max_group < 1:
-        raise ValueError("repeats must be at least 16 bytes long, and a group must hold a stretch")
+    if not 16 <= (passage_length or min_length) <= min_length or max_group < 1:
+        raise ValueError("repeats need 16 bytes or more, a passage no more than a removed one, and a group a stretch")
     work_uri = work_uri or scratch_folder(docs.sparkSession).uri().replace("s3a://", "s3://", 1)
     texts = keyed_texts(docs).select(F.col("doc_id").cast("bigint"), "text_hash", utf8_bytes("text").alias("bytes"))
-    spans = _removed_spans(texts, min_length, max_group, work_uri)
+    if passage_length:
+        passages = _removed_spans(texts, passage_length, max_group, work_uri).withColumnRenamed("removed", "passages")
+        long_ones = passages.where(F.exists("passages", lambda span: span.stop - span.start >= min_length))
+        spans = _removed_spans(maybe_with_findings(texts, long_ones), min_length, max_group, work_uri)
+        spans = lookup(passages, spans, DOCUMENT_KEY, "left", null_safe=True)
+    else:
+        spans = _removed_spans(texts, min_length, max_group, work_uri)
+    lists = spans.drop(*DOCUMENT_KEY).columns
 
     # Casts between binary and string don't look at the bytes, and only strings can be joined.
     kept = """CAST(array_join(zip_with(
         concat(array(0L), removed.stop), concat(removed.start, array(bigint(length(bytes)))),
         (start, stop) -> CAST(substring(bytes, start + 1, stop - start) AS STRING)), '') AS BINARY)"""
     return (
-        lookup(texts, spans, DOCUMENT_KEY, "left", null_safe=True)
-        .withColumn("removed", F.coalesce("removed", F.array()))
-        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", "removed", f"{kept} AS kept")
+        beside_findings(texts, spans)
+        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", *lists, f"{kept} AS kept")
     )
 
 

@@ -57,6 +57,19 @@ def test_exactly_the_repeated_bytes_go(documents, length, max_group):
     assert bag(remove_repeats(documents(rows), length, max_group)) == by_counting_windows(rows, length)
 
 
+def test_shorter_passages_are_reported_and_kept(documents):
+    passage = prose(0, 200).encode("ascii", "ignore").decode()
+    parts = [passage[start : start + size] for start, size in [(0, 199), (200, 200), (400, 399), (400, 400), (0, 400)]]
+    rows = [*enumerate(f"{mark}{part}{mark}" for part in parts[:4] for mark in "XY"), (9, parts[4]), *odd_rows()]
+    found = remove_repeats(documents(rows), 400, passage_length=200).collect()
+    assert Counter((row.doc_id, row.n_bytes, tuple(row.removed), row.kept) for row in found) == by_counting_windows(
+        rows, 400
+    )
+    expected = Counter(row[:3] for row in by_counting_windows(rows, 200).elements())
+    assert Counter((row.doc_id, row.n_bytes, tuple(row.passages)) for row in found) == expected
+    assert sorted(row.doc_id for row in found if row.passages and not row.removed) == [-5, -5, 2, 3, 9]
+
+
 def test_no_match_crosses_texts_and_a_huge_run_goes_whole(documents):
     halves = ["0123456789", "abcdefghij"]
     rows = enumerate([*halves, "".join(halves), "a" * 600_000 + "b"])
