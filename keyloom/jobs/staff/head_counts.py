@@ -9,7 +9,7 @@ from keyloom.operators.merging import apply_changes
 from keyloom.operators.mutations import add_column
 from keyloom.sources import read_tables
 from keyloom.sources.warehouse import Transaction, Warehouse
-from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, first_deliveries, stream_table
+from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, first_deliveries, stream_table, with_earlier_keys
 from keyloom.streaming.runner import run_stream
 
 COUNTER = "numinstructors"
@@ -52,6 +52,7 @@ def stream_instructor_counts(
     *,
     batches: int = DEFAULT_BATCHES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    state_stores: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish ``instructor_counts``, each department's head count, after every micro-batch of staff changes.
@@ -64,11 +65,13 @@ def stream_instructor_counts(
         if LIVE_COUNTS not in backfill:
             backfill.replace(LIVE_COUNTS, _with_counter(department.select("dept_name"), instructor))
 
-    def count_batch(transaction: Transaction, moves: DataFrame) -> None:
+    def count_batch(transaction: Transaction, batch: DataFrame) -> None:
+        moves = first_deliveries(batch, "change_id")
         transaction.replace(LIVE_COUNTS, _after_moves(transaction.read(LIVE_COUNTS), moves))
 
     changes = stream_table(warehouse, data_dir, "instructor_changes", batches, max_batch_bytes)
-    run_stream(warehouse, "instructor_counts", first_deliveries(_moves(changes), "change_id"), count_batch)
+    stream = with_earlier_keys(_moves(changes), "change_id")
+    run_stream(warehouse, "instructor_counts", stream, count_batch, state_stores)
     return warehouse.read(LIVE_COUNTS)
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.admission import AdmissionRule, Requirement
 from keyloom.operators.joins import stack
-from keyloom.operators.mutations import revise_table, update_where
+from keyloom.operators.mutations import store_if_missing, update_stored
 from keyloom.sources import read_table
 from keyloom.sources.warehouse import Transaction, Version, Warehouse, quarantine_of
-from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, first_deliveries, stream_table
+from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, first_deliveries, stream_table, with_earlier_keys
 from keyloom.streaming.runner import run_stream
 
 SALARY_LIMIT = 70_000
@@ -49,6 +49,7 @@ def stream_admit_participations(
     *,
     batches: int = DEFAULT_BATCHES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    state_stores: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Vet requests as they arrive, like :func:`admit_participations`, into ``streamed_requests``.
@@ -60,9 +61,9 @@ def stream_admit_participations(
     requests = stream_table(warehouse, data_dir, "participates", batches, max_batch_bytes)
 
     def vet_batch(transaction: Transaction, batch: DataFrame) -> None:
-        _vet_into(transaction, STREAMED_REQUESTS, rule, batch)
+        _vet_into(transaction, STREAMED_REQUESTS, rule, first_deliveries(batch, "request_id"))
 
-    run_stream(warehouse, "admit_participations", first_deliveries(requests, "request_id"), vet_batch)
+    run_stream(warehouse, "admit_participations", with_earlier_keys(requests, "request_id"), vet_batch, state_stores)
     return _verdicts(warehouse.version(), STREAMED_REQUESTS)
 
 
@@ -96,16 +97,17 @@ def upsert_admitted_participations(
 def update_projects_where(
     spark: SparkSession, data_dir: str, *, longest: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``project`` with the short planned or paused ones started. A paused one gains a year."""
+    """Publish ``project`` with the short planned or paused ones started. A paused one gains a year.
+
+    The first run stores the table by duration, so that the longer projects are neither read nor rewritten.
+    """
     status, duration = F.col("pr_status"), F.col("pr_duration")
     can_start = status.isin("Planned", "Paused") & duration.between(1, longest)
     started = {"pr_status": F.lit("Active"), "pr_duration": duration + (status == "Paused").cast("int")}
-    return revise_table(
-        Warehouse(spark, output_dir),
-        "project",
-        read_table(spark, data_dir, "project"),
-        lambda projects: update_where(projects, can_start, started),
-    )
+    warehouse = Warehouse(spark, output_dir)
+    store_if_missing(warehouse, "project", read_table(spark, data_dir, "project"), partition_by="pr_duration")
+    with warehouse.transaction() as transaction:
+        return update_stored(transaction, "project", can_start, started)
 
 
 def _participation_rule(version: Version, data_dir: str) -> AdmissionRule:

@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.changes import diff_snapshots
+from keyloom.functions.logic import first_label_where
+from keyloom.operators.changes import DELETE, diff_snapshots
 from keyloom.operators.duplicates import latest_per_key
-from keyloom.operators.merging import MergedTable
+from keyloom.operators.joins import flag_matches, stack
+from keyloom.operators.merging import MergedTable, apply_changes
+from keyloom.operators.replay import APPLIED, replay_changes
+from keyloom.plans.lineage import snapshot_scope
 from keyloom.sources import read_table, read_tables
-from keyloom.sources.warehouse import DEFAULT_PARTS, Warehouse
+from keyloom.sources.warehouse import Warehouse, quarantine_of
 from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, stream_table
 from keyloom.streaming.runner import run_stream
 
 ROSTER = "roster"
+KEYED_ROSTER = "keyed_roster"
+REPLAYED_CHANGES = "keyed_roster_changes"
 ROSTER_COLUMNS = ("instructor_id", "instructor_name", "dept_name", "salary")
 
 
-def merge_instructor_changes(
-    spark: SparkSession, data_dir: str, *, n_parts: int = DEFAULT_PARTS, output_dir: str | None = None
-) -> DataFrame:
+def merge_instructor_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish ``roster``: the instructors after all inserts, updates and deletes of the feed.
 
     The highest ``change_id`` decides for each instructor, so merging the same feed again changes nothing.
     """
-    roster = MergedTable(ROSTER, "instructor_id", n_parts)
+    roster = MergedTable(ROSTER, "instructor_id")
     warehouse = _warehouse_with(roster, spark, data_dir, output_dir)
     with warehouse.transaction() as transaction:
         roster.merge(transaction, read_table(spark, data_dir, "instructor_changes"))
@@ -35,21 +39,54 @@ def stream_merge_instructors(
     *,
     batches: int = DEFAULT_BATCHES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
-    n_parts: int = DEFAULT_PARTS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge staff changes into ``roster`` as they arrive. The stored table is current after every micro-batch.
 
-    A late change never overwrites a newer one or brings back someone who has left. A batch rewrites those of the
-    table's ``n_parts`` parts that it has a change for, so a large table with small batches wants many.
+    A late change never overwrites a newer one or brings back someone who has left. Every batch rewrites the whole
+    table, so a large table wants large batches.
     """
-    roster = MergedTable(ROSTER, "instructor_id", n_parts)
+    roster = MergedTable(ROSTER, "instructor_id")
     warehouse = _warehouse_with(roster, spark, data_dir, output_dir)
     changes = stream_table(warehouse, data_dir, "instructor_changes", batches, max_batch_bytes)
     run_stream(warehouse, "merge_instructors", changes, roster.merge)
     return warehouse.read(ROSTER)
 
 
+def replay_staff_changes_under_keys(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Run the staff changes in commit order as a database with enforced keys would, and give each its verdict.
+
+    A change may not repeat an instructor, miss one, name an unknown department, or delete someone who teaches, advises
+    or heads a department. A refused change leaves no trace, so later ones find the instructor as they were before it.
+    The resulting staff become ``keyed_roster``, the applied changes ``keyed_roster_changes`` and the others its
+    quarantine. The result also shows each change's instructor as they stood right after it.
+    """
+    instructor, feed, department, teaches, student = read_tables(
+        spark, data_dir, "instructor", "instructor_changes", "department", "teaches", "student"
+    )
+    heads = department.selectExpr("manager_id AS instructor_id")
+    referenced = stack(table.select("instructor_id") for table in (teaches, student, heads)).distinct()
+    changes = feed.select("change_id", "instructor_id", "op", "new_row").distinct().select("*", "new_row.dept_name")
+    changes = flag_matches(changes, department, "dept_name", "is_known")
+    changes = flag_matches(changes, referenced, "instructor_id", "is_referenced")
+    objections = {
+        "unknown_department": (F.col("op") != DELETE) & F.isnotnull("dept_name") & ~F.col("is_known"),
+        "still_referenced": (F.col("op") == DELETE) & F.col("is_referenced"),
+    }
+
+    at_start = instructor.select(*ROSTER_COLUMNS)
+    with snapshot_scope(), Warehouse(spark, output_dir).transaction() as transaction:
+        replayed = replay_changes(at_start, changes, "instructor_id", first_label_where(objections))
+        applied, refused = transaction.stage_split(replayed, F.col("verdict") == APPLIED)
+        at_end = apply_changes(at_start, transaction.read(applied), "instructor_id")
+        transaction.replace(KEYED_ROSTER, at_end.select(*ROSTER_COLUMNS))
+        transaction.replace(REPLAYED_CHANGES, applied)
+        transaction.replace(quarantine_of(REPLAYED_CHANGES), refused)
+    return stack(map(transaction.read, (applied, refused))).selectExpr(
+        "change_id", "instructor_id", "verdict", "row_after IS NOT NULL AS on_staff", "row_after.*"
+    )
+
+
 def diff_instructor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net effect of the feed: how the staff after each one's last change differ from those at its start."""
     instructor, changes = read_tables(spark, data_dir, "instructor", "instructor_changes")

@@ -1,49 +1,38 @@
-"""Changing what a product costs in one city."""
+"""Changing what a product costs in one city.
 
-from decimal import Decimal
+The cities are too many to get a partition each, so the stored ``price_list`` has a further column, ``city_group``,
+and is partitioned by that. A call names its city's group as well, and Spark reads and rewrites only that partition.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.numbers import amount
-from keyloom.operators.joins import lookup
-from keyloom.operators.mutations import revise_parts, update_where
-from keyloom.sources import read_table, read_tables
-from keyloom.sources.warehouse import DEFAULT_PARTS, Partitioning, Warehouse
+from keyloom.operators.mutations import update_stored
+from keyloom.sources import read_table
+from keyloom.sources.warehouse import Warehouse
+
+PRICE_LIST = "price_list"
+CITY_GROUP = "city_group"
+CITY_GROUPS = 16
 
 
 def update_price_by_city(
     spark: SparkSession,
     data_dir: str,
     *,
-    city: int = 3,
-    product: str = "blue ring",
-    price: Decimal | str = "950.00",
-    n_parts: int = DEFAULT_PARTS,
+    city: str = "Puerto Velisa",
+    product: str = "Zapatos",
+    price: int = 10,
+    city_groups: int = CITY_GROUPS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Set a product's price in one city, and hand back each changed entry with the price it had before.
+    """Publish ``price_list`` with a product's price set in one city, and return it with the changes marked.
 
-    The dealers' nation key stands for their city. The published ``city_prices`` starts with the list price
-    of every product in every city where a dealer carries it, and later calls build on earlier ones. All
-    variants of the named product change. The result is empty if the city doesn't offer it. The table is stored
-    in ``n_parts`` parts by city, and only the city's own is rewritten.
+    Names match exactly, and later calls build on earlier ones. The price that the call hands back, as
+    ``returned_price`` in every row, is the highest that it replaced, or null if it replaced none.
     """
-    lineitem, supplier, part = read_tables(spark, data_dir, "lineitem", "supplier", "part")
-    stock = lookup(lineitem, supplier.where("s_nationkey IS NOT NULL"), {"l_suppkey": "s_suppkey"})
-    offered = stock.selectExpr("s_nationkey AS city", "l_partkey AS p_partkey").distinct()
-    catalogue = part.select("p_partkey", "p_name", amount("p_retailprice").alias("price"))
-
-    new_price = _checked_price(price).cast("decimal(18,2)")
-    before = _set_price(
-        Warehouse(spark, output_dir),
-        "city_prices",
-        lookup(offered, catalogue, "p_partkey"),
-        Partitioning.by_hash("city", n_parts),
-        (F.col("city") == city) & (F.col("p_name") == product),
-        {"price": new_price},
-    )
-    return before.selectExpr("city", "p_partkey", "p_name", "price AS previous_price").withColumn("price", new_price)
+    before, after = _set_price(Warehouse(spark, output_dir), data_dir, city, product, price, city_groups)
+    return after.drop(CITY_GROUP).withColumn("returned_price", before.agg(F.max("precio")).scalar())
 
 
 def update_listed_price(
@@ -53,48 +42,35 @@ def update_listed_price(
     city: str = "Puerto Velisa",
     product: str = "Zapatos",
     price: int = 60,
-    n_parts: int = DEFAULT_PARTS,
+    city_groups: int = CITY_GROUPS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Set what all dealers of a city ask for a product in ``price_list``, and hand back what each asked before.
-
-    Names match exactly. The table is stored in ``n_parts`` parts by city, and only the city's own is rewritten.
-    """
-    new_price = _checked_price(price).cast("int")
-    before = _set_price(
-        Warehouse(spark, output_dir),
-        "price_list",
-        read_table(spark, data_dir, "price_list"),
-        Partitioning.by_hash("ciudad", n_parts),
-        (F.col("ciudad") == city) & (F.col("producto") == product),
-        {"precio": new_price},
-    )
-    return before.selectExpr("entry_id", "dealer_id", "precio AS previous_price").withColumn("price", new_price)
+    """Set a price like :func:`update_price_by_city`, and hand back only what each dealer concerned asked before."""
+    before, _ = _set_price(Warehouse(spark, output_dir), data_dir, city, product, price, city_groups)
+    return before.selectExpr("entry_id", "dealer_id", "precio AS previous_price").withColumn("price", F.lit(price))
 
 
-def _checked_price(price: Decimal | str | int) -> Column:
-    if Decimal(str(price)) < 0:
+def _set_price(
+    warehouse: Warehouse, data_dir: str, city: str, product: str, price: int, n_groups: int
+) -> tuple[DataFrame, DataFrame]:
+    """Publish the update. Returns the chosen entries as they were before it, and all entries as they are now."""
+    if price < 0:
         raise ValueError(f"a price cannot be {price}")
-    return F.lit(Decimal(str(price)))
 
+    def group_of(name: Column) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(n_groups))
 
-def _set_price(
-    warehouse: Warehouse,
-    table: str,
-    initial: DataFrame,
-    partitioning: Partitioning,
-    chosen: Column,
-    assignments: dict[str, Column],
-) -> DataFrame:
-    """Publish the update, and return the chosen entries as they were before it."""
+    grouping = f"stored in {n_groups} groups of cities"
     with warehouse.transaction() as transaction:
-        if table not in transaction:
-            transaction.replace(table, transaction.stage_parts(initial, partitioning))
-
-    def repriced(entries: DataFrame) -> DataFrame:
-        return update_where(entries, chosen, assignments).select(*entries.columns)
-
+        if not transaction.has_mark(PRICE_LIST, grouping):
+            entries = transaction.read_or(PRICE_LIST, read_table(warehouse.spark, data_dir, PRICE_LIST))
+            grouped = entries.withColumn(CITY_GROUP, group_of(F.col("ciudad")))
+            transaction.drop(PRICE_LIST)
+            transaction.replace(PRICE_LIST, transaction.stage_partitioned(grouped, CITY_GROUP))
+            transaction.mark(PRICE_LIST, grouping)
+
+    in_city = (F.col(CITY_GROUP) == group_of(F.lit(city))) & (F.col("ciudad") == city)
+    is_chosen = in_city & (F.col("producto") == product)
     with warehouse.transaction() as transaction:
-        before = transaction.read(table).where(chosen)
-        revise_parts(transaction, table, partitioning, before, repriced)
-    return before
+        before = transaction.read(PRICE_LIST).where(is_chosen)
+        return before, update_stored(transaction, PRICE_LIST, is_chosen, {"precio": F.lit(price)})

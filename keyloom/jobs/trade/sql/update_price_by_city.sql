@@ -1,6 +1,3 @@
-SELECT DISTINCT s_nationkey AS city, p_partkey, p_name,
-       TRY_CAST(p_retailprice AS DECIMAL(18, 2)) AS previous_price, CAST(950 AS DECIMAL(18, 2)) AS price
-FROM lineitem
-JOIN supplier ON s_suppkey = l_suppkey
-JOIN part ON p_partkey = l_partkey
-WHERE s_nationkey = 3 AND p_name = 'blue ring'
+SELECT entry_id, dealer_id, ciudad, producto, if(updated, 10, precio) AS precio, updated,
+       max(entry.precio) FILTER (updated) OVER () AS returned_price
+FROM (SELECT *, (ciudad = 'Puerto Velisa' AND producto = 'Zapatos') IS TRUE AS updated FROM price_list) entry

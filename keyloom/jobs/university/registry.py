@@ -11,12 +11,12 @@ from keyloom.integrity.rules import Check, ForeignKey, NotNull, PrimaryKey, Tabl
 from keyloom.integrity.screening import BROKEN_RULE
 from keyloom.jobs.university import PASS_MARK, VALID_GRADE
 from keyloom.operators.joins import flag_matches, lookup, stack
-from keyloom.operators.mutations import delete_where, revise_parts
+from keyloom.operators.mutations import delete_stored, store_if_missing
 from keyloom.plans.lineage import Snapshot
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import ENROLMENT_KEY, SCHEMAS, SECTION_KEY
-from keyloom.sources.warehouse import Partitioning, Transaction, Warehouse, quarantine_of
-from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, stream_table
+from keyloom.sources.warehouse import Transaction, Warehouse, quarantine_of
+from keyloom.streaming.feeds import DEFAULT_BATCHES, MAX_BATCH_BYTES, SEEN_BEFORE, stream_table, with_earlier_keys
 from keyloom.streaming.runner import run_stream
 
 _KEY_IS_FILLED = NotNull("null_key", ENROLMENT_KEY)
@@ -35,7 +35,6 @@ STREAMED_ENROLMENTS = Table(
     ],
 )
 
-BY_YEAR = Partitioning("sec_year", "sec_year", 100)
 GRADES = "grades"
 
 
@@ -78,15 +77,13 @@ def delete_failed_enrolments(
 ) -> DataFrame:
     """Publish ``takes`` without the failures from before a year. Rows that lack a grade or a year stay.
 
-    The table is stored by year, and a later purge rewrites only the years that it deletes from.
+    The first run stores the table by year. A purge then reads only the earlier years, and rewrites only those that it
+    deletes from.
     """
-    is_old_failure = (F.col("grade") < PASS_MARK) & (F.col("sec_year") < before_year)
-    purge = partial(delete_where, condition=is_old_failure)
-    with Warehouse(spark, output_dir).transaction() as transaction:
-        if "takes" in transaction:
-            revise_parts(transaction, "takes", BY_YEAR, transaction.read("takes").where(is_old_failure), purge)
-        else:
-            transaction.replace("takes", transaction.stage_parts(purge(read_table(spark, data_dir, "takes")), BY_YEAR))
+    warehouse = Warehouse(spark, output_dir)
+    store_if_missing(warehouse, "takes", read_table(spark, data_dir, "takes"), partition_by="sec_year")
+    with warehouse.transaction() as transaction:
+        delete_stored(transaction, "takes", (F.col("grade") < PASS_MARK) & (F.col("sec_year") < before_year))
     return transaction.read("takes")
 
 
@@ -121,37 +118,34 @@ def stream_validate_enrolments(
     *,
     batches: int = DEFAULT_BATCHES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    state_stores: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load enrolments into ``streamed_takes`` as they arrive, quarantine the invalid ones, and count the verdicts.
 
-    The stream's state counts how often each key has been claimed, and a key is taken if that is more often than in
-    the current micro-batch. So a repeat is caught after any length of time, each task folds its own copies of a hot
-    key, and the stored table is never read. Students and courses are those of the source tables, taken to be static.
+    The stream's state holds every key that has been claimed, and tells a micro-batch which of its own were claimed
+    before. So a repeat is caught after any length of time and the stored table is never read. A key is shuffled
+    twice: to the state, and to its rivals. Students and courses are those of the source tables, taken to be static.
     """
     warehouse, table = Warehouse(spark, output_dir), STREAMED_ENROLMENTS
     arrivals = stream_table(warehouse, data_dir, "takes", batches, max_batch_bytes)
-    claims = _claimed_keys(arrivals).groupBy(*ENROLMENT_KEY).agg(F.count("*").alias("n_claims"))
 
     def load_batch(transaction: Transaction, batch: DataFrame) -> None:
         both = Snapshot(batch).rows
-        rows = both.where("n_claims IS NULL").drop("n_claims")
-        earlier = _claimed_keys(both, "n_claims").groupBy(*ENROLMENT_KEY).agg(F.expr("sum(nvl(n_claims, -1)) AS n"))
-        taken = earlier.where("n > 0").drop("n")
-        insert_rows(transaction, table, rows, read_parent=partial(read_table, spark, data_dir), taken_keys=taken)
-
-    run_stream(warehouse, "validate_enrolments", arrivals.unionByName(claims, allowMissingColumns=True), load_batch)
+        rows, taken = both.where(F.isnull(SEEN_BEFORE)).drop(SEEN_BEFORE), both.where(SEEN_BEFORE)
+        read_parent = partial(read_table, spark, data_dir)
+        insert_rows(transaction, table, rows, read_parent=read_parent, taken_keys=taken.select(*ENROLMENT_KEY))
+
+    # A row with a bad grade claims no key. Any other fault is one of the key itself, and so of all its rows.
+    claims_key = ~any_null(ENROLMENT_KEY) & ~is_true(~F.expr(VALID_GRADE))
+    stream = with_earlier_keys(arrivals, ENROLMENT_KEY, claims_key)
+    run_stream(warehouse, "validate_enrolments", stream, load_batch, state_stores)
     version = warehouse.version()
     loaded = version.read(table.name).selectExpr("sec_year", "'loaded' AS verdict")
     refused = version.read(quarantine_of(table.name)).select("sec_year", BROKEN_RULE)
     return loaded.union(refused).groupBy("sec_year", "verdict").agg(F.count("*").alias("n_rows"))
 
 
-def _claimed_keys(takes: DataFrame, *others: str) -> DataFrame:
-    """A row with a bad grade claims no key. Any other fault is one of the key itself, and so of all its rows."""
-    return takes.where(~any_null(ENROLMENT_KEY) & ~is_true(~F.expr(VALID_GRADE))).select(*ENROLMENT_KEY, *others)
-
-
 def _checksum(rows: DataFrame) -> str:
     n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))).first()
     return f"{n_rows} rows with checksum {total}"

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.changes import effective_changes
 from keyloom.operators.duplicates import latest_per_key
-from keyloom.operators.mutations import revise_parts
-from keyloom.plans.lineage import Snapshot, snapshot_scope
-from keyloom.sources.warehouse import DEFAULT_PARTS, Files, Partitioning, Transaction
+from keyloom.sources.warehouse import Files, Transaction
 
 LAST_CHANGE = "last_change_id"
 _IS_DELETED = "_is_deleted"
@@ -29,40 +27,33 @@ class MergedTable:
     """A stored table that takes the feed in any number of portions, and is current after each.
 
     Rows remember their deciding change, and deletions are remembered in ``<name>_deleted``, so an older change
-    in a later portion can neither overwrite a row nor bring one back. The table is divided into ``n_parts`` by
-    the hash of its key, and a portion rewrites only the parts that it has a change for.
+    in a later portion can neither overwrite a row nor bring one back.
+
+    Each portion rewrites the whole table, in one join and one write. The keys of a feed are scattered, so even a small
+    portion has a change for every partition that the table could be given. A large table wants few, large portions.
     """
 
     name: str
     key: str
-    n_parts: int = DEFAULT_PARTS
 
     @property
     def _deletions(self) -> str:
         return f"{self.name}_deleted"
 
-    @property
-    def _partitioning(self) -> Partitioning:
-        return Partitioning.by_hash(self.key, self.n_parts)
-
     def create_if_missing(self, transaction: Transaction, initial: DataFrame) -> None:
         """Store the rows that the feed starts from."""
         if self._deletions not in transaction:
-            transaction.replace(self.name, transaction.stage_parts(_present(_untouched(initial)), self._partitioning))
+            transaction.replace(self.name, _present(_untouched(initial)))
             transaction.replace(self._deletions, Files((), _untouched(initial).schema))
 
     def merge(self, transaction: Transaction, changes: DataFrame) -> None:
         """Apply a portion of the feed."""
-        with snapshot_scope():
-            versions = Snapshot(latest_per_key(_as_versions(changes, self.key), self.key, LAST_CHANGE)).rows
-            deletions = transaction.read(self._deletions)
-            rivals = versions.unionByName(deletions)
-
-            def merged(stored: DataFrame) -> DataFrame:
-                return _present(_newer_of(stored.withColumn(_IS_DELETED, F.lit(False)), rivals, self.key))
-
-            revise_parts(transaction, self.name, self._partitioning, versions, merged)
-            transaction.append(self._deletions, versions.where(_IS_DELETED).subtract(deletions))
+        stored = transaction.read(self.name).withColumn(_IS_DELETED, F.lit(False))
+        known = stored.unionByName(transaction.read(self._deletions))
+        merged = _newer_of(known, _as_versions(changes, self.key), self.key)
+        deleted, present = transaction.stage_split(merged, F.col(_IS_DELETED))
+        transaction.replace(self.name, present.drop(_IS_DELETED))
+        transaction.replace(self._deletions, deleted)
 
 
 def _untouched(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """``UPDATE``, ``DELETE`` and ``ADD COLUMN`` as transformations, and publishing their result.
 
 Each transformation returns the whole table with a flag on the affected rows, so one pass yields both the
-new table and the record of what happened.
+new table and the record of what happened. The functions on stored tables rewrite only the folders that hold an
+affected row, and a condition on the partition column spares Spark even the reading of the others.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import JoinKey, key_pairs
 from keyloom.functions.logic import is_true, labels_where
-from keyloom.operators.joins import flag_matches, stack
-from keyloom.sources.warehouse import Partitioning, Transaction, Warehouse
+from keyloom.operators.joins import flag_matches, lookup, stack
+from keyloom.sources.warehouse import Transaction, Warehouse
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -60,18 +61,6 @@ def add_column(rows: DataFrame, name: str, data_type: str, default: object = Non
     return rows.withColumn(name, F.lit(default).cast(data_type))
 
 
-def revise_table(warehouse: Warehouse, table: str, initial: DataFrame, change: Change) -> DataFrame:
-    """Publish the changed table, and return it with any columns that the change added for the record.
-
-    The change applies to the stored table, or to ``initial`` while the warehouse has none.
-    """
-    with warehouse.transaction() as transaction:
-        before = transaction.read_or(table, initial)
-        record = transaction.stage(change(before))
-        transaction.replace(table, record.select(*before.columns))
-    return transaction.read(record)
-
-
 def revise_once(warehouse: Warehouse, table: str, initial: DataFrame, change: Change, name: str) -> DataFrame:
     """Publish a change that must not happen twice, such as a raise, and return the table as it is stored now.
 
@@ -85,16 +74,42 @@ def revise_once(warehouse: Warehouse, table: str, initial: DataFrame, change: Ch
     return transaction.read(table)
 
 
-def revise_parts(
-    transaction: Transaction, table: str, partitioning: Partitioning, affected: DataFrame, change: Change
-) -> None:
-    """Change only those parts of a stored table that the ``affected`` rows belong to. The others keep their files.
+def store_if_missing(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str) -> None:
+    """Publish the rows, partitioned by a column, as the first version of a table. A stored table stays as it is."""
+    with warehouse.transaction() as transaction:
+        if table not in transaction:
+            transaction.replace(table, transaction.stage_partitioned(rows, partition_by))
+
 
-    The change gets the rows of those parts and must not move a row to another. Folders that were not written as
-    parts, by an append for instance, are taken along and come out divided. One number per part is fetched.
+def update_stored(
+    transaction: Transaction, table: str, condition: Column, assignments: Mapping[str, Column], flag: str = "updated"
+) -> DataFrame:
+    """Apply :func:`update_where` to a stored table, and return all of it with the flag. Rows may change partition."""
+    touched = transaction.files_holding(table, lambda rows: rows.where(condition))
+    updated = update_where(transaction.read(touched), condition, assignments, flag)
+    transaction.detach(table, touched)
+    untouched = transaction.read(table).withColumn(flag, F.lit(False))
+    if not touched.folders:
+        return untouched
+    as_declared = {name: F.col(name).cast(touched.schema[name].dataType) for name in assignments}
+    record = transaction.stage_like(updated.withColumns(as_declared), touched)
+    transaction.append(table, record.drop(flag))
+    return untouched.unionByName(transaction.read(record))
+
+
+def delete_stored(transaction: Transaction, table: str, condition: Column) -> None:
+    """Apply :func:`delete_where` to a stored table."""
+    touched = transaction.files_holding(table, lambda rows: rows.where(condition))
+    if touched.folders:
+        transaction.detach(table, touched)
+        transaction.append(table, delete_where(transaction.read(touched), condition))
+
+
+def exchange_stored(transaction: Transaction, table: str, gone: DataFrame, added: DataFrame, within: Column) -> None:
+    """In one write, delete the rows that agree with a row of ``gone`` on all its columns, and insert others.
+
+    ``within`` is a condition that all the rows to delete meet, by which Spark can skip partitions.
     """
-    parts = [row[0] for row in affected.select(partitioning.part()).distinct().collect()]
-    if parts:
-        touched, others = transaction.files(table).split(partitioning, parts)
-        transaction.replace(table, others)
-        transaction.append(table, transaction.stage_parts(change(transaction.read(touched)), partitioning))
+    touched = transaction.files_holding(table, lambda rows: lookup(rows.where(within), gone, gone.columns, "left_semi"))
+    transaction.detach(table, touched)
+    transaction.append(table, lookup(transaction.read(touched), gone, gone.columns, "left_anti").unionByName(added))

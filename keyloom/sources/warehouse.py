@@ -4,18 +4,22 @@ Spark writes every result to a new folder under ``data/``. A numbered file under
 which folders make up each table. Creating that one file is the commit, so several tables change together
 and a job that stops leaves the earlier version in force. Published files are never changed or removed.
 
+A table may be partitioned by one of its columns. That is left to Spark: ``partitionBy`` lays the folders out, and
+partition discovery and pruning read them.
+
 A warehouse takes one writer at a time and any number of readers.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keyloom.errors import ConcurrentCommit, UnknownTable
 from keyloom.functions.logic import is_true
@@ -23,39 +27,18 @@ from keyloom.plans.lineage import scratch_folder
 from keyloom.sources.folder import Folder
 from keyloom.sources.tables import read_table
 
-DEFAULT_PARTS = 16
-
+_DATA = "data"
 _SIDE = "_matches"
 
+# The folder of a partitioned write is named like an outer partition, so that Spark reads several as one table.
+_WRITE = StructField("_write", StringType())
+
 
 def quarantine_of(table: str) -> str:
     """The name of the table that holds the rows kept out of ``table``."""
     return f"{table}_rejected"
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Divides a table into ``n_parts`` folders, by the remainder of an integer SQL ``expression``. Null counts as 0."""
-
-    name: str
-    expression: str
-    n_parts: int
-
-    @classmethod
-    def by_hash(cls, column: str, n_parts: int) -> "Partitioning":
-        """A division that keeps the rows with the same value of a column together."""
-        return cls(f"{column}_hash", f"xxhash64(`{column}`)", n_parts)
-
-    @property
-    def label(self) -> str:
-        """What the folders are named by. It has the number of parts, so that no two divisions are confused."""
-        return f"{self.name}_mod_{self.n_parts}"
-
-    def part(self) -> Column:
-        """The part that a row belongs to."""
-        return F.expr(f"pmod(coalesce({self.expression}, 0), {self.n_parts})")
-
-
 @dataclass(frozen=True)
 class Files:
     """Written folders and the columns to read from them. Several tables may share the same folders."""
@@ -63,6 +46,7 @@ class Files:
     folders: tuple[str, ...]
     schema: StructType
     format: str = "parquet"
+    partition_by: str | None = None
 
     def select(self, *columns: str) -> "Files":
         """The same files showing only these columns."""
@@ -72,13 +56,6 @@ class Files:
         """The same files without these columns."""
         return self.select(*(name for name in self.schema.names if name not in columns))
 
-    def split(self, partitioning: Partitioning, parts: Iterable[int]) -> tuple["Files", "Files"]:
-        """The folders that may hold rows of these parts, and those that were written as other parts."""
-        prefix = f"/{partitioning.label}="
-        endings = tuple(f"{prefix}{part}" for part in parts)
-        others = {folder for folder in self.folders if prefix in folder and not folder.endswith(endings)}
-        return tuple(replace(self, folders=tuple(sorted(side))) for side in (set(self.folders) - others, others))
-
 
 class Version:
     """The tables of one commit. Reading several through one version gives a consistent view of them."""
@@ -91,7 +68,7 @@ class Version:
         self._batches: dict[str, int] = record.get("batches", {})
         self._marks: dict[str, list[str]] = record.get("marks", {})
         self._tables = {
-            name: Files(tuple(table["folders"]), StructType.fromJson(table["schema"]), table["format"])
+            name: Files(**table | {"folders": tuple(table["folders"]), "schema": StructType.fromJson(table["schema"])})
             for name, table in record.get("tables", {}).items()
         }
 
@@ -117,7 +94,17 @@ class Version:
     def read(self, table: str | Files) -> DataFrame:
         """The rows of a table, or of staged files. Later commits don't affect the result."""
         files = self.files(table)
-        return self.spark.read.schema(files.schema).format(files.format).load(self.paths(files))
+        if not (files.partition_by and files.folders):
+            return self.spark.read.load(self.paths(files), files.format, files.schema)
+        schema, base = StructType([*files.schema, _WRITE]), self._folder.path(_DATA)
+        return self.spark.read.load(self.paths(files), files.format, schema, basePath=base).select(*files.schema.names)
+
+    def files_holding(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> Files:
+        """Those folders of a table in which Spark finds a chosen row. One name is fetched for each."""
+        files = self.files(table)
+        homes = choose(self.read(table)).select(F.regexp_extract("_metadata.file_path", f".*/({_DATA}/.*)/", 1))
+        found = {unquote(home) for (home,) in homes.distinct().collect()}
+        return replace(files, folders=tuple(sorted(found)))
 
     def read_or(self, table: str, initial: DataFrame) -> DataFrame:
         """The stored table, or the rows that it starts from if it hasn't been published yet."""
@@ -144,19 +131,26 @@ class Transaction(Version):
         self._staged: list[str] = []
         self._started_with = self._record()
 
-    def stage(self, rows: DataFrame, format: str = "parquet", parent: str = "data", **options: str | int) -> Files:
+    def stage(self, rows: DataFrame, format: str = "parquet", parent: str = _DATA, **options: str | int) -> Files:
         """Write rows, with any options for Spark's writer, without making them part of a table yet."""
-        name = self._new_folder(parent)
+        name = self._new_folder(f"{parent}/")
         rows.write.save(self._folder.path(name), format, **options)
         return Files((name,), rows.schema, format)
 
-    def stage_parts(self, rows: DataFrame, partitioning: Partitioning) -> Files:
-        """Write rows as one folder per part. Spark gathers each part's rows, in several tasks if they are many."""
-        name, label = self._new_folder(), partitioning.label
-        labelled = rows.withColumn(label, partitioning.part()).hint("rebalance", label)
-        labelled.write.partitionBy(label).parquet(self._folder.path(name))
-        parts = sorted(part for part in self._folder.names_in(name) if part.startswith(f"{label}="))
-        return Files(tuple(f"{name}/{part}" for part in parts), rows.schema)
+    def stage_partitioned(self, rows: DataFrame, column: str) -> Files:
+        """Write rows partitioned by a column. Spark gathers each value's rows, in several tasks if they are many."""
+        if isinstance(rows.schema[column].dataType, StringType):
+            raise ValueError(f"text cannot partition a table: an empty {column} would be read back as null")
+        name = self._new_folder(f"{_DATA}/{_WRITE.name}=")
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(self._folder.path(name))
+        partitions = sorted(entry for entry in self._folder.names_in(name) if "=" in entry)
+        return Files(tuple(f"{name}/{partition}" for partition in partitions), rows.schema, partition_by=column)
+
+    def stage_like(self, rows: DataFrame, model: Files) -> Files:
+        """Write rows in the format and with the partitioning of other files."""
+        if model.partition_by:
+            return self.stage_partitioned(rows, model.partition_by)
+        return self.stage(rows, model.format)
 
     def stage_split(self, rows: DataFrame, condition: Column) -> tuple[Files, Files]:
         """Write, in one pass, the rows for which the condition is true and all the others."""
@@ -172,14 +166,23 @@ class Transaction(Version):
         self._tables[table] = rows if isinstance(rows, Files) else self.stage(rows)
 
     def append(self, table: str, rows: DataFrame | Files) -> None:
-        """Add rows without rewriting the stored ones, creating the table if need be."""
-        stored = self._tables.get(table, Files((), rows.schema))
+        """Add rows, laid out like the stored ones and without rewriting those, creating the table if need be."""
+        if table not in self:
+            return self.replace(table, rows)
+        stored = self._tables[table]
         expected, given = stored.schema.simpleString(), rows.schema.simpleString()
         if expected != given:
             raise ValueError(f"table {table!r} holds {expected}, not {given}")
-        added = rows if isinstance(rows, Files) else self.stage(rows, stored.format)
+        if isinstance(rows, Files) and rows.partition_by != stored.partition_by:
+            rows = self.read(rows)
+        added = rows if isinstance(rows, Files) else self.stage_like(rows, stored)
         self._tables[table] = replace(stored, folders=stored.folders + added.folders)
 
+    def detach(self, table: str, files: Files) -> None:
+        """Take some folders out of a table. Earlier versions keep them."""
+        stored, gone = self.files(table), set(files.folders)
+        self._tables[table] = replace(stored, folders=tuple(name for name in stored.folders if name not in gone))
+
     def drop(self, table: str) -> None:
         """Take a table and its marks out of this version, if it is there. Earlier versions keep it."""
         self._tables.pop(table, None)
@@ -214,16 +217,13 @@ class Transaction(Version):
         for name in self._staged:
             self._folder.remove(name)
 
-    def _new_folder(self, parent: str = "data") -> str:
-        name = f"{parent}/{uuid.uuid4().hex}"
+    def _new_folder(self, prefix: str = f"{_DATA}/") -> str:
+        name = f"{prefix}{uuid.uuid4().hex}"
         self._staged.append(name)
         return name
 
     def _record(self) -> dict:
-        tables = {
-            name: {"folders": files.folders, "schema": files.schema.jsonValue(), "format": files.format}
-            for name, files in self._tables.items()
-        }
+        tables = {name: vars(files) | {"schema": files.schema.jsonValue()} for name, files in self._tables.items()}
         return {"tables": tables, "batches": dict(self._batches), "marks": dict(self._marks)}
 
 

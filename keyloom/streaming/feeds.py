@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import SourceChanged
@@ -15,7 +15,7 @@ from keyloom.sources.warehouse import Warehouse
 DEFAULT_BATCHES = 3
 MAX_BATCH_BYTES = 16 << 30
 
-_SALTS = 64
+SEEN_BEFORE = "_seen_before"
 
 
 def stream_table(
@@ -42,15 +42,25 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source.root)
 
 
-def first_deliveries(stream: DataFrame, key: Key) -> DataFrame:
-    """Pass one row for each key, in the micro-batch in which the key first arrives.
+def with_earlier_keys(stream: DataFrame, key: Key, claims_key: Column | None = None) -> DataFrame:
+    """The stream, and for each key of a micro-batch that an earlier batch had too, a row with :data:`SEEN_BEFORE`.
 
-    The state holds nothing but keys, and keeps them for good because no row may be dropped for being late. A salted
-    pass comes first, so that a flood of copies of one row is thinned out by many tasks before it meets in one.
+    With ``claims_key``, only the keys of rows that meet it count. One state store holds each key once, with the start
+    times of its first and last batch, and keeps it for good because no row may be dropped for being late. Being an
+    aggregate, it has each task fold its own copies of a key, so a flood of one row doesn't meet in one task.
     """
     keys = key_names(key)
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(keys).drop("_salt")
+    claims = stream if claims_key is None else stream.where(claims_key)
+    stamped = claims.select(*keys, F.current_timestamp().alias("_batch_start"))
+    spans = stamped.groupBy(*keys).agg((F.min("_batch_start") < F.max("_batch_start")).alias(SEEN_BEFORE))
+    return stream.unionByName(spans.where(SEEN_BEFORE), allowMissingColumns=True)
+
+
+def first_deliveries(batch: DataFrame, key: Key) -> DataFrame:
+    """From a micro-batch of :func:`with_earlier_keys`, one row for each key that has never arrived before."""
+    row = F.when(F.isnull(SEEN_BEFORE), F.struct(*batch.drop(SEEN_BEFORE).columns))
+    per_key = batch.groupBy(*key_names(key)).agg(F.first(row, True).alias("_row"), F.count(SEEN_BEFORE).alias("_seen"))
+    return per_key.where("_seen = 0").select("_row.*")
 
 
 def _cut_into_pieces(warehouse: Warehouse, source: Folder, rows: DataFrame, name: str, n_pieces: int) -> Folder:

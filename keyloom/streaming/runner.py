@@ -1,14 +1,14 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.errors import KeyloomError
 from keyloom.plans.lineage import snapshot_scope
-from keyloom.session import unless_set
+from keyloom.session import overriding, unless_set
 from keyloom.sources.warehouse import Transaction, Warehouse
 
 # State that has an entry per key belongs on disk, with only each batch's changes uploaded.
@@ -23,12 +23,19 @@ _STATE_SETTINGS = {
 
 
 def run_stream(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply_batch: Callable[[Transaction, DataFrame], object]
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply_batch: Callable[[Transaction, DataFrame], object],
+    state_stores: int | None = None,
 ) -> None:
     """Process all that has arrived since the last run under this name, then return.
 
     Each micro-batch is one transaction, which also records the batch's number. If the job stops after that
     commit but before Spark notes its own progress, the batch is delivered again and recognised.
+
+    The first run fixes the number of ``state_stores`` for the life of the stream, so it should suit the size that the
+    state will reach. By default it is ``spark.sql.shuffle.partitions``.
     """
     spark, progress = warehouse.spark, f"streams/{name}"
     if warehouse.version().last_batch(name) >= 0 and not warehouse.folder.exists(progress):
@@ -45,7 +52,8 @@ def run_stream(
                 apply_batch(transaction, rows)
             transaction.mark_batch(name, batch_id)
 
-    with unless_set(spark, _state_settings(spark)):
+    partitions = {"spark.sql.shuffle.partitions": str(state_stores)} if state_stores else {}
+    with unless_set(spark, _STATE_SETTINGS), overriding(spark, partitions):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(commit_batch)
@@ -64,11 +72,6 @@ def run_stream(
             apply_batch(transaction, spark.createDataFrame([], stream.schema))
 
 
-def _state_settings(spark: SparkSession) -> Mapping[str, str]:
-    """There is a state store per shuffle partition. A session that names no number gets one for each of its cores."""
-    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-
-
 @contextmanager
 def _in_session(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """A stateful stream runs with adaptive execution off. The caller's session can split hot keys."""

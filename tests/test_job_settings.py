@@ -88,21 +88,18 @@ def test_report_files_read_in_order_and_replace_the_last_report(
 
 
 def test_a_price_changes_in_one_city_and_its_last_value_comes_back(spark, tmp_path, warehouse):
-    tables = {
-        "supplier": [(1, "a", 10), (2, "b", 20)],
-        "part": [(1, "shoe", None, None, None, 5.0), (2, "hat", None, None, None, 7.0)],
-        "lineitem": [(1, 1, 1), (1, 1, 1), (1, 1, 2), (1, 2, 1)],
-    }
-    data_dir = write_tables(tmp_path / "data", tables)
-
-    def set_price(city: int, price: str):
-        settings = {"city": city, "product": "shoe", "price": price, "output_dir": warehouse.folder.root}
-        return bag(JOBS["update_price_by_city"](spark, data_dir, **settings))
-
-    assert set_price(10, "6") == {(10, 1, "shoe", 5, 6): 1}
-    assert set_price(10, "8") == {(10, 1, "shoe", 6, 8): 1}
-    assert set_price(30, "9") == {}
-    assert set(bag(warehouse.read("city_prices"))) == {(10, 1, "shoe", 8), (20, 1, "shoe", 5), (10, 2, "hat", 7)}
+    entries = [(1, 1, "A", "shoe", 5), (2, 2, "A", "shoe", None), (3, 1, "a", "shoe", 9), (4, 1, "A", None, 7)]
+    data_dir = write_tables(tmp_path / "data", {"price_list": entries})
+
+    def set_price(city: str, price: int, **others):
+        settings = {"city": city, "product": "shoe", "price": price, "output_dir": warehouse.folder.root, **others}
+        result = JOBS["update_price_by_city"](spark, data_dir, **settings)
+        return as_dict(result.select("entry_id", "precio", "updated", "returned_price"))
+
+    assert set_price("A", 6) == {1: (6, True, 5), 2: (6, True, 5), 3: (9, False, 5), 4: (7, False, 5)}
+    assert set_price("A", 8, city_groups=3)[2] == (8, True, 6)
+    assert set_price("B", 1, city_groups=3)[1] == (8, False, None)
+    assert as_dict(warehouse.read("price_list").select("entry_id", "precio")) == {1: 8, 2: 8, 3: 9, 4: 7}
 
 
 @pytest.mark.parametrize(

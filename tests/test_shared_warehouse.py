@@ -84,10 +84,16 @@ def test_a_purge_leaves_the_files_of_other_years(run, warehouse):
     assert as_dict(warehouse.read("takes").select("sec_year", "grade")) == {2019: 6, 2021: 8, 2024: 7}
 
 
-def test_a_purge_divides_a_table_that_was_loaded_whole(run, warehouse):
+def test_a_purge_works_on_a_table_that_was_loaded_whole(run):
     run("load_university_schema")
+    assert as_dict(run("delete_failed_enrolments").select("sec_year", "grade")) == {2019: 6, 2021: 3}
+
+
+def test_enrolments_that_are_inserted_after_a_purge_go_to_their_year(run, warehouse):
     run("delete_failed_enrolments")
-    assert sorted(path[-2:] for path in warehouse.version().paths("takes")) == ["19", "21"]
+    assert as_dict(run("insert_new_enrolments").select("sec_year", "grade")) == {2018: 4}
+    years = sorted(path.rsplit("/sec_year=")[1] for path in warehouse.version().paths("takes"))
+    assert years == ["2018", "2019", "2021", "2024"] and warehouse.read("takes").count() == 5
 
 
 def test_a_price_change_leaves_the_files_of_other_cities(run, warehouse):

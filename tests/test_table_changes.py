@@ -17,8 +17,8 @@ from keyloom.operators.mutations import (
     delete_where,
     plan_restricted_delete,
     revise_once,
-    revise_table,
     update_matching,
+    update_stored,
     update_where,
 )
 from tests.comparing import as_dict, bag, values
@@ -68,7 +68,9 @@ def test_a_named_revision_happens_once_and_others_build_on_it(frame, warehouse):
         assert values(revise_once(warehouse, "t", initial, doubled, name)) == [1, expected]
         assert bag(warehouse.read("t")) == {(1,): 1, (expected,): 1}
     for expected in (16, 32):
-        assert as_dict(revise_table(warehouse, "t", initial, doubled)) == {1: False, expected: True}
+        with warehouse.transaction() as transaction:
+            record = update_stored(transaction, "t", F.col("x") > 1, {"x": F.col("x") * 2})
+        assert as_dict(record) == {1: False, expected: True}
         assert bag(warehouse.read("t")) == {(1,): 1, (expected,): 1}
 
 
@@ -142,15 +144,13 @@ def test_merging_stores_one_result_in_any_order(frame, warehouse, order):
     assert as_dict(warehouse.read("t")) == {2: (None, 6), 3: ("c", None)}
 
 
-def test_a_large_table_is_current_after_each_small_portion_and_keeps_most_files(spark, frame, warehouse):
-    table = MergedTable("t", "id", n_parts=16)
+def test_a_large_table_is_current_after_each_small_portion(spark, frame, warehouse):
+    table = MergedTable("t", "id")
     with warehouse.transaction() as transaction:
         table.create_if_missing(transaction, spark.range(30_000).selectExpr("int(id)", "md5(string(id)) AS team"))
 
     for portion, changed, n_rows in [(0, {1: ("late", 1), 4: ("brief", 2)}, 29_999), (1, {}, 29_997)]:
-        before = warehouse.version().paths("t")
         with warehouse.transaction() as transaction:
             table.merge(transaction, frame(CHANGE_COLUMNS, PORTIONS[portion]))
         stored = warehouse.read("t")
         assert as_dict(stored.where("id IN (1, 2, 4)")) == changed and stored.count() == n_rows
-        assert len(set(before) & set(warehouse.version().paths("t"))) >= 13
