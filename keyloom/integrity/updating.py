@@ -1,47 +1,135 @@
-"""Updates that a table's row rules can roll back."""
+"""Updates that a table's rules, and the foreign keys of its children, can roll back.
 
-from collections.abc import Mapping, Sequence
+Keys are checked from the changed rows outwards. The other rows, the parents and the children are only searched for
+the values that came or went, so a small update shuffles none of them. A key with no assigned column isn't checked.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.logic import any_of, is_true
-from keyloom.integrity.rules import Check, NotNull
+from keyloom.functions.columns import key_names, key_pairs
+from keyloom.functions.logic import any_of, is_true, labels_where
+from keyloom.integrity.checks import orphan_rows, repeated_values
+from keyloom.integrity.rules import Check, DataModel, ForeignKey, NotNull, PrimaryKey, Unique
+from keyloom.operators.joins import lookup, stack
 from keyloom.operators.mutations import update_where
-from keyloom.sources.warehouse import Warehouse
+from keyloom.sources.warehouse import Transaction, Warehouse, quarantine_of
+
+BROKEN_RULES = "broken_rules"
+
+_ROW, _PREVIOUS, _IS_CHANGED = "_row", "_previous", "_is_changed"
+
+
+@dataclass(frozen=True)
+class Update:
+    """Assignments to the rows of a table that meet a condition. The ``name`` identifies the update for good."""
+
+    name: str
+    table: str
+    condition: Column
+    assignments: Mapping[str, Column]
+
+    def assigns_any(self, columns: Iterable[str]) -> bool:
+        """Whether one of the columns may change."""
+        return not self.assignments.keys().isdisjoint(columns)
+
+    def undone(self, attempt: DataFrame) -> DataFrame:
+        """Rows of an attempt at this update, with the values that they had before."""
+        return attempt.withColumns({column: F.col(_PREVIOUS)[column] for column in self.assignments})
 
 
 def breaks_any(rules: Sequence[Check | NotNull]) -> Column:
     """Whether a row breaks one of the rules. Never null."""
-    return is_true(any_of(rule.is_broken() for rule in rules))
-
-
-def update_if_valid(
-    warehouse: Warehouse,
-    table: str,
-    rules: Sequence[Check | NotNull],
-    condition: Column,
-    assignments: Mapping[str, Column],
-    name: str,
-) -> DataFrame:
-    """Update a stored table if every resulting row keeps the rules, and otherwise leave it as it is.
-
-    Returns the rows as the attempt left them, with the ``proposed`` values, whether those would break a rule, and
-    whether the update ``is_committed``. The attempt is published as the table ``name``, whose files a committed
-    update shares. It is made once: a rerun reports it again, until the table is dropped or reloaded.
+    return is_true(any_of([F.lit(False), *(rule.is_broken() for rule in rules)]))
+
+
+def update_if_valid(warehouse: Warehouse, model: DataModel, update: Update) -> DataFrame:
+    """Update a stored table if the result keeps all rules of the model, and otherwise leave it as it is.
+
+    Only the result counts, so rows may swap their keys. Nothing cascades. Every holder of a repeated value breaks its
+    key, changed or not, and a row breaks a child's foreign key if it gives up a value that a child still needs.
+
+    Returns the rows as the attempt left them, with the ``proposed`` values, the :data:`BROKEN_RULES` of those in the
+    order of their declaration, and whether the update ``is_committed``. The attempt is published under the update's
+    name, and a committed update shares its files. It is made once: a rerun reports it again, until the table is
+    dropped or reloaded.
     """
+    findings = quarantine_of(update.name)
     with warehouse.transaction() as transaction:
-        stored = transaction.read(table)
-        is_new = not transaction.has_mark(table, name)
+        columns = transaction.files(update.table).schema.names
+        is_new = not transaction.has_mark(update.table, update.name)
         if is_new:
-            updated = update_where(stored.withColumn("previous", F.struct(*assignments)), condition, assignments)
-            transaction.replace(name, updated.withColumn("breaks_rule", breaks_any(rules)))
-            transaction.mark(table, name)
-        is_committed = transaction.read(name).where("breaks_rule").isEmpty()
+            transaction.replace(findings, _attempt(transaction, model, update))
+            transaction.mark(update.table, update.name)
+        is_committed = transaction.read(findings).isEmpty()
         if is_new and is_committed:
-            transaction.replace(table, transaction.files(name).select(*stored.columns))
+            transaction.replace(update.table, transaction.files(update.name).select(*columns))
 
-    attempt = transaction.read(name).withColumn("proposed", F.struct(*assignments))
+    attempt = transaction.read(update.name).withColumn("proposed", F.struct(*update.assignments))
+    broken = F.array().cast("array<string>")
     if not is_committed:
-        attempt = attempt.withColumns({column: F.col("previous")[column] for column in assignments})
-    return attempt.select(*stored.columns, "proposed", "breaks_rule", F.lit(is_committed).alias("is_committed"))
+        attempt = update.undone(attempt).join(transaction.read(findings), _ROW, "left")
+        broken = F.coalesce(BROKEN_RULES, broken)
+    return attempt.select(*columns, "proposed", broken.alias(BROKEN_RULES), F.lit(is_committed).alias("is_committed"))
+
+
+def _attempt(transaction: Transaction, model: DataModel, update: Update) -> DataFrame:
+    """Write the updated table, and return the rules broken by each row that breaks any.
+
+    The changed rows get a folder of their own, by whose size Spark decides whether to broadcast their keys.
+    """
+    stored = transaction.read(update.table).withColumn(_PREVIOUS, F.struct(*update.assignments))
+    updated = update_where(stored, update.condition, update.assignments, _IS_CHANGED)
+    parts = transaction.stage_split(updated.withColumn(_ROW, F.monotonically_increasing_id()), F.col(_IS_CHANGED))
+    transaction.drop(update.name)
+    for part in parts:
+        transaction.append(update.name, part)
+
+    changed, unchanged = map(transaction.read, parts)
+    offenders = list(_offenders(transaction, model, update, changed, unchanged)) or [("", changed.where("false"))]
+    charges = stack(rows.select(_ROW, F.lit(name).alias("rule")) for name, rows in offenders)
+    broken = labels_where({name: F.bool_or(F.col("rule") == name) for name, _ in offenders})
+    return charges.groupBy(_ROW).agg(broken.alias(BROKEN_RULES))
+
+
+def _offenders(
+    transaction: Transaction, model: DataModel, update: Update, changed: DataFrame, unchanged: DataFrame
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name of each rule that the update could break, with the rows that do break it."""
+
+    def afterwards(table: str) -> DataFrame:
+        return transaction.read(update.name if table == update.table else table)
+
+    for rule in model[update.table].enabled_rules():
+        if isinstance(rule, (NotNull, Check, PrimaryKey)):
+            yield rule.name, changed.where(rule.is_broken())
+        if isinstance(rule, Unique) and update.assigns_any(key_names(rule.columns)):
+            yield rule.name, _repeating(changed.where(~rule.is_exempt()), unchanged, key_names(rule.columns))
+        if isinstance(rule, ForeignKey) and update.assigns_any(key_pairs(rule.on)):
+            parents = _matching(afterwards(rule.parent), changed, _reversed(key_pairs(rule.on)))
+            yield rule.name, orphan_rows(changed, parents, rule.on)
+
+    for child in model:
+        for rule in child.enabled_rules(ForeignKey):
+            if rule.parent == update.table and update.assigns_any(key_pairs(rule.on).values()):
+                before, on = update.undone(changed), key_pairs(rule.on)
+                heirs = _matching(afterwards(update.table), before, key_pairs(list(on.values())))
+                needed = _matching(afterwards(child.name), before, on).select(*on).distinct()
+                yield rule.name, _matching(before, orphan_rows(needed, heirs, on), _reversed(on))
+
+
+def _repeating(claimants: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    rivals = lookup(others, claimants.select(*key).distinct(), key, "left_semi", null_safe=True)
+    holders = claimants.unionByName(rivals).select(_ROW, *key)
+    return lookup(holders, repeated_values(holders, key), key, "left_semi", null_safe=True)
+
+
+def _matching(rows: DataFrame, few: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    return lookup(rows, few.select(*on.values()).distinct(), on, "left_semi")
+
+
+def _reversed(on: Mapping[str, str]) -> dict[str, str]:
+    return {theirs: ours for ours, theirs in on.items()}

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.lists import entries
 from keyloom.functions.logic import is_true
-from keyloom.integrity.rules import Check, NotNull
-from keyloom.integrity.updating import breaks_any, update_if_valid
+from keyloom.integrity.rules import Check, DataModel, NotNull, Table
+from keyloom.integrity.updating import Update, breaks_any, update_if_valid
 from keyloom.jobs.grid.network import takes_waste_above, with_roles
 from keyloom.operators.joins import flag_matches, stack
 from keyloom.operators.mutations import revise_once, update_where
 from keyloom.operators.relationships import has_any, has_none, has_only
 from keyloom.sources import read_table, read_tables
+from keyloom.sources.schemas import SCHEMAS
 from keyloom.sources.warehouse import Warehouse
 
 MAX_TRANSFORMERS = 999
@@ -65,13 +66,13 @@ def validated_station_update(
 
     def attempt(number: int, condition: Column) -> DataFrame:
         name = f"station_update_{number}_by_{extra}_above_{above_waste}"
-        enlarged = {"transformadores": count + extra}
-        outcome = update_if_valid(warehouse, BOUNDED_STATIONS, TRANSFORMER_RULES, condition, enlarged, name)
-        return outcome.selectExpr(
+        model = DataModel(Table(BOUNDED_STATIONS, SCHEMAS["estacion"], TRANSFORMER_RULES))
+        update = Update(name, BOUNDED_STATIONS, condition, {"transformadores": count + extra})
+        return update_if_valid(warehouse, model, update).selectExpr(
             f"{number} AS update_no",
             "enombre",
             "proposed.transformadores AS proposed",
-            "breaks_rule",
+            "size(broken_rules) > 0 AS breaks_rule",
             "is_committed",
             "transformadores",
         )

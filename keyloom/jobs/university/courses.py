@@ -3,17 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.logic import is_true
+from keyloom.integrity.checks import repeated_values
+from keyloom.integrity.rules import DataModel, ForeignKey, PrimaryKey, Table, Unique
+from keyloom.integrity.updating import BROKEN_RULES, Update, update_if_valid
 from keyloom.operators.graph import transitive_closure
 from keyloom.operators.groups import is_highest
-from keyloom.operators.joins import stack_labelled
+from keyloom.operators.joins import flag_matches, lookup, stack, stack_labelled
 from keyloom.operators.mutations import plan_restricted_delete
 from keyloom.operators.relationships import shared_across
 from keyloom.operators.reports import select_one, single_row_outcome
 from keyloom.sources import read_table, read_tables
-from keyloom.sources.warehouse import Warehouse
+from keyloom.sources.schemas import SCHEMAS
+from keyloom.sources.warehouse import Transaction, Warehouse
 
 COURSE_DELETIONS = "course_deletions"
 
+KEYED_DEPARTMENTS, KEYED_COURSES, KEYED_TAKES = "keyed_department", "keyed_course", "keyed_takes"
+KEYED_CATALOGUE = DataModel(
+    Table(KEYED_DEPARTMENTS, SCHEMAS["department"], [PrimaryKey("pk", "dept_name")]),
+    Table(
+        KEYED_COURSES,
+        f"{SCHEMAS['course']}, original_id string",
+        [
+            PrimaryKey("pk", "course_id"),
+            Unique("uq", "title"),
+            ForeignKey("fk_department", "dept_name", KEYED_DEPARTMENTS),
+        ],
+    ),
+    Table(KEYED_TAKES, SCHEMAS["takes"], [ForeignKey("fk_takes", "course_id", KEYED_COURSES)]),
+)
+
 
 def titles_in_several_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courses whose title another department uses too."""
@@ -72,5 +92,47 @@ def delete_unreferenced_courses(
     return verdicts
 
 
+def validated_course_key_update(
+    spark: SparkSession, data_dir: str, *, course_type: str = "Free", output_dir: str | None = None
+) -> DataFrame:
+    """Try five updates on the stored courses of a type, and commit each only if every declared key still holds.
+
+    They shorten the ids, give the courses one title, move them to a new department, prefix the ids, and prefix only
+    the ids of courses without enrolments. Each is committed whole or not at all, and is tried once however often the
+    job runs. The result shows, for each update and course, the rules it would break and what is stored afterwards.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.transaction() as transaction:
+        if KEYED_COURSES not in transaction:
+            _store_keyed_catalogue(transaction, data_dir)
+
+    is_chosen, course_id = F.col("course_type") == course_type, F.col("course_id")
+    has_enrolments = is_true(course_id.isin(warehouse.read(KEYED_TAKES).select("course_id").distinct()))
+    prefixed = {"course_id": F.concat(F.lit("F-"), course_id)}
+    changes = [
+        (is_chosen, {"course_id": F.left(course_id, F.length(course_id) - 1)}),
+        (is_chosen, {"title": F.lit("Open Seminar")}),
+        (is_chosen, {"dept_name": F.lit("Open Studies")}),
+        (is_chosen, prefixed),
+        (is_chosen & ~has_enrolments, prefixed),
+    ]
+    outcomes, shown = [], ("original_id", BROKEN_RULES, "is_committed", "course_id", "title", "dept_name")
+    for number, (condition, assignments) in enumerate(changes, start=1):
+        update = Update(f"course_update_{number}_of_{course_type}", KEYED_COURSES, condition, assignments)
+        outcome = update_if_valid(warehouse, KEYED_CATALOGUE, update)
+        outcomes.append(outcome.select(F.lit(number).alias("update_no"), *shown))
+    return stack(outcomes)
+
+
+def _store_keyed_catalogue(transaction: Transaction, data_dir: str) -> None:
+    """Store the courses that keep their keys, with their enrolments. All holders of a repeated title stay out."""
+    department, course, takes = read_tables(transaction.spark, data_dir, "department", "course", "takes")
+    named_once = lookup(course, repeated_values(course, "title"), "title", "left_anti")
+    valid = flag_matches(named_once, department, "dept_name", "is_known").where("is_known OR dept_name IS NULL")
+    transaction.replace(KEYED_DEPARTMENTS, department)
+    transaction.replace(KEYED_COURSES, valid.selectExpr(*course.columns, "course_id AS original_id"))
+    transaction.replace(KEYED_TAKES, lookup(takes, transaction.read(KEYED_COURSES), "course_id", "left_semi"))
+
+
 def _requirements(course: DataFrame) -> DataFrame:
     return course.selectExpr("course_id AS src", "explode(prereq_ids) AS dst")
