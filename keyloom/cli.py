@@ -14,6 +14,7 @@ from keyloom.jobs import Job, find_jobs
 from keyloom.plans.lineage import snapshot_scope
 from keyloom.session import build_session
 from keyloom.sources import register_tables
+from keyloom.sources.catalog import Catalog
 from keyloom.sources.warehouse import Warehouse
 
 
@@ -86,6 +87,7 @@ def _run_sql(arguments: argparse.Namespace) -> None:
     if arguments.data:
         register_tables(spark, arguments.data)
     if arguments.warehouse:
+        Catalog(spark, arguments.warehouse).attach()
         version = Warehouse(spark, arguments.warehouse).version()
         for name in version.table_names():
             version.read(name).createOrReplaceTempView(f"`{name}`")
@@ -97,6 +99,8 @@ def _list_tables(arguments: argparse.Namespace) -> None:
     print(f"version {version.number}")
     for name in version.table_names():
         print(f"{name}({', '.join(version.files(name).schema.names)})", *version.paths(name), sep="\n    ")
+    for name, definition in Catalog(version.spark, arguments.warehouse).definitions().items():
+        print(name, *definition.split())
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:

@@ -24,10 +24,13 @@ def conform(rows: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
     return flagged.withColumn(RAW, F.when(F.size(PROBLEMS) > 0, F.col(RAW)))
 
 
-def align_columns(rows: DataFrame, schema: StructType, *, by_name: bool = True) -> DataFrame:
+def align_columns(
+    rows: DataFrame, schema: StructType, *, by_name: bool = True, defaults: Mapping[str, str] | None = None
+) -> DataFrame:
     """Give rows the schema's column names and order, leaving their types alone.
 
-    By name, case doesn't matter and a column that is left out is null. By position, all must be given.
+    By name, case doesn't matter and a column that is left out takes its default, or else null. A given null stays.
+    By position, all must be given.
     """
     if not by_name:
         if len(rows.columns) != len(schema):
@@ -38,9 +41,8 @@ def align_columns(rows: DataFrame, schema: StructType, *, by_name: bool = True)
     given = {name.lower(): F.col(name) for name in rows.columns}
     if unknown := given.keys() - {name.lower() for name in schema.names}:
         raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
-    return rows.select(
-        *(given.get(field.name.lower(), F.lit(None).cast(field.dataType)).alias(field.name) for field in schema)
-    )
+    omitted = {field.name: F.expr((defaults or {}).get(field.name, "NULL")).cast(field.dataType) for field in schema}
+    return rows.select(*(given.get(name.lower(), omitted[name]).alias(name) for name in schema.names))
 
 
 def casts_to(rows: DataFrame, schema: StructType) -> dict[str, Column]:

@@ -21,7 +21,7 @@ from keyloom.sources.warehouse import Transaction, Version, quarantine_of
 def create_table(transaction: Transaction, table: Table, rows: DataFrame) -> None:
     """Store existing rows under the declared schema as they are. The rules bind only later inserts."""
     schema = StructType.fromDDL(table.columns)
-    transaction.replace(table.name, align_columns(rows, schema).to(schema))
+    transaction.replace(table.name, align_columns(rows, schema, defaults=table.defaults).to(schema))
 
 
 def insert_rows(

@@ -1,6 +1,6 @@
 """Declarations of tables and their named constraints. They are plain values and need no Spark session."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from graphlib import CycleError, TopologicalSorter
 
@@ -76,11 +76,15 @@ class ForeignKey(Rule):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in Spark's DDL form, and its rules in the order in which they are tried."""
+    """A table's name, its columns in Spark's DDL form, and its rules in the order in which they are tried.
+
+    ``defaults`` gives, as Spark SQL, what a column takes when an insert leaves it out.
+    """
 
     name: str
     columns: str
     rules: Sequence[Rule] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         names = [rule.name for rule in self.rules]

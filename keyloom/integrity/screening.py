@@ -39,7 +39,7 @@ def screen_rows(
     of ``stored``. Foreign keys must refer to columns that are unique in the parent.
     """
     schema = StructType.fromDDL(table.columns)
-    typed = _typed(align_columns(rows, schema, by_name=by_name), schema)
+    typed = _typed(align_columns(rows, schema, by_name=by_name, defaults=table.defaults), schema)
     may_repeat = [rule for rule in table.enabled_rules(Unique) if not rule.unique_at_source]
     hot_keys = {rule.name for rule in may_repeat if has_hot_key(typed, rule.columns)}
 

@@ -21,6 +21,10 @@ class Folder:
         """The folder's address with its scheme, for readers that don't know Spark's default file system."""
         return self._system.makeQualified(self._entry("")).toUri().toString()
 
+    def qualified(self) -> str:
+        """The folder's absolute path with its scheme, for Spark's catalog, which resolves relative ones elsewhere."""
+        return self._system.makeQualified(self._entry("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._entry(name))

@@ -3,11 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keyloom.jobs import equivalent_sql, find_jobs
+from keyloom.jobs import equivalent_sql, find_jobs, jobs_in
+from keyloom.jobs.university import named_tables
+from keyloom.sources.catalog import Catalog
 from keyloom.sources.folder import Folder
 from tests.comparing import assert_matches_sql, bag
 
-PUBLISHING = {name: job for name, job in find_jobs().items() if "output_dir" in (job.__kwdefaults__ or {})}
+WRITING = {name: job for name, job in find_jobs().items() if "output_dir" in (job.__kwdefaults__ or {})}
+IN_CATALOG = jobs_in(named_tables)
+PUBLISHING = {name: job for name, job in WRITING.items() if name not in IN_CATALOG}
 STREAMING = [name for name in PUBLISHING if name.startswith("stream_")]
 
 # A second complete run rightly deletes the courses whose last referrer went in the first.
@@ -71,3 +75,18 @@ def test_a_committed_batch_that_is_delivered_again_has_no_effect(spark, awkward_
     result, left_behind = run_until_done(PUBLISHING[name], spark, awkward_dir, warehouse)
     assert len(left_behind) > 3
     assert_matches_sql(result, equivalent_sql(PUBLISHING[name]), awkward_dir)
+
+
+@pytest.mark.parametrize("name", IN_CATALOG)
+def test_named_tables_survive_a_kill_at_each_definition_and_a_second_run(
+    spark, awkward_dir, warehouse, monkeypatch, name
+):
+    job, root = IN_CATALOG[name], warehouse.folder.root
+    with monkeypatch.context() as patch:
+        kill_at_each_commit(patch, after=False)
+        result, left_behind = run_until_done(job, spark, awkward_dir, warehouse)
+    assert left_behind and assert_matches_sql(result, equivalent_sql(job), awkward_dir)
+
+    stored = {table: bag(spark.table(table)) for table in Catalog(spark, root).definitions()}
+    job(spark, awkward_dir, output_dir=root)
+    assert {table: bag(spark.table(table)) for table in stored} == stored != {}
