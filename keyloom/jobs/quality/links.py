@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.lists import entries
 from keyloom.integrity.checks import cardinality, missing_parents, orphan_rows
+from keyloom.integrity.discovery import describe_relationship
 from keyloom.integrity.rules import ForeignKey
-from keyloom.operators.joins import stack_labelled
+from keyloom.operators.joins import lookup, stack_labelled
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import SECTION_KEY
 
@@ -54,3 +56,27 @@ def check_relationship_cardinality(spark: SparkSession, data_dir: str) -> DataFr
         for name, (table, left, right) in RELATIONSHIPS.items()
     }
     return stack_labelled("relationship", kinds)
+
+
+def find_ternary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each three-way relationship is in fact N:N:N, N:N:1 or N:1:1, and which sides could be its key.
+
+    The sides a, b and c of a ``sale`` are dealer, buyer and product; of an ``enrolment`` student, course and term; of
+    a ``supply`` substation, zone and grid; and of ``advising`` student, adviser and department.
+    """
+    lineitem, orders, takes, grids, student = read_tables(
+        spark, data_dir, "lineitem", "orders", "takes", "red_distribucion", "student"
+    )
+    supplies = grids.select("numred", entries("distribuye", "nsubestacion", "zcodigo"))
+    relationships = {
+        "sale": (lookup(lineitem, orders, {"l_orderkey": "o_orderkey"}), "l_suppkey", "o_custkey", "l_partkey"),
+        "enrolment": (takes, "student_id", "course_id", ["semester", "sec_year"]),
+        "supply": (supplies, "nsubestacion", "zcodigo", "numred"),
+        "advising": (student, "student_id", "instructor_id", "dept_name"),
+    }
+    shapes = {
+        name: describe_relationship(rows, dict(zip("abc", sides))) for name, (rows, *sides) in relationships.items()
+    }
+    as_letters = F.transform("minimal_keys", lambda sides: F.array_join(sides, ""))
+    described = stack_labelled("relationship", shapes).withColumn("minimal_keys", as_letters)
+    return described.withColumnRenamed("n_tuples", "n_triples")
