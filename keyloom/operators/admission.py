@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import ChangeRefused
 from keyloom.functions.columns import JoinKey
-from keyloom.functions.logic import all_of
+from keyloom.functions.logic import all_of, is_true
 from keyloom.operators.joins import flag_matches
 
 
@@ -22,18 +22,22 @@ class Requirement:
 
 @dataclass(frozen=True)
 class AdmissionRule:
-    """What a change needs, and the error it gets otherwise. A null or unknown key never qualifies."""
+    """What a change needs, and the error it gets otherwise.
+
+    ``conditions`` are on the change's own columns. A null or unknown key never qualifies, nor an unknown condition.
+    """
 
     requirements: Sequence[Requirement]
     error_code: int
     error_message: str
+    conditions: Sequence[Column] = ()
 
     def vet(self, changes: DataFrame) -> DataFrame:
         """Add ``admitted``, and for the other changes ``error_code`` and ``error_message``."""
         flags = [f"_meets_{index}" for index in range(len(self.requirements))]
         for flag, requirement in zip(flags, self.requirements):
             changes = flag_matches(changes, requirement.eligible, requirement.on, flag)
-        admitted = all_of(map(F.col, flags))
+        admitted = all_of([*map(F.col, flags), *map(is_true, self.conditions)])
         verdict = {
             "admitted": admitted,
             "error_code": F.when(~admitted, self.error_code),

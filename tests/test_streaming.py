@@ -4,15 +4,17 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from keyloom.errors import KeyloomError, SourceChanged
 from keyloom.jobs import equivalent_sql, find_jobs
 from keyloom.sources.warehouse import Transaction
 from tests.awkward_tables import awkward_rows, write_file, write_tables
-from tests.comparing import assert_matches_sql, values
+from tests.comparing import assert_matches_sql, bag, values
 
 FEEDS = {
     "stream_admit_participations": "participates",
+    "stream_admit_at_current_salary": "instructor_changes",
     "stream_instructor_counts": "instructor_changes",
     "stream_merge_instructors": "instructor_changes",
     "stream_validate_enrolments": "takes",
@@ -60,7 +62,7 @@ def test_a_single_file_that_has_changed_is_not_ignored(spark, tmp_path, output_d
         job(spark, data_dir, output_dir=output_dir)
 
 
-def test_batches_are_bounded_by_bytes_and_the_state_holds_only_ids(spark, tmp_path, warehouse):
+def test_batches_are_bounded_by_bytes_and_one_state_holds_each_id_once(spark, tmp_path, warehouse):
     for table in ("project", "instructor"):
         write_file(tmp_path / f"{table}.parquet", table, [])
     files = [tmp_path / "participates.parquet" / f"{number}.parquet" for number in range(4)]
@@ -68,14 +70,28 @@ def test_batches_are_bounded_by_bytes_and_the_state_holds_only_ids(spark, tmp_pa
         write_file(file, "participates", [(number,), (7,)])
 
     settings = {"batches": 1, "max_batch_bytes": files[0].stat().st_size * 5 // 2, "output_dir": warehouse.folder.root}
-    assert values(find_jobs()["stream_admit_participations"](spark, str(tmp_path), **settings)) == [0, 1, 2, 3, 7]
+    verdicts = find_jobs()["stream_admit_participations"](spark, str(tmp_path), state_stores=3, **settings)
+    assert values(verdicts) == [0, 1, 2, 3, 7] and spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert warehouse.version().last_batch("admit_participations") == 1
 
     progress = warehouse.folder.path("streams/admit_participations")
-    for operator in (0, 1):
-        state = spark.read.format("statestore").option("operatorId", operator).load(progress)
-        assert set(state.schema["key"].dataType.names) <= {"request_id", "_salt"}
-        assert [data_type for _, data_type in state.select("value.*").dtypes] == ["void"]
+    assert set(bag(spark.read.load(progress, "state-metadata").select("operatorId", "numPartitions"))) == {(0, 3)}
+    state = spark.read.load(progress, "statestore")
+    assert state.schema["key"].dataType.names == ["request_id"] and values(state.select("key.*")) == [0, 1, 2, 3, 7]
+    assert [data_type for _, data_type in state.select("value.*").dtypes] == ["timestamp"] * 2
+
+
+def test_the_number_of_state_stores_is_sparks_own_and_not_that_of_the_cores(
+    spark, awkward_dir, output_dir, configure, monkeypatch
+):
+    def start(writer):
+        raise RuntimeError(f"{spark.conf.get('spark.sql.shuffle.partitions')} stores")
+
+    configure({"spark.sql.shuffle.partitions": "8"})
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(DataStreamWriter, "start", start)
+    with pytest.raises(RuntimeError, match="200 stores"):
+        find_jobs()["stream_admit_participations"](spark, awkward_dir, output_dir=output_dir)
 
 
 def test_no_micro_batch_reads_the_stored_enrolments(spark, awkward_dir, output_dir, monkeypatch):
