@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.numbers import ratio
 from keyloom.operators.joins import lookup
 from keyloom.operators.profiling import approx_distinct
-from keyloom.operators.ranking import POSITION, ascending, descending, take_pages
+from keyloom.operators.ranking import POSITION, ascending, descending, page_with_ties, take_pages
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import ENROLMENT_KEY, SECTION_KEY
 
@@ -87,3 +87,14 @@ def enrolment_pages(
     takes = read_table(spark, data_dir, "takes")
     order = descending("grade") + ascending(*ENROLMENT_KEY, "recorded_at")
     return take_pages(takes, order, pages).select(POSITION, *takes.columns)
+
+
+def enrolment_page_at_share(spark: SparkSession, data_dir: str, *, percent: int = 50, size: int = 100) -> DataFrame:
+    """The page that begins so many percent down the list of enrolments, which goes by grade and then by student.
+
+    It is lengthened until its last student's enrolments with that grade are complete. However deep the page lies,
+    only the rows around it are sorted.
+    """
+    takes = read_table(spark, data_dir, "takes")
+    order, then_by = descending("grade") + ascending("student_id"), ascending(*SECTION_KEY, "recorded_at")
+    return page_with_ties(takes, order, takes.count() * percent // 100, size, then_by).select(POSITION, *takes.columns)

@@ -1,5 +1,9 @@
-"""Positions, pages and top-k with ties. Nulls sort last in both directions, text by code point."""
+"""Positions, pages and top-k with ties. Nulls sort last in both directions, text by code point.
 
+No page sorts its table. Its rows are first bracketed between two quantiles, and only the bracket is sorted.
+"""
+
+import math
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.functions.logic import any_of
-from keyloom.operators.joins import lookup
+from keyloom.functions.logic import any_of, is_true
+from keyloom.operators.joins import lookup, stack
+from keyloom.plans.lineage import Snapshot
 from keyloom.plans.skew import shuffle_partitions
 from keyloom.plans.slices import INDEX_IN_SLICE, carried_over, index_in_partition, sorted_slices
 
@@ -20,6 +25,15 @@ SHORT_PREFIX_ROWS = 10_000
 # The tasks' picks are merged in two levels, so that the last task never gets more rows than this.
 _LAST_MERGE_ROWS = 1_000_000
 
+# Quantiles are read off a sample of about so many rows, so many standard deviations outside the wanted positions.
+SAMPLE_ROWS = 10_000
+BRACKET_MARGIN = 4
+
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -58,12 +72,37 @@ def with_position(rows: DataFrame, order: Order, name: str = POSITION) -> DataFr
     return sliced.select(*rows.columns, (first_of_slice + F.col(INDEX_IN_SLICE)).alias(name))
 
 
+def bracket(rows: DataFrame, order: Order, first: int, last: int) -> tuple[DataFrame, int]:
+    """Few rows that include the positions from ``first`` to ``last`` and all their ties, and how many precede them.
+
+    Nothing is shuffled. A sample's quantiles suggest two bounds, the rows between them are written down, and those
+    below are counted. The counts prove that the bounds were right, or else wider ones are tried, so the result is exact
+    whatever the sample. Each pass keeps about a twentieth of the rows, or less. The first reads ``rows`` up to four
+    times, with the bounds pushed into the scan.
+    """
+    n_rows, n_before, margin = rows.count(), 0, BRACKET_MARGIN
+    while n_rows > max(SAMPLE_ROWS, 4 * (last - first + 1)):
+        low, high = _sampled_bounds(rows, order, first - n_before, last - n_before, SAMPLE_ROWS / n_rows, margin)
+        from_low, up_to_high = _not_beyond(order, low, is_upper=False), _not_beyond(order, high, is_upper=True)
+        n_skipped = n_before + (0 if low is None else rows.where(~is_true(from_low)).count())
+        inside = Snapshot(rows.where(from_low & up_to_high))
+        if n_skipped >= first or (high is not None and n_skipped + inside.count < last):
+            inside.discard()
+            margin = 2 * abs(margin) + 1
+        elif 2 * inside.count > n_rows:
+            # Ties cannot be told apart by any bound.
+            return inside.rows, n_skipped
+        else:
+            rows, n_rows, n_before = inside.rows, inside.count, n_skipped
+    return rows, n_before
+
+
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their :data:`POSITION`. End the order with a key to settle ties."""
     if k < 0:
         raise ValueError(f"cannot take {k} rows")
     if k > SHORT_PREFIX_ROWS:
-        return with_position(rows, order).where(F.col(POSITION) <= k)
+        return with_position(bracket(rows, order, 1, k)[0], order).where(F.col(POSITION) <= k)
     columns = sort_columns(order)
     position = F.row_number().over(Window.orderBy(*columns)).cast("bigint")
     picks = rows.sortWithinPartitions(*columns).where(index_in_partition() < k)
@@ -83,11 +122,23 @@ def top_k_with_ties(rows: DataFrame, order: Order, k: int, rank: str = "rank") -
 
 
 def take_pages(rows: DataFrame, order: Order, pages: Sequence[tuple[int, int]]) -> DataFrame:
-    """The rows on one or more pages, each given as (offset, size), with their :data:`POSITION`."""
-    for offset, size in pages:
+    """The rows on one or more pages, each given as (offset, size), with their :data:`POSITION`.
+
+    Pages that lie close together share a :func:`bracket`.
+    """
+    spans: list[list[int]] = []
+    for offset, size in sorted(pages):
         _check_page(offset, size)
-    prefix = top_k(rows, order, max(offset + size for offset, size in pages))
-    return prefix.where(any_of(F.col(POSITION).between(offset + 1, offset + size) for offset, size in pages))
+        if not spans or offset > spans[-1][1] + SHORT_PREFIX_ROWS:
+            spans.append([offset + 1, offset])
+        spans[-1][1] = max(spans[-1][1], offset + size)
+
+    def numbered(first: int, last: int) -> DataFrame:
+        near, n_before = bracket(rows, order, first, last)
+        return top_k(near, order, last - n_before).withColumn(POSITION, F.col(POSITION) + n_before)
+
+    is_wanted = any_of(F.col(POSITION).between(offset + 1, offset + size) for offset, size in pages)
+    return stack(numbered(*span).where(F.col(POSITION) >= span[0]) for span in spans).where(is_wanted)
 
 
 def page_with_ties(rows: DataFrame, order: Order, offset: int, size: int, then_by: Order = ()) -> DataFrame:
@@ -96,8 +147,36 @@ def page_with_ties(rows: DataFrame, order: Order, offset: int, size: int, then_b
     Ties are judged by ``order`` alone. ``then_by`` arranges tied rows, and so decides which are skipped.
     """
     _check_page(offset, size)
-    prefix = top_k_with_ties(rows, order, offset + size, "_rank").drop("_rank")
-    return with_position(prefix, [*order, *then_by]).where(F.col(POSITION) > offset)
+    near, n_before = bracket(rows, order, offset + 1, offset + size)
+    prefix = top_k_with_ties(near, order, offset + size - n_before, "_rank").drop("_rank")
+    numbered = with_position(prefix, [*order, *then_by]).withColumn(POSITION, F.col(POSITION) + n_before)
+    return numbered.where(F.col(POSITION) > offset)
+
+
+def _sampled_bounds(
+    rows: DataFrame, order: Order, first: int, last: int, fraction: float, margin: float
+) -> list[Column | None]:
+    """Sort values, as constant structs, that very likely lie before and after the positions. None is no bound."""
+    low_index = math.floor(first * fraction - margin * math.sqrt(first * fraction + 1)) - 1
+    high_index = math.ceil(last * fraction + margin * math.sqrt(last * fraction + 1))
+    sample = rows.select(*dict.fromkeys(key.name for key in order)).sample(fraction, seed=0)
+    leading = sample.orderBy(*sort_columns(order)).limit(min(max(high_index, 0) + 1, 2 * SAMPLE_ROWS))
+    texts = [text for (text,) in leading.select(F.to_json(F.struct("*"), _EXACT_JSON)).collect()]
+    return [
+        F.from_json(F.lit(texts[index]), sample.schema, _EXACT_JSON) if 0 <= index < len(texts) else None
+        for index in (min(low_index, len(texts) - 1), high_index)
+    ]
+
+
+def _not_beyond(order: Order, bound: Column | None, is_upper: bool) -> Column:
+    """Whether a row sorts on the inner side of a bound or ties with it, in comparisons that Parquet can use."""
+    holds = F.lit(True)
+    for key in reversed(order if bound is not None else []):
+        value, limit = F.col(key.name), bound[key.name]
+        earlier, later = (value, limit) if is_upper else (limit, value)
+        in_order = earlier > later if key.descending else earlier < later
+        holds = in_order | (earlier.isNotNull() & later.isNull()) | (value.eqNullSafe(limit) & holds)
+    return holds
 
 
 def _check_page(offset: int, size: int) -> None:

@@ -1,10 +1,14 @@
 """Positions, pages and ties against a plain sorted list."""
 
+import random
+from datetime import datetime
+
 import pytest
 
 from keyloom.operators import ranking
 from keyloom.operators.ranking import (
     ascending,
+    bracket,
     descending,
     page_with_ties,
     take_pages,
@@ -12,7 +16,8 @@ from keyloom.operators.ranking import (
     top_k_with_ties,
     with_position,
 )
-from tests.comparing import as_dict, values
+from keyloom.plans.lineage import Snapshot
+from tests.comparing import as_dict, executed_plan, values
 
 # Already in order: by score descending with nulls last, then by id.
 SCORES = [9, 9, 7, 5, 5, 5, 5, 2, None, None, None]
@@ -65,3 +70,43 @@ def test_top_k_cuts_through_ties(scores):
 def test_impossible_pages_are_refused(scores, offset, size):
     with pytest.raises(ValueError, match="a page needs"):
         take_pages(scores, BY_SCORE, [(offset, size)])
+
+
+def test_a_deep_page_sorts_only_its_bracket_and_pushes_its_bounds_into_the_scan(spark, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    rows = Snapshot(spark.range(600_000).selectExpr("id * 7919 % 600000 AS id").selectExpr("id DIV 7 AS score", "id"))
+    written, sorted_rows, sort = [], [], ranking.with_position
+    monkeypatch.setattr(ranking, "Snapshot", lambda own: written.append(own) or Snapshot(own))
+    monkeypatch.setattr(ranking, "with_position", lambda own, by: sorted_rows.append(own.count()) or sort(own, by))
+
+    page = page_with_ties(rows.rows, ascending("score"), 350_003, 10, then_by=ascending("id"))
+    assert as_dict(page.select("list_position", "id")) == {index + 1: index for index in range(350_003, 350_014)}
+    assert 0 < max(sorted_rows) < 5000 and len(written) == 2
+    plan = executed_plan(written[0])
+    assert "Exchange" not in plan and "GreaterThan(score," in plan and "LessThan(score," in plan
+
+
+@pytest.mark.parametrize("margin", [4, -2])
+def test_brackets_are_exact_with_nulls_ties_and_misleading_samples(frame, monkeypatch, margin):
+    monkeypatch.setattr(ranking, "SAMPLE_ROWS", 200)
+    monkeypatch.setattr(ranking, "BRACKET_MARGIN", margin)
+
+    # Each list is in the order of its sort key.
+    scores, names = [float("nan"), 1.5, -2.0, None], ["", "a", "é", None]
+    times = [*(datetime(2024, 1, 1, microsecond=tick) for tick in range(30)), None]
+    pick = random.Random(5)
+    ranks = sorted((pick.randrange(4), pick.randrange(4), pick.randrange(31)) for _ in range(1500))
+    rows = [(scores[score], names[name], times[time], [score, name, time]) for score, name, time in ranks]
+    table = frame("score double, name string, time timestamp_ntz, ranks array<int>", pick.sample(rows, len(rows)))
+
+    for offset in (700, 1495):
+        page = take_pages(table, descending("score") + ascending("name", "time"), [(offset, 9)])
+        assert as_dict(page.select("list_position", "ranks")) == dict(enumerate(ranks[offset:][:9], start=offset + 1))
+
+
+def test_a_bracket_keeps_a_long_tie_whole_and_far_pages_get_their_own(spark):
+    rows = spark.range(60_000).selectExpr("id", "least(id, 100) AS score")
+    near, n_before = bracket(rows, ascending("score"), 30_000, 30_001)
+    assert (near.count(), n_before) == (59_900, 100)
+    pages = take_pages(rows, ascending("id"), [(50_000, 1), (0, 1), (70_000, 1)])
+    assert as_dict(pages.select("list_position", "id")) == {1: 0, 50_001: 50_000}
