@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.operators.bloom import sifted_semi_join
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import POSITION, ascending, descending, top_k, top_k_with_ties
 from keyloom.operators.relationships import has_all, has_any, has_only
@@ -52,11 +53,29 @@ def buyers_at_stocking_dealers(
     model = part.where((F.col("p_name") == product) & (F.col("p_type") == product_type))
     stock_of_model = lookup(lineitem, model, {"l_partkey": "p_partkey"}, "left_semi")
     dealers = has_any(_dealers_in(spark, data_dir, nation_name), stock_of_model, {"s_suppkey": "l_suppkey"})
-    their_sales = lookup(lineitem, dealers, {"l_suppkey": "s_suppkey"}, "left_semi")
+    their_sales = sifted_semi_join(lineitem, dealers, {"l_suppkey": "s_suppkey"})
     their_orders = has_any(orders, their_sales, {"o_orderkey": "l_orderkey"})
     return has_any(customer, their_orders, {"c_custkey": "o_custkey"}).select("c_custkey", "c_name")
 
 
+def products_bought_in_nation(
+    spark: SparkSession, data_dir: str, *, nation_name: str = "NATION_3", segment: str = "BUILDING"
+) -> DataFrame:
+    """The products that a nation's customers of one market segment have bought.
+
+    Their orders are far too many to broadcast, yet few among all orders. So each large table along the chain passes a
+    Bloom filter before it is shuffled.
+    """
+    nation, customer, orders, lineitem, part = read_tables(
+        spark, data_dir, "nation", "customer", "orders", "lineitem", "part"
+    )
+    named, of_segment = nation.where(F.col("n_name") == nation_name), customer.where(F.col("c_mktsegment") == segment)
+    buyers = lookup(of_segment, named, {"c_nationkey": "n_nationkey"}, "left_semi")
+    their_orders = sifted_semi_join(orders, buyers, {"o_custkey": "c_custkey"})
+    their_lines = sifted_semi_join(lineitem, their_orders, {"l_orderkey": "o_orderkey"})
+    return has_any(part, their_lines, {"p_partkey": "l_partkey"}).select("p_partkey", "p_name")
+
+
 def buyers_of_every_colour(
     spark: SparkSession, data_dir: str, *, colours: Sequence[str] = ("blue", "red")
 ) -> DataFrame:

@@ -31,7 +31,10 @@ def test_on_awkward_tables_planned_as_large_ones(spark, awkward_dir, as_if_large
     assert assert_matches_sql(result, equivalent_sql(JOBS[name]), awkward_dir) > 0
 
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [operator for operator in [*UNSCALABLE_OPERATORS, "BroadcastExchange"] if operator in plan] == []
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+
+    # Nothing is broadcast but the blocks of a Bloom filter, whose size is bounded.
+    assert [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "[_block#" not in line] == []
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
