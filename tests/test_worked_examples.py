@@ -179,3 +179,79 @@ def test_the_last_grade_is_final_even_if_nobody_answers_for_it(run):
         takes=[(who, "C", section, "Fall", 2023, grade and Decimal(grade), at) for who, section, grade, at in grades],
     )
     assert set(bag(book)) == {(1, "C", 4, date(2024, 4, 1), 5, True), (2, "C", 6, date(2024, 3, 1), None, False)}
+
+
+def test_every_dealer_tied_for_the_greatest_stock_brings_in_buyers(run):
+    buyers = run(
+        "buyers_from_best_stocked_dealers",
+        supplier=[(1,), (2,), (3,)],
+        customer=[(key, f"c{key}", None, None, "S") for key in range(1, 6)],
+        orders=[(key, key) for key in range(1, 6)],
+        lineitem=[
+            *[(1, 1, 1, 1, 5.0), (1, 1, 1, 1, 5.0)],
+            *[(2, 1, 2, 1, 12.0), (9, 1, 2, 1, -2.004), (3, 1, 2, 1, None)],
+            *[(4, 1, 3, 1, 9.99), (5, 1, 77, 1, 500.0)],
+        ],
+    )
+    assert as_dict(buyers) == {key: (f"c{key}", "S", 10) for key in (1, 2, 3)}
+
+
+def test_a_repeated_row_makes_no_section_joint_but_an_unlisted_teacher_does(run):
+    teachers = run(
+        "sole_and_joint_teachers",
+        instructor=[(1, "a"), (2, "a"), (3, "c")],
+        teaches=[
+            *[(1, "A", *FALL), (1, "A", *FALL), (1, "B", *FALL), (99, "B", *FALL), (1, "C", *FALL), (2, "C", *FALL)],
+            *[(2, "D", "1", None, 2023), (3, "E", *FALL), (3, "F", *FALL), (None, "F", *FALL)],
+        ],
+    )
+    assert as_dict(teachers) == {1: ("a", 1, 2)}
+
+
+def test_each_department_judges_teaching_and_advising_alone(run):
+    involved = run(
+        "teachers_and_advisers_by_department",
+        department=[("D",), ("E",)],
+        instructor=[(1, "a"), (2, "b")],
+        course=[("C", None, "D"), ("X", None, "d")],
+        teaches=[(1, "C"), (1, "C", *FALL), (2, "C"), (2, "X"), (9, "C")],
+        student=[(1, None, "D", 1), (2, None, "E", 2), (3, None, "D", None), (4, None, None, 2)],
+    )
+    expected = [("D", 1, "a", "both"), ("D", 2, "b", "teaches_only"), ("E", 2, "b", "advises_only")]
+    assert bag(involved) == dict.fromkeys(expected, 1)
+
+
+def test_a_refused_change_alters_what_later_ones_find(run):
+    steps = [
+        (2, "insert", "nowhere", "unknown_department", None),
+        (2, "update", "D", "no_row", None),
+        (2, "insert", "D", "applied", "v2"),
+        (2, "insert", "nowhere", "repeated_key", "v2"),
+        (2, "update", "nowhere", "unknown_department", "v2"),
+        (2, "Update", "D", "malformed", "v2"),
+        (2, "delete", "D", "applied", None),
+        (2, "delete", "D", "no_row", None),
+        (1, "delete", "D", "still_referenced", "head"),
+        (1, "update", None, "applied", "v9"),
+    ]
+    changes = [(key, MAY, op, who, None, (f"v{key}", dept, None)) for key, (who, op, dept, *_) in enumerate(steps)]
+    replayed = run(
+        "replay_staff_changes_under_keys",
+        department=[("D", None, 1)],
+        instructor=[(1, "head", "D")],
+        instructor_changes=changes[::-1] * 2,
+    )
+    assert as_dict(replayed.select("change_id", "verdict", "on_staff", "instructor_name")) == {
+        key: (verdict, name is not None, name) for key, (*_, verdict, name) in enumerate(steps)
+    }
+
+
+def test_entities_whose_copies_disagree_are_quarantined_with_every_version(spark, tmp_path, warehouse):
+    holdings = [("same", 5, 1), ("same", 5, 2), ("split", 5, 1), ("split", None, 1), ("poor", -1, 1), (None, 1, 1)]
+    data_dir = write_tables(tmp_path / "data", {"red_distribucion": [(1, None, None, None, holdings)]})
+    outcomes = find_jobs()["normalise_grid_entities"](spark, data_dir, output_dir=warehouse.folder.root)
+    expected = {"same": (2, 1, "loaded"), "split": (2, 2, "conflict"), "poor": (1, 1, "invalid")}
+    assert as_dict(outcomes.drop("table_name")) == expected
+    assert as_dict(warehouse.read("compania")) == {"same": 5}
+    quarantined = warehouse.read("compania_rejected").select("cnombre", "capitalsocial")
+    assert set(bag(quarantined)) == {("split", 5), ("split", None), ("poor", -1)}
