@@ -20,7 +20,10 @@ from keyloom.plans.lineage import Snapshot, leaves_only_result
 
 MAX_BROADCAST_PAIRS = 2_000_000
 
-_TEXT_BYTES_AT_ONCE = 1 << 20
+# Two tokenisations take about 30 bytes of memory for each byte of text, and aligning them about 100.
+_BYTES_ENCODED_AT_ONCE = 1 << 22
+_BYTES_ALIGNED_AT_ONCE = 1 << 19
+
 _ALIGNED = """
     doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups binary,
     links array<struct<a_id: int, b_id: int, n_links: bigint>>"""
@@ -46,7 +49,8 @@ def align_tokens(docs: DataFrame, a: Tokeniser, b: Tokeniser) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = GroupWriter(n_ids)
-        for batch in portions(with_ids(batches), "bytes", _TEXT_BYTES_AT_ONCE):
+        encoded = with_ids(portions(batches, "bytes", _BYTES_ENCODED_AT_ONCE))
+        for batch in portions(encoded, "bytes", _BYTES_ALIGNED_AT_ONCE):
             yield _aligned(batch["doc_id"], *_faithful_tokens(batch, vocabularies.value), writer)
 
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text"))
