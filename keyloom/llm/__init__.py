@@ -1,7 +1,7 @@
-"""Preparing text corpora for training language models: filtering, deduplication, search and tokenisation.
+"""Preparing text corpora for training language models: filtering, deduplication, search, tokens and manifests.
 
-Operators take a DataFrame with an integer ``doc_id`` and a ``text``. They read no other column, so further
-columns may have any name.
+Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Only the manifest reads other columns,
+which its layout names, so further ones may have any name.
 """
 
 import sys

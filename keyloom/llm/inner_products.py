@@ -56,9 +56,9 @@ def top_inner_products(
     ``queries`` has a ``query_id`` and ``vectors`` a ``vec_id``, and both a ``vector`` of integers; other columns
     are ignored. Ties go to the smaller ``vec_id``. With ``skip_own_id`` a query doesn't find the vector with its id.
 
-    Rows with a null id, vector or component take no part, and repeated rows count once. A vector that is shorter
-    than another, or empty, is padded with zeros. If either table is empty, so is the result. A score that doesn't
-    fit a ``bigint`` is an error.
+    Rows with a null id, vector or component take no part, and repeated rows count once. Different vectors under
+    one ``vec_id`` contend separately. A vector that is shorter than another, or empty, is padded with zeros. If either
+    table is empty, so is the result. A score that doesn't fit a ``bigint`` is an error.
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k and the sizes of shards and blocks must be at least 1")

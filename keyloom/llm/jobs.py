@@ -43,7 +43,10 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
-    """Score every document for quality. A quarter of them is held out of training, so that accuracy can be measured."""
+    """Score every document for quality. A quarter of them is held out of training, so that accuracy can be measured.
+
+    A document without an id can have no label. It is scored like any other, and its ``held_out`` is null.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     return score_quality(read_corpus_table(spark, data_dir, "documents"), labels).select(

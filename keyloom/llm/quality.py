@@ -83,8 +83,9 @@ class QualityModel:
 def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.05) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``quality`` of 0 or 1) and give every document's ``doc_id`` and ``score``.
 
-    Only the text enters a score. Other labels and nulls are skipped, and a repeated label counts once. Without
-    labels every score is 0.5; with labels of one class all scores are that class's smoothed share.
+    Only the text enters a score. Other labels and nulls are skipped, a repeated label counts once, and a
+    document labelled both ways is an example of both classes. Without labels every score is 0.5; with labels of one
+    class all scores are that class's smoothed share.
 
     Each input row gives one row, also if it is repeated or its ``doc_id`` is null, so an empty table gives none.
     Other columns are ignored. A null text is an empty one, whose statistics are all 0. Long texts are measured whole.

@@ -38,6 +38,14 @@ def test_odd_rows_take_no_part_and_short_vectors_are_padded(frame):
     assert bag(top_inner_products(queries, vectors, 5)) == {(1, 1, 1, 5): 1, (1, 2, 3, 0): 1, (1, 3, 2, -1): 1}
 
 
+def test_vectors_under_one_id_contend_separately_and_an_overflow_is_an_error(frame):
+    vectors = frame(VECTORS, [(1, [2]), (1, [2**40])])
+    modest, huge = (frame("query_id int, vector array<bigint>", [(0, [component])]) for component in (1, 2**40))
+    assert bag(top_inner_products(modest, vectors, 5)) == {(0, 1, 1, 2**40): 1, (0, 2, 1, 2): 1}
+    with pytest.raises(Exception, match="doesn't fit a bigint"):
+        top_inner_products(huge, vectors, 5)
+
+
 def test_only_finite_vectors_are_quantised(frame):
     rows = enumerate([[0.5, -0.001], [], None, [None, 1.0], [math.nan], [-math.inf]])
     steps = as_dict(frame("id int, embedding array<float>", rows).select("id", quantise("embedding", 256)))

@@ -55,7 +55,9 @@ def test_each_stage_takes_out_its_own_case_and_nothing_else(spark, frame, tmp_pa
 
     spelling = {rank: token for token, rank in jobs.corpus_ranks(spark).items()}
     texts = {(doc_id, (text or "").encode()) for doc_id, text in bag(docs.select("doc_id", "text"))}
-    for row in corpus_pipeline.tokenise(spark, docs, data_dir).collect():
+    tokenised = corpus_pipeline.run(spark, data_dir)
+    assert bag(tokenised) == bag(corpus_pipeline.tokenise(spark, docs, data_dir))
+    for row in tokenised.collect():
         text = b"".join(spelling[token] for token in np.frombuffer(row.packed_ids, "<u4"))
         assert row.decoded_sha256 == hashlib.sha256(text).hexdigest()
         texts.remove((row.doc_id, text))

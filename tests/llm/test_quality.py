@@ -1,13 +1,14 @@
 """The quality discriminant against its formula and against held-out labels."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from keyloom.llm.jobs import quality_scores
-from keyloom.llm.quality import STATISTICS, score_quality, train_quality
-from keyloom.llm.tables import read_corpus_table
+from keyloom.llm.quality import STATISTICS, score_quality, statistics, train_quality
+from keyloom.llm.tables import SCHEMAS, read_corpus_table
 from tests.comparing import as_dict, values
 from tests.llm.texts import odd_rows, prose
 
@@ -51,3 +52,24 @@ def test_odd_rows_and_odd_labels_give_scores_in_range(documents, frame):
 def test_without_both_classes_every_score_is_the_smoothed_share(documents, frame, labels, score):
     scored = score_quality(documents([(1, "a b"), (2, None)]), frame("doc_id bigint, quality int", labels))
     assert values(scored.select("score")) == pytest.approx([score] * 2)
+
+
+def test_the_statistics_are_those_counted_by_hand(documents):
+    text = "to be to be\nOR OR, never! never!"
+    sizes = [8, 25 / 8, 8 / 2, 32 / len(zlib.compress(text.encode(), 1))]
+    shares = [2 / 8, 6 / 8, 5 / 8, 1 / 8, 1 / 8, 2 / 32, 1 / 32]
+    measured = as_dict(documents([(1, text), (2, " \n")]).select("doc_id", statistics()))
+    assert measured[1] == pytest.approx([*np.log1p(sizes), *np.arcsin(np.sqrt(shares))]) and not any(measured[2])
+
+
+def test_held_out_labels_change_no_score_and_a_label_both_ways_counts_twice(spark, frame, tmp_path):
+    held_out = next(key for key in range(99) if zlib.crc32(str(key).encode()) % 4 == 2)
+    taught = next(key for key in range(99) if zlib.crc32(str(key).encode()) % 4 != 2)
+    tables = {
+        "documents": [(key, prose(seed), None, None, None) for seed, key in enumerate([held_out, taught, None])],
+        "labels": [(held_out, 1, None), (taught, 0, None), (taught, 1, None), (None, 1, None)],
+    }
+    for name, rows in tables.items():
+        frame(SCHEMAS[name], rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    scored = as_dict(quality_scores(spark, str(tmp_path)).select("doc_id", "held_out", "score"))
+    assert scored == {held_out: (True, 0.5), taught: (False, 0.5), None: (None, 0.5)}
