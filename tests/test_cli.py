@@ -31,7 +31,7 @@ def test_published_tables_can_be_listed_and_queried(spark, awkward_dir, output_d
     assert main(["sql", query, *places]) == 0
     assert main(["tables", "--warehouse", output_dir]) == 0
     printed = capsys.readouterr().out
-    assert "failures: 0" in printed and "version 1\ntakes(student_id, " in printed
+    assert "failures: 0" in printed and "version 2\ntakes(student_id, " in printed
 
 
 def test_a_refused_change_ends_with_status_one(spark, awkward_dir, output_dir, capsys):
