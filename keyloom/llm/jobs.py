@@ -60,11 +60,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(
-    spark: SparkSession, data_dir: str, *, min_length: int = 400, passage_length: int = PASSAGE_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_length: int = 400,
+    passage_length: int = PASSAGE_LENGTH,
+    above_words: int = 50,
 ) -> DataFrame:
     """Count the bytes of every document that lie in a long repeated string, and give a digest of the others.
 
-    Shorter repeated passages, from about fifty words on, stay in the text. They are flagged and their bytes counted.
+    Shorter repeats, from ``passage_length`` bytes on, stay in the text. Their bytes are counted too, and a document is
+    flagged if they cover more than ``above_words`` words in a row.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     return remove_repeats(docs, min_length, passage_length=min(passage_length, min_length)).selectExpr(
@@ -73,7 +79,7 @@ def repeated_spans(
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
-        "size(passages) > 0 AS has_repeated_passage",
+        f"exists(passage_words, n_words -> n_words > {above_words}) AS has_repeated_passage",
         "aggregate(passages, 0L, (n_bytes, span) -> n_bytes + span.stop - span.start) AS n_passage_bytes",
     )
 

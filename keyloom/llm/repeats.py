@@ -51,7 +51,8 @@ def remove_repeats(
     and the ``kept`` bytes. A span may end inside a character, so ``kept`` need not be valid UTF-8.
 
     With a ``passage_length`` of at most ``min_length``, the spans that repeats of that length cover are reported too,
-    as ``passages``, but stay in the text. They are found first, and only texts with a long one are searched again.
+    as ``passages`` with their numbers of ``passage_words``, but stay in the text. They are found first, and only texts
+    with a long one are searched again.
 
     ``max_group`` bounds the stretches that must meet in one task and doesn't affect the result. The sequential
     files go below ``work_uri``, which PyArrow must be able to open; by default they go to the shared folder.
@@ -76,10 +77,13 @@ def remove_repeats(
     kept = """CAST(array_join(zip_with(
         concat(array(0L), removed.stop), concat(removed.start, array(bigint(length(bytes)))),
         (start, stop) -> CAST(substring(bytes, start + 1, stop - start) AS STRING)), '') AS BINARY)"""
+    words = r"""transform(passages, span -> regexp_count(
+        CAST(substring(bytes, span.start + 1, span.stop - span.start) AS STRING), r'\S+')) AS passage_words"""
+    derived = [f"{kept} AS kept", *([words] if passage_length else [])]
     return (
         beside_findings(texts, spans)
         .withColumns({name: F.coalesce(name, F.array()) for name in lists})
-        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", *lists, f"{kept} AS kept")
+        .selectExpr("doc_id", "bigint(length(bytes)) AS n_bytes", *lists, *derived)
     )
 
 

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyloom.llm.collection_bwt import sort_suffixes
+from keyloom.llm.jobs import repeated_spans
 from keyloom.llm.repeats import remove_repeats
 from tests.comparing import as_dict, bag
 from tests.llm.texts import odd_rows, prose
@@ -70,6 +71,19 @@ def test_shorter_passages_are_reported_and_kept(documents):
     assert sorted(row.doc_id for row in found if row.passages and not row.removed) == [-5, -5, 2, 3, 9]
 
 
+def test_the_job_flags_repeats_of_over_fifty_words_and_counts_all_bytes(spark, frame, tmp_path):
+    passages = [" ".join(f"é{count}{index}" for index in range(count)) for count in (30, 50, 51, 90)]
+    rows = [*enumerate(f"{mark}{passage}{mark}" for passage in passages for mark in "XY"), *odd_rows()]
+    frame("doc_id bigint, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_spans(spark, str(tmp_path)).collect()
+
+    plain = by_counting_windows(rows, 200).elements()
+    expected = Counter((doc_id, sum(stop - start for start, stop in spans)) for doc_id, _, spans, _ in plain)
+    assert Counter((row.doc_id, row.n_passage_bytes) for row in found) == expected
+    assert sorted(row.doc_id for row in found if row.has_repeated_passage) == [-5, -5, 4, 5, 6, 7]
+    assert sorted(row.doc_id for row in found if row.n_removed) == [6, 7]
+
+
 def test_no_match_crosses_texts_and_a_huge_run_goes_whole(documents):
     halves = ["0123456789", "abcdefghij"]
     rows = enumerate([*halves, "".join(halves), "a" * 600_000 + "b"])
