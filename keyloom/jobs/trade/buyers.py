@@ -63,8 +63,8 @@ def products_bought_in_nation(
 ) -> DataFrame:
     """The products that a nation's customers of one market segment have bought.
 
-    Their orders are far too many to broadcast, yet few among all orders. So each large table along the chain passes a
-    Bloom filter before it is shuffled.
+    In large tables their orders are far too many to broadcast, yet few among all orders. Each table along the chain
+    then passes a Bloom filter before it is shuffled.
     """
     nation, customer, orders, lineitem, part = read_tables(
         spark, data_dir, "nation", "customer", "orders", "lineitem", "part"

@@ -32,12 +32,13 @@ def sifted_semi_join(
     """Exactly the rows whose key the table holds. Of the others, about one in two hundred reaches the join's shuffle.
 
     The distinct keys are written down and counted, and the filter is sized to them. It never exceeds
-    ``max_filter_bytes``: more keys make it less selective, and when it would be of no use the join goes without.
+    ``max_filter_bytes``: more keys make it less selective. The join goes without when the filter would be too full to
+    be of use, and when the keys are so few that Spark broadcasts them.
     """
     theirs = list(key_pairs(on).values())
     keys = Snapshot(table.select(*theirs).where(~any_null(theirs)).distinct())
     n_bits = min(keys.count * BITS_PER_KEY, 8 * max_filter_bytes)
-    if n_bits >= keys.count * _MIN_BITS_PER_KEY:
+    if n_bits >= keys.count * _MIN_BITS_PER_KEY and not keys.fits_broadcast():
         rows = sift(rows, keys.rows, on, n_bits)
     return lookup(rows, keys.rows, on, "left_semi")
 

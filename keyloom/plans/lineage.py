@@ -90,6 +90,11 @@ class Snapshot:
         _SCOPE.get([]).append(result)
         return result
 
+    def fits_broadcast(self) -> bool:
+        """Whether Spark will broadcast ``rows`` to a join by itself, going by the size of their files."""
+        threshold = self.rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return self._folder.size(self._name) <= threshold
+
     def discard(self) -> None:
         """Free the files once nothing that is still to run reads ``rows``."""
         self._folder.remove(self._name)

@@ -33,7 +33,7 @@ def test_no_key_is_lost_and_few_others_pass(spark):
     assert n_keys == 50_000 and n_others < 0.007 * 950_000
 
 
-def test_keys_of_other_types_nulls_and_signed_zeros_match_as_in_a_plain_join(frame):
+def test_keys_of_other_types_nulls_and_signed_zeros_match_as_in_a_plain_join(frame, as_if_large):
     rows = frame("a int, b float", [(1, -0.0), (1, -0.0), (2, 1.5), (3, 1.5), (None, 1.5), (4, float("nan"))])
     table = frame("x bigint, y double", [(1, 0.0), (2, 1.5), (2, 1.5), (None, 1.5), (4, float("nan"))])
     on = {"a": "x", "b": "y"}
@@ -45,3 +45,8 @@ def test_keys_of_other_types_nulls_and_signed_zeros_match_as_in_a_plain_join(fra
 def test_a_filter_keeps_to_its_size_or_is_left_out(spark, as_if_large, max_filter_bytes, is_used):
     joined = sifted_semi_join(spark.range(5000), spark.range(0, 5000, 5), "id", max_filter_bytes)
     assert joined.count() == 1000 and ("BroadcastExchange" in executed_plan(joined)) == is_used
+
+
+def test_keys_that_spark_broadcasts_need_no_filter(spark):
+    plan = executed_plan(sifted_semi_join(spark.range(5000), spark.range(9), "id"))
+    assert "BroadcastHashJoin" in plan and "_block" not in plan
