@@ -3,16 +3,20 @@
 Each piece has a tree over its byte positions. A leaf holds the rank of the pair of tokens that starts there,
 followed by the position, and an inner node the least of its two children. So the root names the leftmost pair of
 the lowest rank. Merging it changes three leaves, and each change climbs the tree in logarithmic time. The pieces
-are the rows of a matrix, and all rows take their next merge together.
+are the rows of a matrix, and all rows take their next merge together. A step over the matrix has a fixed cost, so
+the last few rows, and very long pieces, walk the same trees one at a time.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 
 _NONE = 1 << 24
 _POSITION_BITS = 32
 
+FEWEST_ROWS_TOGETHER = 16
+
 
 class PairRanks:
     """The rank of the token that two adjacent tokens spell together. A token's id is its rank."""
@@ -35,8 +39,13 @@ class PairRanks:
         found = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[found] == pairs, self._ranks[found], _NONE)
 
+    @cached_property
+    def by_pair(self) -> dict[int, int]:
+        """The ranks for single lookups, keyed by ``left << 32 | right``."""
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
 
-def merge_pairs(pieces: Sequence[bytes], ranks: PairRanks) -> list[bytes]:
+def merge_pairs(pieces: Sequence[bytes], ranks: PairRanks, fewest_together: int = FEWEST_ROWS_TOGETHER) -> list[bytes]:
     """The token ids of pieces of similar length, each packed as little-endian unsigned 32-bit integers."""
     sizes = np.array([len(piece) for piece in pieces])
     width = 1 << int(sizes.max() - 1).bit_length()
@@ -48,7 +57,7 @@ def merge_pairs(pieces: Sequence[bytes], ranks: PairRanks) -> list[bytes]:
     trees = _SegmentTrees(ranks.of(tokens[:, :-1], tokens[:, 1:]))
 
     rows, rank, left = trees.lowest(np.arange(len(pieces)))
-    while len(rows):
+    while len(rows) >= max(fewest_together, 1):
         previous, right = before[rows, left], after[rows, left]
         following = after[rows, left] = after[rows, right]
         before[rows, following] = left
@@ -57,12 +66,37 @@ def merge_pairs(pieces: Sequence[bytes], ranks: PairRanks) -> list[bytes]:
         trees.update(rows, previous % width, ranks.of(tokens[rows, previous], rank))
         trees.update(rows, left, ranks.of(rank, tokens[rows, following]))
         rows, rank, left = trees.lowest(rows)
+    for row in rows:
+        _merge_alone(*map(memoryview, (trees.nodes_of(row), tokens[row], before[row], after[row])), ranks.by_pair)
 
     is_live = tokens != _NONE
     packed, stops = tokens[is_live].astype("<u4").tobytes(), (4 * is_live.sum(axis=1)).cumsum().tolist()
     return [packed[start:stop] for start, stop in zip([0, *stops], stops)]
 
 
+def _merge_alone(
+    nodes: memoryview, tokens: memoryview, before: memoryview, after: memoryview, ranks: dict[int, int]
+) -> None:
+    """Make the remaining merges of one row in place. A change stops climbing at the first node that it leaves as is."""
+    width = len(nodes) // 2
+
+    def update(position: int, rank: int) -> None:
+        node, least = width + position, rank << _POSITION_BITS | position
+        while node and nodes[node] != least:
+            nodes[node], sibling = least, nodes[node ^ 1]
+            node, least = node >> 1, sibling if sibling < least else least
+
+    while nodes[1] < _NONE << _POSITION_BITS:
+        rank, left = divmod(nodes[1], 1 << _POSITION_BITS)
+        previous, right = before[left], after[left]
+        following = after[left] = after[right]
+        before[following] = left
+        tokens[left], tokens[right] = rank, _NONE
+        update(right, _NONE)
+        update(previous % width, ranks.get(tokens[previous] << 32 | rank, _NONE))
+        update(left, ranks.get(rank << 32 | tokens[following], _NONE))
+
+
 class _SegmentTrees:
     """One tree for each row of ``ranks``, whose width is a power of two. Node 1 is the root."""
 
@@ -76,6 +110,10 @@ class _SegmentTrees:
             nodes[:, first : 2 * first] = np.minimum(children[:, ::2], children[:, 1::2])
         self._nodes = nodes.ravel()
 
+    def nodes_of(self, row: int) -> np.ndarray:
+        """One row's tree, as a view."""
+        return self._nodes[2 * self._width * row : 2 * self._width * (row + 1)]
+
     def lowest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Those of the rows that have a pair left, with the rank and position of the one to merge next."""
         roots = self._nodes[2 * self._width * rows + 1]

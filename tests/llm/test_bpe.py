@@ -33,8 +33,15 @@ def ranks(spark) -> bpe.Ranks:
 def test_the_leftmost_pair_of_lowest_rank_merges_first_under_any_ranking(tokens, pieces):
     vocabulary = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     ranks = {token: rank for rank, token in enumerate(vocabulary)}
-    merged = merge_pairs([piece.encode() for piece in pieces], PairRanks(ranks))
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in merged] == list(map(library_encoder(ranks), pieces))
+    for fewest_together in range(1, len(pieces) + 2):
+        merged = merge_pairs([piece.encode() for piece in pieces], PairRanks(ranks), fewest_together)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in merged] == list(map(library_encoder(ranks), pieces))
+
+
+def test_a_long_unbroken_piece_gets_the_ids_of_the_library(ranks):
+    piece = "".join(random.Random(8).choices("etaoinshrdlu", k=50_000))
+    (merged,) = merge_pairs([piece.encode()], PairRanks(ranks))
+    assert np.frombuffer(merged, "<u4").tolist() == library_encoder(ranks)(piece)
 
 
 def test_odd_texts_get_the_ids_of_the_library_and_decode_to_themselves(documents, ranks):
