@@ -6,10 +6,12 @@ Before that, it sums a product only over the shard's leading singular directions
 lengths of the two residuals. What could still reach the k-th best is scored exactly, in integers.
 
 The longest shard is searched first. Its scores prune the other shards, and a block isn't even sent to those whose
-vectors are all too short. Neither the queries nor the vectors are broadcast, so both may be of any number.
+vectors are all too short. Neither the queries nor the vectors are broadcast, so both may be of any number. A shard
+is shuffled once for each block and a block once for each shard, so both grow with the input as far as memory allows.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,13 @@ from keyloom.functions.columns import ColumnOrName
 from keyloom.operators.joins import lookup
 from keyloom.operators.ranking import ascending, descending, with_position
 from keyloom.plans.lineage import Snapshot, leaves_only_result
+from keyloom.plans.skew import shuffle_partitions
 
-SHARD_ROWS = 8192
-BLOCK_ROWS = 8192
+# A shard or block has at least so many rows, and grows beyond them up to so many components.
+MIN_TILE_ROWS = 8192
+MAX_TILE_COMPONENTS = 1 << 22
 
+_QUERIES_AT_ONCE = 8192
 _VECTORS_AT_ONCE = 256
 _COMPONENTS_AT_ONCE = 1 << 20
 
@@ -41,6 +46,11 @@ def quantise(vector: ColumnOrName, scale: float) -> Column:
     return F.when(is_finite, F.transform(vector, lambda component: F.floor(component.cast("double") * scale)))
 
 
+def tile_rows(n_rows: int, width: int, n_tasks: int) -> int:
+    """How many vectors of ``width`` components make a shard or block: as many as fit a task and leave none idle."""
+    return max(MIN_TILE_ROWS, min(n_rows // n_tasks, MAX_TILE_COMPONENTS // max(width, 1)))
+
+
 @leaves_only_result
 def top_inner_products(
     queries: DataFrame,
@@ -48,27 +58,34 @@ def top_inner_products(
     k: int,
     *,
     skip_own_id: bool = False,
-    shard_rows: int = SHARD_ROWS,
-    block_rows: int = BLOCK_ROWS,
+    shard_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has a ``query_id`` and ``vectors`` a ``vec_id``, and both a ``vector`` of integers; other columns
     are ignored. Ties go to the smaller ``vec_id``. With ``skip_own_id`` a query doesn't find the vector with its id.
+    The sizes of shards and blocks, which :func:`tile_rows` picks unless they are given, don't affect the result.
 
     Rows with a null id, vector or component take no part, and repeated rows count once. Different vectors under
     one ``vec_id`` contend separately. A vector that is shorter than another, or empty, is padded with zeros. If either
     table is empty, so is the result. A score that doesn't fit a ``bigint`` is an error.
     """
-    if min(k, shard_rows, block_rows) < 1:
+    if any(size is not None and size < 1 for size in (k, shard_rows, block_rows)):
         raise ValueError("k and the sizes of shards and blocks must be at least 1")
-    asked = Snapshot(_usable(queries, "query_id"))
-    blocks = asked.rows.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(asked.count // block_rows + 1)))
+    widest = F.coalesce(F.max(F.size("vector")), F.lit(0))
+    asked = Snapshot(_usable(queries, "query_id"), width=widest)
 
     # Equal vectors tie for every query, so only the first few can ever be returned.
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     contenders = _usable(vectors, "vec_id").withColumn("copy", among_equals).where(F.col("copy") <= k + 1).drop("copy")
     ordered = with_position(contenders, descending("length") + ascending("vec_id"), "position")
+
+    n_vectors, width = ordered.agg(F.count("*"), widest).first()
+    width, n_tasks = max(width, asked.measures["width"]), shuffle_partitions(vectors.sparkSession)
+    shard_rows = shard_rows or tile_rows(n_vectors, width, n_tasks)
+    block_rows = block_rows or tile_rows(asked.count, width, n_tasks)
+    blocks = asked.rows.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(asked.count // block_rows + 1)))
     shards = ordered.withColumn("shard", F.expr(f"(position - 1) DIV {shard_rows}"))
 
     def search(floored: DataFrame, cells: DataFrame) -> DataFrame:
@@ -113,35 +130,52 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+class _Tile(NamedTuple):
+    """The rows of a block or a shard as arrays, with their :func:`_bound_terms`."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    vectors: np.ndarray
+    terms: np.ndarray
+
+
 def _search_cell(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     """Up to ``k`` hits in one shard for each query of a block. None is left out that reaches the query's floor."""
     shard = shard.sort_by([("length", "descending")])
-    query_ids, vec_ids = block["query_id"].to_numpy(), shard["vec_id"].to_numpy()
-    query_lengths, lengths = block["length"].to_numpy(), shard["length"].to_numpy()
     queries, vectors = _matrices(block["vector"], shard["vector"])
     directions = _leading_directions(vectors)
-    query_terms, vector_terms = _bound_terms(queries, directions), _bound_terms(vectors, directions)
+    asked, stored = (
+        _Tile(rows[id_column].to_numpy(), rows["length"].to_numpy(), matrix, _bound_terms(matrix, directions))
+        for rows, id_column, matrix in ((block, "query_id", queries), (shard, "vec_id", vectors))
+    )
+    floors, hits = block["floor"].to_numpy().copy(), [np.empty((3, 0), np.int64)]
+    for start in range(0, len(floors), _QUERIES_AT_ONCE):
+        part = slice(start, start + _QUERIES_AT_ONCE)
+        hits.append(_scan(_Tile(*(array[part] for array in asked)), floors[part], stored, k, skip_own_id))
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(hits))))
+
 
-    floors = block["floor"].to_numpy().copy()
+def _scan(asked: _Tile, floors: np.ndarray, stored: _Tile, k: int, skip_own_id: bool) -> np.ndarray:
+    """Go down a shard, raising the ``floors`` on the way. The result's rows are query ids, vector ids and scores."""
     hits = np.empty((3, 0), np.int64)
-    for start in range(0, len(vectors), _VECTORS_AT_ONCE):
-        open_queries = np.flatnonzero(query_lengths * lengths[start] * (1 + _SLACK) >= floors)
+    for start in range(0, len(stored.ids), _VECTORS_AT_ONCE):
+        open_queries = np.flatnonzero(asked.lengths * stored.lengths[start] * (1 + _SLACK) >= floors)
         if not len(open_queries):
             break
-        bounds = query_terms[open_queries] @ vector_terms[start : start + _VECTORS_AT_ONCE].T
+        bounds = asked.terms[open_queries] @ stored.terms[start : start + _VECTORS_AT_ONCE].T
         asking, found = np.nonzero(bounds >= floors[open_queries, None])
         asking, found = open_queries[asking], found + start
         if skip_own_id:
-            others = query_ids[asking] != vec_ids[found]
+            others = asked.ids[asking] != stored.ids[found]
             asking, found = asking[others], found[others]
-        scores = _exact_scores(queries, vectors, asking, found)
+        scores = _exact_scores(asked.vectors, stored.vectors, asking, found)
 
-        hits = np.hstack([hits, np.stack([asking, vec_ids[found], scores])[:, scores >= floors[asking]]])
+        hits = np.hstack([hits, np.stack([asking, stored.ids[found], scores])[:, scores >= floors[asking]]])
         hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
         ranks = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) + 1
         floors[hits[0, ranks == k]] = hits[2, ranks == k]
         hits = hits[:, ranks <= k]
-    return pa.table({"query_id": query_ids[hits[0]], "vec_id": hits[1], "score": hits[2]})
+    return np.stack([asked.ids[hits[0]], hits[1], hits[2]])
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

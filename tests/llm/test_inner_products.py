@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.jobs import equivalent_sql
-from keyloom.llm.inner_products import quantise, top_inner_products
+from keyloom.llm.inner_products import MAX_TILE_COMPONENTS, MIN_TILE_ROWS, quantise, tile_rows, top_inner_products
 from keyloom.llm.jobs import nearest_embeddings
 from tests.comparing import as_dict, assert_matches_sql, bag
 
@@ -31,6 +31,21 @@ def test_pruning_loses_no_hit(frame, spread, shard_rows):
     assert bag(found) == expected
 
 
+def test_tiles_grow_with_the_input_until_they_fill_a_task():
+    assert tile_rows(0, 0, 200) == tile_rows(100_000, 64, 200) == MIN_TILE_ROWS
+    assert tile_rows(4_000_000, 64, 200) == 20_000
+    assert tile_rows(10**9, 64, 200) * 64 == MAX_TILE_COMPONENTS
+
+
+def test_a_large_block_is_searched_in_parts_without_loss(frame):
+    generator = np.random.default_rng(7)
+    asked, stored = generator.integers(-9, 10, (20_000, 3)), generator.integers(-9, 10, (40, 3))
+    scores = asked @ stored.T
+    queries = frame("query_id bigint, vector array<bigint>", enumerate(asked.tolist()))
+    found = top_inner_products(queries, frame(VECTORS, enumerate(stored.tolist())), 1, shard_rows=15, block_rows=30_000)
+    assert as_dict(found) == {query: (1, row.argmax(), row.max()) for query, row in enumerate(scores)}
+
+
 def test_odd_rows_take_no_part_and_short_vectors_are_padded(frame):
     rows = [(1, [2, 3]), (1, [2, 3]), (2, [-1]), (3, []), (4, None), (5, [None, 9]), (None, [9, 9])]
     vectors = frame(VECTORS, rows).withColumns(dict.fromkeys(["length", "shard", "score"], F.lit("extra")))
