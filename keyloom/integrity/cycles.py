@@ -26,25 +26,29 @@ def enforce_foreign_keys(transaction: Transaction, model: DataModel) -> None:
     children = [table for table in model if table.enabled_rules(ForeignKey)]
     if not children:
         return
+    verdicts = Snapshot.of(_cut_off_rows, transaction, model, children)
+    for table in children:
+        rows = transaction.read(table.name).withColumn("_node", _node(table, table.primary_key()))
+        judged = rows.join(verdicts.rows, "_node", "left").drop("_node")
+        kept, refused = transaction.stage_split(judged, F.isnull(BROKEN_RULE))
+        transaction.replace(table.name, kept.drop(BROKEN_RULE, RAW_VALUES))
+        transaction.append(quarantine_of(table.name), refused)
+    verdicts.discard()
+
+
+def _cut_off_rows(transaction: Transaction, model: DataModel, children: Iterable[Table]) -> DataFrame:
+    """The ``_node`` of each row that leads to a missing parent, with the first foreign key by which it does."""
     existing = stack(
         transaction.read(table.name).select(_node(table, table.primary_key()).alias("node")) for table in model
     )
-    links = stack(_links_to_parents(transaction.read(table.name), table, model) for table in children)
-
+    links = Snapshot(stack(_links_to_parents(transaction.read(table.name), table, model) for table in children)).rows
     missing = has_none(links.selectExpr("src AS node").distinct(), existing, "node")
-    verdicts = Snapshot(
+    return (
         lookup(links, hops_from(missing, links), {"src": "node"}, "left_semi")
         .groupBy(F.col("dst").alias("_node"))
         .agg(F.min("rule").alias(BROKEN_RULE))
         .withColumn(RAW_VALUES, F.lit(None).cast("string"))
     )
-    for table in children:
-        rows = transaction.read(table.name).withColumn("_node", _node(table, table.primary_key()))
-        judged = rows.join(verdicts.rows, "_node", "left").drop("_node")
-        kept, refused = transaction.stage_split(judged, F.isnull(BROKEN_RULE))
-        transaction.replace(table.name, kept.drop(BROKEN_RULE, RAW_VALUES))
-        transaction.append(quarantine_of(table.name), refused)
-    verdicts.discard()
 
 
 def _links_to_parents(rows: DataFrame, table: Table, model: DataModel) -> DataFrame:

@@ -66,6 +66,7 @@ def _contract_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     A junction is a source, or a node with other than two neighbours. An edge out of any other node can only continue
     the edge from that node's other neighbour, so edges form chains, which are followed back by pointer doubling.
+    Edges between two junctions take no part in that.
     """
     neighbours = _undirected(links, "src", "dst").selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
     waypoints = (
@@ -78,8 +79,15 @@ def _contract_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
         "struct(src, dst) AS edge",
         "if(degree = 2, struct(if(dst = one, other, one) AS src, src AS dst), NULL) AS previous",
     )
-    chains = trace_chains(Snapshot(steps).rows, "edge", "previous").where("chain_status = 'complete'")
-    return chains.selectExpr("top_id.src", "edge.dst", "chain_depth + 1 AS length")
+    steps = Snapshot(steps).rows
+    first, later = steps.where("previous IS NULL"), steps.where("previous IS NOT NULL")
+    continued = Snapshot(lookup(first, later.select("previous"), {"edge": "previous"}, "left_semi"))
+    direct = first.selectExpr("edge.*", "1 AS length")
+    if not continued.count:
+        return direct
+    chains = trace_chains(later.union(continued.rows), "edge", "previous")
+    longer = chains.where("chain_status = 'complete' AND chain_depth > 0")
+    return direct.union(longer.selectExpr("top_id.src", "edge.dst", "chain_depth + 1"))
 
 
 def _compacted(layers: list[Snapshot]) -> list[Snapshot]:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from keyloom.operators import graph
 from keyloom.operators.graph import connected_components, edge_roles, hops_from, transitive_closure
 from keyloom.plans.lineage import Snapshot, scratch_folder
 from tests.comparing import as_dict, bag
@@ -49,6 +50,14 @@ def writes(monkeypatch) -> list:
     return taken
 
 
+def test_only_the_edges_of_unbranched_paths_are_traced(frame, monkeypatch):
+    traced, trace = [], graph.trace_chains
+    monkeypatch.setattr(graph, "trace_chains", lambda rows, *names: traced.append(rows.count()) or trace(rows, *names))
+    edges = [*((src, dst) for src in range(10) for dst in range(10)), (9, 10), (10, 11), (11, 12)]
+    assert as_dict(hops_from(frame("node bigint", [0]), frame(EDGE_COLUMNS, edges))) == distances([0], edges)
+    assert traced == [3]
+
+
 @pytest.mark.parametrize("two_way, start", [(False, 0), (True, 0), (True, 2000)])
 def test_a_long_chain_takes_few_writes_and_leaves_only_the_result(spark, frame, writes, two_way, start):
     chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
