@@ -73,7 +73,7 @@ def lowest_pay_in_best_paid_department(spark: SparkSession, data_dir: str) -> Da
 
 
 def paid_above_manager(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instructors who earn more than their direct manager, and how far the manager falls short."""
+    """The instructors who earn more than their direct manager, with the manager's salary minus their own."""
     staff = read_table(spark, data_dir, "instructor").select("instructor_id", "salary", "manager_id")
     return (
         with_parent(staff, "instructor_id", "manager_id", manager_salary="salary")

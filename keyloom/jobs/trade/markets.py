@@ -19,7 +19,10 @@ def dealer_foreign_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poorer_supplier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each customer, how many suppliers have a lower balance, and the closest of those balances."""
+    """For each customer, how many suppliers have a lower balance, and the closest of those balances.
+
+    A customer with no such supplier, or with an unknown balance, is left out.
+    """
     customer, supplier = read_tables(spark, data_dir, "customer", "supplier")
     customers = customer.select("c_custkey", amount("c_acctbal").alias("balance"))
     suppliers = supplier.select(amount("s_acctbal").alias("balance"))
