@@ -27,7 +27,7 @@ from keyloom.plans.skew import shuffle_partitions
 
 # A shard or block has at least so many rows, and grows beyond them up to so many components.
 MIN_TILE_ROWS = 8192
-MAX_TILE_COMPONENTS = 1 << 22
+MAX_TILE_COMPONENTS = 1 << 21
 
 _QUERIES_AT_ONCE = 8192
 _VECTORS_AT_ONCE = 256
