@@ -33,9 +33,12 @@ def precedence() -> Column:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to findings that have one row per :data:`DOCUMENT_KEY`.
 
-    The document's own columns are packed into the struct ``doc``, where none can clash with a finding.
+    The document's own columns are packed into the struct ``doc``, where none can clash with a finding. ``how`` is
+    ``left``, ``inner`` or ``left_semi``. Only the documents in the bitmap of :func:`texts_with_findings` are shuffled.
     """
-    return lookup(_packed(docs), findings, DOCUMENT_KEY, how, null_safe=True)
+    if how == "left":
+        return beside_findings(_packed(docs), findings)
+    return lookup(maybe_with_findings(_packed(docs), findings), findings, DOCUMENT_KEY, how, null_safe=True)
 
 
 def texts_with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Bringing rare findings back to their documents without shuffling the others."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from keyloom.llm.documents import DOCUMENT_KEY, keyed_texts, without_findings
+from keyloom.llm.documents import DOCUMENT_KEY, keyed_texts, with_findings, without_findings
 from tests.comparing import bag
 from tests.llm.texts import odd_rows
 
@@ -21,3 +23,13 @@ def test_documents_without_a_finding_stay_in_their_partition(spark, as_if_large)
     findings = keyed_texts(docs).where("doc_id % 100 = 0").select(*DOCUMENT_KEY)
     kept = without_findings(docs, findings).select("origin", F.spark_partition_id())
     assert bag(kept) == {(origin, origin): 792 for origin in range(5)}
+
+
+def test_a_left_join_moves_only_the_documents_with_a_finding(spark, as_if_large):
+    docs = spark.range(0, 4000, 1, 5).selectExpr("id AS doc_id", "md5(string(id)) AS text", "id DIV 800 AS origin")
+    findings = keyed_texts(docs).where("doc_id % 100 = 0").selectExpr(*DOCUMENT_KEY, "-doc_id AS finding")
+    rows = with_findings(docs, findings).withColumn("partition", F.spark_partition_id()).collect()
+    assert len(rows) == 4000
+    assert {row.doc_id: row.finding for row in rows} == {key: None if key % 100 else -key for key in range(4000)}
+    places = Counter((row.doc.origin, row.partition) for row in rows if row.finding is None)
+    assert list(places.values()) == [792] * 5
