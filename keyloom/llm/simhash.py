@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from keyloom.functions.columns import ColumnOrName
 from keyloom.llm.batches import per_text, whole_groups
-from keyloom.llm.documents import DOCUMENT_KEY, keyed_texts, precedence, with_findings
+from keyloom.llm.documents import DOCUMENT_KEY, keyed_texts, precedence, with_findings, without_findings
 from keyloom.llm.gray_index import link_near_codes
 from keyloom.operators.graph import connected_components
 from keyloom.operators.joins import lookup, stack
@@ -76,15 +76,17 @@ def without_near_duplicates(
     """Exactly one row, with all its columns, of each group that :func:`group_near_duplicates` finds.
 
     It has the group's lowest ``doc_id``. If several rows have that id, hashes of the text and of the row decide.
+    Texts without a duplicate, which are most, are not shuffled.
     """
     members = _members(docs, shingle_length, max_distance, max_bucket)
-    is_keeper = F.expr("doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash")
-    keepers = Snapshot(members.where(is_keeper).groupBy(*DOCUMENT_KEY).count(), most_rows=F.max("count"))
-    kept = with_findings(docs, keepers.rows.where("count = 1"), "left_semi").select("doc")
-    if keepers.count and keepers.measures["most_rows"] > 1:
-        rivals = with_findings(docs, keepers.rows.where("count > 1"), "left_semi").groupBy(*DOCUMENT_KEY)
-        kept = kept.union(rivals.agg(F.expr("min_by(doc, xxhash64(string(doc))) AS doc")).select("doc"))
-    return kept.select("doc.*")
+    is_keeper = F.expr("doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash AS is_keeper")
+    keys = members.groupBy(*DOCUMENT_KEY, is_keeper).count()
+    surplus = Snapshot(keys.where("count > 1 OR NOT is_keeper"), n_repeated_keepers=F.count_if("is_keeper"))
+    kept = without_findings(docs, surplus.rows)
+    if surplus.measures["n_repeated_keepers"]:
+        rivals = with_findings(docs, surplus.rows.where("is_keeper"), "left_semi").groupBy(*DOCUMENT_KEY)
+        kept = kept.union(rivals.agg(F.expr("min_by(doc, xxhash64(string(doc))) AS doc")).select("doc.*"))
+    return kept
 
 
 @leaves_only_result
