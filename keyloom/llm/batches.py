@@ -1,5 +1,7 @@
 """Handing rows to NumPy inside tasks, in portions of bounded size."""
 
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -38,6 +40,15 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> It
             yield batch.slice(start, n_rows)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python workers, and each would idle at its peak size."""
+    # The names in Python's cache of attribute lookups are strewn over its arenas, and each keeps a whole one in use.
+    (sys._clear_internal_caches if sys.version_info >= (3, 13) else sys._clear_type_cache)()
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int) -> Iterator[pa.Table]:
     """Rows that are sorted by an integer ``key``, in tables of about ``n_rows`` that never divide a key's rows."""
     waiting: list[pa.RecordBatch] = []

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import portions, utf8_bytes
+from keyloom.llm.batches import portions, release_memory, utf8_bytes
 from keyloom.llm.pair_merging import PairRanks, merge_pairs
 from keyloom.sources.folder import Folder
 
@@ -38,7 +38,7 @@ _ADDED_AFTER_UNICODE_16 = re.compile(
 )
 _BEYOND_CYRILLIC = re.compile("[^\x00-ԯ]")
 
-_TEXT_BYTES_AT_ONCE = 1 << 21
+_TEXT_BYTES_AT_ONCE = 1 << 20
 _PIECE_BYTES_AT_ONCE = 1 << 16
 _CACHE_BYTES = 1 << 26
 _BYTES_PER_CACHE_ENTRY = 130
@@ -99,8 +99,12 @@ def _encoded(
             packed = encoder.encode([text.decode(errors="replace") for text in batch["bytes"].to_pylist()])
             yield pa.record_batch({"doc_id": batch["doc_id"], **present(packed)})
 
+    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from encode_batches(batches)
+        release_memory()
+
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8_bytes("text").alias("bytes"))
-    return texts.mapInArrow(encode_batches, f"doc_id bigint, {columns}")
+    return texts.mapInArrow(encode_partition, f"doc_id bigint, {columns}")
 
 
 def _speller(spark: SparkSession, ranks: Ranks) -> Callable[[Iterable[list[int]]], pa.Array]:
