@@ -7,7 +7,7 @@ from graphlib import CycleError, TopologicalSorter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyloom.functions.columns import JoinKey, Key, key_names
+from keyloom.functions.columns import JoinKey, Key, key_names, key_pairs
 from keyloom.functions.logic import all_null, any_null
 
 
@@ -73,6 +73,10 @@ class ForeignKey(Rule):
     on: JoinKey
     parent: str
 
+    def from_parent(self) -> dict[str, str]:
+        """The join key as the parent sees it: each of its columns, with the one that refers to it."""
+        return {theirs: ours for ours, theirs in key_pairs(self.on).items()}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -132,6 +136,10 @@ class DataModel:
         """The model with the named rule in force."""
         return self._switched(table, name, enabled=True)
 
+    def references_to(self, parent: str) -> list[tuple[str, ForeignKey]]:
+        """The enabled foreign keys that refer to a table, each with the name of its own table."""
+        return [(child.name, key) for child in self for key in child.enabled_rules(ForeignKey) if key.parent == parent]
+
     def parents_first(self) -> list[Table]:
         """The tables in an order in which no enabled foreign key refers to a later table or to its own."""
         parents = {table.name: [key.parent for key in table.enabled_rules(ForeignKey)] for table in self}

@@ -2,6 +2,7 @@
 
 Keys are checked from the changed rows outwards. The other rows, the parents and the children are only searched for
 the values that came or went, so a small update shuffles none of them. A key with no assigned column isn't checked.
+Of a partitioned table, only the folders that hold a chosen row are rewritten.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -16,7 +17,7 @@ from keyloom.integrity.checks import orphan_rows, repeated_values
 from keyloom.integrity.rules import Check, DataModel, ForeignKey, NotNull, PrimaryKey, Unique
 from keyloom.operators.joins import lookup, stack
 from keyloom.operators.mutations import update_where
-from keyloom.sources.warehouse import Transaction, Warehouse, quarantine_of
+from keyloom.sources.warehouse import Files, Transaction, Version, Warehouse, quarantine_of
 
 BROKEN_RULES = "broken_rules"
 
@@ -32,6 +33,11 @@ class Update:
     condition: Column
     assignments: Mapping[str, Column]
 
+    @property
+    def spared(self) -> str:
+        """The table that names the folders in which the update chose no row. They are shared, not copied."""
+        return f"{self.name}_spared"
+
     def assigns_any(self, columns: Iterable[str]) -> bool:
         """Whether one of the columns may change."""
         return not self.assignments.keys().isdisjoint(columns)
@@ -51,10 +57,11 @@ def update_if_valid(warehouse: Warehouse, model: DataModel, update: Update) -> D
 
     Only the result counts, so rows may swap their keys. Nothing cascades. Every holder of a repeated value breaks its
     key, changed or not, and a row breaks a child's foreign key if it gives up a value that a child still needs.
+    Assigned values take their column's type before they are checked, and rows may change partition.
 
     Returns the rows as the attempt left them, with the ``proposed`` values, the :data:`BROKEN_RULES` of those in the
     order of their declaration, and whether the update ``is_committed``. The attempt is published under the update's
-    name, and a committed update shares its files. It is made once: a rerun reports it again, until the table is
+    name, and an unpartitioned table shares its files. It is made once: a rerun reports it again, until the table is
     dropped or reloaded.
     """
     findings = quarantine_of(update.name)
@@ -66,9 +73,10 @@ def update_if_valid(warehouse: Warehouse, model: DataModel, update: Update) -> D
             transaction.mark(update.table, update.name)
         is_committed = transaction.read(findings).isEmpty()
         if is_new and is_committed:
-            transaction.replace(update.table, transaction.files(update.name).select(*columns))
+            transaction.replace(update.table, transaction.files(update.spared))
+            transaction.append(update.table, transaction.files(update.name).select(*columns))
 
-    attempt = transaction.read(update.name).withColumn("proposed", F.struct(*update.assignments))
+    attempt = _with_spared(transaction, update, update.name).withColumn("proposed", F.struct(*update.assignments))
     broken = F.array().cast("array<string>")
     if not is_committed:
         attempt = update.undone(attempt).join(transaction.read(findings), _ROW, "left")
@@ -76,32 +84,64 @@ def update_if_valid(warehouse: Warehouse, model: DataModel, update: Update) -> D
     return attempt.select(*columns, "proposed", broken.alias(BROKEN_RULES), F.lit(is_committed).alias("is_committed"))
 
 
+def abandoned_keys(given_up: DataFrame, parents: DataFrame, children: DataFrame, key: ForeignKey) -> DataFrame:
+    """Those values of the rows ``given_up`` that one of the ``children`` needs and none of the ``parents`` holds.
+
+    Each comes once, under the names that the child has for it. Both tables are only searched for the given values.
+    """
+    on = key_pairs(key.on)
+    heirs = _matching(parents, given_up, key_pairs(list(on.values())))
+    return orphan_rows(_matching(children, given_up, on).select(*on).distinct(), heirs, on)
+
+
 def _attempt(transaction: Transaction, model: DataModel, update: Update) -> DataFrame:
-    """Write the updated table, and return the rules broken by each row that breaks any.
+    """Write the updated folders, and return the rules broken by each row that breaks any.
 
     The changed rows get a folder of their own, by whose size Spark decides whether to broadcast their keys.
     """
-    stored = transaction.read(update.table).withColumn(_PREVIOUS, F.struct(*update.assignments))
-    updated = update_where(stored, update.condition, update.assignments, _IS_CHANGED)
-    parts = transaction.stage_split(updated.withColumn(_ROW, F.monotonically_increasing_id()), F.col(_IS_CHANGED))
+    touched = stored = transaction.files(update.table)
+    if stored.partition_by:
+        touched = transaction.files_holding(update.table, lambda rows: rows.where(update.condition))
+    transaction.replace(update.spared, stored)
+    transaction.detach(update.spared, touched)
+
+    before = transaction.read(touched).withColumn(_PREVIOUS, F.struct(*update.assignments))
+    updated = update_where(before, update.condition, update.assignments, _IS_CHANGED)
+    as_declared = {name: F.col(name).cast(stored.schema[name].dataType) for name in update.assignments}
+    sides = transaction.stage_split(updated.withColumns(as_declared), F.col(_IS_CHANGED))
+    parts = [side.drop(_IS_CHANGED) for side in sides]
     transaction.drop(update.name)
     for part in parts:
         transaction.append(update.name, part)
 
-    changed, unchanged = map(transaction.read, parts)
+    changed, unchanged = _identified(transaction, parts[0]), _with_spared(transaction, update, parts[1])
     offenders = list(_offenders(transaction, model, update, changed, unchanged)) or [("", changed.where("false"))]
     charges = stack(rows.select(_ROW, F.lit(name).alias("rule")) for name, rows in offenders)
     broken = labels_where({name: F.bool_or(F.col("rule") == name) for name, _ in offenders})
     return charges.groupBy(_ROW).agg(broken.alias(BROKEN_RULES))
 
 
+def _identified(version: Version, table: str | Files) -> DataFrame:
+    """A row is known by its place in its file, which is the same whichever task reads it, and however often."""
+    place = "struct(substring_index(_metadata.file_path, '/', -2) AS file, _metadata.row_index AS index)"
+    return version.read(table).withColumn(_ROW, F.expr(place))
+
+
+def _with_spared(version: Version, update: Update, written: str | Files) -> DataFrame:
+    """Rows of an attempt, together with those of the folders that it left alone."""
+    rows = _identified(version, written)
+    if update.spared not in version or not version.files(update.spared).folders:
+        return rows
+    return rows.unionByName(_identified(version, update.spared).withColumn(_PREVIOUS, F.struct(*update.assignments)))
+
+
 def _offenders(
     transaction: Transaction, model: DataModel, update: Update, changed: DataFrame, unchanged: DataFrame
 ) -> Iterator[tuple[str, DataFrame]]:
     """The name of each rule that the update could break, with the rows that do break it."""
 
     def afterwards(table: str) -> DataFrame:
-        return transaction.read(update.name if table == update.table else table)
+        return _with_spared(transaction, update, update.name) if table == update.table else transaction.read(table)
 
     for rule in model[update.table].enabled_rules():
         if isinstance(rule, (NotNull, Check, PrimaryKey)):
@@ -109,16 +149,14 @@ def _offenders(
         if isinstance(rule, Unique) and update.assigns_any(key_names(rule.columns)):
             yield rule.name, _repeating(changed.where(~rule.is_exempt()), unchanged, key_names(rule.columns))
         if isinstance(rule, ForeignKey) and update.assigns_any(key_pairs(rule.on)):
-            parents = _matching(afterwards(rule.parent), changed, _reversed(key_pairs(rule.on)))
+            parents = _matching(afterwards(rule.parent), changed, rule.from_parent())
             yield rule.name, orphan_rows(changed, parents, rule.on)
 
-    for child in model:
-        for rule in child.enabled_rules(ForeignKey):
-            if rule.parent == update.table and update.assigns_any(key_pairs(rule.on).values()):
-                before, on = update.undone(changed), key_pairs(rule.on)
-                heirs = _matching(afterwards(update.table), before, key_pairs(list(on.values())))
-                needed = _matching(afterwards(child.name), before, on).select(*on).distinct()
-                yield rule.name, _matching(before, orphan_rows(needed, heirs, on), _reversed(on))
+    for child, rule in model.references_to(update.table):
+        if update.assigns_any(rule.from_parent()):
+            before = update.undone(changed)
+            abandoned = abandoned_keys(before, afterwards(update.table), afterwards(child), rule)
+            yield rule.name, _matching(before, abandoned, rule.from_parent())
 
 
 def _repeating(claimants: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
@@ -129,7 +167,3 @@ def _repeating(claimants: DataFrame, others: DataFrame, key: list[str]) -> DataF
 
 def _matching(rows: DataFrame, few: DataFrame, on: Mapping[str, str]) -> DataFrame:
     return lookup(rows, few.select(*on.values()).distinct(), on, "left_semi")
-
-
-def _reversed(on: Mapping[str, str]) -> dict[str, str]:
-    return {theirs: ours for ours, theirs in on.items()}

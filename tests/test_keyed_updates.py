@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keyloom.integrity.rules import Check, DataModel, ForeignKey, PrimaryKey, Table, Unique
 from keyloom.integrity.updating import Update, update_if_valid
 from keyloom.jobs import find_jobs
+from keyloom.operators.mutations import store_if_missing
 from keyloom.sources.warehouse import Transaction
 from tests.awkward_tables import write_tables
 from tests.comparing import as_dict, bag, values
@@ -98,3 +99,27 @@ def test_only_the_last_course_update_is_stored(spark, tmp_path, warehouse):
     stored = warehouse.read("keyed_course").select("course_id", "title", "dept_name")
     assert as_dict(stored) == {"C1": ("a", "D"), "C12": ("b", "D"), "F-E7": (None, None)}
     assert values(warehouse.read("keyed_takes").select("course_id")) == ["C12"]
+
+
+def test_keys_hold_across_partitions_of_which_only_the_chosen_is_rewritten(frame, warehouse):
+    marks = Table("marks", "id int, year int, mark int", [Unique("uq", ["id", "year"]), Check("ck", "mark <= 10")])
+    rows = [(1, 2023, 5), (3, 2023, 5), (1, 2024, 7), (2, 2024, 9), (1, None, 2)]
+    store_if_missing(warehouse, "marks", frame(marks.columns, rows), partition_by="year")
+    before = warehouse.version().files("marks")
+
+    def offenders(name: str, condition: str, **assignments: str) -> set:
+        update = Update(name, "marks", F.expr(condition), {key: F.expr(value) for key, value in assignments.items()})
+        outcome = update_if_valid(warehouse, DataModel(marks), update).collect()
+        assert len(outcome) == len(rows)
+        return {(row.id, row.year, *row.broken_rules) for row in outcome if row.broken_rules}
+
+    clash = {(1, 2023, "uq"), (1, 2024, "uq")}
+    assert offenders("back", "year = 2024", year="2023") == clash
+    assert offenders("nothing", "year = 1999", mark="11") == set() and warehouse.version().files("marks") == before
+    assert offenders("on", "year = 2024", year="year + id - 1", mark="mark + 1.4") == set()
+    assert offenders("back", "year = 2024", year="2023") == clash
+
+    after = warehouse.version().files("marks")
+    assert (after.schema, after.partition_by) == (before.schema, "year")
+    assert [name.rsplit("=")[-1] for name in before.folders if name not in after.folders] == ["2024"]
+    assert bag(warehouse.read("marks")) == dict.fromkeys([*rows[:2], (1, 2024, 8), (2, 2025, 10), rows[4]], 1)
