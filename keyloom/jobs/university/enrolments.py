@@ -9,6 +9,7 @@ from keyloom.functions.numbers import ratio
 from keyloom.operators.joins import lookup
 from keyloom.operators.profiling import approx_distinct
 from keyloom.operators.ranking import POSITION, ascending, descending, page_with_ties, take_pages
+from keyloom.plans.sizing import spread
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import ENROLMENT_KEY, SECTION_KEY
 
@@ -52,16 +53,28 @@ def section_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolments, courses, students and credits for each department and type of course."""
+    """Enrolments, courses, students and credits for each department and type of course.
+
+    All but the students follow from one count per course. The enrolments stream past a hash table of each task's
+    courses, so those of a crowded course are never held, and each task then tells a bounded number of students apart.
+    """
     takes, course = read_tables(spark, data_dir, "takes", "course")
+    group, catalogue = ["dept_name", "course_type"], course.hint("shuffle_hash")
+    courses = lookup(takes.groupBy("course_id").agg(F.count("*").alias("n_rows")), catalogue, "course_id")
+    attending = lookup(takes.where("student_id IS NOT NULL"), catalogue, "course_id").select(*group, "student_id")
+    students = (
+        spread(attending, attending.columns, takes.count())
+        .groupBy(*group)
+        .agg(F.count_distinct("student_id").alias("n_students"))
+    )
     return (
-        lookup(takes, course, "course_id")
-        .groupBy("dept_name", "course_type")
+        courses.unionByName(students, allowMissingColumns=True)
+        .groupBy(*group)
         .agg(
-            F.count("*").alias("n_enrolments"),
+            F.sum("n_rows").alias("n_enrolments"),
             F.count_distinct("course_id").alias("n_courses"),
-            F.count_distinct("student_id").alias("n_students"),
-            F.sum("credits").alias("total_credits"),
+            F.coalesce(F.sum("n_students"), F.lit(0)).alias("n_students"),
+            F.sum(F.col("n_rows") * F.col("credits")).alias("total_credits"),
         )
         .withColumn("credits_per_student", ratio("total_credits", "n_students"))
     )
