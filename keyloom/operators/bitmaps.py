@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.logic import any_null
-from keyloom.plans.lineage import Snapshot, snapshot_scope
+from keyloom.plans.sizing import spread, spread_in_order
 from keyloom.sources.warehouse import Transaction, Version
 
 
@@ -25,6 +25,11 @@ class BitmapKind(NamedTuple):
     merge: Callable[[Column], Column]
     count: Callable[[Column], Column]
 
+    @property
+    def weight(self) -> int:
+        """How many narrow rows, of 64 bytes, take the memory of a row with one bitmap."""
+        return 1 + 2**self.place_bits // (64 * 8)
+
 
 # Spark's own bitmaps take 4 KB each, which pays for groups that have a good share of all ids.
 DENSE = BitmapKind(15, F.bitmap_construct_agg, F.bitmap_or_agg, F.bitmap_count)
@@ -54,29 +59,33 @@ class DistinctSummary:
     def add(self, transaction: Transaction, rows: DataFrame) -> None:
         """Take in the rows of new periods, or late ones of stored periods. The same rows again change nothing."""
         member, n_bits = F.col(self.member).cast("bigint"), self.kind.place_bits
+        block, place = F.shiftright(member, n_bits), member.bitwiseAND((1 << n_bits) - 1)
+        known = rows.where(~any_null([self.member, self.period, *self.groups]))
+        places = known.select(*self.groups, self.period, block.alias("block"), place.alias("_place"))
+        rows_per_period = dict(places.groupBy(self.period).count().collect())
         bitmaps = (
-            rows.where(~any_null([self.member, self.period, *self.groups]))
-            .groupBy(*self.groups, self.period, F.shiftright(member, n_bits).alias("block"))
-            .agg(self.kind.build(member.bitwiseAND((1 << n_bits) - 1)).alias("bitmap"))
+            spread_in_order(places, [self.period, "block", *self.groups], sum(rows_per_period.values()))
+            .groupBy(*self.groups, self.period, "block")
+            .agg(self.kind.build(F.col("_place")).alias("bitmap"))
         )
-        with snapshot_scope():
-            if self.table in transaction:
-                new = Snapshot(bitmaps, periods=F.collect_set(self.period))
-                stored = transaction.read(self.table).where(F.col(self.period).isin(new.measures["periods"]))
-                bitmaps = new.rows.join(stored, bitmaps.columns, "left_anti")
-            transaction.append(self.table, transaction.stage_partitioned(bitmaps, self.period))
+        has_late_rows = False
+        if self.table in transaction:
+            stored = transaction.read(self.table).where(F.col(self.period).isin(list(rows_per_period)))
+            if has_late_rows := not stored.isEmpty():
+                bitmaps = bitmaps.join(stored, bitmaps.columns, "left_anti")
+        transaction.append(self.table, transaction.stage_partitioned(bitmaps, self.period, gather=has_late_rows))
 
     def counts(self, version: Version, periods: Column | None = None) -> DataFrame:
         """For each group and period, its ``n_distinct`` members, and ``n_to_date`` over it and all earlier periods.
 
         Only the summary is read, and with a condition on the ``periods`` only those. The bitmaps are shuffled once,
-        and a task needs no more of a group at a time than one block's bitmap for each period.
+        a bounded number to each task, and all that must meet of a group is one block's bitmap for each period.
         """
         stored = version.read(self.table) if periods is None else version.read(self.table).where(periods)
         blocks, merged = [*self.groups, "block"], self.kind.merge(F.col("bitmap"))
         in_time = Window.partitionBy(*blocks).orderBy(self.period)
         per_period = (
-            stored.repartition(*blocks)
+            spread(stored, blocks, stored.count() * self.kind.weight)
             .groupBy(*blocks, self.period)
             .agg(merged.alias("bitmap"))
             .withColumn("n_so_far", self.kind.count(merged.over(in_time)))

@@ -21,6 +21,11 @@ def spread(rows: DataFrame, key: Key, n_rows: int) -> DataFrame:
     return rows.repartition(_tasks_for(rows.sparkSession, n_rows), *key_names(key))
 
 
+def spread_in_order(rows: DataFrame, key: Key, n_rows: int) -> DataFrame:
+    """Like :func:`spread`, but by ranges, so that a task has few values of the key's first column. Reads twice."""
+    return rows.repartitionByRange(_tasks_for(rows.sparkSession, n_rows), *key_names(key))
+
+
 def _tasks_for(spark: SparkSession, n_rows: int) -> int:
     busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
     return max(1, busy_cores, math.ceil(n_rows / ROWS_PER_TASK))

@@ -137,12 +137,16 @@ class Transaction(Version):
         rows.write.save(self._folder.path(name), format, **options)
         return Files((name,), rows.schema, format)
 
-    def stage_partitioned(self, rows: DataFrame, column: str) -> Files:
-        """Write rows partitioned by a column. Spark gathers each value's rows, in several tasks if they are many."""
+    def stage_partitioned(self, rows: DataFrame, column: str, *, gather: bool = True) -> Files:
+        """Write rows partitioned by a column. Spark gathers each value's rows, in several tasks if they are many.
+
+        If each task has only a few of the values as it is, ``gather=False`` spares that shuffle.
+        """
         if isinstance(rows.schema[column].dataType, StringType):
             raise ValueError(f"text cannot partition a table: an empty {column} would be read back as null")
         name = self._new_folder(f"{_DATA}/{_WRITE.name}=")
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(self._folder.path(name))
+        gathered = rows.hint("rebalance", column) if gather else rows
+        gathered.write.partitionBy(column).parquet(self._folder.path(name))
         partitions = sorted(entry for entry in self._folder.names_in(name) if "=" in entry)
         return Files(tuple(f"{name}/{partition}" for partition in partitions), rows.schema, partition_by=column)
 

@@ -1,13 +1,15 @@
 """Counts from stored bitmaps against sets."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom.jobs import find_jobs
 from keyloom.operators.bitmaps import DENSE, SPARSE, DistinctSummary
-from tests.comparing import bag
+from keyloom.plans import sizing
+from tests.comparing import bag, executed_plan
 
 # Around zero, at the edges of both kinds of block, and at the ends of the type.
 IDS = [*range(-3, 4), 63, 64, -64, -65, 32_767, 32_768, -32_768, -32_769, 2**40, 2**63 - 1, -(2**63), None]
@@ -42,3 +44,17 @@ def test_portions_in_any_order_merge_into_exact_counts(frame, warehouse, kind):
 def test_the_student_counts_read_nothing_but_the_summaries(spark, awkward_dir, output_dir):
     files = find_jobs()["student_counts_from_year_summaries"](spark, awkward_dir, output_dir=output_dir).inputFiles()
     assert files and all(output_dir in path and "/sec_year=" in path for path in files)
+
+
+@pytest.mark.parametrize("n_rows", [400, 1600])
+def test_more_rows_are_summarised_and_counted_by_more_tasks(spark, warehouse, monkeypatch, n_rows):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    summary = DistinctSummary("seen", "id", "year", kind=SPARSE)
+    with warehouse.transaction() as transaction:
+        summary.add(transaction, spark.range(n_rows).selectExpr("id * 64 AS id", "int(id % 2) AS year"))
+    per_file = warehouse.read("seen").groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in per_file.collect()) < 200
+
+    counts = summary.counts(warehouse.version())
+    assert set(bag(counts)) == {(0, n_rows // 2, n_rows // 2), (1, n_rows // 2, n_rows)}
+    assert re.search(rf"block#\d+L, {n_rows // 100}\), REPARTITION_BY_NUM", executed_plan(counts))
