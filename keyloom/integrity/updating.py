@@ -2,18 +2,20 @@
 
 Keys are checked from the changed rows outwards. The other rows, the parents and the children are only searched for
 the values that came or went, so a small update shuffles none of them. A key with no assigned column isn't checked.
-Of a partitioned table, only the folders that hold a chosen row are rewritten.
+Of a partitioned table, only the folders that hold a chosen row are rewritten, and a key that includes the partition
+column is looked for only where the changed rows land.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import key_names, key_pairs
 from keyloom.functions.logic import any_of, is_true, labels_where
-from keyloom.integrity.checks import orphan_rows, repeated_values
+from keyloom.integrity.checks import orphan_rows
 from keyloom.integrity.rules import Check, DataModel, ForeignKey, NotNull, PrimaryKey, Unique
 from keyloom.operators.joins import lookup, stack
 from keyloom.operators.mutations import update_where
@@ -23,6 +25,9 @@ BROKEN_RULES = "broken_rules"
 
 _ROW, _PREVIOUS, _IS_CHANGED = "_row", "_previous", "_is_changed"
 
+# Searching the other rows for the changed keys takes a join, which pays once they are so many times as numerous.
+_SEARCH_FROM_RATIO = 4
+
 
 @dataclass(frozen=True)
 class Update:
@@ -76,12 +81,14 @@ def update_if_valid(warehouse: Warehouse, model: DataModel, update: Update) -> D
             transaction.replace(update.table, transaction.files(update.spared))
             transaction.append(update.table, transaction.files(update.name).select(*columns))
 
-    attempt = _with_spared(transaction, update, update.name).withColumn("proposed", F.struct(*update.assignments))
-    broken = F.array().cast("array<string>")
-    if not is_committed:
-        attempt = update.undone(attempt).join(transaction.read(findings), _ROW, "left")
-        broken = F.coalesce(BROKEN_RULES, broken)
-    return attempt.select(*columns, "proposed", broken.alias(BROKEN_RULES), F.lit(is_committed).alias("is_committed"))
+    no_rules = F.array().cast("array<string>")
+    if is_committed:
+        attempt, broken = _with_spared(transaction, update, update.name), no_rules
+    else:
+        attempt, broken = _with_findings(transaction, update), F.coalesce(BROKEN_RULES, no_rules)
+    attempt = attempt.withColumn("proposed", F.struct(*update.assignments))
+    outcome = attempt if is_committed else update.undone(attempt)
+    return outcome.select(*columns, "proposed", broken.alias(BROKEN_RULES), F.lit(is_committed).alias("is_committed"))
 
 
 def abandoned_keys(given_up: DataFrame, parents: DataFrame, children: DataFrame, key: ForeignKey) -> DataFrame:
@@ -135,6 +142,27 @@ def _with_spared(version: Version, update: Update, written: str | Files) -> Data
     return rows.unionByName(_identified(version, update.spared).withColumn(_PREVIOUS, F.struct(*update.assignments)))
 
 
+def _with_findings(version: Version, update: Update) -> DataFrame:
+    """All rows of an attempt with their :data:`BROKEN_RULES`, or null. Only folders with an offender are joined."""
+    findings = version.read(quarantine_of(update.name))
+    homes = findings.select(F.substring_index(F.col(_ROW)["file"], "/", 1)).distinct()
+    faulty = {unquote(home) for (home,) in homes.collect()}
+
+    def rows_in(table: str, is_faulty: bool) -> DataFrame:
+        files = version.files(table)
+        folders = tuple(name for name in files.folders if (name.rpartition("/")[2] in faulty) == is_faulty)
+        rows = _identified(version, replace(files, folders=folders))
+        return rows if table == update.name else rows.withColumn(_PREVIOUS, F.struct(*update.assignments))
+
+    tables = [table for table in (update.name, update.spared) if table in version]
+    suspect, clear = (stack(rows_in(table, is_faulty) for table in tables) for is_faulty in (True, False))
+
+    # The index comes first, as a sort by the place as a whole would compare long and mostly equal file names.
+    place = {"_index": F.col(_ROW)["index"], "_file": F.col(_ROW)["file"]}
+    suspect, findings = (rows.withColumns(place).drop(_ROW) for rows in (suspect, findings))
+    return suspect.join(findings, list(place), "left").unionByName(clear, allowMissingColumns=True)
+
+
 def _offenders(
     transaction: Transaction, model: DataModel, update: Update, changed: DataFrame, unchanged: DataFrame
 ) -> Iterator[tuple[str, DataFrame]]:
@@ -147,7 +175,8 @@ def _offenders(
         if isinstance(rule, (NotNull, Check, PrimaryKey)):
             yield rule.name, changed.where(rule.is_broken())
         if isinstance(rule, Unique) and update.assigns_any(key_names(rule.columns)):
-            yield rule.name, _repeating(changed.where(~rule.is_exempt()), unchanged, key_names(rule.columns))
+            claimants = changed.where(~rule.is_exempt())
+            yield rule.name, _repeating(transaction, update.table, claimants, unchanged, key_names(rule.columns))
         if isinstance(rule, ForeignKey) and update.assigns_any(key_pairs(rule.on)):
             parents = _matching(afterwards(rule.parent), changed, rule.from_parent())
             yield rule.name, orphan_rows(changed, parents, rule.on)
@@ -159,10 +188,32 @@ def _offenders(
             yield rule.name, _matching(before, abandoned, rule.from_parent())
 
 
-def _repeating(claimants: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
-    rivals = lookup(others, claimants.select(*key).distinct(), key, "left_semi", null_safe=True)
-    holders = claimants.unionByName(rivals).select(_ROW, *key)
-    return lookup(holders, repeated_values(holders, key), key, "left_semi", null_safe=True)
+def _repeating(
+    transaction: Transaction, table: str, claimants: DataFrame, others: DataFrame, key: list[str]
+) -> DataFrame:
+    """All holders of the values that a claimant shares with any other row.
+
+    The values are found from the key columns alone and written down, so that Spark broadcasts them if they are few.
+    """
+    if (partition_by := transaction.files(table).partition_by) in key:
+        others = _in_partitions_of(others, claimants, partition_by)
+    claimed, held = claimants.select(*key), others.select(*key)
+    if held.count() > _SEARCH_FROM_RATIO * claimed.count():
+        held = lookup(held, claimed.distinct(), key, "left_semi", null_safe=True)
+    contested = (
+        stack([claimed.withColumn(_IS_CHANGED, F.lit(True)), held.withColumn(_IS_CHANGED, F.lit(False))])
+        .groupBy(*key)
+        .agg(((F.count("*") > 1) & F.bool_or(_IS_CHANGED)).alias("_is_contested"))
+        .where("_is_contested")
+    )
+    values = transaction.read(transaction.stage(contested.select(*key)))
+    return lookup(claimants.unionByName(others), values, key, "left_semi", null_safe=True)
+
+
+def _in_partitions_of(rows: DataFrame, few: DataFrame, column: str) -> DataFrame:
+    """Skip the partitions that none of the ``few`` belongs to. A hash is fetched for each other, null included."""
+    homes = [home for (home,) in few.select(F.xxhash64(column)).distinct().collect()]
+    return rows.where(F.xxhash64(column).isin(homes))
 
 
 def _matching(rows: DataFrame, few: DataFrame, on: Mapping[str, str]) -> DataFrame:

@@ -10,6 +10,7 @@ from keyloom.integrity.updating import BROKEN_RULES, Update, update_if_valid
 from keyloom.jobs.university import HIGHEST_GRADE, VALID_GRADE
 from keyloom.operators.joins import stack
 from keyloom.operators.mutations import store_if_missing
+from keyloom.plans.sizing import spread_in_order
 from keyloom.sources import read_table
 from keyloom.sources.schemas import ENROLMENT_KEY, SCHEMAS
 from keyloom.sources.warehouse import Warehouse
@@ -34,13 +35,15 @@ def validated_year_correction(
 
     ``yearly_grades`` starts with each complete enrolment's best grade on the scale. The corrections move the year's
     enrolments to the year before, add a point to its grades, and add a point up to the top of the scale. Other years
-    keep their files, and are searched only by the first, which changes the key. The result shows, for each correction
-    and enrolment, the rules it would break and what is stored afterwards.
+    keep their files, and only the first, which changes the key, searches one of them. The result shows, for each
+    correction and enrolment, the rules it would break and what is stored afterwards.
     """
     warehouse = Warehouse(spark, output_dir)
-    complete = read_table(spark, data_dir, "takes").where(~any_null(ENROLMENT_KEY))
-    best = complete.groupBy(*ENROLMENT_KEY).agg(F.expr(f"max(grade) FILTER (WHERE {VALID_GRADE}) AS grade"))
-    store_if_missing(warehouse, YEARLY_GRADES.name, best, partition_by="sec_year")
+    takes = read_table(spark, data_dir, "takes")
+    complete = takes.where(~any_null(ENROLMENT_KEY)).select(*ENROLMENT_KEY, "grade")
+    by_year = spread_in_order(complete, ["sec_year", "student_id", "course_id", "sec_id", "semester"], takes.count())
+    best = by_year.groupBy(*ENROLMENT_KEY).agg(F.expr(f"max(grade) FILTER (WHERE {VALID_GRADE}) AS grade"))
+    store_if_missing(warehouse, YEARLY_GRADES.name, best, partition_by="sec_year", gather=False)
 
     in_year, raised = F.col("sec_year") == year, F.col("grade") + 1
     corrections = [

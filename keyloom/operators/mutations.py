@@ -74,11 +74,16 @@ def revise_once(warehouse: Warehouse, table: str, initial: DataFrame, change: Ch
     return transaction.read(table)
 
 
-def store_if_missing(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str) -> None:
-    """Publish the rows, partitioned by a column, as the first version of a table. A stored table stays as it is."""
+def store_if_missing(
+    warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str, *, gather: bool = True
+) -> None:
+    """Publish the rows, partitioned by a column, as the first version of a table. A stored table stays as it is.
+
+    ``gather`` is that of :meth:`Transaction.stage_partitioned`.
+    """
     with warehouse.transaction() as transaction:
         if table not in transaction:
-            transaction.replace(table, transaction.stage_partitioned(rows, partition_by))
+            transaction.replace(table, transaction.stage_partitioned(rows, partition_by, gather=gather))
 
 
 def update_stored(

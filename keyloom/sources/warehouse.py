@@ -100,10 +100,10 @@ class Version:
         return self.spark.read.load(self.paths(files), files.format, schema, basePath=base).select(*files.schema.names)
 
     def files_holding(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> Files:
-        """Those folders of a table in which Spark finds a chosen row. One name is fetched for each."""
+        """Those folders of a table in which Spark finds a chosen row. One name is fetched for each such file."""
         files = self.files(table)
-        homes = choose(self.read(table)).select(F.regexp_extract("_metadata.file_path", f".*/({_DATA}/.*)/", 1))
-        found = {unquote(home) for (home,) in homes.distinct().collect()}
+        paths = choose(self.read(table)).select("_metadata.file_path").distinct().collect()
+        found = {unquote(path[path.rindex(f"/{_DATA}/") + 1 : path.rindex("/")]) for (path,) in paths}
         return replace(files, folders=tuple(sorted(found)))
 
     def read_or(self, table: str, initial: DataFrame) -> DataFrame:

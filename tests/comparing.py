@@ -1,11 +1,13 @@
 """Comparing Spark's results with DuckDB's and with plain Python values."""
 
 import math
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,6 +32,20 @@ def partition_sizes(rows: DataFrame) -> list[int]:
     return list(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> tuple[object, int]:
+    """What an action returns, and how many rows all its Spark jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def as_dict(rows: DataFrame) -> dict:
     """The first column mapped to the second, or to the tuple of all others. Keys must not repeat."""
     collected = [_hashable(row) for row in rows.collect()]

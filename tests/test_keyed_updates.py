@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from keyloom.integrity.rules import Check, DataModel, ForeignKey, PrimaryKey, Table, Unique
 from keyloom.integrity.updating import Update, update_if_valid
 from keyloom.jobs import find_jobs
+from keyloom.operators.joins import stack
 from keyloom.operators.mutations import store_if_missing
 from keyloom.sources.warehouse import Transaction
 from tests.awkward_tables import write_tables
-from tests.comparing import as_dict, bag, values
+from tests.comparing import as_dict, bag, shuffled_rows, values
 
 MODEL = DataModel(
     Table("team", "name string", [PrimaryKey("pk", "name")]),
@@ -123,3 +124,17 @@ def test_keys_hold_across_partitions_of_which_only_the_chosen_is_rewritten(frame
     assert (after.schema, after.partition_by) == (before.schema, "year")
     assert [name.rsplit("=")[-1] for name in before.folders if name not in after.folders] == ["2024"]
     assert bag(warehouse.read("marks")) == dict.fromkeys([*rows[:2], (1, 2024, 8), (2, 2025, 10), rows[4]], 1)
+
+
+def test_a_refused_move_shuffles_only_the_partitions_that_it_concerns(spark, warehouse, as_if_large):
+    model = DataModel(Table("marks", "id bigint, year int", [Unique("uq", ["id", "year"])]))
+    ids_by_year = {1: (0, 5000), None: (0, 10), 3: (9, 20)}
+    years = [spark.range(*ids).withColumn("year", F.lit(year).cast("int")) for year, ids in ids_by_year.items()]
+    repeated_before = years[1].where("id = 0")
+    store_if_missing(warehouse, "marks", stack([*years, repeated_before]), partition_by="year")
+
+    update = Update("move", "marks", F.expr("year = 3"), {"year": F.lit(None)})
+    outcome, n_shuffled = shuffled_rows(spark, lambda: update_if_valid(warehouse, model, update).collect())
+    assert {(row.id, row.year) for row in outcome if row.broken_rules} == {(9, None), (9, 3)}
+    assert len(outcome) == 5022 and not any(row.is_committed for row in outcome)
+    assert 0 < n_shuffled < 500
