@@ -8,6 +8,7 @@ from keyloom.integrity.checks import cardinality, missing_parents, orphan_rows
 from keyloom.integrity.discovery import describe_relationship
 from keyloom.integrity.rules import ForeignKey
 from keyloom.operators.joins import lookup, stack_labelled
+from keyloom.plans.lineage import Snapshot, snapshot_scope
 from keyloom.sources import read_table, read_tables
 from keyloom.sources.schemas import SECTION_KEY
 
@@ -68,15 +69,17 @@ def find_ternary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "lineitem", "orders", "takes", "red_distribucion", "student"
     )
     supplies = grids.select("numred", entries("distribuye", "nsubestacion", "zcodigo"))
-    relationships = {
-        "sale": (lookup(lineitem, orders, {"l_orderkey": "o_orderkey"}), "l_suppkey", "o_custkey", "l_partkey"),
-        "enrolment": (takes, "student_id", "course_id", ["semester", "sec_year"]),
-        "supply": (supplies, "nsubestacion", "zcodigo", "numred"),
-        "advising": (student, "student_id", "instructor_id", "dept_name"),
-    }
-    shapes = {
-        name: describe_relationship(rows, dict(zip("abc", sides))) for name, (rows, *sides) in relationships.items()
-    }
+    sales, sale_sides = lookup(lineitem, orders, {"l_orderkey": "o_orderkey"}), ("l_suppkey", "o_custkey", "l_partkey")
+    with snapshot_scope():
+        relationships = {
+            "sale": (Snapshot(sales.select(*sale_sides)).rows, *sale_sides),
+            "enrolment": (takes, "student_id", "course_id", ["semester", "sec_year"]),
+            "supply": (supplies, "nsubestacion", "zcodigo", "numred"),
+            "advising": (student, "student_id", "instructor_id", "dept_name"),
+        }
+        shapes = {
+            name: describe_relationship(rows, dict(zip("abc", sides))) for name, (rows, *sides) in relationships.items()
+        }
     as_letters = F.transform("minimal_keys", lambda sides: F.array_join(sides, ""))
     described = stack_labelled("relationship", shapes).withColumn("minimal_keys", as_letters)
     return described.withColumnRenamed("n_tuples", "n_triples")

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from keyloom.integrity import discovery
 from keyloom.integrity.discovery import describe_relationship
+from tests.comparing import shuffled_rows
 
 PAIRS = list(product(range(3), repeat=2))
 TRIPLES = {
@@ -47,3 +48,12 @@ def test_no_subset_of_a_failed_key_is_tested(frame, monkeypatch):
     monkeypatch.setattr(discovery, "_largest_groups", lambda rows, sets: tested.extend(sets) or measure(rows, sets))
     describe_relationship(frame("a int, b int, c int", TRIPLES["N:1:1", "ab ac"]), {side: side for side in "abc"})
     assert ["".join(sorted(sides)) for sides in tested] == ["ab", "ac", "bc", "a"]
+
+
+@pytest.mark.parametrize("sides", ["abc", "cba"])
+def test_triples_with_an_even_side_are_shuffled_only_twice(spark, sides):
+    rows = spark.range(6000).selectExpr("id DIV 3 AS a", "id DIV 2 AS b", "id % 2 AS c")
+    found, n_shuffled = shuffled_rows(spark, lambda: describe_relationship(rows, dict(zip(sides, sides))).first())
+    assert (found.n_tuples, found.max_a, found.max_b, found.max_c) == (6000, 1, 2, 2)
+    assert [set(key) for key in found.minimal_keys] == [set("bc")]
+    assert 6000 < n_shuffled < 2.5 * 6000
