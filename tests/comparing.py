@@ -43,7 +43,10 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> tuple[ob
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    # A long session forgets its skipped stages first, which wrote nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
 
 
 def as_dict(rows: DataFrame) -> dict:
