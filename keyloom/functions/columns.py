@@ -27,3 +27,17 @@ def key_names(key: Key) -> list[str]:
 def key_pairs(on: JoinKey) -> dict[str, str]:
     """The right-hand column name for each left-hand column of a join key."""
     return dict(on) if isinstance(on, Mapping) else {name: name for name in key_names(on)}
+
+
+def key_text(key: Key) -> Column:
+    """A key of texts and integers as one text, like ``GEN-100|1|Fall|2024``, which takes less room in a shuffle.
+
+    Two keys have the same text only if they are equal in every part, with null equal to null: separators within a
+    part are escaped, and null is written ``\\N``.
+    """
+
+    def escaped(name: str) -> Column:
+        part = F.replace(F.col(name).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        return F.coalesce(F.replace(part, F.lit("|"), F.lit("\\|")), F.lit("\\N"))
+
+    return F.concat_ws("|", *map(escaped, key_names(key)))
