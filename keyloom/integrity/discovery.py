@@ -17,10 +17,13 @@ from keyloom.functions.columns import Key, key_names
 from keyloom.functions.logic import any_null
 from keyloom.plans.lineage import Snapshot, snapshot_scope
 from keyloom.plans.sizing import spread
-from keyloom.plans.skew import has_hot_key, shuffle_partitions
+from keyloom.plans.skew import MIN_HOT_KEY_ROWS, has_hot_key, shuffle_partitions
 
 Sides = frozenset[str]
 
+# Enough to meet the smallest hot key about thirty times.
+_PROBED_SHARE = 30 / MIN_HOT_KEY_ROWS
+
 
 def describe_relationship(rows: DataFrame, sides: Mapping[str, Key]) -> DataFrame:
     """One row that describes the distinct tuples without a null. Each named side has one or more columns.
@@ -29,19 +32,19 @@ def describe_relationship(rows: DataFrame, sides: Mapping[str, Key]) -> DataFram
     has. The ``kind``, like ``N:N:1``, has an N for each side where that exceeds 1. ``minimal_keys`` lists, sorted, the
     keys that contain no smaller one, each as a list of sides. Without tuples the figures are 0 and each side is a key.
 
-    The rows are read several times, so those that are costly to compute should be written down first.
+    The rows are read twice, so those that are costly to compute should be written down first.
     """
     if len(sides) < 2:
         raise ValueError("a relationship has at least two sides")
     everything = frozenset(sides)
     complete = rows.where(~any_null([name for key in sides.values() for name in key_names(key)]))
     with snapshot_scope():
-        tuples = Snapshot(_distinct_tuples(complete.select(*(_as_one_column(*side) for side in sides.items()))))
+        tuples = _distinct_tuples(complete.select(*(_as_one_column(*side) for side in sides.items())))
         largest, keys = {}, {everything}
         for size in range(len(sides) - 1, 0, -1):
             subsets = map(frozenset, combinations(sides, size))
             candidates = [own for own in subsets if all(own | {side} in keys for side in everything - own)]
-            largest |= _largest_groups(tuples.rows, candidates)
+            largest |= _largest_groups(tuples, candidates)
             keys.update(own for own in candidates if largest[own] <= 1)
 
     most = {side: largest[everything - {side}] for side in sides}
@@ -63,24 +66,29 @@ def _size_column(sides: Sides) -> str:
     return f"_size_{sorted(sides)}"
 
 
-def _distinct_tuples(rows: DataFrame) -> DataFrame:
-    """Each tuple once, with the size of each of its groups that lacks one side and lies wholly in its task."""
-    sides, n_rows = rows.columns, rows.count()
-    fair_share = max(1, n_rows // shuffle_partitions(rows.sparkSession))
-    even_side = next((side for side in sides if not has_hot_key(rows, side, fair_share)), None)
+def _distinct_tuples(rows: DataFrame) -> Snapshot:
+    """Each tuple once. The measures are the largest groups of the sets that lack one side and stay within a task.
+
+    One probe of the rows settles which side to shuffle by and how many tasks to use. Neither affects the result.
+    """
+    sides, probe = rows.columns, Snapshot(rows.sample(_PROBED_SHARE, seed=0))
+    n_rows = round(probe.count / _PROBED_SHARE)
+    hot_rows = max(MIN_HOT_KEY_ROWS, n_rows // shuffle_partitions(rows.sparkSession))
+    hot_hits = round(hot_rows * _PROBED_SHARE)
+    even_side = next((side for side in sides if not has_hot_key(probe.rows, side, hot_hits)), None)
     if even_side is None:
-        return rows.distinct()
+        return Snapshot(rows.distinct())
     local = [own for own in combinations(sides, len(sides) - 1) if even_side in own]
     sizes = {_size_column(frozenset(own)): F.count("*").over(Window.partitionBy(*own)) for own in local}
-    return spread(rows, even_side, n_rows).distinct().withColumns(sizes)
+    tuples = spread(rows, even_side, n_rows).distinct().withColumns(sizes)
+    return Snapshot(tuples, **{name: F.max(name) for name in sizes})
 
 
-def _largest_groups(tuples: DataFrame, candidates: Sequence[Sides]) -> dict[Sides, int]:
+def _largest_groups(tuples: Snapshot, candidates: Sequence[Sides]) -> dict[Sides, int]:
     """For each set of sides, the most tuples that agree on it. One number per set is fetched."""
-    measured = [own for own in candidates if _size_column(own) in tuples.columns]
-    sizes = tuples.agg(*(F.max(_size_column(own)) for own in measured)).first() if measured else []
-    largest = {own: size or 0 for own, size in zip(measured, sizes, strict=True)}
-    return largest | _largest_by_grouping(tuples, [own for own in candidates if own not in largest])
+    measured = [own for own in candidates if _size_column(own) in tuples.measures]
+    largest = {own: tuples.measures[_size_column(own)] or 0 for own in measured}
+    return largest | _largest_by_grouping(tuples.rows, [own for own in candidates if own not in largest])
 
 
 def _largest_by_grouping(tuples: DataFrame, candidates: Sequence[Sides]) -> dict[Sides, int]:

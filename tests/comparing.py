@@ -34,6 +34,17 @@ def partition_sizes(rows: DataFrame) -> list[int]:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> tuple[object, int]:
     """What an action returns, and how many rows all its Spark jobs write to shuffles."""
+    result, stages = _stages_of(spark, action)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> tuple[object, int]:
+    """What an action returns, and how many rows all its Spark jobs read from sources and snapshots."""
+    result, stages = _stages_of(spark, action)
+    return result, sum(stage.inputRecords() for stage in stages)
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> tuple[object, list]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -46,7 +57,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> tuple[ob
 
     # A long session forgets its skipped stages first, which wrote nothing.
     known = filter(tracker.getStageInfo, stages)
-    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return result, [store.lastStageAttempt(stage) for stage in known]
 
 
 def as_dict(rows: DataFrame) -> dict:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from keyloom.integrity import discovery
 from keyloom.integrity.discovery import describe_relationship
-from tests.comparing import shuffled_rows
+from tests.comparing import scanned_rows, shuffled_rows
 
 PAIRS = list(product(range(3), repeat=2))
 TRIPLES = {
@@ -57,3 +57,21 @@ def test_triples_with_an_even_side_are_shuffled_only_twice(spark, sides):
     assert (found.n_tuples, found.max_a, found.max_b, found.max_c) == (6000, 1, 2, 2)
     assert [set(key) for key in found.minimal_keys] == [set("bc")]
     assert 6000 < n_shuffled < 2.5 * 6000
+
+
+@pytest.mark.parametrize("crowded, dealt_by", [("", ["a"]), ("a", ["b"]), ("ab", ["c"]), ("abc", [])])
+def test_triples_are_read_three_times_however_many_sides_are_crowded(spark, monkeypatch, crowded, dealt_by):
+    keys, spread = [], discovery.spread
+    monkeypatch.setattr(discovery, "spread", lambda rows, key, n_rows: keys.append(key) or spread(rows, key, n_rows))
+
+    # In the second half each triple comes twice, and a crowded side has one value throughout.
+    digits = {"a": "id % 40", "b": "id DIV 40 % 40", "c": "id DIV 1600"}
+    sides = [f"if(id < 40000, {n}, {-1 if side in crowded else 'id DIV 2'}) AS {side}" for side, n in digits.items()]
+    rows = spark.range(80_000).selectExpr(*sides).union(spark.sql("SELECT 0, NULL, 99"))
+    found, n_read = scanned_rows(spark, lambda: describe_relationship(rows, dict(zip("abc", "abc"))).first())
+
+    triples = {own for own in map(tuple, rows.collect()) if None not in own}
+    most = [max(Counter(own[:side] + own[side + 1 :] for own in triples).values()) for side in range(3)]
+    assert found[:4] == (len(triples), *most) and found.minimal_keys == [list("abc")]
+    assert keys == dealt_by
+    assert n_read < 3 * 80_000
