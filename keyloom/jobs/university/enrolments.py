@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.columns import key_text
+from keyloom.functions.logic import any_null
 from keyloom.functions.numbers import ratio
 from keyloom.operators.joins import lookup
 from keyloom.operators.profiling import approx_distinct
@@ -17,15 +19,19 @@ from keyloom.sources.schemas import ENROLMENT_KEY, SECTION_KEY
 def transcript_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrolment with its student, course and building, once for each teaching row of its section.
 
-    All that is known about a section is gathered first, so the enrolments pass through only two joins.
+    All that is known about a section is gathered first, so the enrolments pass through only two joins. They carry
+    their section as one short text, and get its four columns back from the teaching row.
     """
     takes, student, course, department, teaches, instructor = read_tables(
         spark, data_dir, "takes", "student", "course", "department", "teaches", "instructor"
     )
     courses = lookup(course, department, "dept_name").select("course_id", "title", "dept_building")
     teachers = lookup(teaches, instructor.select("instructor_id", "instructor_name"), "instructor_id")
-    enrolments = lookup(takes, student.select("student_id", "student_name"), "student_id")
-    return lookup(enrolments, lookup(teachers, courses, "course_id"), SECTION_KEY).select(
+    section, is_complete = key_text(SECTION_KEY).alias("section"), ~any_null(SECTION_KEY)
+    sections = lookup(teachers, courses, "course_id").where(is_complete).select("*", section)
+    graded = takes.where(is_complete).select("grade", "student_id", section)
+    enrolments = lookup(graded, student.select("student_id", "student_name"), "student_id")
+    return lookup(enrolments, sections, "section").select(
         "student_id",
         "student_name",
         *SECTION_KEY,
